@@ -1,0 +1,227 @@
+"""Joins by distance on the sky.
+
+Positions become unit vectors and space is cut into cubes, so an equi-join on the cube finds the
+candidates, and neither ra 0 nor the poles need special care. Probes carry ``ra`` and ``decl``;
+targets carry ``target`` (their id), ``target_ra`` and ``target_decl``. Angles are in degrees.
+"""
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.sphere import angle_of_chord, chord_of_angle, separation, unit_vector
+from skyledger.operators.joins import join_on_key
+from skyledger.sinks.scratch import materialize, materialize_counted
+
+# A knot with more targets than this is searched as a tree instead of target by target.
+CROWDED_KNOT = 32
+
+_AXES = ("x", "y", "z")
+_TARGET = ("target", "target_ra", "target_decl")
+
+# A cube index takes 21 bits per axis. The upper 13 of all three axes lead the id, which makes
+# the cubes of a block of 256 x 256 x 256 consecutive.
+_INDEX_BITS, _BLOCK_BITS = 21, 8
+_MIN_SIDE = 1e-6
+
+# With cubes of six radii a probe visits 2.4 of them on average.
+_SIDE_IN_RADII = 6
+# The work in a cube is the product of its two sides, so cubes count as hot long before keys do.
+_HOT_CUBE_ROWS = 20_000
+# Far more than floating-point error in an angle, and far less than any angle of interest.
+_SLACK = 1e-11
+
+
+def as_targets(points: DataFrame, id_column: str) -> DataFrame:
+    """Points with an id, ``ra`` and ``decl`` under the column names of targets."""
+    return points.select(id_column, "ra", "decl").toDF(*_TARGET)
+
+
+def knot_of(ra: str, decl: str, radius: float) -> Column:
+    """The id of a position's knot: a cube so small that all in it are within ``radius`` of each other."""
+    side = chord_of_angle(radius) / math.sqrt(3)
+    if side < _MIN_SIDE:
+        raise ValueError(f"a radius of {radius} degrees is too small; the least is 0.0001")
+    return _cube_of(ra, decl, side)
+
+
+def pairs_within(probes: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
+    """Every probe with every target at most ``radius`` away, once, and their ``distance``."""
+    reach = chord_of_angle(radius + _SLACK)
+    side = max(_SIDE_IN_RADII * reach, _MIN_SIDE)
+    visits = _with_vector(probes, "ra", "decl", "_")
+    for axis in _AXES:
+        first, last = (F.floor((F.col(f"_{axis}") + offset) / side) for offset in (-reach, reach))
+        visits = visits.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
+    visits = visits.select(*probes.columns, _cube_id([F.col(f"_{axis}") for axis in _AXES]).alias("_cube"))
+    homes = targets.withColumn("_cube", _cube_of("target_ra", "target_decl", side))
+    candidates = join_on_key(visits, homes, "_cube", hot_rows=_HOT_CUBE_ROWS).drop("_cube")
+    return _within(candidates, radius)
+
+
+def nearest_within(
+    probes: DataFrame, targets: DataFrame, radius: float, ids: Sequence[str], crowded: int = CROWDED_KNOT
+) -> DataFrame:
+    """Per probe (``ids``) the nearest ``target`` within ``radius`` and its ``distance``, or nulls.
+
+    The least target wins on equal distances. Both inputs are read several times.
+    """
+    candidates = _candidates(probes, targets, radius, crowded, scope=ids, any_will_do=False)
+    offers = candidates.select(*ids, F.struct("distance", "target").alias("offer"))
+    everyone = offers.unionByName(probes.select(*ids), allowMissingColumns=True)
+    nearest = everyone.groupBy(*ids).agg(F.min("offer").alias("offer"))
+    return nearest.select(*ids, "offer.target", "offer.distance")
+
+
+def linked_knots(points: DataFrame, id_column: str, radius: float, crowded: int = CROWDED_KNOT) -> DataFrame:
+    """The pairs of knots (``source`` < ``target``) that hold two points at most ``radius`` apart.
+
+    A knot has a bounded number of neighbours, so the result grows with the occupied area, not with
+    the number of close pairs of points. The input is read several times.
+    """
+    probes = points.select("ra", "decl", knot_of("ra", "decl", radius).alias("source"))
+    targets = as_targets(points, id_column)
+    links = _candidates(probes, targets, radius, crowded, scope=["source", "_knot"], any_will_do=True)
+    ends = [F.col("source"), knot_of("target_ra", "target_decl", radius)]
+    return (
+        links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        .where(F.col("source") != F.col("target"))
+        .distinct()
+    )
+
+
+def _cube_id(indexes: Sequence[Column]) -> Column:
+    parts = []
+    for place, index in enumerate(indexes):
+        block = F.shiftright(index, _BLOCK_BITS)
+        parts.append(block * (1 << (3 * _BLOCK_BITS + place * (_INDEX_BITS - _BLOCK_BITS))))
+        parts.append(F.pmod(index, 1 << _BLOCK_BITS) * (1 << (place * _BLOCK_BITS)))
+    return reduce(add, parts)
+
+
+def _cube_of(ra: str, decl: str, side: float) -> Column:
+    return _cube_id([F.floor(coordinate / side) for coordinate in unit_vector(F.col(ra), F.col(decl))])
+
+
+def _with_vector(rows: DataFrame, ra: str, decl: str, prefix: str) -> DataFrame:
+    vector = unit_vector(F.col(ra), F.col(decl))
+    return rows.withColumns({prefix + axis: coordinate for axis, coordinate in zip(_AXES, vector)})
+
+
+def _distance() -> Column:
+    return separation(F.col("ra"), F.col("decl"), F.col("target_ra"), F.col("target_decl"))
+
+
+def _within(pairs: DataFrame, radius: float) -> DataFrame:
+    in_band = F.abs(F.col("decl") - F.col("target_decl")) <= radius + _SLACK
+    return pairs.where(in_band).withColumn("distance", _distance()).where(F.col("distance") <= radius)
+
+
+def _candidates(
+    probes: DataFrame, targets: DataFrame, radius: float, crowded: int, scope: Sequence[str], any_will_do: bool
+) -> DataFrame:
+    """Pairs within ``radius`` that include the closest one (or any one) of each ``scope``.
+
+    Targets outside crowded knots have a bounded density, so a probe meets boundedly many of them.
+    """
+    knotted = targets.withColumn("_knot", knot_of("target_ra", "target_decl", radius))
+    crowded_knots, n_crowded = materialize_counted(
+        knotted.groupBy("_knot").count().where(F.col("count") > crowded).select("_knot")
+    )
+    if not n_crowded:
+        return pairs_within(probes, targets, radius)
+    sparse = materialize(join_on_key(knotted, crowded_knots, "_knot", "left_anti").drop("_knot"))
+    dense = join_on_key(knotted, crowded_knots, "_knot", "left_semi")
+    searched = _search_knots(probes, dense, radius, crowded, scope, any_will_do)
+    return pairs_within(probes, sparse, radius).unionByName(searched)
+
+
+def _search_knots(
+    probes: DataFrame, targets: DataFrame, radius: float, leaf: int, scope: Sequence[str], any_will_do: bool
+) -> DataFrame:
+    """Branch and bound through crowded knots, one level of an octree per pass.
+
+    A box offers one of its targets, whose distance bounds the answer from above, while the box's
+    extent bounds all its targets from below. Boxes that cannot win are dropped, those with up to
+    ``leaf`` targets are compared in full, and the others are halved along each axis.
+    """
+    sites = materialize(
+        _with_vector(targets, "target_ra", "target_decl", "")
+        .groupBy("_knot", *_AXES)
+        .agg(F.min(F.struct(*_TARGET)).alias("_site"))
+        .withColumns(dict.fromkeys(["_parent", "_box"], F.col("_knot").cast("string")))
+    )
+    boxes = _boxes(sites)
+    # A knot is at most one radius wide, so any of its targets is within two of a probe in reach.
+    knots = boxes.select("_parent", "_site.*")
+    pending = pairs_within(probes, knots, 2 * radius + _SLACK).select(*probes.columns, "_parent")
+    pending, n_pending = materialize_counted(pending)
+    is_leaf = F.col("_size") <= leaf
+    found = [join_on_key(pending.limit(0), boxes, "_parent").select(*probes.columns, "_site.*")]
+    while n_pending:
+        offers = _offers(pending, boxes, radius)
+        best = materialize(offers.groupBy(*scope).agg(F.min("distance").alias("_best")))
+        offers = join_on_key(offers, best, scope)
+        if any_will_do:
+            found.append(offers.where(F.col("distance") == F.col("_best")).select(*probes.columns, *_TARGET))
+            promising = offers.where(F.col("_best") > radius)
+        else:
+            promising = offers.where(F.col("_at_least") <= F.col("_best") + _SLACK)
+        leaves = promising.where(is_leaf).select(*probes.columns, "_box")
+        found.append(join_on_key(leaves, sites.select("_box", "_site"), "_box").select(*probes.columns, "_site.*"))
+        pending, n_pending = materialize_counted(
+            promising.where(~is_leaf).select(*probes.columns, F.col("_box").alias("_parent"))
+        )
+        if n_pending:
+            sites = _halved(sites, boxes.where(~is_leaf))
+            boxes = _boxes(sites)
+    return _within(reduce(DataFrame.unionByName, found), radius)
+
+
+def _boxes(sites: DataFrame) -> DataFrame:
+    """Per box its number of sites, one of them, and its extent."""
+    return materialize(
+        sites.groupBy("_knot", "_parent", "_box").agg(
+            F.count("*").alias("_size"),
+            F.min("_site").alias("_site"),
+            *[F.min(axis).alias(f"_low_{axis}") for axis in _AXES],
+            *[F.max(axis).alias(f"_high_{axis}") for axis in _AXES],
+        )
+    )
+
+
+def _offers(pending: DataFrame, boxes: DataFrame, radius: float) -> DataFrame:
+    """Per pending probe and box in reach, the ``distance`` of its offer and the least possible one."""
+    gaps = [
+        F.greatest(F.col(f"_low_{axis}") - coordinate, coordinate - F.col(f"_high_{axis}"), F.lit(0.0))
+        for axis, coordinate in zip(_AXES, unit_vector(F.col("ra"), F.col("decl")))
+    ]
+    at_least = angle_of_chord(F.sqrt(reduce(add, [F.pow(gap, 2) for gap in gaps])))
+    return materialize(
+        join_on_key(pending, boxes, "_parent")
+        .select(*pending.columns, "_knot", "_box", "_size", "_site.*", at_least.alias("_at_least"))
+        .where(F.col("_at_least") <= radius + _SLACK)
+        .withColumn("distance", _distance())
+    )
+
+
+def _halved(sites: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The sites of the given boxes, each in its octant. Distinct sites always end up apart."""
+    upper_halves = [
+        (F.col(axis) - F.col(f"_low_{axis}") > F.col(f"_high_{axis}") - F.col(axis)).cast("int").cast("string")
+        for axis in _AXES
+    ]
+    extents = boxes.drop("_knot", "_parent", "_site")
+    return materialize(
+        join_on_key(sites, extents, "_box").select(
+            "_knot",
+            *_AXES,
+            "_site",
+            F.col("_box").alias("_parent"),
+            F.concat("_box", F.lit("/"), *upper_halves).alias("_box"),
+        )
+    )

@@ -1,0 +1,245 @@
+"""Exact per-key statistics that take more than one look at the values, which must be finite.
+
+A key that fits a task is gathered into one sorted array and finished there, in a single shuffle.
+A hot key is never gathered: it takes a few passes of aggregations that combine in every task.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from skyledger.operators.joins import join_on_key
+from skyledger.operators.ordering import running_total
+from skyledger.operators.skew import by_key_size
+from skyledger.sinks.scratch import materialize
+
+# The sketch misplaces a quantile by at most 1/accuracy of the rows, so from this many rows on the
+# two quantiles are sure to enclose both middle values.
+_BRACKET_QUANTILES = (0.495, 0.505)
+_BRACKET_ACCURACY = 1000
+_BRACKET_MIN_ROWS = 1000
+
+# Subtracting sums that agree in more than six digits leaves fewer than ten that can be trusted.
+_MAX_CANCELLATION = 1e6
+
+
+def median_and_spread(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key: ``n_values``, the exact ``median`` and ``mad``, the median absolute deviation."""
+    values = rows.select(key, F.col(value).alias("value"))
+    return by_key_size(values, key, partial(_medians_of_arrays, key=key), partial(_medians_by_rank, key=key))
+
+
+def clipped_mean(rows: DataFrame, key: str, value: str, sigmas: float, max_passes: int) -> DataFrame:
+    """Per key: ``n_values``, and ``n_kept``, ``mean`` and ``stddev`` after sigma clipping.
+
+    A pass discards for good the values more than ``sigmas`` sample standard deviations from the
+    mean of those still kept. Clipping ends when a pass discards nothing, or after ``max_passes``.
+    """
+    if sigmas < 1 or max_passes < 1:
+        raise ValueError("clipping needs at least one pass and a limit of at least one sigma")
+    values = rows.select(key, F.col(value).alias("value"))
+    arguments = {"key": key, "sigmas": sigmas, "max_passes": max_passes}
+    return by_key_size(values, key, partial(_clip_arrays, **arguments), partial(_clip_by_passes, **arguments))
+
+
+def weighted_scatter(rows: DataFrame, key: str, value: str, error: str, min_values: int = 2) -> DataFrame:
+    """Per key with ``min_values``: ``n_values``, the ``mean`` weighted by 1/error², and its ``chi2``.
+
+    One pass of sums settles nearly every key. Where those sums cancel or overflow, a second pass
+    repeats them relative to the key's best measurement, which keeps them small.
+    """
+    values = rows.select(key, F.col(value).alias("value"), F.col(error).alias("error"))
+    is_precise = F.coalesce(F.col("chi2") * _MAX_CANCELLATION > F.col("squares"), F.lit(False))
+    is_settled = is_precise & ~F.isnan("chi2") & (F.col("weight") < float("inf"))
+    first_pass = Observation()
+    sums = materialize(
+        _weighted_sums(values, key, origin=F.lit(0.0), unit=F.lit(1.0))
+        .where(F.col("n_values") >= min_values)
+        .observe(first_pass, F.count_if(~is_settled).alias("n_unsettled"))
+    )
+    result = [key, "n_values", "mean", "chi2"]
+    if not first_pass.get["n_unsettled"]:
+        return sums.select(result)
+    best = materialize(sums.where(~is_settled).select(key, "best_value", "best_error"))
+    redone = _weighted_sums(join_on_key(values, best, key), key, F.col("best_value"), F.col("best_error"))
+    return sums.where(is_settled).select(result).unionByName(redone.select(result))
+
+
+def _weighted_sums(values: DataFrame, key: str, origin: Column, unit: Column) -> DataFrame:
+    """Values count from ``origin`` and weights in ``1/unit²``; both are constant within a key."""
+    root_weight = unit / F.col("error")
+    residual = (F.col("value") - origin) / F.col("error")
+    sums = values.groupBy(key).agg(
+        F.count("*").alias("n_values"),
+        F.min(origin).alias("origin"),
+        F.min(unit).alias("unit"),
+        F.sum(root_weight * root_weight).alias("weight"),
+        F.sum(root_weight * residual).alias("moment"),
+        F.sum(residual * residual).alias("squares"),
+        F.min_by("value", "error").alias("best_value"),
+        F.min("error").alias("best_error"),
+    )
+    shift = F.try_divide("moment", "weight")
+    return sums.withColumns(
+        {"mean": F.col("origin") + shift * F.col("unit"), "chi2": F.col("squares") - shift * F.col("moment")}
+    )
+
+
+def _gather(values: DataFrame, key: str) -> DataFrame:
+    """One sorted array per key, for keys known to fit a task.
+
+    Lists do not shrink by being combined early, so the rows are shuffled first.
+    """
+    return values.repartition(key).groupBy(key).agg(F.sort_array(F.collect_list("value")).alias("values"))
+
+
+def _midpoint(lower: Column, upper: Column) -> Column:
+    return F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
+
+
+def _middle(ordered: str) -> Column:
+    size = F.size(ordered)
+    return _midpoint(F.get(ordered, F.shiftright(size - 1, 1)), F.get(ordered, F.shiftright(size, 1)))
+
+
+def _medians_of_arrays(values: DataFrame, key: str) -> DataFrame:
+    deviations = F.sort_array(F.transform("values", lambda value: F.abs(value - F.col("median"))))
+    return (
+        _gather(values, key)
+        .withColumn("median", _middle("values"))
+        .withColumn("deviations", deviations)
+        .select(
+            key,
+            F.size("values").cast("bigint").alias("n_values"),
+            "median",
+            _middle("deviations").alias("mad"),
+        )
+    )
+
+
+def _medians_by_rank(values: DataFrame, key: str) -> DataFrame:
+    values = materialize(values)
+    medians = materialize(_median_by_rank(values, key))
+    deviations = join_on_key(values, medians, key).select(
+        key, F.abs(F.col("value") - F.col("median")).alias("value")
+    )
+    spreads = _median_by_rank(deviations, key).select(key, F.col("median").alias("mad"))
+    return medians.join(spreads, key)
+
+
+def _median_by_rank(values: DataFrame, key: str) -> DataFrame:
+    """The exact median, for which only the hundredth of the values nearest to it is shuffled.
+
+    A sketch brackets the median. Moving all other values onto the bracket's ends leaves the median
+    as it is and lets them be counted instead of sorted.
+    """
+    brackets = materialize(
+        values.groupBy(key).agg(
+            F.count("*").alias("n_values"),
+            F.percentile_approx("value", _BRACKET_QUANTILES, _BRACKET_ACCURACY).alias("bracket"),
+        )
+    )
+    size = F.col("n_values")
+    clamped = F.least(F.greatest("value", F.get("bracket", 0)), F.get("bracket", 1))
+    counted = materialize(
+        join_on_key(values, brackets, key)
+        .withColumn("value", F.when(size >= _BRACKET_MIN_ROWS, clamped).otherwise(F.col("value")))
+        .groupBy(key, "n_values", "value")
+        .agg(F.count("*").alias("copies"))
+    )
+    last_rank = F.col("running_total")
+    holds_middle = (2 * last_rank >= size) & (2 * (last_rank - F.col("copies")) <= size)
+    return (
+        running_total(counted, key, "value", "copies")
+        .where(holds_middle)
+        .groupBy(key, "n_values")
+        .agg(_midpoint(F.min("value"), F.max("value")).alias("median"))
+    )
+
+
+def _is_kept(value: Column, mean: Column, stddev: Column, sigmas: float) -> Column:
+    """Without a spread, as for a single value, there is nothing to clip by."""
+    return F.coalesce((F.abs(value - mean) <= sigmas * stddev) | (stddev == 0), F.lit(True))
+
+
+def _with_moments(ordered: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(mean, stddev)`` of a sorted array, with each sum over the array computed once."""
+    size = F.size(ordered)
+    # Summing from one of the values gives equal values exactly their own mean and no spread.
+    origin = F.get(ordered, F.shiftright(size, 1))
+
+    def with_mean(mean: Column) -> Column:
+        return F.aggregate(
+            ordered,
+            F.lit(0.0),
+            lambda squares, value: squares + (value - mean) * (value - mean),
+            lambda squares: _bind(F.sqrt(F.try_divide(squares, size - 1)), partial(use, mean)),
+        )
+
+    return _bind(
+        origin,
+        lambda start: F.aggregate(
+            ordered,
+            F.lit(0.0),
+            lambda total, value: total + (value - start),
+            lambda total: _bind(start + total / size, with_mean),
+        ),
+    )
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value evaluated once, not once per array element that refers to it."""
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
+def _clip_arrays(values: DataFrame, key: str, sigmas: float, max_passes: int) -> DataFrame:
+    def clip(state: Column, _: Column) -> Column:
+        kept = state["kept"]
+        fewer = _with_moments(
+            kept, lambda mean, stddev: F.filter(kept, lambda value: _is_kept(value, mean, stddev, sigmas))
+        )
+        clipped = F.struct(fewer.alias("kept"), F.size(kept).alias("n_before"))
+        return F.when(F.size(kept) == state["n_before"], state).otherwise(clipped)
+
+    start = F.struct(F.col("values").alias("kept"), F.lit(-1).alias("n_before"))
+    kept = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), start, clip)["kept"]
+    moments = _with_moments(
+        F.col("kept"), lambda mean, stddev: F.struct(mean.alias("mean"), stddev.alias("stddev"))
+    )
+    return (
+        _gather(values, key)
+        .select(key, F.size("values").cast("bigint").alias("n_values"), kept.alias("kept"))
+        .select(key, "n_values", F.size("kept").cast("bigint").alias("n_kept"), moments.alias("moments"))
+        .select(key, "n_values", "n_kept", "moments.*")
+    )
+
+
+def _clip_by_passes(values: DataFrame, key: str, sigmas: float, max_passes: int) -> DataFrame:
+    """The kept values of a key are always a range, so a pass stores two bounds, not the values."""
+    values = materialize(values)
+    value = F.col("value")
+    summary = [
+        F.count("*").alias("n_kept"),
+        F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)).alias("mean"),
+        F.stddev_samp(value).alias("stddev"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+    ]
+    still_kept = value.between(F.col("lowest"), F.col("highest")) & _is_kept(
+        value, F.col("mean"), F.col("stddev"), sigmas
+    )
+    state = materialize(values.groupBy(key).agg(F.count("*").alias("n_values"), *summary))
+    for _ in range(max_passes):
+        progress = Observation()
+        state = materialize(
+            join_on_key(values, state, key)
+            .where(still_kept)
+            .groupBy(key)
+            .agg(F.max("n_values").alias("n_values"), F.max("n_kept").alias("n_before"), *summary)
+            .observe(progress, F.count_if(F.col("n_kept") < F.col("n_before")).alias("n_changed"))
+        )
+        if not progress.get["n_changed"]:
+            break
+    return state.select(key, "n_values", "n_kept", "mean", "stddev")

@@ -1,0 +1,85 @@
+"""A quadtree over the sky whose tiles hold a limited number of points."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Depths are settled this many at a time, in blocks of at most 4**7 cells.
+_DEPTHS_PER_SHUFFLE = 7
+_DEEPEST = 30
+_QUADRANTS = ((0, 0), (0, 1), (1, 0), (1, 1))
+
+
+def quadtree_tiles(points: DataFrame, capacity: int, max_depth: int) -> DataFrame:
+    """The occupied tiles left when every tile with over ``capacity`` points is quartered repeatedly.
+
+    Counts only fall on the way down, so a tile is final if its parent is over capacity and it is
+    not, or lies at ``max_depth``. That needs no descent: points are counted once at the greatest
+    depth, which also disposes of dense spots, and the counts are added up towards the root.
+    """
+    if not 0 <= max_depth <= _DEEPEST:
+        raise ValueError(f"max_depth must lie between 0 and {_DEEPEST}, got {max_depth}")
+    cells = points.groupBy(
+        _index(F.col("ra"), 0.0, 360.0, max_depth).alias("ra_index"),
+        _index(F.col("decl"), -90.0, 180.0, max_depth).alias("decl_index"),
+    ).agg(F.count("*").alias("n_points"))
+
+    tiles = []
+    for depth in range(max_depth, 0, -_DEPTHS_PER_SHUFFLE):
+        height = min(depth, _DEPTHS_PER_SHUFFLE)
+        blocks = cells.withColumns(
+            {"ra_block": F.shiftright("ra_index", height), "decl_block": F.shiftright("decl_index", height)}
+        ).repartition("ra_block", "decl_block")
+        tiles.append(_children_of_full_tiles(blocks, depth, height, capacity))
+        cells = blocks.groupBy("ra_block", "decl_block").agg(F.sum("n_points")).toDF(*cells.columns)
+    tiles.append(cells.withColumn("depth", F.lit(0)))
+
+    n_points, tiles_across = F.col("n_points"), F.pow(2.0, "depth")
+    return (
+        reduce(DataFrame.unionByName, tiles)
+        .where((n_points > 0) & ((n_points <= capacity) | (F.col("depth") == max_depth)))
+        .select(
+            "depth",
+            "ra_index",
+            "decl_index",
+            (F.col("ra_index") * 360.0 / tiles_across).alias("ra_min"),
+            (F.col("decl_index") * 180.0 / tiles_across - 90.0).alias("decl_min"),
+            "n_points",
+        )
+    )
+
+
+def _index(angle: Column, start: float, span: float, depth: int) -> Column:
+    """The tile along one axis. Edges are exact doubles, so comparing with one corrects the quotient."""
+    width = span / 2**depth
+    guess = F.floor((angle - start) / width)
+    return F.least(guess - (start + guess * width > angle).cast("int"), F.lit(2**depth - 1)).cast("int")
+
+
+def _children_of_full_tiles(blocks: DataFrame, depth: int, height: int, capacity: int) -> DataFrame:
+    """From cells at ``depth``, the children of all tiles over capacity up to ``height`` depths above."""
+    block = ["ra_block", "decl_block"]
+    children = (
+        blocks.withColumn("n_in_block", F.sum("n_points").over(Window.partitionBy(block)))
+        .where(F.col("n_in_block") > capacity)
+        .withColumn("rise", F.explode(F.sequence(F.lit(0), F.lit(height - 1))))
+        .selectExpr(*block, "rise", "n_points", "ra_index >> rise AS x", "decl_index >> rise AS y")
+    )
+    quarters = [
+        F.struct(
+            F.lit(east).alias("east"),
+            F.lit(north).alias("north"),
+            F.sum(F.expr(f"IF(x % 2 = {east} AND y % 2 = {north}, n_points, 0)")).alias("n_points"),
+        )
+        for east, north in _QUADRANTS
+    ]
+    return (
+        children.groupBy(*block, "rise", F.shiftright("x", 1).alias("i"), F.shiftright("y", 1).alias("j"))
+        .agg(F.sum("n_points").alias("n_in_parent"), F.array(*quarters).alias("quarters"))
+        .where(F.col("n_in_parent") > capacity)
+        .select("rise", "i", "j", F.inline("quarters"))
+        .selectExpr(
+            f"{depth} - rise AS depth", "2 * i + east AS ra_index", "2 * j + north AS decl_index", "n_points"
+        )
+    )
