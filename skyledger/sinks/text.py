@@ -10,17 +10,15 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _IDS_PER_TASK = 1 << 33
 
 
-def write_lines(rows: DataFrame, column: str, folder: str, split_by: str | None = None) -> int:
+def write_lines(rows: DataFrame, column: str, folder: str) -> int:
     """Write one column to a new text folder and return the number of lines.
 
-    An existing folder is refused and left untouched. ``split_by`` names a column whose values
-    get a subfolder each.
+    An existing folder is refused and left untouched.
     """
     require_absent(rows.sparkSession, folder)
-    subfolders = [split_by] if split_by else []
     written = Observation()
-    lines = rows.select(_keep_leading_mark(F.col(column).cast("string")).alias(column), *subfolders)
-    lines.observe(written, F.count("*").alias("n_lines")).write.partitionBy(subfolders).text(folder)
+    lines = rows.select(_keep_leading_mark(F.col(column).cast("string")).alias(column))
+    lines.observe(written, F.count("*").alias("n_lines")).write.text(folder)
     return written.get["n_lines"]
 
 

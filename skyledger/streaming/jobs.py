@@ -6,6 +6,7 @@ batch is published in one step under that number, so doing it again changes noth
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,13 +89,10 @@ class FileSumStream(StreamJob):
         stored = f"{self.output}/sums/batch={batch_no}"
         sums = sum_files(batch).select("file_path", "total", report_line().alias("report_line"))
         publish_once(self.spark, stored, sums.write.parquet)
-        _append_lines(self._read(stored), "report_line", f"{self.output}/report", batch_no)
+        _append_lines(_stored(self.spark, stored, self._SCHEMA), "report_line", f"{self.output}/report", batch_no)
 
     def result(self) -> DataFrame:
-        return self._read(f"{self.output}/sums").drop("batch")
-
-    def _read(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(*([folder] if exists(self.spark, folder) else []))
+        return _stored(self.spark, f"{self.output}/sums", self._SCHEMA)
 
 
 class JoinExportStream(StreamJob):
@@ -126,13 +124,11 @@ class TwoSidedJoinStream(StreamJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self._history.add(batch_no, batch.where(F.col("delivered_at").isNotNull()))
         pairs = self._history.new_pairs(batch_no, self._within)
-        ordered = pairs.withColumn("object_first", F.col("object_at") <= F.col("forced_at"))
-        _append_lines(ordered, "joined_line", f"{self.output}/pairs", batch_no, split_by="object_first")
+        rows = pairs.select("joined_line", (F.col("object_at") <= F.col("forced_at")).alias("object_first"))
+        publish_once(self.spark, f"{self.output}/pairs/batch={batch_no}", rows.write.parquet)
 
     def result(self) -> DataFrame:
-        saved = saved_lines(self.spark, f"{self.output}/pairs", "joined_line string")
-        object_first = F.col("object_first") if "object_first" in saved.columns else F.lit(None)
-        return saved.select("joined_line", object_first.cast("boolean").alias("object_first"))
+        return _stored(self.spark, f"{self.output}/pairs", "joined_line string, object_first boolean")
 
 
 class DailyDeliveryStream(StreamJob):
@@ -193,7 +189,10 @@ def _sums(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
-def _append_lines(rows: DataFrame, column: str, folder: str, batch_no: int, split_by: str | None = None) -> None:
-    publish_once(
-        rows.sparkSession, f"{folder}/batch={batch_no}", lambda staging: write_lines(rows, column, staging, split_by)
-    )
+def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all batches in a Parquet folder; none before the first batch."""
+    return spark.read.schema(schema).load([folder] if exists(spark, folder) else [], "parquet").drop("batch")
+
+
+def _append_lines(rows: DataFrame, column: str, folder: str, batch_no: int) -> None:
+    publish_once(rows.sparkSession, f"{folder}/batch={batch_no}", partial(write_lines, rows, column))
