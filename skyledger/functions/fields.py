@@ -47,7 +47,9 @@ def fields(line: Column, positions: Sequence[int], delimiter: str) -> list[Colum
 
 
 def has_fields(line: Column, count: int, delimiter: str) -> Column:
-    """Whether the line has at least ``count`` fields, for a count of two or more."""
+    """Whether the line has at least ``count`` fields. Even a blank line has one."""
+    if count <= 1:
+        return line.isNotNull()
     return F.octet_length(F.substring_index(line, delimiter, count - 1)) < F.octet_length(line)
 
 
@@ -63,7 +65,9 @@ def integer(text: Column) -> Column:
 
 def number(text: Column) -> Column:
     """A Java floating-point literal as a double, ``NaN`` and ``Infinity`` included; else null."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # The cast is exact for text that opens with a digit, which spares nearly all values the match.
+    opens_with_digit = text.between("0", ":") | text.between("-0", "-:")
+    return F.when(opens_with_digit | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def finite_or_null(value: Column) -> Column:

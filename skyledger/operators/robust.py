@@ -10,6 +10,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from skyledger.functions.comparisons import greater_than
+from skyledger.functions.fields import finite_or_null
 from skyledger.operators.joins import join_on_key
 from skyledger.operators.ordering import running_total
 from skyledger.operators.skew import by_key_size
@@ -44,27 +46,32 @@ def clipped_mean(rows: DataFrame, key: str, value: str, sigmas: float, max_passe
     return by_key_size(values, key, partial(_clip_arrays, **arguments), partial(_clip_by_passes, **arguments))
 
 
-def weighted_scatter(rows: DataFrame, key: str, value: str, error: str, min_values: int = 2) -> DataFrame:
-    """Per key with ``min_values``: ``n_values``, the ``mean`` weighted by 1/error², and its ``chi2``.
+def excess_scatter(
+    rows: DataFrame, key: str, value: str, error: str, min_values: int, reduced_chi2_above: float
+) -> DataFrame:
+    """The keys whose values scatter more than their positive errors explain.
 
+    Gives ``n_values``, the ``mean`` weighted by 1/error², and the ``reduced_chi2`` about that mean.
     One pass of sums settles nearly every key. Where those sums cancel or overflow, a second pass
     repeats them relative to the key's best measurement, which keeps them small.
     """
     values = rows.select(key, F.col(value).alias("value"), F.col(error).alias("error"))
-    is_precise = F.coalesce(F.col("chi2") * _MAX_CANCELLATION > F.col("squares"), F.lit(False))
-    is_settled = is_precise & ~F.isnan("chi2") & (F.col("weight") < float("inf"))
+    chi2, doubt, freedom = F.col("chi2"), F.col("squares") / _MAX_CANCELLATION, F.col("n_values") - 1
+    in_range = finite_or_null(chi2 + F.col("weight")).isNotNull()
+    is_ruled_out = in_range & (chi2 + doubt <= reduced_chi2_above * freedom)
+    is_settled = in_range & (chi2 > doubt)
     first_pass = Observation()
     sums = materialize(
         _weighted_sums(values, key, origin=F.lit(0.0), unit=F.lit(1.0))
-        .where(F.col("n_values") >= min_values)
+        .where((F.col("n_values") >= max(min_values, 2)) & ~is_ruled_out)
         .observe(first_pass, F.count_if(~is_settled).alias("n_unsettled"))
     )
-    result = [key, "n_values", "mean", "chi2"]
-    if not first_pass.get["n_unsettled"]:
-        return sums.select(result)
-    best = materialize(sums.where(~is_settled).select(key, "best_value", "best_error"))
-    redone = _weighted_sums(join_on_key(values, best, key), key, F.col("best_value"), F.col("best_error"))
-    return sums.where(is_settled).select(result).unionByName(redone.select(result))
+    if first_pass.get["n_unsettled"]:
+        best = materialize(sums.where(~is_settled).select(key, "best_value", "best_error"))
+        redone = _weighted_sums(join_on_key(values, best, key), key, F.col("best_value"), F.col("best_error"))
+        sums = sums.where(is_settled).unionByName(redone)
+    scatter = sums.select(key, "n_values", "mean", F.try_divide(chi2, freedom).alias("reduced_chi2"))
+    return scatter.where(greater_than(F.col("reduced_chi2"), reduced_chi2_above))
 
 
 def _weighted_sums(values: DataFrame, key: str, origin: Column, unit: Column) -> DataFrame:
@@ -88,11 +95,8 @@ def _weighted_sums(values: DataFrame, key: str, origin: Column, unit: Column) ->
 
 
 def _gather(values: DataFrame, key: str) -> DataFrame:
-    """One sorted array per key, for keys known to fit a task.
-
-    Lists do not shrink by being combined early, so the rows are shuffled first.
-    """
-    return values.repartition(key).groupBy(key).agg(F.sort_array(F.collect_list("value")).alias("values"))
+    """One sorted array per key; only for keys that ``by_key_size`` found to fit a task."""
+    return values.groupBy(key).agg(F.sort_array(F.collect_list("value")).alias("values"))
 
 
 def _midpoint(lower: Column, upper: Column) -> Column:

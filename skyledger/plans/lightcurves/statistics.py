@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.comparisons import greater_than
-from skyledger.operators.robust import clipped_mean, median_and_spread, weighted_scatter
+from skyledger.operators.robust import clipped_mean, excess_scatter, median_and_spread
 from skyledger.sources.exports import FLUX_ERROR, KEY, measurements
 
 
@@ -28,10 +27,5 @@ def find_variables(forced_lines: DataFrame, min_measurements: int = 5, chi2_abov
     Only measurements with a positive, finite error count.
     """
     with_errors = measurements(forced_lines, FLUX_ERROR).where(F.col("flux_error") > 0)
-    scatter = weighted_scatter(with_errors, KEY, "flux", "flux_error", max(min_measurements, 2))
-    return scatter.select(
-        KEY,
-        F.col("n_values").alias("n_measurements"),
-        F.col("mean").alias("weighted_flux"),
-        (F.col("chi2") / (F.col("n_values") - 1)).alias("reduced_chi2"),
-    ).where(greater_than(F.col("reduced_chi2"), chi2_above))
+    variables = excess_scatter(with_errors, KEY, "flux", "flux_error", min_measurements, chi2_above)
+    return variables.withColumnsRenamed({"n_values": "n_measurements", "mean": "weighted_flux"})

@@ -7,29 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_on_key
+from skyledger.operators.skew import fits_broadcast
 from skyledger.plans.photometry.join import pair_records
-from skyledger.sinks.filesystem import child_names, exists, publish_once
+from skyledger.sinks.filesystem import child_names, publish_once
 from skyledger.sinks.text import saved_lines, write_lines
-from skyledger.sources.exports import FORCED_TEXT, KEY, OBJECT_TEXT
-from skyledger.sources.layout import Field, Layout, valid_lines
+from skyledger.sources.exports import FORCED_TEXT, OBJECT_TEXT
+from skyledger.sources.layout import valid_lines
 from skyledger.sources.tables import stack_tables
 
-_FORCED, _OBJECT = "forced", "object"
-_EITHER_SIDE = Layout(FORCED_TEXT.delimiter, (Field(1, KEY), Field(2, "second"), Field(3, "third")))
-_RECORD_SCHEMA = (
-    f"{KEY} string, psf_flux string, ra string, decl string, delivered_at timestamp_ntz, delivery_day date"
-)
+_LAYOUTS = {"forced": FORCED_TEXT, "object": OBJECT_TEXT}
 _LEDGER_SCHEMA = "delivery struct<side: string, file_path: string, delivered_at: timestamp_ntz>"
 
 
 def both_sides(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
     """The lines of both exports in one batch or stream, told apart by ``side``."""
-    return stack_tables({_FORCED: forced_lines, _OBJECT: object_lines}, "side")
+    return stack_tables({"forced": forced_lines, "object": object_lines}, "side")
 
 
 @dataclass(frozen=True)
 class JoinHistory:
-    """The join fields of all lines seen so far, stored in numbered steps.
+    """The join fields of all lines seen so far, stored per side in numbered steps.
 
     Keeping them in Parquet spares later steps the parsing, and gives the planner the true size of
     a step, so that a small step is broadcast against the history instead of shuffling it.
@@ -39,18 +36,12 @@ class JoinHistory:
     folder: str
 
     def add(self, step: int, lines: DataFrame) -> None:
-        """Store lines from ``both_sides`` as the given step, unless it is already stored."""
-        is_forced = F.col("side") == _FORCED
-        records = valid_lines(lines, _EITHER_SIDE).select(
-            "side",
-            KEY,
-            F.when(is_forced, F.col("third")).alias("psf_flux"),
-            F.when(~is_forced, F.col("second")).alias("ra"),
-            F.when(~is_forced, F.col("third")).alias("decl"),
-            "delivered_at",
-            F.col("delivered_at").cast("date").alias("delivery_day"),
-        )
-        publish_once(self.spark, f"{self.folder}/step={step}", records.write.partitionBy("side").parquet)
+        """Store lines from ``both_sides`` as the given step, as far as it is not stored yet."""
+        for side, layout in _LAYOUTS.items():
+            records = valid_lines(lines.where(F.col("side") == side), layout).selectExpr(
+                *layout.names, f"delivered_at AS {side}_at", "CAST(delivered_at AS date) AS day"
+            )
+            publish_once(self.spark, f"{self.folder}/{side}/step={step}", records.write.parquet)
 
     def new_pairs(self, step: int, within: timedelta | None = None) -> DataFrame:
         """The pairs whose later line came in this step, with their ``forced_at`` and ``object_at``.
@@ -58,40 +49,25 @@ class JoinHistory:
         With ``within``, only pairs delivered at most that far apart; the history is then read only
         for the days in reach of the step.
         """
-        earlier = [n for n in _numbers_in(self.spark, self.folder) if n < step]
-        new_forced, new_objects = (self._read(side, [step]) for side in (_FORCED, _OBJECT))
-        all_objects = self._in_reach(self._read(_OBJECT, [*earlier, step]), new_forced, within)
-        pairs = self._pair(new_forced, all_objects)
+        steps = [int(name.removeprefix("step=")) for name in child_names(self.spark, f"{self.folder}/forced")]
+        earlier = [other for other in steps if other < step]
+        new_forced, new_objects = self._read("forced", [step]), self._read("object", [step])
+        all_objects = _in_reach(self._read("object", [*earlier, step]), new_forced, within)
+        pairs = pair_records(new_forced.drop("day"), all_objects.drop("day"))
         if earlier:
-            old_forced = self._in_reach(self._read(_FORCED, earlier), new_objects, within)
-            pairs = pairs.unionByName(self._pair(old_forced, new_objects))
+            old_forced = _in_reach(self._read("forced", earlier), new_objects, within)
+            pairs = pairs.unionByName(pair_records(old_forced.drop("day"), new_objects.drop("day")))
         if within is None:
             return pairs
         return pairs.where(F.abs(F.col("forced_at") - F.col("object_at")) <= F.lit(within))
 
     def _read(self, side: str, steps: list[int]) -> DataFrame:
-        folders = (f"{self.folder}/step={step}/side={side}" for step in steps)
-        return self.spark.read.schema(_RECORD_SCHEMA).parquet(*[path for path in folders if exists(self.spark, path)])
+        texts = ", ".join(f"{name} string" for name in _LAYOUTS[side].names)
+        reader = self.spark.read.schema(f"{texts}, {side}_at timestamp_ntz, day date")
+        return reader.parquet(*[f"{self.folder}/{side}/step={step}" for step in steps])
 
-    @staticmethod
-    def _in_reach(history: DataFrame, new: DataFrame, within: timedelta | None) -> DataFrame:
-        if within is None:
-            return history
-        margin = within.days + 1
-        days = new.agg(F.date_sub(F.min("delivery_day"), margin), F.date_add(F.max("delivery_day"), margin))
-        return history.where(F.col("delivery_day").between(*map(F.lit, days.first())))
-
-    @staticmethod
-    def _pair(forced: DataFrame, objects: DataFrame) -> DataFrame:
-        return pair_records(
-            forced.select(*FORCED_TEXT.names, F.col("delivered_at").alias("forced_at")),
-            objects.select(*OBJECT_TEXT.names, F.col("delivered_at").alias("object_at")),
-        )
-
-
-def append_new_pairs(
-    forced_lines: DataFrame, object_lines: DataFrame, output: str, run_no: int | None = None
-) -> int:
+
+def append_new_pairs(forced_lines: DataFrame, object_lines: DataFrame, output: str, run_no: int | None = None) -> int:
     """Append to ``output`` the pairs that deliveries not seen before add; return the run's number.
 
     A delivery is the lines of one file with one delivery time; the inputs may hold old ones too.
@@ -104,18 +80,19 @@ def append_new_pairs(
     run_no = due if run_no is None else run_no
     if not 1 <= run_no <= due:
         raise ValueError(f"run {run_no} is out of turn: run {due} is due in {output}")
+    lines = both_sides(forced_lines, object_lines)
     # Structs are equal even where both hold a null, as an unknown delivery time needs.
-    lines = both_sides(forced_lines, object_lines).withColumn(
-        "delivery", F.struct("side", "file_path", "delivered_at")
-    )
+    parts = ["side", "file_path", "delivered_at"]
+    delivery = F.struct(parts).alias("delivery")
     *earlier_ledgers, ledger = (f"{output}/deliveries/run_no={run}" for run in range(1, run_no + 1))
     ledgers = spark.read.schema(_LEDGER_SCHEMA)
     history = JoinHistory(spark, f"{output}/records")
 
     def run(folder: str) -> None:
-        fresh = lines.select("delivery").distinct().join(ledgers.parquet(*earlier_ledgers), "delivery", "left_anti")
+        offered = lines.select(parts).distinct().select(delivery)
+        fresh = offered.join(ledgers.parquet(*earlier_ledgers), "delivery", "left_anti")
         publish_once(spark, ledger, fresh.write.parquet)
-        history.add(run_no, join_on_key(lines, ledgers.parquet(ledger), "delivery", "left_semi"))
+        history.add(run_no, join_on_key(lines.select("*", delivery), ledgers.parquet(ledger), "delivery", "left_semi"))
         write_lines(history.new_pairs(run_no), "joined_line", folder)
 
     publish_once(spark, f"{output}/pairs/run_no={run_no}", run)
@@ -127,5 +104,10 @@ def appended_pairs(spark: SparkSession, output: str) -> DataFrame:
     return saved_lines(spark, f"{output}/pairs", "joined_line string, run_no int")
 
 
-def _numbers_in(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(int(name.partition("=")[2]) for name in child_names(spark, folder))
+def _in_reach(history: DataFrame, new: DataFrame, within: timedelta | None) -> DataFrame:
+    """Skip, by Parquet's statistics, the part of a large history that is too far from the new days."""
+    if within is None or fits_broadcast(history):
+        return history
+    margin = within.days + 1
+    first, last = new.agg(F.date_sub(F.min("day"), margin), F.date_add(F.max("day"), margin)).first()
+    return history.where(F.col("day").between(F.lit(first), F.lit(last)))

@@ -1,15 +1,19 @@
 """Intermediate tables in the cluster's shared folder, which outlive any executor."""
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sinks.filesystem import make_temporary_folder
+from skyledger.sinks.filesystem import make_temporary_folder, require_absent
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Intermediate rows are narrow. Small row groups let several tasks share one file of them.
+_SCRATCH_OPTIONS = {"parquet.block.size": 4 << 20}
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -33,15 +37,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, options: Mapping[str, int] | None = None) -> DataFrame:
     """Write the rows as Parquet to a new folder and return them as read from there."""
-    rows.write.parquet(folder)
+    require_absent(rows.sparkSession, folder)
+    rows.write.options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once. This cuts their lineage and tells the planner their true size."""
-    return store(rows, scratch_path(rows.sparkSession, "table"))
+    return store(rows, scratch_path(rows.sparkSession, "table"), _SCRATCH_OPTIONS)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

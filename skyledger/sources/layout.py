@@ -6,7 +6,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.fields import fields, finite_number, integer, number
+from skyledger.functions.fields import fields, finite_number, has_fields, integer, number
 
 
 class Kind(Enum):
@@ -96,19 +96,21 @@ def parse_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> DataF
     The reason is the first that applies: ``blank``, ``short``, or that of a required field.
     With ``strict``, the first rejected line fails the job instead.
     """
-    text_names = {field: f"_{field.name}_text" for field in layout.fields}
     texts = fields(F.col("line_text"), [field.position for field in layout.fields], layout.delimiter)
-    typed = lines.withColumns(dict(zip(text_names.values(), texts))).withColumns(
-        {field.name: field.value(F.col(text)) for field, text in text_names.items()}
-    )
-    reason = _reason(text_names)
+    parsed = lines.withColumns(dict(zip(layout.names, texts)))
+    reason = _reason(layout)
     if strict:
         reason = F.when(reason.isNotNull(), F.raise_error(_complaint(lines, reason))).cast("string")
+    numeric = [field for field in layout.fields if field.kind is not Kind.TEXT]
+    if not numeric:
+        return parsed.withColumn("reason", reason)
+
+    values = {_value_column(field): field.value(F.col(field.name)) for field in numeric}
+    results = {field.name: F.col(_value_column(field)) for field in numeric} | {"reason": reason}
     # Catalyst copies a projection's expressions into every filter that it pushes below it, which
-    # would parse each line several times. No filter on its results can pass this one-row generator.
-    parsed = F.inline_outer(F.array(F.struct(*layout.names, reason.alias("reason"))))
-    kept = [name for name in lines.columns if name not in (*layout.names, "reason")]
-    return typed.select(*kept, parsed)
+    # would parse each number several times. No filter on its results can pass this one-row generator.
+    parsed_once = F.inline_outer(F.array(F.struct(*[result.alias(name) for name, result in results.items()])))
+    return parsed.withColumns(values).select(*[name for name in parsed.columns if name not in results], parsed_once)
 
 
 def valid_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
@@ -116,17 +118,22 @@ def valid_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> DataF
     return parse_lines(lines, layout, strict).where(F.col("reason").isNull()).drop("reason")
 
 
-def _reason(text_names: dict[Field, str]) -> Column:
-    required = [field for field in text_names if field.required]
+def _value_column(field: Field) -> str:
+    return f"_{field.name}_value"
+
+
+def _reason(layout: Layout) -> Column:
+    """Why a line is rejected, from the fields' texts, under their names, and their value columns."""
+    required = [field for field in layout.fields if field.required]
     if not required:
         return F.lit(None).cast("string")
-    last = max(required, key=lambda field: field.position)
-    too_short = F.when(F.col("line_text") == "", "blank").otherwise("short")
-    reason = F.when(F.col(text_names[last]).isNull(), too_short)
-    for field in required:
-        if field.kind is not Kind.TEXT:
-            invalid = field.is_invalid(F.col(text_names[field]), F.col(field.name))
-            reason = reason.when(invalid, field.reason or f"bad_{field.name}")
+    line, last = F.col("line_text"), max(required, key=lambda field: field.position)
+    checked = [field for field in required if field.kind is not Kind.TEXT]
+    is_short = F.col(last.name).isNull() if checked else ~has_fields(line, last.position, layout.delimiter)
+    reason = F.when(is_short, F.when(line == "", "blank").otherwise("short"))
+    for field in checked:
+        invalid = field.is_invalid(F.col(field.name), F.col(_value_column(field)))
+        reason = reason.when(invalid, field.reason or f"bad_{field.name}")
     return reason
 
 

@@ -10,6 +10,9 @@ from skyledger.sinks.filesystem import publish_once
 from skyledger.sources.tables import read_table, table_path
 from skyledger.sources.text import modified_at
 
+# A batch is cut into a file per core, unless that would make the files smaller than this.
+_MIN_TASK_ROWS = 25_000
+
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines of files as they appear below ``folder``, delivered at the files' modification time."""
@@ -36,7 +39,9 @@ def replayed_table(spark: SparkSession, data_dir: str, name: str, spool: str, n_
     if n_files < n_batches:
 
         def cut_up(target: str) -> None:
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(target)
+            batch_rows = math.ceil(table.count() / n_batches)
+            task_rows = max(batch_rows // spark.sparkContext.defaultParallelism, _MIN_TASK_ROWS)
+            table.write.option("maxRecordsPerFile", min(batch_rows, task_rows)).parquet(target)
 
         folder = f"{spool}/{name}"
         publish_once(spark, folder, cut_up)
