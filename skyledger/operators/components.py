@@ -4,11 +4,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_on_key
-from skyledger.sinks.scratch import materialize, materialize_counted
+from skyledger.sinks.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -22,21 +22,23 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
     three passes do for any chain length; with scattered ids the graph shrinks geometrically.
     """
     roots_in_chunks = _root_finder(chunk_edges)
-    edges = materialize(edges.select("source", "target"))
+    is_least = F.col("root") == F.col("component")
+    both_ways = F.expr("stack(2, source, target, target, source) AS (source, target)")
     levels = []
-    n_open = None
-    while n_open != 0:
-        both_ways = edges.union(edges.select("target", "source")).repartitionByRange("source", "target")
+    while True:
+        progress = Observation()
         roots = materialize(
-            both_ways.mapInArrow(roots_in_chunks, "node bigint, root bigint").withColumn(
-                "component", F.min("root").over(Window.partitionBy("node"))
-            ).distinct()
+            edges.select(both_ways)
+            .repartitionByRange("source", "target")
+            .mapInArrow(roots_in_chunks, "node bigint, root bigint")
+            .withColumn("component", F.min("root").over(Window.partitionBy("node")))
+            .distinct()
+            .observe(progress, F.count_if(~is_least).alias("n_open"))
         )
-        is_least = F.col("root") == F.col("component")
         levels.append(roots.where(is_least).select("node", "component"))
-        edges, n_open = materialize_counted(
-            roots.where(~is_least).selectExpr("root AS source", "component AS target").distinct()
-        )
+        if not progress.get["n_open"]:
+            break
+        edges = roots.where(~is_least).selectExpr("root AS source", "component AS target").distinct()
 
     labels = levels.pop()
     for level in reversed(levels):

@@ -25,10 +25,10 @@ def join_on_key(
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, computed without a task for a whole hot key.
 
-    A side within the broadcast threshold is broadcast. Otherwise the rows of every key with
-    ``hot_rows`` or more are salted into pieces, and only their partners are copied to each piece.
-    A key that is hot on both sides of an inner join becomes a grid of pieces. For the other join
-    types the right side should hold few rows per key.
+    If a side is within the broadcast threshold, the join is left to Spark. Otherwise the rows of
+    every key with ``hot_rows`` or more are salted into pieces, and only their partners are copied
+    to each piece. A key that is hot on both sides of an inner join becomes a grid of pieces. For
+    the other join types the right side should hold few rows per key.
 
     Adaptive execution alone would not do: it splits no join that follows an aggregation or another
     join on the same key, and it copies a whole partition of partners to every piece. Finding the
@@ -37,10 +37,8 @@ def join_on_key(
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), keys, how)
-    if how == "inner" and fits_broadcast(left):
-        return F.broadcast(left).join(right, keys, how)
+    if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
+        return left.join(right, keys, how)
 
     limit = hot_rows or hot_key_rows(left.sparkSession)
     left_pieces = _pieces_per_hot_key(left, keys, limit)
@@ -48,6 +46,7 @@ def join_on_key(
     if not left_pieces and not right_pieces:
         return left.join(right, keys, how)
 
+    # One row of three numbers per listed key, of which each side has at most ``MAX_LISTED_KEYS``.
     pieces = literal_table(
         left.sparkSession,
         [(key, left_pieces.get(key, 1), right_pieces.get(key, 1)) for key in left_pieces | right_pieces],

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import by_key_size
+from skyledger.operators.skew import KeyedRows, key_hash
 from skyledger.sinks.scratch import materialize
 
 
@@ -24,19 +24,18 @@ def running_total(rows: DataFrame, key: str, order: str, amount: str) -> DataFra
     return sliced.join(carried, [key, "_slice"]).select(*rows.columns, total.alias("running_total"))
 
 
-def number_steps(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+def number_steps(keyed: KeyedRows, order: Sequence[str], value: str) -> DataFrame:
     """Add ``step_no``, the row's position in its key from 1, and ``previous``, the ``value`` before.
 
     Rows are ordered by ``order`` and then by ``value``; equal ones take successive positions.
     """
-    arguments = {"key": key, "order": [*order, value]}
-    return by_key_size(
-        rows, key, partial(_steps_in_one_window, **arguments), partial(_steps_across_slices, **arguments)
-    )
+    arguments = {"key": keyed.key, "order": [*order, value]}
+    return keyed.per_key(partial(_steps_in_one_window, **arguments), partial(_steps_across_slices, **arguments))
 
 
 def _steps_in_one_window(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    steps = Window.partitionBy(key).orderBy(*order)
+    # Spark sorts fastest when the first eight bytes tell rows apart, and ids share their first digits.
+    steps = Window.partitionBy(key_hash([key]), key).orderBy(*order)
     return rows.withColumns(
         {"step_no": F.row_number().over(steps).cast("bigint"), "previous": F.lag(order[-1]).over(steps)}
     )

@@ -5,6 +5,7 @@ A hot key is never gathered: it takes a few passes of aggregations that combine
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -14,7 +15,7 @@ from skyledger.functions.comparisons import greater_than
 from skyledger.functions.fields import finite_or_null
 from skyledger.operators.joins import join_on_key
 from skyledger.operators.ordering import running_total
-from skyledger.operators.skew import by_key_size
+from skyledger.operators.skew import KeyedRows
 from skyledger.sinks.scratch import materialize
 
 # The sketch misplaces a quantile by at most 1/accuracy of the rows, so from this many rows on the
@@ -27,13 +28,13 @@ _BRACKET_MIN_ROWS = 1000
 _MAX_CANCELLATION = 1e6
 
 
-def median_and_spread(rows: DataFrame, key: str, value: str) -> DataFrame:
+def median_and_spread(keyed: KeyedRows, value: str) -> DataFrame:
     """Per key: ``n_values``, the exact ``median`` and ``mad``, the median absolute deviation."""
-    values = rows.select(key, F.col(value).alias("value"))
-    return by_key_size(values, key, partial(_medians_of_arrays, key=key), partial(_medians_by_rank, key=key))
+    key = keyed.key
+    return _values(keyed, value).per_key(partial(_medians_of_arrays, key=key), partial(_medians_by_rank, key=key))
 
 
-def clipped_mean(rows: DataFrame, key: str, value: str, sigmas: float, max_passes: int) -> DataFrame:
+def clipped_mean(keyed: KeyedRows, value: str, sigmas: float, max_passes: int) -> DataFrame:
     """Per key: ``n_values``, and ``n_kept``, ``mean`` and ``stddev`` after sigma clipping.
 
     A pass discards for good the values more than ``sigmas`` sample standard deviations from the
@@ -41,9 +42,8 @@ def clipped_mean(rows: DataFrame, key: str, value: str, sigmas: float, max_passe
     """
     if sigmas < 1 or max_passes < 1:
         raise ValueError("clipping needs at least one pass and a limit of at least one sigma")
-    values = rows.select(key, F.col(value).alias("value"))
-    arguments = {"key": key, "sigmas": sigmas, "max_passes": max_passes}
-    return by_key_size(values, key, partial(_clip_arrays, **arguments), partial(_clip_by_passes, **arguments))
+    arguments = {"key": keyed.key, "sigmas": sigmas, "max_passes": max_passes}
+    return _values(keyed, value).per_key(partial(_clip_arrays, **arguments), partial(_clip_by_passes, **arguments))
 
 
 def excess_scatter(
@@ -94,8 +94,12 @@ def _weighted_sums(values: DataFrame, key: str, origin: Column, unit: Column) ->
     )
 
 
+def _values(keyed: KeyedRows, value: str) -> KeyedRows:
+    return replace(keyed, rows=keyed.rows.select(keyed.key, F.col(value).alias("value")))
+
+
 def _gather(values: DataFrame, key: str) -> DataFrame:
-    """One sorted array per key; only for keys that ``by_key_size`` found to fit a task."""
+    """One sorted array per key; only for keys that are known to fit a task."""
     return values.groupBy(key).agg(F.sort_array(F.collect_list("value")).alias("values"))
 
 

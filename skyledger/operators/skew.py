@@ -5,6 +5,7 @@ on it.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size of the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark will broadcast these rows in a join, by ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
@@ -53,18 +54,31 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int,
     return dict(largest.collect())
 
 
-def by_key_size(rows: DataFrame, key: str, ordinary: Step, hot: Step) -> DataFrame:
-    """Compute a per-key result by ``ordinary`` for keys that fit a task and by ``hot`` for the rest.
-
-    Both steps must give the same result for any key. ``ordinary`` may gather a key in one task;
-    ``hot`` must not, and takes all keys if there are too many hot ones to list.
-    """
-    hot_keys = {} if fits_broadcast(rows) else find_hot_keys(rows, [key], hot_key_rows(rows.sparkSession))
-    if not hot_keys:
-        return ordinary(rows)
-    if len(hot_keys) == MAX_LISTED_KEYS:
-        return hot(rows)
-    hashed = rows.withColumn("_key_hash", key_hash([key]))
-    is_hot = F.expr(f"_key_hash IN ({', '.join(map(str, hot_keys))})")
-    ordinary_rows, hot_rows = (hashed.where(test).drop("_key_hash") for test in (~is_hot, is_hot))
-    return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+@dataclass(frozen=True)
+class KeyedRows:
+    """Rows that are to be processed per ``key``, with the hashes of the keys too large for a task."""
+
+    rows: DataFrame
+    key: str
+    hot_keys: frozenset[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, sample_from: DataFrame | None = None) -> "KeyedRows":
+        """Look for hot keys in the rows, or in ``sample_from``: cheaper rows that include their keys."""
+        census = rows if sample_from is None else sample_from
+        return cls(rows, key, frozenset(find_hot_keys(census, [key], hot_key_rows(rows.sparkSession))))
+
+    def per_key(self, ordinary: Step, hot: Step) -> DataFrame:
+        """Compute a per-key result by ``ordinary`` for keys that fit a task and by ``hot`` for the rest.
+
+        Both steps must give the same result for any key. ``ordinary`` may gather a key in one task;
+        ``hot`` must not, and takes all keys if there are too many hot ones to list.
+        """
+        if not self.hot_keys:
+            return ordinary(self.rows)
+        if len(self.hot_keys) >= MAX_LISTED_KEYS:
+            return hot(self.rows)
+        hashed = self.rows.withColumn("_key_hash", key_hash([self.key]))
+        is_hot = F.expr(f"_key_hash IN ({', '.join(map(str, sorted(self.hot_keys)))})")
+        ordinary_rows, hot_rows = (hashed.where(test).drop("_key_hash") for test in (~is_hot, is_hot))
+        return ordinary(ordinary_rows).unionByName(hot(hot_rows))

@@ -8,13 +8,13 @@ from skyledger.operators.ordering import number_steps
 from skyledger.sinks.filesystem import require_absent
 from skyledger.sinks.scratch import materialize
 from skyledger.sinks.text import write_lines
-from skyledger.sources.exports import DELIVERY_ORDER, EXPOSURE_ID, FORCED_TEXT, KEY, measurements
+from skyledger.sources.exports import DELIVERY_ORDER, EXPOSURE_ID, FORCED_TEXT, KEY, measurements_by_object
 from skyledger.sources.layout import valid_lines
 
 
 def light_curves(forced_lines: DataFrame) -> DataFrame:
     """Each object's measurements numbered by exposure, then flux, with the change from the one before."""
-    steps = number_steps(measurements(forced_lines, EXPOSURE_ID), KEY, ["exposure_id"], "flux")
+    steps = number_steps(measurements_by_object(forced_lines, EXPOSURE_ID), ["exposure_id"], "flux")
     return steps.select(KEY, "step_no", "exposure_id", "flux", (F.col("flux") - F.col("previous")).alias("flux_change"))
 
 
@@ -24,11 +24,12 @@ def export_latest(forced_lines: DataFrame, output: str) -> DataFrame:
     Returns the winning lines with ``n_versions``, the number of lines that competed.
     """
     require_absent(forced_lines.sparkSession, output)
-    exposure = [KEY, "exposure_id"]
+    # The aggregation sorts, which is much faster with the integer in front.
+    exposure = ["exposure_id", KEY]
     versions = valid_lines(forced_lines, FORCED_TEXT.extended(EXPOSURE_ID)).select(
         *exposure, *DELIVERY_ORDER, "line_text"
     )
     latest = latest_per_key(versions, exposure, DELIVERY_ORDER, F.count("*").alias("n_versions"))
-    winners = materialize(latest.select(*exposure, "line_text", "n_versions"))
+    winners = materialize(latest.select(KEY, "exposure_id", "line_text", "n_versions"))
     write_lines(winners, "line_text", output)
     return winners

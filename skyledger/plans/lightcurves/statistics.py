@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.robust import clipped_mean, excess_scatter, median_and_spread
-from skyledger.sources.exports import FLUX_ERROR, KEY, measurements
+from skyledger.sources.exports import FLUX_ERROR, KEY, measurements, measurements_by_object
 
 
 def median_fluxes(forced_lines: DataFrame) -> DataFrame:
     """Per object the exact median flux and the unscaled median absolute deviation."""
-    medians = median_and_spread(measurements(forced_lines), KEY, "flux")
+    medians = median_and_spread(measurements_by_object(forced_lines), "flux")
     return medians.withColumnsRenamed({"n_values": "n_measurements", "median": "median_flux", "mad": "mad_flux"})
 
 
 def clipped_fluxes(forced_lines: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Per object the mean and spread of the flux after outliers, such as cosmic-ray hits, are clipped."""
-    clipped = clipped_mean(measurements(forced_lines), KEY, "flux", sigmas, max_passes)
+    clipped = clipped_mean(measurements_by_object(forced_lines), "flux", sigmas, max_passes)
     return clipped.withColumnsRenamed(
         {"n_values": "n_measurements", "mean": "clipped_mean", "stddev": "clipped_stddev"}
     )

@@ -6,27 +6,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_on_key
+from skyledger.operators.joins import join_on_key, sized
 from skyledger.operators.skew import fits_broadcast
 from skyledger.plans.photometry.join import pair_records
-from skyledger.sinks.filesystem import child_names, publish_once
+from skyledger.sinks.filesystem import child_names, exists, publish_once
 from skyledger.sinks.text import saved_lines, write_lines
-from skyledger.sources.exports import FORCED_TEXT, OBJECT_TEXT
+from skyledger.sources.exports import FORCED_TEXT, KEY, OBJECT_TEXT
 from skyledger.sources.layout import valid_lines
-from skyledger.sources.tables import stack_tables
 
 _LAYOUTS = {"forced": FORCED_TEXT, "object": OBJECT_TEXT}
-_LEDGER_SCHEMA = "delivery struct<side: string, file_path: string, delivered_at: timestamp_ntz>"
+# A delivery is the lines of one file with one delivery time.
+_DELIVERY = ("side", "file_path", "delivered_at")
+_RECORD_SCHEMA = (
+    f"{KEY} string, psf_flux string, ra string, decl string, file_path string, delivered_at timestamp_ntz, day date"
+)
 
 
 def both_sides(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
-    """The lines of both exports in one batch or stream, told apart by ``side``."""
-    return stack_tables({"forced": forced_lines, "object": object_lines}, "side")
+    """The join fields and deliveries of both exports in one batch or stream, told apart by ``side``."""
+    forced, objects = (
+        valid_lines(lines, layout).withColumn("side", F.lit(side)).select(*layout.names, *_DELIVERY)
+        for (side, layout), lines in zip(_LAYOUTS.items(), (forced_lines, object_lines))
+    )
+    return forced.unionByName(objects, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class JoinHistory:
-    """The join fields of all lines seen so far, stored per side in numbered steps.
+    """The records of both exports seen so far, stored in numbered steps with a subfolder per side.
 
     Keeping them in Parquet spares later steps the parsing, and gives the planner the true size of
     a step, so that a small step is broadcast against the history instead of shuffling it.
@@ -35,13 +42,24 @@ class JoinHistory:
     spark: SparkSession
     folder: str
 
-    def add(self, step: int, lines: DataFrame) -> None:
-        """Store lines from ``both_sides`` as the given step, as far as it is not stored yet."""
-        for side, layout in _LAYOUTS.items():
-            records = valid_lines(lines.where(F.col("side") == side), layout).selectExpr(
-                *layout.names, f"delivered_at AS {side}_at", "CAST(delivered_at AS date) AS day"
-            )
-            publish_once(self.spark, f"{self.folder}/{side}/step={step}", records.write.parquet)
+    def add(self, step: int, records: DataFrame) -> None:
+        """Store records from ``both_sides`` as the given step, unless that step is already stored."""
+        dated = records.withColumn("day", F.col("delivered_at").cast("date"))
+        publish_once(self.spark, f"{self.folder}/step={step}", dated.write.partitionBy("side").parquet)
+
+    def deliveries(self) -> DataFrame:
+        """The deliveries that are done, each with the ``step`` that took it."""
+        stored = self.spark.read.schema(f"{_RECORD_SCHEMA}, step int, side string").parquet(self.folder)
+        return stored.select(*_DELIVERY, "step").distinct()
+
+    def unseen(self, records: DataFrame) -> DataFrame:
+        """The records of the deliveries that no stored step has taken."""
+        if not self._steps():
+            return records
+        # Structs are equal even where both hold a null, as an unknown delivery time needs.
+        delivery = F.struct(*_DELIVERY).alias("delivery")
+        done = sized(self.deliveries().select(delivery))
+        return join_on_key(records.select("*", delivery), done, "delivery", "left_anti").drop("delivery")
 
     def new_pairs(self, step: int, within: timedelta | None = None) -> DataFrame:
         """The pairs whose later line came in this step, with their ``forced_at`` and ``object_at``.
@@ -49,8 +67,7 @@ class JoinHistory:
         With ``within``, only pairs delivered at most that far apart; the history is then read only
         for the days in reach of the step.
         """
-        steps = [int(name.removeprefix("step=")) for name in child_names(self.spark, f"{self.folder}/forced")]
-        earlier = [other for other in steps if other < step]
+        earlier = [other for other in self._steps() if other < step]
         new_forced, new_objects = self._read("forced", [step]), self._read("object", [step])
         all_objects = _in_reach(self._read("object", [*earlier, step]), new_forced, within)
         pairs = pair_records(new_forced.drop("day"), all_objects.drop("day"))
@@ -61,44 +78,43 @@ class JoinHistory:
             return pairs
         return pairs.where(F.abs(F.col("forced_at") - F.col("object_at")) <= F.lit(within))
 
+    def _steps(self) -> list[int]:
+        return [int(name.removeprefix("step=")) for name in child_names(self.spark, self.folder)]
+
     def _read(self, side: str, steps: list[int]) -> DataFrame:
-        texts = ", ".join(f"{name} string" for name in _LAYOUTS[side].names)
-        reader = self.spark.read.schema(f"{texts}, {side}_at timestamp_ntz, day date")
-        return reader.parquet(*[f"{self.folder}/{side}/step={step}" for step in steps])
+        folders = [f"{self.folder}/step={step}/side={side}" for step in steps]
+        stored = self.spark.read.schema(_RECORD_SCHEMA).parquet(*[path for path in folders if exists(self.spark, path)])
+        return stored.select(*_LAYOUTS[side].names, F.col("delivered_at").alias(f"{side}_at"), "day")
 
 
 def append_new_pairs(forced_lines: DataFrame, object_lines: DataFrame, output: str, run_no: int | None = None) -> int:
     """Append to ``output`` the pairs that deliveries not seen before add; return the run's number.
 
-    A delivery is the lines of one file with one delivery time; the inputs may hold old ones too.
-    A run records which deliveries it takes, stores their records, and publishes its pairs. Each of
-    these appears whole or not at all, so a stopped run that is called again loses and doubles
-    nothing. ``run_no`` defaults to the first unfinished run; a finished run is not done again.
+    The inputs may hold old deliveries too. A run first stores the records of the new ones, which
+    marks them as done, and then publishes its pairs. Each of the two appears whole or not at all,
+    so a stopped run that is called again loses and doubles nothing. ``run_no`` defaults to the
+    first unfinished run; a finished run is not done again.
     """
     spark = forced_lines.sparkSession
     due = len(child_names(spark, f"{output}/pairs")) + 1
     run_no = due if run_no is None else run_no
     if not 1 <= run_no <= due:
         raise ValueError(f"run {run_no} is out of turn: run {due} is due in {output}")
-    lines = both_sides(forced_lines, object_lines)
-    # Structs are equal even where both hold a null, as an unknown delivery time needs.
-    parts = ["side", "file_path", "delivered_at"]
-    delivery = F.struct(parts).alias("delivery")
-    *earlier_ledgers, ledger = (f"{output}/deliveries/run_no={run}" for run in range(1, run_no + 1))
-    ledgers = spark.read.schema(_LEDGER_SCHEMA)
-    history = JoinHistory(spark, f"{output}/records")
+    history = join_history(spark, output)
 
     def run(folder: str) -> None:
-        offered = lines.select(parts).distinct().select(delivery)
-        fresh = offered.join(ledgers.parquet(*earlier_ledgers), "delivery", "left_anti")
-        publish_once(spark, ledger, fresh.write.parquet)
-        history.add(run_no, join_on_key(lines.select("*", delivery), ledgers.parquet(ledger), "delivery", "left_semi"))
+        history.add(run_no, history.unseen(both_sides(forced_lines, object_lines)))
         write_lines(history.new_pairs(run_no), "joined_line", folder)
 
     publish_once(spark, f"{output}/pairs/run_no={run_no}", run)
     return run_no
 
 
+def join_history(spark: SparkSession, output: str) -> JoinHistory:
+    """What the growing join in ``output`` has taken in so far."""
+    return JoinHistory(spark, f"{output}/records")
+
+
 def appended_pairs(spark: SparkSession, output: str) -> DataFrame:
     """Every saved ``joined_line`` with the ``run_no`` that appended it."""
     return saved_lines(spark, f"{output}/pairs", "joined_line string, run_no int")

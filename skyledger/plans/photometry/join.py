@@ -6,6 +6,7 @@ lines and n object lines gives m * n pairs. No value is parsed or reformatted.
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +33,23 @@ _PREVIEW_PROBES = 200
 
 @dataclass(frozen=True)
 class JoinReport:
-    """What a run of the join job read and saved. Every pair is saved as one line."""
+    """What a run of the join job read, and the ``lines`` that it saved, one per pair."""
 
     n_forced_lines: int
     n_object_lines: int
     n_pairs: int
-    preview_lines: list[str]
     lines: DataFrame
 
+    @cached_property
+    def n_saved(self) -> int:
+        """The lines found in the output folder, which equal ``n_pairs``. This reads the folder."""
+        return self.lines.count()
+
+    @cached_property
+    def preview_lines(self) -> list[str]:
+        """Any three of the saved lines."""
+        return [row.joined_line for row in self.lines.take(PREVIEW_ROWS)]
+
     @property
     def preview_pairs(self) -> list[tuple[str, ...]]:
         """The preview as separate values, in the order of ``PAIR_FIELDS``."""
@@ -95,10 +105,8 @@ def export_join(forced_lines: DataFrame, object_lines: DataFrame, output: str, s
     n_lines = dict(sides.groupBy("side").count().collect())
     n_pairs = write_lines(pair_lines(forced_lines, object_lines), "joined_line", output)
     saved = saved_lines(spark, output, "joined_line string")
-    preview = [row.joined_line for row in saved.take(PREVIEW_ROWS)]
-    report = JoinReport(n_lines.get("forced", 0), n_lines.get("object", 0), n_pairs, preview, saved)
-    log.info("saved the join to %s: %s", output, report)
-    return report
+    log.info("saved %d pairs to %s; lines read: %s", n_pairs, output, n_lines)
+    return JoinReport(n_lines.get("forced", 0), n_lines.get("object", 0), n_pairs, saved)
 
 
 def preview_pairs(forced_lines: DataFrame, object_lines: DataFrame, n_pairs: int = PREVIEW_ROWS) -> DataFrame:

@@ -36,7 +36,7 @@ def search_cone(objects: DataFrame, forced_lines: DataFrame, ra: float, decl: fl
     distance = separation(F.col("ra"), F.col("decl"), F.lit(ra), F.lit(decl))
     found = sized(objects.withColumn("distance_deg", distance).where(F.col("distance_deg") <= radius))
     if fits_broadcast(found):
-        forced_lines = forced_lines.join(F.broadcast(found.select(KEY)), line_key() == F.col(KEY), "left_semi")
+        forced_lines = forced_lines.join(found.select(KEY), line_key() == F.col(KEY), "left_semi")
     return with_flux_summary(found, forced_lines).select(*found.columns, "n_measurements")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.fields import field, has_fields
 from skyledger.functions.sphere import valid_decl, valid_ra
+from skyledger.operators.skew import KeyedRows
 from skyledger.sources.layout import Field, Kind, Layout, valid_lines
 
 KEY = "deep_source_id"
@@ -66,6 +67,11 @@ def measurements(forced_lines: DataFrame, *also: Field) -> DataFrame:
     return valid_lines(forced_lines, layout).select(layout.names)
 
 
+def measurements_by_object(forced_lines: DataFrame, *also: Field) -> KeyedRows:
+    """``measurements`` with their hot keys, which are found without parsing a number."""
+    return KeyedRows.of(measurements(forced_lines, *also), KEY, forced_lines.select(line_key().alias(KEY)))
+
+
 def positions(object_lines: DataFrame) -> DataFrame:
     """The object lines whose ``ra`` and ``decl`` are a point on the sky."""
     return valid_lines(object_lines, POSITION).where(valid_ra(F.col("ra")) & valid_decl(F.col("decl")))

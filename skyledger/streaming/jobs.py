@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts, count_and_save_ids
 from skyledger.plans.folders.report import report_line
 from skyledger.plans.folders.sums import sum_files
-from skyledger.plans.photometry.incremental import JoinHistory
+from skyledger.plans.photometry.incremental import join_history
 from skyledger.plans.photometry.join import forced_records, object_records, pair_records
 from skyledger.sinks.filesystem import exists, publish_once
 from skyledger.sinks.keyed_table import KeyedTable
@@ -119,7 +119,7 @@ class TwoSidedJoinStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, within: timedelta = timedelta(hours=72)) -> None:
         super().__init__(spark, output)
         self._within = within
-        self._history = JoinHistory(spark, f"{output}/records")
+        self._history = join_history(spark, output)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self._history.add(batch_no, batch.where(F.col("delivered_at").isNotNull()))
