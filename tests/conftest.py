@@ -9,10 +9,17 @@ from tests.support.awkward import awkward_tables
 from tests.support.settings import settings
 from tests.support.tables import write_tables
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Tests run many short jobs, for which the JVM's optimising compiler costs more than it gains.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -39,3 +46,16 @@ def as_if_huge(spark):
     }
     with settings(spark, overrides):
         yield
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    """Make every file of more than a few lines span several tasks."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "1"}):
+        yield
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    """A path at which nothing exists yet."""
+    return str(tmp_path / "output")

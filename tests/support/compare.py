@@ -1,8 +1,11 @@
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.sources.tables import SCHEMAS, table_path
 
@@ -39,7 +42,15 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 
 def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def largest_share_of_a_task(result: DataFrame) -> float:
+    """The share of the rows that come out of the busiest task."""
+    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -2,22 +2,9 @@
 
 import pytest
 
-from skyledger.plans.catalog import sql as catalog
-from skyledger.plans.folders import sql as folders
-from skyledger.plans.lightcurves import sql as lightcurves
-from skyledger.plans.photometry import sql as photometry
-from skyledger.plans.quality import sql as quality
-from skyledger.plans.sky import sql as sky
 from skyledger.registry import QUERIES
-from skyledger.streaming import sql as streaming
 from tests.support.compare import assert_matches_sql
-
-SQL = {
-    name.lower(): sql
-    for module in (catalog, photometry, folders, quality, lightcurves, sky, streaming)
-    for name, sql in vars(module).items()
-    if name.lower() in QUERIES
-}
+from tests.support.sql import SQL
 
 
 @pytest.mark.parametrize("dataset", ["ordinary", "awkward", "empty"])
