@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import find_hot_keys, fits_broadcast, hot_key_rows, key_hash
+from skyledger.operators.skew import Census, key_hash, take_census
 from skyledger.sinks.scratch import materialize
 from skyledger.sources.tables import literal_table
 
@@ -22,6 +22,7 @@ def join_on_key(
     on: str | Sequence[str],
     how: str = "inner",
     hot_rows: int | None = None,
+    censuses: Sequence[Census] | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, computed without a task for a whole hot key.
 
@@ -32,7 +33,8 @@ def join_on_key(
 
     Adaptive execution alone would not do: it splits no join that follows an aggregation or another
     join on the same key, and it copies a whole partition of partners to every piece. Finding the
-    hot keys reads the inputs once more, so store a side that is costly to compute.
+    hot keys reads the inputs once more, so store a side that is costly to compute, or pass the
+    ``censuses`` of both sides if they are at hand.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
@@ -40,24 +42,30 @@ def join_on_key(
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
 
-    limit = hot_rows or hot_key_rows(left.sparkSession)
-    left_pieces = _pieces_per_hot_key(left, keys, limit)
-    right_pieces = _pieces_per_hot_key(right, keys, limit) if how == "inner" else {}
-    if not left_pieces and not right_pieces:
+    divisible = [left, right] if how == "inner" else [left]
+    censuses = censuses or [take_census(side, keys, hot_rows) for side in divisible]
+    hot_left, hot_right = censuses[0].hot_keys, censuses[1].hot_keys if how == "inner" else {}
+    if not hot_left and not hot_right:
         return left.join(right, keys, how)
 
-    # One row of three numbers per listed key, of which each side has at most ``MAX_LISTED_KEYS``.
-    pieces = literal_table(
-        left.sparkSession,
-        [(key, left_pieces.get(key, 1), right_pieces.get(key, 1)) for key in left_pieces | right_pieces],
-        "_key_hash bigint, _left_pieces int, _right_pieces int",
-    )
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_key = [
+        (key, _n_pieces(hot_left.get(key, 0), n_tasks), _n_pieces(hot_right.get(key, 0), n_tasks))
+        for key in hot_left | hot_right
+    ]
+    pieces = literal_table(left.sparkSession, per_key, "_key_hash bigint, _left_pieces int, _right_pieces int")
     salts = ["_left_salt", "_right_salt"]
     salted_left = _salted(left, keys, pieces, own="_left", other="_right")
     salted_right = _salted(right, keys, pieces, own="_right", other="_left")
     return salted_left.join(salted_right, keys + salts, how).drop(*salts)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast these rows in a join, by ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """The rows, stored first unless they are already known to be small enough to broadcast.
 
@@ -67,12 +75,8 @@ def sized(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def _pieces_per_hot_key(rows: DataFrame, keys: list[str], limit: int) -> dict[int, int]:
-    most = _PIECES_PER_LIMIT * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        key: min(most, math.ceil(_PIECES_PER_LIMIT * n_rows / limit))
-        for key, n_rows in find_hot_keys(rows, keys, limit).items()
-    }
+def _n_pieces(tasks_filled: float, n_tasks: int) -> int:
+    return max(1, math.ceil(_PIECES_PER_LIMIT * min(tasks_filled, n_tasks)))
 
 
 def _salted(rows: DataFrame, keys: list[str], pieces: DataFrame, own: str, other: str) -> DataFrame:
@@ -80,6 +84,7 @@ def _salted(rows: DataFrame, keys: list[str], pieces: DataFrame, own: str, other
 
     The salt comes from the row's content and input partition, not from chance or row order: a
     task that is run again deals its rows out as before, and masses of equal rows still spread.
+    ``pieces`` is safe to broadcast: it has three numbers per key, and a census lists boundedly many.
     """
     own_pieces, other_pieces = (F.coalesce(f"{side}_pieces", F.lit(1)) for side in (own, other))
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), own_pieces).cast("int")

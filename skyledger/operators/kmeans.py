@@ -89,7 +89,9 @@ def _weighted_sample(
     return drawn[:, 2:], 1 / chance
 
 
-def _fit_sample(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _fit_sample(
+    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and centres of one weighted run from k-means++ seeds."""
 
     def distances_to(centres: np.ndarray) -> np.ndarray:

@@ -128,7 +128,6 @@ def _medians_of_arrays(values: DataFrame, key: str) -> DataFrame:
 
 
 def _medians_by_rank(values: DataFrame, key: str) -> DataFrame:
-    values = materialize(values)
     medians = materialize(_median_by_rank(values, key))
     deviations = join_on_key(values, medians, key).select(
         key, F.abs(F.col("value") - F.col("median")).alias("value")
@@ -226,7 +225,6 @@ def _clip_arrays(values: DataFrame, key: str, sigmas: float, max_passes: int) ->
 
 def _clip_by_passes(values: DataFrame, key: str, sigmas: float, max_passes: int) -> DataFrame:
     """The kept values of a key are always a range, so a pass stores two bounds, not the values."""
-    values = materialize(values)
     value = F.col("value")
     summary = [
         F.count("*").alias("n_kept"),

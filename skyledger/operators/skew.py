@@ -6,10 +6,13 @@ on it.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.sinks.scratch import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.skyledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 
@@ -29,29 +32,40 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast these rows in a join, by ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def key_hash(keys: Sequence[str]) -> Column:
     """The hash by which a hot key is listed. A collision merely treats one more key as hot."""
     return F.xxhash64(*keys)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, float]:
-    """The estimated rows per ``key_hash``, for the largest keys with about ``limit`` rows or more."""
-    rate = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    largest = (
-        rows.sample(rate, _SAMPLE_SEED)
-        .groupBy(key_hash(keys).alias("key_hash"))
-        .agg((F.count("*") / rate).alias("n_rows"))
-        .where(F.col("n_rows") >= limit)
+@dataclass(frozen=True)
+class Census:
+    """The exact number of rows, and per hot key's hash how many times it fills the limit for one task."""
+
+    n_rows: int
+    hot_keys: dict[int, float]
+
+
+def take_census(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Census:
+    """Count the rows and list the largest keys with about ``limit`` rows or more, in one scan.
+
+    Only sampled rows keep their key. The others are counted together, so little is shuffled.
+    """
+    limit = limit or hot_key_rows(rows.sparkSession)
+    sampled_at_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
+    sampled_key = F.when(F.rand(_SAMPLE_SEED) < sampled_at_limit / limit, key_hash(keys))
+    hot_key = F.when(F.col("count") >= sampled_at_limit, F.col("key"))
+    # Besides the hot keys, the rollup has two rows without a key: all other rows, and the total.
+    tallies = (
+        rows.select(sampled_key.alias("key"))
+        .groupBy("key")
+        .count()
+        .rollup(hot_key.alias("hot_key"))
+        .agg(F.sum("count").alias("n_rows"))
         .orderBy(F.desc("n_rows"))
-        .limit(MAX_LISTED_KEYS)
+        .take(MAX_LISTED_KEYS + 2)
     )
-    return dict(largest.collect())
+    hot_keys = {key: n_rows / sampled_at_limit for key, n_rows in tallies if key is not None}
+    return Census(tallies[0].n_rows if tallies else 0, hot_keys)
 
 
 @dataclass(frozen=True)
@@ -63,22 +77,23 @@ class KeyedRows:
     hot_keys: frozenset[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, sample_from: DataFrame | None = None) -> "KeyedRows":
+    def of(cls, rows: DataFrame, key: str, sample_from: DataFrame | None = None) -> Self:
         """Look for hot keys in the rows, or in ``sample_from``: cheaper rows that include their keys."""
-        census = rows if sample_from is None else sample_from
-        return cls(rows, key, frozenset(find_hot_keys(census, [key], hot_key_rows(rows.sparkSession))))
+        census = take_census(rows if sample_from is None else sample_from, [key])
+        return cls(rows, key, frozenset(census.hot_keys))
 
     def per_key(self, ordinary: Step, hot: Step) -> DataFrame:
         """Compute a per-key result by ``ordinary`` for keys that fit a task and by ``hot`` for the rest.
 
-        Both steps must give the same result for any key. ``ordinary`` may gather a key in one task;
-        ``hot`` must not, and takes all keys if there are too many hot ones to list.
+        Both steps must give the same result for any key. ``ordinary`` may gather a key in one task.
+        ``hot`` must not; it gets its rows stored, so that it can read them several times, and it
+        takes all keys if there are too many hot ones to list.
         """
         if not self.hot_keys:
             return ordinary(self.rows)
         if len(self.hot_keys) >= MAX_LISTED_KEYS:
-            return hot(self.rows)
+            return hot(materialize(self.rows))
         hashed = self.rows.withColumn("_key_hash", key_hash([self.key]))
         is_hot = F.expr(f"_key_hash IN ({', '.join(map(str, sorted(self.hot_keys)))})")
         ordinary_rows, hot_rows = (hashed.where(test).drop("_key_hash") for test in (~is_hot, is_hot))
-        return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+        return ordinary(ordinary_rows).unionByName(hot(materialize(hot_rows)))

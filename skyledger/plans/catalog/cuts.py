@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.comparisons import equal_to, greater_than, inside, less_than
 from skyledger.operators.aggregates import counts_of
+from skyledger.sinks.filesystem import publish_once, require_absent
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import CATALOG, NOT_MEASURED
 from skyledger.sources.layout import Empty, Field, Kind, parse_lines, valid_lines
@@ -68,14 +70,20 @@ def count_and_save_ids(
     """Save the high ids, and count all lines, the rejected ones and those that pass each cut.
 
     The counts ride on the write, so this is one scan without a shuffle. They are taken in the
-    job's last stage, where Spark counts a task once however often it is tried.
+    job's last stage, where Spark counts a task once however often it is tried. With ``strict``, a
+    rejected line fails the job, which then leaves no folder that would stand in the way of a rerun.
     """
     counts = Observation()
     is_valid = F.col("reason").isNull()
     counted = parse_lines(lines, CATALOG, strict).observe(
         counts, F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"), *_valid_counts(cuts)
     )
-    write_lines(counted.where(is_valid & cuts.high_id()), "object_id", output)
+    save = partial(write_lines, counted.where(is_valid & cuts.high_id()), "object_id")
+    if strict:
+        require_absent(lines.sparkSession, output)
+        publish_once(lines.sparkSession, output, save)
+    else:
+        save(output)
     return counts.get
 
 

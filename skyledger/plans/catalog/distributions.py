@@ -3,17 +3,20 @@
 Each is one scan whose tasks hand on a fixed number of counters.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.comparisons import greater_than
+from skyledger.functions.comparisons import greater_than, inside
 from skyledger.functions.fields import finite_or_null, number, split_fields
 from skyledger.operators.aggregates import counts_of
-from skyledger.sources.exports import CATALOG
-from skyledger.sources.layout import valid_lines
+from skyledger.sources.exports import BANDS, BRIGHTEST, CATALOG, FAINTEST, GALAXY, LABEL, POINT_MAGNITUDES, STAR
+from skyledger.sources.layout import Layout, valid_lines
 
 CATALOG_WIDTH = 56
 _FULL_CIRCLE = 360
+_ANY_MAGNITUDES = Layout(CATALOG.delimiter, (*[replace(field, required=False) for field in POINT_MAGNITUDES], LABEL))
 
 
 def sweep_ra_thresholds(lines: DataFrame) -> DataFrame:
@@ -30,8 +33,8 @@ def sweep_ra_thresholds(lines: DataFrame) -> DataFrame:
     from_the_top = Window.orderBy(F.desc("threshold"))
     n_above = F.sum("n_lines").over(from_the_top)
     n_valid = F.sum("n_lines").over(from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    swept = per_degree.select("threshold", n_above.alias("n_above"), F.try_divide(n_above, n_valid).alias("share_above"))
-    return swept.where(F.col("threshold") >= 0)
+    swept = per_degree.withColumns({"n_above": n_above, "share_above": F.try_divide(n_above, n_valid)})
+    return swept.where(F.col("threshold") >= 0).drop("n_lines")
 
 
 def shape_histogram(lines: DataFrame, bins_per_unit: int = 100) -> DataFrame:
@@ -57,6 +60,24 @@ def shape_histogram(lines: DataFrame, bins_per_unit: int = 100) -> DataFrame:
     )
 
 
+def count_by_magnitude(lines: DataFrame, bins_per_magnitude: int = 2) -> DataFrame:
+    """Per band and occupied bin from ``magnitude`` on: its lines, the stars and galaxies, and all brighter lines.
+
+    Counts rise towards the faint end until detection fails, so their peak shows how deep a band goes.
+    """
+    bands = [F.col(field.name).alias(band) for field, band in zip(POINT_MAGNITUDES, BANDS)]
+    label, value = F.col(LABEL.name), F.col("value")
+    per_bin = (
+        valid_lines(lines, _ANY_MAGNITUDES)
+        .unpivot(label, bands, "band", "value")
+        .where(inside(value, BRIGHTEST, FAINTEST))
+        .groupBy("band", (F.floor(value * bins_per_magnitude) / bins_per_magnitude).alias("magnitude"))
+        .agg(F.count("*").alias("n_lines"), *counts_of({"stars": label == STAR, "galaxies": label == GALAXY}))
+    )
+    up_to_here = F.sum("n_lines").over(Window.partitionBy("band").orderBy("magnitude"))
+    return per_bin.withColumn("n_brighter", up_to_here - F.col("n_lines"))
+
+
 def profile_fields(lines: DataFrame, width: int = CATALOG_WIDTH, delimiter: str = CATALOG.delimiter) -> DataFrame:
     """Per field up to ``width``: how many lines hold which sort of text, and the finite values' range."""
     texts = F.concat(split_fields(F.col("line_text"), delimiter, width), F.array_repeat(F.lit(None), width))

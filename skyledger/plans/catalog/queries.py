@@ -75,6 +75,11 @@ def ellipticity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.shape_histogram(_lines(spark, data_dir))
 
 
+def magnitude_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count lines, stars and galaxies per band and half magnitude, to choose cuts on brightness."""
+    return distributions.count_by_magnitude(_lines(spark, data_dir))
+
+
 def catalog_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every field: missing, empty, numeric and other values, and the numeric range."""
     return distributions.profile_fields(_lines(spark, data_dir))

@@ -86,6 +86,19 @@ SELECT k::INTEGER AS bin_no, count(*) FILTER (ue1_sg > k / 100) AS n_inside,
 FROM range(-100, 100) t(k) LEFT JOIN valid_catalog ON ue1_sg >= k / 100 AND ue1_sg < (k + 1) / 100
 GROUP BY k"""
 
+MAGNITUDE_COUNTS = f"""
+WITH {CATALOG},
+texts AS (
+    SELECT unnest(['u', 'g', 'r', 'i', 'z', 'y']) AS band, unnest(f[9:14]) AS text, f[56] AS label
+    FROM catalog_fields),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY band ORDER BY magnitude) - 1 AS n_brighter
+    FROM (SELECT *, {number("text")} AS value, floor(2 * value) / 2 AS magnitude FROM texts)
+    WHERE value > 0 AND value < 40)
+SELECT band, magnitude, count(*) AS n_lines, count(*) FILTER (label = '0') AS n_stars,
+    count(*) FILTER (label = '1') AS n_galaxies, n_brighter
+FROM ranked GROUP BY band, magnitude, n_brighter"""
+
 CATALOG_FIELD_PROFILE = f"""
 WITH {CATALOG},
 texts AS (SELECT unnest(f) AS text, generate_subscripts(f, 1) AS place FROM catalog_fields),

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.fields import field
 from skyledger.functions.sampling import is_drawn
 from skyledger.operators.joins import join_on_key, sized
 from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
 from skyledger.plans.photometry.join import PAIR_FIELDS, object_records
 from skyledger.sinks.scratch import materialize
-from skyledger.sources.exports import CATALOG, FORCED_TEXT, KEY, OBJECT_TEXT
+from skyledger.sources.exports import CATALOG, FORCED_TEXT, KEY, LINE_ORIGIN, OBJECT_TEXT, line_key
 from skyledger.sources.layout import valid_lines
 from skyledger.sources.tables import literal_table
 
-_ORIGIN = ("file_path", "line_no")
-
 # A measurement line is left to chance only if it adds at most this much to the join.
 _LIGHT_PAIRS, _LIGHT_PARTNER_BYTES, _LIGHT_FLUX_BYTES = 8, 512, 64
 _LIGHT_BYTES = _LIGHT_PARTNER_BYTES + _LIGHT_PAIRS * _LIGHT_FLUX_BYTES
@@ -22,12 +21,14 @@ _LIGHT_BYTES = _LIGHT_PARTNER_BYTES + _LIGHT_PAIRS * _LIGHT_FLUX_BYTES
 _TRUSTED_TERMS = 5000
 
 
-def estimate_cut_counts(lines: DataFrame, one_in: int = 10, seed: int = 7, cuts: CatalogCuts = STANDARD_CUTS) -> DataFrame:
+def estimate_cut_counts(
+    lines: DataFrame, one_in: int = 10, seed: int = 7, cuts: CatalogCuts = STANDARD_CUTS
+) -> DataFrame:
     """Per cut the passing lines in a sample, and from that the count with its standard error.
 
     Only the drawn lines are parsed.
     """
-    drawn = valid_lines(lines.where(is_drawn(1 / one_in, seed, *_ORIGIN)), CATALOG)
+    drawn = valid_lines(lines.where(is_drawn(1 / one_in, seed, *LINE_ORIGIN)), CATALOG)
     counts = drawn.agg(*[F.count_if(test).alias(name) for name, test in cuts.by_name().items()])
     n_sampled = F.col("n_sampled")
     return counts.unpivot([], None, "cut_name", "n_sampled").withColumns(
@@ -51,29 +52,36 @@ def estimate_join_size(
         .groupBy(KEY)
         .agg(F.count("*").alias("n_partners"), F.sum(line_bytes).alias("partner_bytes"))
     )
-    forced = valid_lines(forced_lines, FORCED_TEXT).select(KEY, *_ORIGIN, F.octet_length("psf_flux").alias("flux_bytes"))
     one_in = forced_lines.count() // sample_lines
     if one_in > 1:
         partners = materialize(partners)
-        estimate = _join_size(_weighted_sample(forced, partners, one_in, seed), partners)
+        estimate = _join_size(_weighted_sample(forced_lines, partners, one_in, seed), partners)
         pairs, size = estimate.first()
         if min(pairs / _LIGHT_PAIRS, size / _LIGHT_BYTES) >= _TRUSTED_TERMS * one_in:
-            return literal_table(forced.sparkSession, [(pairs, size)], estimate.schema.toDDL())
-    return _join_size(forced.withColumn("weight", F.lit(1)), partners)
+            return literal_table(forced_lines.sparkSession, [(pairs, size)], estimate.schema.toDDL())
+    return _join_size(forced_lines.withColumn("weight", F.lit(1)), partners)
 
 
-def _weighted_sample(forced: DataFrame, partners: DataFrame, one_in: int, seed: int) -> DataFrame:
+def _weighted_sample(forced_lines: DataFrame, partners: DataFrame, one_in: int, seed: int) -> DataFrame:
+    """The heavy lines and the drawn ones, each with the ``weight`` of the lines that it stands for."""
+    line = F.col("line_text")
     has_many = (F.col("n_partners") > _LIGHT_PAIRS) | (F.col("partner_bytes") > _LIGHT_PARTNER_BYTES)
-    marked = join_on_key(forced, sized(partners.where(has_many)), KEY, "left")
-    is_heavy = F.col("n_partners").isNotNull() | (F.col("flux_bytes") > _LIGHT_FLUX_BYTES)
-    taken = marked.where(is_heavy | is_drawn(1 / one_in, seed, *_ORIGIN))
-    return taken.select(KEY, "flux_bytes", F.when(is_heavy, 1).otherwise(one_in).cast("bigint").alias("weight"))
+    marked = join_on_key(
+        forced_lines.select(line, *LINE_ORIGIN, line_key().alias(KEY)), sized(partners.where(has_many)), KEY, "left"
+    )
+    flux = field(line, FORCED_TEXT.position_of("psf_flux"), FORCED_TEXT.delimiter)
+    has_long_flux = (F.octet_length(line) > _LIGHT_FLUX_BYTES) & (F.octet_length(flux) > _LIGHT_FLUX_BYTES)
+    is_heavy = F.col("n_partners").isNotNull() | has_long_flux
+    taken = marked.where(is_heavy | is_drawn(1 / one_in, seed, *LINE_ORIGIN))
+    return taken.select(line, F.when(is_heavy, 1).otherwise(one_in).cast("bigint").alias("weight"))
 
 
-def _join_size(forced: DataFrame, partners: DataFrame) -> DataFrame:
+def _join_size(weighted_lines: DataFrame, partners: DataFrame) -> DataFrame:
     weight, n_partners = F.col("weight"), F.col("n_partners")
-    per_key = forced.groupBy(KEY).agg(
-        F.sum(weight).alias("weight"), F.sum(weight * F.col("flux_bytes")).alias("flux_bytes")
+    per_key = (
+        valid_lines(weighted_lines, FORCED_TEXT)
+        .groupBy(KEY)
+        .agg(F.sum(weight).alias("weight"), F.sum(weight * F.octet_length("psf_flux")).alias("flux_bytes"))
     )
     totals = per_key.join(partners, KEY).agg(
         F.sum(weight * n_partners).alias("approx_pairs"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.lightcurves import curves, statistics
+from skyledger.plans.lightcurves import curves, residuals, statistics
 from skyledger.sinks.scratch import scratch_path
 from skyledger.sources.tables import read_table
 
@@ -32,5 +32,15 @@ def variable_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.find_variables(_lines(spark, data_dir))
 
 
+def flux_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the measurements over five sigmas from their object's median, such as flares and cosmic rays."""
+    return residuals.find_outliers(_lines(spark, data_dir))
+
+
+def file_flux_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per file how far its fluxes lie from their objects' medians, to find miscalibrated files."""
+    return residuals.offsets_per_file(_lines(spark, data_dir))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forced_lines")

@@ -48,3 +48,19 @@ SELECT deep_source_id, count(*) AS n_measurements, weighted_flux,
     sum(pow((flux - weighted_flux) / flux_error, 2)) / (count(*) - 1) AS reduced_chi2
 FROM weighted JOIN means USING (deep_source_id)
 GROUP BY deep_source_id, weighted_flux HAVING n_measurements >= 5 AND reduced_chi2 > 5"""
+
+_RESIDUALS = f"""{MEASUREMENTS},
+residuals AS (
+    SELECT *, (flux - median_flux) / (1.4826::DOUBLE * mad_flux) AS n_sigmas
+    FROM measurements JOIN ({FLUX_MEDIAN_SPREAD}) USING (deep_source_id)
+    WHERE n_measurements >= 10 AND mad_flux > 0)"""
+
+FLUX_OUTLIER_LINES = f"""
+WITH {_RESIDUALS}
+SELECT file_path, line_no, deep_source_id, flux, median_flux, n_sigmas FROM residuals WHERE abs(n_sigmas) > 5"""
+
+FILE_FLUX_OFFSETS = f"""
+WITH {_RESIDUALS}
+SELECT file_path, count(*) AS n_measurements, count(*) FILTER (n_sigmas > 5) AS n_too_bright,
+    count(*) FILTER (n_sigmas < -5) AS n_too_faint, avg(n_sigmas) FILTER (abs(n_sigmas) <= 5) AS mean_sigmas
+FROM residuals GROUP BY file_path"""

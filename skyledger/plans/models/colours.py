@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.kmeans import fit_centres, nearest_centre
 from skyledger.sinks.scratch import materialize
-from skyledger.sources.exports import CATALOG, POINT_MAGNITUDES
+from skyledger.sources.exports import BRIGHTEST, CATALOG, FAINTEST, LINE_ORIGIN, POINT_MAGNITUDES
 from skyledger.sources.layout import Layout, valid_lines
 
-# Magnitudes outside this open range are placeholders or faults, not measurements.
-BRIGHTEST, FAINTEST = 0, 40
-
 _MAGNITUDES = Layout(CATALOG.delimiter, POINT_MAGNITUDES)
-_LINE = ("file_path", "line_no")
 
 
 def cluster_colours(catalog_lines: DataFrame, n_clusters: int = 5, seed: int = 7) -> DataFrame:
@@ -23,7 +19,7 @@ def cluster_colours(catalog_lines: DataFrame, n_clusters: int = 5, seed: int = 7
     colours = {f"colour_{i}": F.col(bluer) - F.col(redder) for i, (bluer, redder) in enumerate(pairwise(bands))}
     plausible = (F.least(*bands) > BRIGHTEST) & (F.greatest(*bands) < FAINTEST)
     points = materialize(
-        valid_lines(catalog_lines, _MAGNITUDES).where(plausible).withColumns(colours).select(*_LINE, *colours)
+        valid_lines(catalog_lines, _MAGNITUDES).where(plausible).withColumns(colours).select(*LINE_ORIGIN, *colours)
     )
-    centres = fit_centres(points, list(colours), _LINE, n_clusters, seed)
-    return points.select(*_LINE, nearest_centre(list(colours), centres).alias("cluster_no"))
+    centres = fit_centres(points, list(colours), LINE_ORIGIN, n_clusters, seed)
+    return points.select(*LINE_ORIGIN, nearest_centre(list(colours), centres).alias("cluster_no"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.comparisons import inside
 from skyledger.sinks.scratch import materialize
-from skyledger.sources.exports import CATALOG, MODEL_MAGNITUDES, OTHER_ELLIPTICITIES, POINT_MAGNITUDES, RADII
+from skyledger.sources import exports
+from skyledger.sources.exports import CATALOG, LINE_ORIGIN, OTHER_ELLIPTICITIES
 from skyledger.sources.layout import Field, Kind, Layout, valid_lines
 
 HELD_OUT_ONE_IN = 5
@@ -24,10 +25,8 @@ _MAX_NEWTON_STEPS, _NEWTON_TOLERANCE = 25, 1e-3
 # No measurement comes near this, and the squares of anything below it can be summed.
 _LARGEST_FEATURE = 1e12
 
-_MORPHOLOGY = (*POINT_MAGNITUDES, *MODEL_MAGNITUDES, *RADII)
-_INSPECTED = Layout(
-    CATALOG.delimiter, (Field(1, "object_id", Kind.INTEGER), *_MORPHOLOGY, Field(56, "label", required=False))
-)
+_MORPHOLOGY = (*exports.POINT_MAGNITUDES, *exports.MODEL_MAGNITUDES, *exports.RADII)
+_INSPECTED = Layout(CATALOG.delimiter, (Field(1, "object_id", Kind.INTEGER), *_MORPHOLOGY, exports.LABEL))
 
 
 def fill_ellipticity(catalog_lines: DataFrame) -> DataFrame:
@@ -38,21 +37,22 @@ def fill_ellipticity(catalog_lines: DataFrame) -> DataFrame:
     predicted = _fit_and_predict(examples, features, "measured", "gaussian", unknown_use="fill")
     estimate = F.col("prediction")
     within_range = F.when(estimate > 1, 1.0).when(estimate < -1, -1.0).otherwise(estimate)
-    return predicted.select("file_path", "line_no", "row_use", "measured", within_range.alias("predicted"))
+    return predicted.select(*LINE_ORIGIN, "row_use", "measured", within_range.alias("predicted"))
 
 
 def classify_stars_and_galaxies(catalog_lines: DataFrame) -> DataFrame:
     """Per line with all magnitudes and radii: its inspected ``label``, ``p_galaxy`` and ``predicted``."""
     label, features = F.col("label"), [field.name for field in _MORPHOLOGY]
-    examples = valid_lines(catalog_lines, _INSPECTED).withColumn("label", F.when(label == "0", 0).when(label == "1", 1))
-    predicted = _fit_and_predict(examples, features, "label", "binomial", unknown_use="score")
-    p_galaxy = F.col("prediction")
-    return predicted.select(
-        "file_path", "line_no", "row_use", "label", p_galaxy.alias("p_galaxy"), (p_galaxy >= 0.5).cast("int").alias("predicted")
-    )
+    is_galaxy = F.when(label == exports.STAR, 0).when(label == exports.GALAXY, 1)
+    examples = valid_lines(catalog_lines, _INSPECTED).withColumn("label", is_galaxy)
+    scored = _fit_and_predict(examples, features, "label", "binomial", unknown_use="score")
+    classified = scored.select(*LINE_ORIGIN, "row_use", "label", F.col("prediction").alias("p_galaxy"))
+    return classified.withColumn("predicted", (F.col("p_galaxy") >= 0.5).cast("int"))
 
 
-def _fit_and_predict(examples: DataFrame, features: Sequence[str], answer: str, family: str, unknown_use: str) -> DataFrame:
+def _fit_and_predict(
+    examples: DataFrame, features: Sequence[str], answer: str, family: str, unknown_use: str
+) -> DataFrame:
     """Add ``row_use`` and the ``prediction`` of a model fitted to the training rows; null without any.
 
     The lines are parsed once. Each Newton step is then one pass that gathers a matrix of
@@ -61,10 +61,11 @@ def _fit_and_predict(examples: DataFrame, features: Sequence[str], answer: str,
     known, is_training = F.col(answer), F.col("row_use") == "train"
     is_held_out = F.col("object_id") % HELD_OUT_ONE_IN == 0
     row_use = F.when(known.isNull(), unknown_use).when(is_held_out, "test").otherwise("train")
-    bounded = [F.expr(f"greatest({-_LARGEST_FEATURE}D, least({name}, {_LARGEST_FEATURE}D)) AS {name}") for name in features]
+    lowest, highest = F.lit(-_LARGEST_FEATURE), F.lit(_LARGEST_FEATURE)
+    bounded = [F.greatest(lowest, F.least(name, highest)).alias(name) for name in features]
     answers, trained_on = Observation(), F.when(is_training, known)
     table = materialize(
-        examples.select("file_path", "line_no", row_use.alias("row_use"), answer, *bounded).observe(
+        examples.select(*LINE_ORIGIN, row_use.alias("row_use"), answer, *bounded).observe(
             answers, F.min(trained_on).alias("least"), F.max(trained_on).alias("greatest")
         )
     )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.fields import integer
-from skyledger.operators.joins import join_on_key, sized
+from skyledger.operators.joins import join_on_key
 from skyledger.sinks.filesystem import require_absent
 from skyledger.sinks.scratch import materialize
-from skyledger.sources.exports import KEY, is_joinable, keyed_lines, line_key
+from skyledger.sources.exports import KEY, LINE_ORIGIN, is_joinable, keyed_lines, line_key
 from skyledger.sources.tables import stack_tables
 
 
@@ -55,11 +55,12 @@ def profile_fanout(forced_lines: DataFrame, object_lines: DataFrame) -> DataFram
 def file_pairs(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
     """Per measurement file and object file that join: pairs, keys, and share of the former's pairs."""
     forced, objects = (
-        sized(keyed_lines(lines).groupBy(KEY, "file_path").count().toDF(KEY, f"{side}_path", f"n_{side}"))
+        keyed_lines(lines).groupBy(KEY, "file_path").count().toDF(KEY, f"{side}_path", f"n_{side}")
         for side, lines in (("forced", forced_lines), ("object", object_lines))
     )
+    # However many lines a key has, it enters the join with one row per file.
     per_pair = (
-        join_on_key(forced, objects, KEY)
+        forced.join(objects, KEY)
         .groupBy("forced_path", "object_path")
         .agg(F.sum(F.col("n_forced") * F.col("n_object")).alias("n_pairs"), F.count("*").alias("n_keys"))
     )
@@ -89,8 +90,8 @@ def export_unmatched(forced_lines: DataFrame, object_lines: DataFrame, output: s
     counts = _lines_per_joinable_key(forced_lines, object_lines)
     lonely_keys = materialize(counts.where(F.least("n_forced", "n_object") == 0).select(KEY))
     lines = keyed_lines(stack_tables({"forced_lines": forced_lines, "object_lines": object_lines}))
-    columns = ["source_table", "file_path", "line_no", KEY, "line_text"]
-    unmatched = join_on_key(lines.select(columns), lonely_keys, KEY, "left_semi")
+    columns = ["source_table", *LINE_ORIGIN, KEY, "line_text"]
+    unmatched = join_on_key(lines.select(columns), lonely_keys, KEY, "left_semi").select(columns)
     unmatched.write.partitionBy("source_table").parquet(output)
     return spark.read.schema(unmatched.schema).parquet(output).select(columns)
 

@@ -6,8 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_on_key, sized
-from skyledger.operators.skew import fits_broadcast
+from skyledger.operators.joins import fits_broadcast, join_on_key, sized
 from skyledger.plans.photometry.join import pair_records
 from skyledger.sinks.filesystem import child_names, exists, publish_once
 from skyledger.sinks.text import saved_lines, write_lines

@@ -5,6 +5,7 @@ lines and n object lines gives m * n pairs. No value is parsed or reformatted.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.fields import delimited
-from skyledger.operators.joins import join_on_key
-from skyledger.operators.skew import fits_broadcast
+from skyledger.operators.joins import fits_broadcast, join_on_key
+from skyledger.operators.skew import Census, take_census
 from skyledger.sinks.filesystem import require_absent
 from skyledger.sinks.text import saved_lines, write_lines
-from skyledger.sources.exports import FORCED_TEXT, KEY, OBJECT_TEXT
+from skyledger.sources.exports import FORCED_TEXT, KEY, OBJECT_TEXT, line_key
 from skyledger.sources.layout import valid_lines
-from skyledger.sources.tables import literal_table, stack_tables
+from skyledger.sources.tables import literal_table
 from skyledger.sources.text import Paths, read_lines
 
 log = logging.getLogger(__name__)
@@ -71,14 +72,14 @@ def joined_line() -> Column:
     return delimited(PAIR_DELIMITER, *PAIR_FIELDS)
 
 
-def pair_records(forced: DataFrame, objects: DataFrame) -> DataFrame:
+def pair_records(forced: DataFrame, objects: DataFrame, censuses: Sequence[Census] | None = None) -> DataFrame:
     """Every measurement record with every object record of its key, and their ``joined_line``."""
-    return join_on_key(forced, objects, KEY).withColumn("joined_line", joined_line())
+    return join_on_key(forced, objects, KEY, censuses=censuses).withColumn("joined_line", joined_line())
 
 
-def pair_lines(forced_lines: DataFrame, object_lines: DataFrame, strict: bool = False) -> DataFrame:
-    """``pair_records`` on raw lines. With ``strict``, a line under three fields fails the job."""
-    return pair_records(forced_records(forced_lines, strict), object_records(object_lines, strict))
+def pair_lines(forced_lines: DataFrame, object_lines: DataFrame, censuses: Sequence[Census] | None = None) -> DataFrame:
+    """``pair_records`` on raw lines."""
+    return pair_records(forced_records(forced_lines), object_records(object_lines), censuses)
 
 
 def run_join_job(
@@ -95,18 +96,15 @@ def export_join(forced_lines: DataFrame, object_lines: DataFrame, output: str, s
     """
     spark = forced_lines.sparkSession
     require_absent(spark, output)
-    # The inputs are counted in a pass of their own: metrics gathered ahead of the join's shuffle
-    # would count a task twice whenever a lost executor makes Spark repeat it.
-    inputs = {
-        "forced": forced_records(forced_lines, strict) if strict else forced_lines,
-        "object": object_records(object_lines, strict) if strict else object_lines,
-    }
-    sides = stack_tables({side: rows.select() for side, rows in inputs.items()}, "side")
-    n_lines = dict(sides.groupBy("side").count().collect())
-    n_pairs = write_lines(pair_lines(forced_lines, object_lines), "joined_line", output)
-    saved = saved_lines(spark, output, "joined_line string")
-    log.info("saved %d pairs to %s; lines read: %s", n_pairs, output, n_lines)
-    return JoinReport(n_lines.get("forced", 0), n_lines.get("object", 0), n_pairs, saved)
+    # The pass that finds the hot keys also counts and checks the lines. Metrics gathered ahead of the
+    # join's shuffle would count a task twice whenever a lost executor makes Spark repeat it.
+    forced, objects = (
+        take_census(records(lines, strict=True) if strict else lines.select(line_key().alias(KEY)), [KEY])
+        for records, lines in ((forced_records, forced_lines), (object_records, object_lines))
+    )
+    n_pairs = write_lines(pair_lines(forced_lines, object_lines, [forced, objects]), "joined_line", output)
+    log.info("read %d measurement and %d object lines; saved %d pairs", forced.n_rows, objects.n_rows, n_pairs)
+    return JoinReport(forced.n_rows, objects.n_rows, n_pairs, saved_lines(spark, output, "joined_line string"))
 
 
 def preview_pairs(forced_lines: DataFrame, object_lines: DataFrame, n_pairs: int = PREVIEW_ROWS) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.comparisons import inside
-from skyledger.functions.fields import finite_number
 from skyledger.functions.sampling import is_drawn
 from skyledger.functions.sphere import valid_ra
 from skyledger.operators.joins import join_on_key, sized
@@ -14,8 +13,8 @@ from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
 from skyledger.plans.photometry.join import forced_records, object_records, pair_lines, pair_records
 from skyledger.sinks.filesystem import require_absent
 from skyledger.sinks.text import export_lines
-from skyledger.sources.exports import CATALOG, KEY, keyed_lines
-from skyledger.sources.layout import valid_lines
+from skyledger.sources.exports import CATALOG, FORCED_TEXT, KEY, OBJECT_TEXT, keyed_lines
+from skyledger.sources.layout import Field, Kind, Layout, valid_lines
 
 
 @dataclass(frozen=True)
@@ -54,10 +53,10 @@ def export_sky_box(
 ) -> DataFrame:
     """Save the joined lines whose object line lies in the box and whose flux exceeds ``flux_above``."""
     require_absent(forced_lines.sparkSession, output)
-    in_box = box.contains(finite_number(F.col("ra")), finite_number(F.col("decl")))
-    objects = sized(object_records(object_lines).where(in_box))
-    bright = forced_records(forced_lines).where(finite_number(F.col("psf_flux")) > flux_above)
-    return export_lines(pair_records(bright, objects), "joined_line", output)
+    placed = _with_values(object_lines, OBJECT_TEXT, "ra", "decl")
+    objects = sized(placed.where(box.contains(F.col("ra_value"), F.col("decl_value"))).select(OBJECT_TEXT.names))
+    bright = _with_values(forced_lines, FORCED_TEXT, "psf_flux").where(F.col("psf_flux_value") > flux_above)
+    return export_lines(pair_records(bright.select(FORCED_TEXT.names), objects), "joined_line", output)
 
 
 def export_key_sample(
@@ -74,3 +73,9 @@ def export_key_sample(
         for name, lines in (("forced", forced_lines), ("objects", object_lines))
     ]
     return pair_lines(*copies).select(KEY, "joined_line")
+
+
+def _with_values(lines: DataFrame, texts: Layout, *names: str) -> DataFrame:
+    """The lines in which the named text fields are finite numbers, with these as ``<name>_value``."""
+    values = [Field(texts.position_of(name), f"{name}_value", Kind.FINITE) for name in names]
+    return valid_lines(lines, texts.extended(*values))

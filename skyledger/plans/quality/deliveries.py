@@ -1,4 +1,4 @@
-"""Rejected lines, per-file profiles and control sums of the exports."""
+"""Rejected lines, per-file profiles, resent lines and control sums of the exports."""
 
 import logging
 from collections.abc import Mapping
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.fields import field_count
 from skyledger.operators.aggregates import exact_sum
-from skyledger.sinks.scratch import store
-from skyledger.sources.exports import EXPOSURE_ID, JOB_LAYOUTS, MEASUREMENT
+from skyledger.operators.joins import join_on_key
+from skyledger.sinks.scratch import materialize, store
+from skyledger.sources.exports import EXPOSURE_ID, JOB_LAYOUTS, LINE_ORIGIN, MEASUREMENT
 from skyledger.sources.layout import parse_lines
 from skyledger.sources.tables import stack_tables
 
@@ -34,8 +35,8 @@ class Quarantine:
 
 def quarantine_lines(exports: Mapping[str, DataFrame], table: str) -> Quarantine:
     """Store every line that its job would reject, with origin and reason, as a new Parquet table."""
-    columns = ["file_path", "line_no", "reason", "line_text"]
-    judged = stack_tables({name: parse_lines(lines, JOB_LAYOUTS[name]).select(columns) for name, lines in exports.items()})
+    kept = [*LINE_ORIGIN, "reason", "line_text"]
+    judged = stack_tables({name: parse_lines(lines, JOB_LAYOUTS[name]).select(kept) for name, lines in exports.items()})
     per_table = Observation()
     rejected = judged.where(F.col("reason").isNotNull()).observe(
         per_table, *[F.count_if(F.col("source_table") == name).alias(name) for name in exports]
@@ -77,6 +78,28 @@ def profile_files(exports: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def count_resent_lines(exports: Mapping[str, DataFrame]) -> DataFrame:
+    """Per file and ``first_path``: ``n_resent``, its lines whose text first came in that other file.
+
+    Texts are compared by a 128-bit digest, so none is shuffled. A text is set only against its first
+    file, not against every file that has it. An unknown delivery time counts as the earliest.
+    """
+    digest = [F.xxhash64(F.lit(seed), "line_text").alias(f"digest_{seed}") for seed in (1, 2)]
+    lines = stack_tables(exports).select(*_FILE, "delivered_at", *digest)
+    text = ["source_table", "digest_1", "digest_2"]
+    in_several_files = materialize(
+        lines.groupBy(text)
+        .agg(
+            F.min(F.struct("delivered_at", "file_path"))["file_path"].alias("first_path"),
+            (F.min(F.xxhash64("file_path")) < F.max(F.xxhash64("file_path"))).alias("is_shared"),
+        )
+        .where("is_shared")
+        .drop("is_shared")
+    )
+    resent = join_on_key(lines.drop("delivered_at"), in_several_files, text).where("file_path != first_path")
+    return resent.groupBy(*_FILE, "first_path").agg(F.count("*").alias("n_resent"))
+
+
 def control_sums(forced_lines: DataFrame) -> DataFrame:
     """Per measurement file: its lines, and the number and sum of its exposure ids and of its fluxes."""
     return (

@@ -18,6 +18,11 @@ def export_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.profile_files(read_exports(spark, data_dir))
 
 
+def resent_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that were sent again, wholly or in part, under a new name and so count twice."""
+    return deliveries.count_resent_lines(read_exports(spark, data_dir))
+
+
 def forced_file_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give control sums for each measurement file, however large, to compare with the sender's."""
     return deliveries.control_sums(read_table(spark, data_dir, "forced_lines"))

@@ -30,6 +30,14 @@ SELECT source_table, file_path, count(*) AS n_lines, count(*) FILTER (line_text
     max(strlen(line_text))::INTEGER AS longest_bytes
 FROM all_lines JOIN usual USING (source_table, file_path) GROUP BY source_table, file_path, usual_fields"""
 
+RESENT_LINE_COUNTS = f"""
+WITH {_ALL_LINES},
+traced AS (
+    SELECT source_table, file_path, first_value(file_path) OVER (
+        PARTITION BY source_table, line_text ORDER BY delivered_at NULLS FIRST, file_path) AS first_path
+    FROM all_lines)
+SELECT *, count(*) AS n_resent FROM traced WHERE file_path <> first_path GROUP BY ALL"""
+
 FORCED_FILE_SUMS = f"""
 WITH {FORCED}, typed AS (SELECT file_path, {integer("f[2]")} AS second, {finite("f[3]")} AS flux FROM forced_fields)
 SELECT file_path, count(*) AS n_lines, count(second) AS n_second,

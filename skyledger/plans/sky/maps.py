@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.sphere import grid_floor, separation
-from skyledger.operators.joins import sized
-from skyledger.operators.skew import fits_broadcast
-from skyledger.sources.exports import KEY, line_key, measurements
+from skyledger.operators.joins import fits_broadcast, sized
+from skyledger.plans.sky.objects import latest_objects
+from skyledger.sources.exports import KEY, line_key, measurements, positions
 
 
 def with_flux_summary(objects: DataFrame, forced_lines: DataFrame) -> DataFrame:
@@ -28,15 +28,19 @@ def with_flux_summary(objects: DataFrame, forced_lines: DataFrame) -> DataFrame:
     return objects.join(summary, KEY, "left").fillna(0, ["n_measurements"])
 
 
-def search_cone(objects: DataFrame, forced_lines: DataFrame, ra: float, decl: float, radius: float) -> DataFrame:
+def search_cone(object_lines: DataFrame, forced_lines: DataFrame, ra: float, decl: float, radius: float) -> DataFrame:
     """The objects within ``radius`` degrees of a point, with their distance and number of measurements.
 
-    If they are few enough to broadcast, the lines of all other objects are dropped unparsed.
+    Only a key with some line in the cone can have its latest there. If such keys are few enough to
+    broadcast, the lines of all others are dropped from both exports before any parsing or shuffle.
     """
     distance = separation(F.col("ra"), F.col("decl"), F.lit(ra), F.lit(decl))
-    found = sized(objects.withColumn("distance_deg", distance).where(F.col("distance_deg") <= radius))
-    if fits_broadcast(found):
-        forced_lines = forced_lines.join(found.select(KEY), line_key() == F.col(KEY), "left_semi")
+    candidates = sized(positions(object_lines).where(distance <= radius).select(KEY).distinct())
+    if fits_broadcast(candidates):
+        object_lines, forced_lines = (
+            lines.join(candidates, line_key() == F.col(KEY), "left_semi") for lines in (object_lines, forced_lines)
+        )
+    found = latest_objects(object_lines).withColumn("distance_deg", distance).where(F.col("distance_deg") <= radius)
     return with_flux_summary(found, forced_lines).select(*found.columns, "n_measurements")
 
 
@@ -54,7 +58,9 @@ def density_map(objects: DataFrame, forced_lines: DataFrame, cell_degrees: int =
     )
 
 
-def brightest_per_cell(objects: DataFrame, forced_lines: DataFrame, cell_degrees: int = 10, places: int = 3) -> DataFrame:
+def brightest_per_cell(
+    objects: DataFrame, forced_lines: DataFrame, cell_degrees: int = 10, places: int = 3
+) -> DataFrame:
     """Per grid cell the measured objects with the highest peak flux; the lesser key wins a tie.
 
     Spark applies the limit on the rank within every task before the shuffle, so a crowded cell

@@ -4,47 +4,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sphere import ARCSECONDS_PER_DEGREE, valid_decl, valid_ra
-from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_on_key
-from skyledger.operators.neighbours import as_targets, knot_of, linked_knots, nearest_within, pairs_within
+from skyledger.operators.spatial.linking import link_points
+from skyledger.operators.spatial.neighbours import close_pairs, nearest_within
 from skyledger.sinks.scratch import materialize
-from skyledger.sources.exports import CATALOG, KEY
+from skyledger.sources.exports import CATALOG, KEY, LINE_ORIGIN
 from skyledger.sources.layout import Field, Kind, Layout, valid_lines
 
 _CATALOG_POSITION = Layout(CATALOG.delimiter, (Field(3, "ra", Kind.FINITE), Field(5, "decl", Kind.FINITE)))
-_LINE = ("file_path", "line_no")
 
 
-def close_pairs(objects: DataFrame, arcseconds: float) -> DataFrame:
+def blended_pairs(objects: DataFrame, arcseconds: float) -> DataFrame:
     """Every pair of objects at most ``arcseconds`` apart, once, with the lesser key first."""
-    objects = materialize(objects)
-    pairs = pairs_within(objects, as_targets(objects, KEY), arcseconds / ARCSECONDS_PER_DEGREE)
-    key_a, key_b = F.col(KEY), F.col("target")
-    return pairs.where(key_a < key_b).select(key_a.alias("key_a"), key_b.alias("key_b"), _distance_arcsec())
+    pairs = close_pairs(objects, KEY, arcseconds / ARCSECONDS_PER_DEGREE)
+    return pairs.select(F.col("lesser").alias("key_a"), F.col("greater").alias("key_b"), _distance_arcsec())
 
 
 def cross_match(catalog_lines: DataFrame, objects: DataFrame, arcseconds: float) -> DataFrame:
     """Per catalogue line with a valid position, the nearest object within ``arcseconds``, or nulls."""
-    located = valid_lines(catalog_lines, _CATALOG_POSITION).where(valid_ra(F.col("ra")) & valid_decl(F.col("decl")))
-    probes = materialize(located.select(*_LINE, "ra", "decl"))
-    targets = materialize(as_targets(objects, KEY))
-    nearest = nearest_within(probes, targets, arcseconds / ARCSECONDS_PER_DEGREE, _LINE)
-    return nearest.select(*_LINE, F.col("target").alias(KEY), _distance_arcsec())
+    probes = valid_lines(catalog_lines, _CATALOG_POSITION).where(valid_ra(F.col("ra")) & valid_decl(F.col("decl")))
+    matched = nearest_within(probes, LINE_ORIGIN, objects, KEY, arcseconds / ARCSECONDS_PER_DEGREE)
+    return matched.select(*LINE_ORIGIN, F.col("nearest").alias(KEY), _distance_arcsec())
 
 
 def friends_of_friends(objects: DataFrame, arcseconds: float) -> DataFrame:
-    """Per object the least key and the size of its group: all it reaches in hops of ``arcseconds``.
-
-    The objects of a knot are all linked, so the graph is one of knots, and a dense clump costs a
-    few edges instead of one per pair.
-    """
-    radius = arcseconds / ARCSECONDS_PER_DEGREE
-    objects = materialize(objects)
-    components = connected_components(linked_knots(objects, KEY, radius))
-    knots = objects.select(KEY, knot_of("ra", "decl", radius).alias("node"))
-    members = materialize(
-        join_on_key(knots, components, "node", "left").select(KEY, F.coalesce("component", "node").alias("group"))
-    )
+    """Per object the least key and the size of its group: all it reaches in hops of ``arcseconds``."""
+    members = materialize(link_points(objects, KEY, arcseconds / ARCSECONDS_PER_DEGREE))
     groups = members.groupBy("group").agg(F.min(KEY).alias("group_key"), F.count("*").alias("group_size"))
     return join_on_key(members, groups, "group", "left").drop("group")
 

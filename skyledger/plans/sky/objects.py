@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.sphere import ra_gap, valid_ra
+from skyledger.functions.sphere import ARCSECONDS_PER_DEGREE, ra_gap, separation, valid_ra
 from skyledger.operators.aggregates import latest_per_key
 from skyledger.operators.joins import join_on_key
 from skyledger.sinks.keyed_table import KeyedTable
@@ -48,5 +48,18 @@ def reconcile(catalog_lines: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def refit_shifts(object_lines: DataFrame) -> DataFrame:
+    """Per object that a refit has moved: its valid lines, and the farthest of them from the latest."""
+    located = materialize(positions(object_lines).drop("line_text"))
+    latest = _latest(located).select(KEY, F.col("ra").alias("latest_ra"), F.col("decl").alias("latest_decl"))
+    shift = separation(*map(F.col, ("ra", "decl", "latest_ra", "latest_decl"))) * ARCSECONDS_PER_DEGREE
+    return (
+        join_on_key(located.select(KEY, "ra", "decl"), latest, KEY, "left")
+        .groupBy(KEY)
+        .agg(F.count("*").alias("n_positions"), F.max(shift).alias("largest_shift_arcsec"))
+        .where(F.col("largest_shift_arcsec") > 0)
+    )
+
+
 def _latest(located: DataFrame) -> DataFrame:
     return latest_per_key(located.select(KEY, "ra", "decl", *DELIVERY_ORDER), [KEY], DELIVERY_ORDER)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.tiles import quadtree_tiles
+from skyledger.operators.spatial.tiles import quadtree_tiles
 from skyledger.plans.sky import maps, matching
-from skyledger.plans.sky.objects import ObjectTable, latest_objects, reconcile
+from skyledger.plans.sky.objects import ObjectTable, latest_objects, reconcile, refit_shifts
 from skyledger.sinks.scratch import scratch_path
-from skyledger.sources.tables import in_batches, read_table
+from skyledger.sources.tables import in_batches, read_join_inputs, read_table
 
 DENSE_FIELD = {"ra": 0.4, "decl": -5.0, "radius": 1.0}
 BLEND_ARCSECONDS = 5.0
@@ -27,6 +27,11 @@ def catalog_object_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_table(spark, data_dir, "catalog_lines"), _objects(spark, data_dir))
 
 
+def position_refit_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the objects whose lines disagree on the position, which the join would all attach."""
+    return refit_shifts(read_table(spark, data_dir, "object_lines"))
+
+
 def object_flux_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every object its position and the count, mean, spread and range of its fluxes."""
     return maps.with_flux_summary(_objects(spark, data_dir), read_table(spark, data_dir, "forced_lines"))
@@ -34,7 +39,8 @@ def object_flux_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cone_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the objects within a degree of the dense field's centre, with their number of measurements."""
-    return maps.search_cone(_objects(spark, data_dir), read_table(spark, data_dir, "forced_lines"), **DENSE_FIELD)
+    forced_lines, object_lines = read_join_inputs(spark, data_dir)
+    return maps.search_cone(object_lines, forced_lines, **DENSE_FIELD)
 
 
 def sky_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +61,7 @@ def adaptive_sky_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of objects within five arcseconds, whose fluxes may be blended."""
-    return matching.close_pairs(_objects(spark, data_dir), BLEND_ARCSECONDS)
+    return matching.blended_pairs(_objects(spark, data_dir), BLEND_ARCSECONDS)
 
 
 def neighbour_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,12 @@ SELECT deep_source_id,
     max(least(abs(ra - ra_ps), 360 - abs(ra - ra_ps))) FILTER (ra_ps >= 0 AND ra_ps < 360) AS ra_gap
 FROM listed FULL JOIN objects USING (deep_source_id) GROUP BY deep_source_id"""
 
+POSITION_REFIT_SHIFTS = f"""
+WITH {OBJECTS}
+SELECT deep_source_id, count(*) AS n_positions,
+    max({arcseconds("p.ra", "p.decl", "o.ra", "o.decl")}) AS largest_shift_arcsec
+FROM positions p JOIN objects o USING (deep_source_id) GROUP BY deep_source_id HAVING largest_shift_arcsec > 0"""
+
 OBJECT_FLUX_SUMMARY = f"""
 WITH {OBJECTS}, {MEASUREMENTS}
 SELECT deep_source_id, ra, decl, count(flux) AS n_measurements, avg(flux) AS mean_flux,

@@ -94,15 +94,16 @@ MEASUREMENTS = f"""{FORCED},
 measurements AS (
     SELECT * FROM (
         SELECT deep_source_id, {integer("f[2]")} AS exposure_id, {finite("f[3]")} AS flux,
-            {finite("f[4]")} AS flux_error
+            {finite("f[4]")} AS flux_error, file_path, line_no
         FROM forced_keyed)
     WHERE flux IS NOT NULL)"""
 
 OBJECTS = f"""{OBJECT},
+positions AS (
+    SELECT * FROM (SELECT *, {finite("f[2]")} AS ra, {finite("f[3]")} AS decl FROM object_keyed)
+    WHERE ra >= 0 AND ra < 360 AND decl BETWEEN -90 AND 90),
 objects AS (
-    SELECT deep_source_id, ra, decl, file_path, line_no
-    FROM (SELECT *, {finite("f[2]")} AS ra, {finite("f[3]")} AS decl FROM object_keyed)
-    WHERE ra >= 0 AND ra < 360 AND decl BETWEEN -90 AND 90
+    SELECT deep_source_id, ra, decl, file_path, line_no FROM positions
     QUALIFY 1 = row_number() OVER (
         PARTITION BY deep_source_id ORDER BY delivered_at DESC NULLS LAST, file_path DESC, line_no DESC))"""
 

@@ -58,6 +58,11 @@ class KeyedTable:
         version = _Version(f"{number:08d}", kind, batch)
         return publish_once(self.spark, self._path(version), merged.write.parquet)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs. Their files may go; their names record the applied batches."""
+        versions = self._versions()
+        return [self._path(version) for version in versions[: len(versions) - len(self._live(versions))]]
+
     def _is_rewrite_due(self, live: list[_Version]) -> bool:
         if not live or len(live) > self.max_deltas:
             return True

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sinks.filesystem import make_temporary_folder, require_absent
@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.split("[")[0] in ("local", "local-cluster"):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
@@ -49,8 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, "table"), _SCRATCH_OPTIONS)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count the rows while they are written."""
+def materialize_counted(rows: DataFrame, where: Column | bool = True) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count, while all rows are written, those that meet a condition."""
     written = Observation()
-    table = materialize(rows.observe(written, F.count("*").alias("n_rows")))
+    table = materialize(rows.observe(written, F.count_if(F.lit(where)).alias("n_rows")))
     return table, written.get["n_rows"]

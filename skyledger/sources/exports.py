@@ -12,9 +12,15 @@ KEY = "deep_source_id"
 
 # The catalogue's value for a quantity that was not measured; an empty field means the same.
 NOT_MEASURED = -1.0
+# Magnitudes outside this open range are placeholders or faults, not measurements.
+BRIGHTEST, FAINTEST = 0, 40
+# The labels that inspection gives.
+STAR, GALAXY = "0", "1"
+# The photometric bands, from blue to red.
+BANDS = "ugrizy"
 
 
-def _per_band(name: str, first_position: int, bands: str = "ugrizy") -> tuple[Field, ...]:
+def _per_band(name: str, first_position: int, bands: str = BANDS) -> tuple[Field, ...]:
     return tuple(Field(first_position + i, f"{name}_{band}", Kind.FINITE) for i, band in enumerate(bands))
 
 
@@ -30,7 +36,8 @@ CATALOG = Layout(
 POINT_MAGNITUDES = _per_band("point_mag", 9)
 MODEL_MAGNITUDES = _per_band("model_mag", 21)
 RADII = _per_band("radius", 27)
-OTHER_ELLIPTICITIES = _per_band("ellipticity", 50, "grizy")
+OTHER_ELLIPTICITIES = _per_band("ellipticity", 50, BANDS[1:])
+LABEL = Field(56, "label", required=False)
 
 FORCED_TEXT = Layout(";", (Field(1, KEY), Field(3, "psf_flux")))
 OBJECT_TEXT = Layout(";", (Field(1, KEY), Field(2, "ra"), Field(3, "decl")))
@@ -42,8 +49,10 @@ FLUX_ERROR = Field(4, "flux_error", Kind.FINITE)
 # What the catalogue job and the join job require of the lines in each table.
 JOB_LAYOUTS = {"catalog_lines": CATALOG, "forced_lines": FORCED_TEXT, "object_lines": OBJECT_TEXT}
 
+# The columns that identify a line.
+LINE_ORIGIN = ("file_path", "line_no")
 # Of competing lines the greatest in this order is the latest; an unknown delivery time is lowest.
-DELIVERY_ORDER = ("delivered_at", "file_path", "line_no")
+DELIVERY_ORDER = ("delivered_at", *LINE_ORIGIN)
 
 
 def line_key() -> Column:

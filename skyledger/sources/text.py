@@ -35,6 +35,11 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return uris.where(~is_hidden(F.col("uri"))).select(readable_path(F.col("uri")).alias("file_path"))
 
 
+def scanned_path() -> Column:
+    """The ``file_path`` of the scanned file, spelt as in ``listed_files``."""
+    return readable_path(F.col("_metadata.file_path")).alias("file_path")
+
+
 def modified_at() -> Column:
     """When the scanned file was last written, in UTC without a zone."""
     since_epoch = F.unix_micros(F.col("_metadata.file_modification_time")) * F.expr("INTERVAL 1 MICROSECOND")
@@ -84,13 +89,14 @@ def read_line_table(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_file_table(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per small file with its whole ``file_text``; empty files have no time of delivery."""
-    scan = scan_text(spark, paths, wholetext=True)
-    filled = materialize(
-        scan.select(
-            readable_path(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("value").alias("file_text"),
-            modified_at().alias("delivered_at"),
-        )
+    filled = scan_text(spark, paths, wholetext=True).select(
+        scanned_path(), F.col("value").alias("file_text"), modified_at().alias("delivered_at")
     )
-    empty = listed_files(scan).join(filled, "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return filled.unionByName(empty, allowMissingColumns=True)
+    return filled.unionByName(read_empty_files(spark, paths), allowMissingColumns=True)
+
+
+def read_empty_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The files without a byte, which every scan skips, with an empty ``file_text``. No file is opened."""
+    scan = spark.read.options(recursiveFileLookup=True).format("binaryFile").load(path_list(paths))
+    empty = listed_files(scan).join(scan.select(scanned_path()), "file_path", "left_anti")
+    return empty.withColumn("file_text", F.lit(""))

@@ -23,6 +23,7 @@ from skyledger.sinks.scratch import materialize
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import EXPOSURE_ID, KEY, MEASUREMENT, measurements
 from skyledger.sources.layout import parse_lines
+from skyledger.sources.text import read_empty_files
 
 
 class StreamJob(ABC):
@@ -81,11 +82,21 @@ class CutReportStream(StreamJob):
 
 
 class FileSumStream(StreamJob):
-    """Appends the total of each arriving file to the table ``sums`` and its line to ``report``."""
+    """Appends the total of each arriving file to the table ``sums`` and its line to ``report``.
+
+    A stream of files brings no row for an empty one, so those are looked up in the ``watched`` folder.
+    """
 
     _SCHEMA = "file_path string, total decimal(38,0), report_line string"
 
+    def __init__(self, spark: SparkSession, output: str, watched: str | None = None) -> None:
+        super().__init__(spark, output)
+        self._watched = watched
+
     def process(self, batch: DataFrame, batch_no: int) -> None:
+        if self._watched:
+            unreported = read_empty_files(self.spark, self._watched).join(self.result(), "file_path", "left_anti")
+            batch = batch.unionByName(unreported)
         stored = f"{self.output}/sums/batch={batch_no}"
         sums = sum_files(batch).select("file_path", "total", report_line().alias("report_line"))
         publish_once(self.spark, stored, sums.write.parquet)

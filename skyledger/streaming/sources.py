@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.paths import is_hidden, readable_path
+from skyledger.functions.paths import is_hidden
 from skyledger.sinks.filesystem import publish_once
 from skyledger.sources.tables import read_table, table_path
-from skyledger.sources.text import modified_at
+from skyledger.sources.text import modified_at, scanned_path
 
 # A batch is cut into a file per core, unless that would make the files smaller than this.
 _MIN_TASK_ROWS = 25_000
@@ -23,9 +23,8 @@ def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000
 
 def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Small files as they appear below ``folder``, one row each. Spark's scan skips empty files."""
-    return _arriving_text(spark, folder, maxFilesPerTrigger=files_per_batch, wholetext=True).select(
-        readable_path(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("file_text")
-    )
+    files = _arriving_text(spark, folder, maxFilesPerTrigger=files_per_batch, wholetext=True)
+    return files.select(scanned_path(), F.col("value").alias("file_text"))
 
 
 def replayed_table(spark: SparkSession, data_dir: str, name: str, spool: str, n_batches: int = 3) -> DataFrame:

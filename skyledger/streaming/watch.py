@@ -20,7 +20,7 @@ def cuts(spark: SparkSession, catalog: str, output: str) -> Watch:
 
 def file_sums(spark: SparkSession, folder: str, output: str) -> Watch:
     """Append a report line with the sum of each file."""
-    return jobs.FileSumStream(spark, output), arriving_files(spark, folder)
+    return jobs.FileSumStream(spark, output, watched=folder), arriving_files(spark, folder)
 
 
 def join(spark: SparkSession, measurements: str, objects: Paths, output: str) -> Watch:

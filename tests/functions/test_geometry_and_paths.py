@@ -38,7 +38,8 @@ def test_parts_of_a_path(spark, path, expected):
 
 def test_a_draw_depends_on_identity_and_seed_but_not_on_partitioning(spark):
     def drawn(seed, n_partitions):
-        return {row.id for row in spark.range(5000, numPartitions=n_partitions).where(is_drawn(0.1, seed, "id")).collect()}
+        ids = spark.range(5000, numPartitions=n_partitions)
+        return {row.id for row in ids.where(is_drawn(0.1, seed, "id")).collect()}
 
     first = drawn(1, 1)
     assert first == drawn(1, 7) != drawn(2, 1)

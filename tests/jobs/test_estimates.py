@@ -99,7 +99,8 @@ def test_key_sample_keeps_whole_keys(spark, data_dir, output):
     for folder, table in (("forced", "forced_lines"), ("objects", "object_lines")):
         copy = lines_in(f"{output}/{folder}")
         drawn = chosen | {fields[0] for fields in plain.records(copy)}
-        assert copy == sorted(";".join(fields) for fields in plain.records(lines(data_dir, table)) if fields[0] in drawn)
+        originals = plain.records(lines(data_dir, table))
+        assert copy == sorted(";".join(fields) for fields in originals if fields[0] in drawn)
 
 
 def test_preview_shows_true_pairs(spark, data_dir):

@@ -23,13 +23,20 @@ SAVED_COLUMNS = {
     "file_sum_report": "report_line",
     "latest_measurement_export": "line_text",
 }
-OTHER_EXPORTS = ["catalog_cut_report", "join_key_sample", "unmatched_line_export", "file_line_table", "export_line_quarantine"]
+OTHER_EXPORTS = [
+    "catalog_cut_report",
+    "join_key_sample",
+    "unmatched_line_export",
+    "file_line_table",
+    "export_line_quarantine",
+]
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 @pytest.mark.parametrize(("name", "column"), SAVED_COLUMNS.items())
 def test_the_text_folder_holds_the_returned_lines(spark, datasets, output, name, column):
     returned = sorted(row[column] for row in QUERIES[name](spark, datasets["awkward"], output).collect())
-    saved = [line.replace("\N{ZERO WIDTH NO-BREAK SPACE}" * 2, "\N{ZERO WIDTH NO-BREAK SPACE}") for line in lines_in(output)]
+    saved = [line.replace(BYTE_ORDER_MARK * 2, BYTE_ORDER_MARK) for line in lines_in(output)]
     assert returned and sorted(saved) == returned
 
 

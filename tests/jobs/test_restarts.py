@@ -1,7 +1,5 @@
 """Jobs that are stopped and run again, or that get their input in another order, end with the same result."""
 
-from itertools import permutations
-
 import pytest
 
 from skyledger.plans.folders.refresh import FileSumTable
@@ -48,7 +46,8 @@ def test_a_growing_join_appends_only_new_pairs(spark, output):
     assert append_new_pairs(line_table(spark, old_forced), line_table(spark, old_objects), output) == 1
     first_run = snapshot(f"{output}/pairs")
     resent, late_object = delivered("f2", ["a;1;1"], march(2)), delivered("o2", ["b;6;6"], march(2))
-    assert append_new_pairs(line_table(spark, old_forced, resent), line_table(spark, old_objects, late_object), output) == 2
+    so_far = line_table(spark, old_forced, resent), line_table(spark, old_objects, late_object)
+    assert append_new_pairs(*so_far, output) == 2
     assert append_new_pairs(line_table(spark), line_table(spark, delivered("o3", ["a;7;7"])), output) == 3
 
     expected = [("a;1;5;5", 1), ("a;1;5;5", 2), ("b;2;6;6", 2), ("a;1;7;7", 3), ("a;1;7;7", 3)]
@@ -60,7 +59,7 @@ def test_a_growing_join_appends_only_new_pairs(spark, output):
         append_new_pairs(line_table(spark), line_table(spark), output, run_no=5)
 
 
-@pytest.mark.parametrize("order", permutations(["older", "newer"]))
+@pytest.mark.parametrize("order", [("older", "newer"), ("newer", "older")])
 def test_an_older_notice_never_restores_a_removed_file(spark, output, order):
     notices = {"older": [(1, "a", "x,1\n"), (2, "b", None)], "newer": [(3, "a", None), (4, "b", "x,4\n")]}
     table = FileSumTable(spark, output)
@@ -70,7 +69,7 @@ def test_an_older_notice_never_restores_a_removed_file(spark, output, order):
     assert_same_rows(table.current(), [("b", 4, 4), ("c", 9, None)])
 
 
-@pytest.mark.parametrize("order", permutations(["older", "newer"]))
+@pytest.mark.parametrize("order", [("older", "newer"), ("newer", "older")])
 def test_an_older_line_never_overwrites_a_newer_position(spark, output, order):
     files = {"older": delivered("z", ["a;1;1", "b;1;1"]), "newer": delivered("y", ["a;2;2", "b;360;0"], march(1))}
     table = ObjectTable(spark, output)

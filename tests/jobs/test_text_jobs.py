@@ -16,8 +16,13 @@ from tests.support.compare import assert_same_rows
 from tests.support.files import lines_in, text_of, write_files
 from tests.support.tables import catalog_line
 
-ON_THE_BOUNDS = [catalog_line(ID_BOUND, "90", "0.17"), catalog_line(1, "NaN", "0.18"), catalog_line(1, "", "", width=55)]
+ON_THE_BOUNDS = [
+    catalog_line(ID_BOUND, "90", "0.17"),
+    catalog_line(1, "NaN", "0.18"),
+    catalog_line(1, "", "", width=55),
+]
 PASSING = [catalog_line(f"+0{ID_BOUND + 1}"), *[catalog_line(2**53 + 1, "90.5", "0.175")] * 2, catalog_line(1, "1e3")]
+# These faulty lines are made up for the tests.
 REJECTED = ["", "objectId,name,ra_ps", catalog_line(ID_BOUND + 5, "north", "0.175")]
 
 FORCED = ["1;x;2.5", "1;y;3.5;9;0", "01;x;9", ";x;7", "8;x;1", "2;x;", 'q;"a;b"']
@@ -43,7 +48,7 @@ def test_strict_catalog_job_fails_on_a_rejected_line(spark, tmp_path, output, li
     folder = write_files(tmp_path / "in", {"a.csv": text_of([*PASSING, line])})
     with pytest.raises(PySparkException, match="rejected line .* at .*a.csv"):
         run_catalog_job(spark, folder, output, strict=True)
-    assert not lines_in(output)
+    assert not Path(output).exists()
 
 
 def test_join_job_reports_and_saves(spark, tmp_path, output):

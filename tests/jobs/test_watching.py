@@ -30,13 +30,14 @@ def test_cut_counts_follow_the_arriving_files(spark, tmp_path, output):
     assert lines_in(f"{output}/ids") == [str(ID_BOUND + 1)] * 2
 
 
-def test_each_file_is_reported_once(spark, tmp_path, output):
-    folder = deliver(tmp_path / "in", "a b.csv", ["x,1,r", "x,2,r"])
-    catch_up(watch.file_sums(spark, folder, output))
-    deliver(tmp_path / "in", "c.csv", ["x,-4,r"])
-    catch_up(watch.file_sums(spark, folder, output))
-    expected = [f"file:{folder}/{name}: sum of values 2d field = {total}" for name, total in (("a b.csv", 3), ("c.csv", -4))]
-    assert lines_in(f"{output}/report") == expected
+def test_each_file_is_reported_once_even_if_empty(spark, tmp_path, output):
+    arrivals = {"a b.csv": ["x,1,r", "x,2,r"], "b/empty.csv": [], "c.csv": ["x,-4,r"]}
+    expected = []
+    for (name, lines), total in zip(arrivals.items(), [3, 0, -4]):
+        folder = deliver(tmp_path / "in", name, lines)
+        catch_up(watch.file_sums(spark, folder, output))
+        expected.append(f"file:{folder}/{name}: sum of values 2d field = {total}")
+        assert lines_in(f"{output}/report") == expected
 
 
 def test_measurements_are_joined_as_they_arrive(spark, tmp_path, output):

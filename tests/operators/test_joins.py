@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import skew
-from skyledger.operators.joins import join_on_key, sized
-from skyledger.operators.skew import KeyedRows, fits_broadcast
+from skyledger.operators.joins import fits_broadcast, join_on_key, sized
+from skyledger.operators.skew import Census, KeyedRows, take_census
 from skyledger.sources.tables import literal_table
 from tests.support.compare import assert_same_rows, largest_share_of_a_task, physical_plan
 from tests.support.settings import settings
@@ -32,6 +32,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, payload)
         assert largest_share_of_a_task(join_on_key(left, right, "key", hot_rows=1000)) < 1 / 6
 
 
+def test_a_census_counts_every_row_and_lists_only_the_hot_keys(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    census = take_census(rows, ["key"], limit=10_000)
+    assert census.n_rows == 300_000
+    assert list(census.hot_keys.values()) == [pytest.approx(10, rel=0.2)]
+    assert take_census(rows.limit(0), ["key"]) == Census(0, {})
+
+
 def test_only_a_side_within_the_threshold_is_broadcast(spark):
     small, large = spark.range(10), spark.range(3_000_000)
     assert "BroadcastHashJoin" in physical_plan(join_on_key(large, small, "id"))

@@ -10,7 +10,7 @@ import pytest
 from skyledger.operators.aggregates import latest_per_key
 from skyledger.operators.ordering import number_steps, running_total
 from skyledger.operators.robust import clipped_mean, excess_scatter, median_and_spread
-from skyledger.operators.skew import KeyedRows, find_hot_keys
+from skyledger.operators.skew import KeyedRows, take_census
 from skyledger.sources.tables import literal_table
 from tests.support.compare import assert_same_rows, largest_share_of_a_task
 
@@ -31,7 +31,7 @@ pytestmark = pytest.mark.usefixtures("as_if_huge")
 @pytest.fixture(params=["ordinary", "hot"])
 def keyed(request, spark):
     rows = literal_table(spark, [(key, value) for key in VALUES for value in VALUES[key]], "key string, value double")
-    return KeyedRows(rows, "key", frozenset(find_hot_keys(rows, ["key"], 1) if request.param == "hot" else ()))
+    return KeyedRows(rows, "key", frozenset(take_census(rows, ["key"], 1).hot_keys if request.param == "hot" else ()))
 
 
 def test_median_and_spread(keyed):

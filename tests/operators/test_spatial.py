@@ -1,13 +1,15 @@
 """Neighbour searches, components and tiles against comparing everything with everything."""
 
 import random
-from itertools import pairwise
+from collections import defaultdict
+from itertools import combinations, combinations_with_replacement, pairwise
 
 import pytest
 
 from skyledger.operators.components import connected_components
-from skyledger.operators.neighbours import as_targets, knot_of, nearest_within, pairs_within
-from skyledger.operators.tiles import quadtree_tiles
+from skyledger.operators.spatial.linking import link_points
+from skyledger.operators.spatial.neighbours import close_pairs, nearest_within
+from skyledger.operators.spatial.tiles import quadtree_tiles
 from skyledger.sources.tables import literal_table
 from tests.support.compare import assert_same_rows
 from tests.support.plain import arcseconds
@@ -34,12 +36,20 @@ def components_by_search(edges: list[tuple[int, int]]) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items()}
 
 
-@pytest.mark.parametrize("radius", [5.0, 0.5, 400_000.0])
-def test_pairs_within(spark, radius):
+def groups_of(labels) -> set[frozenset]:
+    members = defaultdict(set)
+    for member, label in labels:
+        members[label].add(member)
+    return set(map(frozenset, members.values()))
+
+
+@pytest.mark.parametrize("radius", [5.0, 0.5, 0.1, 400_000.0])
+def test_close_pairs(spark, radius):
     points = scattered(1, 40)
-    table = literal_table(spark, points, SCHEMA)
-    pairs = pairs_within(table, as_targets(table, "id"), radius / 3600).select("id", "target")
-    assert_same_rows(pairs, [(a[0], b[0]) for a in points for b in points if arcseconds(a[1:], b[1:]) <= radius])
+    points += [(1000 + n, ra, decl) for n, ra, decl in points[:9]]
+    pairs = close_pairs(literal_table(spark, points, SCHEMA), "id", radius / 3600)
+    distances = [(a[0], b[0], arcseconds(a[1:], b[1:]) / 3600) for a, b in combinations(points, 2)]
+    assert_same_rows(pairs, [pair for pair in distances if pair[2] <= radius / 3600])
 
 
 @pytest.mark.parametrize("crowded", [1000, 4], ids=["target by target", "as a tree"])
@@ -52,13 +62,31 @@ def test_nearest_within_prefers_the_least_of_equally_near_targets(spark, crowded
         return target if distance <= 2 else None
 
     probe_table, target_table = literal_table(spark, probes, SCHEMA), literal_table(spark, targets, SCHEMA)
-    found = nearest_within(probe_table, as_targets(target_table, "id"), 2 / 3600, ["id"], crowded)
-    assert_same_rows(found.select("id", "target"), [(probe[0], nearest(probe)) for probe in probes])
+    found = nearest_within(probe_table, ["id"], target_table, "id", 2 / 3600, crowded)
+    assert_same_rows(found.select("id", "nearest"), [(probe[0], nearest(probe)) for probe in probes])
+
+
+@pytest.mark.parametrize("crowded", [1000, 1], ids=["point by point", "box by box"])
+def test_linked_points_form_the_groups_of_all_close_pairs(spark, crowded):
+    points = scattered(6, 130)
+    links = [(a[0], b[0]) for a, b in combinations_with_replacement(points, 2) if arcseconds(a[1:], b[1:]) <= 3]
+    linked = link_points(literal_table(spark, points, SCHEMA), "id", 3 / 3600, crowded)
+    assert groups_of(linked.collect()) == groups_of(components_by_search(links).items())
+
+
+def test_two_crowds_are_linked_by_their_single_closest_pair_or_not_at_all(spark):
+    def facing_rows(name, ra, gap):
+        offsets = [sign * (gap / 2 + n / 200) for sign in (-1, 1) for n in reversed(range(60))]
+        return [(f"{name} {offset}", ra, 20 + offset / 3600) for offset in offsets]
+
+    points = facing_rows("near", 30.0, 4.999) + facing_rows("far", 60.0, 5.001)
+    linked = link_points(literal_table(spark, points, "id string, ra double, decl double"), "id", 5 / 3600)
+    assert sorted(map(len, groups_of(linked.collect()))) == [60, 60, 120]
 
 
 def test_a_radius_too_small_for_the_grid_is_refused(spark):
     with pytest.raises(ValueError):
-        knot_of("ra", "decl", 1e-7)
+        link_points(literal_table(spark, [], SCHEMA), "id", 1e-7)
 
 
 @pytest.mark.usefixtures("as_if_huge")

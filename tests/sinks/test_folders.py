@@ -43,7 +43,8 @@ def test_what_a_killed_writer_left_behind_is_not_listed(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", SHARED_FOLDER_SETTING: str(tmp_path)}):
+    overrides = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", SHARED_FOLDER_SETTING: str(tmp_path)}
+    with settings(spark, overrides):
         table, n_rows = materialize_counted(spark.range(5))
     assert n_rows == table.count() == 5
     assert all(str(tmp_path) in path for path in table.inputFiles())

@@ -33,6 +33,8 @@ def test_every_batch_counts_once_and_earlier_versions_stay(spark, output, rewrit
         assert_same_rows(table.read(), totals.items())
         assert stored.items() <= (stored := snapshot(output)).items()
     assert [name.split("-")[1] for name in child_names(spark, output)] == kinds
+    last_full = max(i for i, kind in enumerate(kinds) if kind == "full")
+    assert table.superseded_folders() == [f"{output}/{name}" for name in child_names(spark, output)[:last_full]]
 
 
 def test_a_batch_name_cannot_leave_the_folder(spark, output):

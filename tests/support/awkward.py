@@ -67,7 +67,8 @@ def _object_lines(chance: random.Random) -> list[tuple]:
     clump = [f"clump{n};{200 + chance.gauss(0, 2e-5)};{10 + chance.gauss(0, 2e-5)}" for n in range(150)]
     pile = [f"pile{n};40;40" for n in range(60)]
     poles = ["p2;10;-90", "p1;250;-90", "p3;0;-89.9994", "p4;180;-89.9994", "p5;90;-89.998", "n;359;90"]
-    edges = ["e1;350;-5", "e2;0;-20", "e3;180;0", "e4;-0.0;-1e-300", "e5;360;0", "e6;5;90.1", "e7;29.999999999999996;-10"]
+    edges = ["e1;350;-5", "e2;0;-20", "e3;180;0", "e4;-0.0;-1e-300", "e5;360;0", "e6;5;90.1"]
+    edges += ["e7;29.999999999999996;-10"]
     return [
         *delivered("o/marked.csv", [f"{MARKED_HEADER};ra;decl"], march(5)),
         *delivered("o/keys.csv", [f"{key};{(359.7 + n / 10) % 360};-5;1" for n, key in enumerate(KEYS)], march(13)),
@@ -119,5 +120,6 @@ def _file_changes() -> list[tuple]:
 def _selection_cuts() -> list[tuple]:
     bounds = [(0.0, 90.0), (-0.0, None), (0.17, 0.18), (0.18, 0.17), (7.0, 7.0), (None, 1.0), (math.nan, 1.0)]
     bounds += [(-math.inf, math.inf), (math.inf, math.nan), (-1.0, math.nan)]
-    cuts = product([3, 55, 57, 900, 0, -(2**31), None], ["gt", "lt", "eq", "inside", "GT", None], bounds, [None, -1.0, math.nan])
+    field_nos, comparisons = [3, 55, 57, 900, 0, -(2**31), None], ["gt", "lt", "eq", "inside", "GT", None]
+    cuts = product(field_nos, comparisons, bounds, [None, -1.0, math.nan])
     return [(n, None, field_no, how, *bound, empty_as) for n, (field_no, how, bound, empty_as) in enumerate(cuts)]

@@ -13,7 +13,7 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:
