@@ -1,23 +1,28 @@
 """Spark jobs over delimited text exports of sky catalogues.
 
 An input is a file, a folder, a glob or a comma-separated list of these, plain or compressed.
+With --strict, a job fails on a line that it would otherwise leave out.
 """
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts, run_catalog_job
+from skyledger.options import add_options, chosen_options, option_name
+from skyledger.plans.catalog.cuts import run_catalog_job
 from skyledger.plans.folders.inventory import run_line_count_job
 from skyledger.plans.folders.report import run_folder_job
+from skyledger.plans.photometry.incremental import append_new_pairs
 from skyledger.plans.photometry.join import run_join_job
 from skyledger.registry import QUERIES
 from skyledger.session import build_session
 from skyledger.sources.archive import READERS, archive_files
-from skyledger.streaming.watch import WATCHES
+from skyledger.sources.text import read_lines
+from skyledger.streaming.watch import WATCHES, Watch
 
 Command = Callable[[Namespace], None]
 
@@ -25,6 +30,8 @@ Command = Callable[[Namespace], None]
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default that of the process."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="skyledger: %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
     except (FileExistsError, ValueError) as problem:
@@ -45,42 +52,40 @@ def build_parser() -> ArgumentParser:
             command.add_argument(positional)
         return command
 
-    catalog = add("catalog", _catalog, "input", "output")
-    for bound, default in vars(STANDARD_CUTS).items():
-        catalog.add_argument(_option(bound), type=type(default), default=default, help="default: %(default)s")
-    join = add("join", _join, "measurements", "objects", "output")
-    folder = add("folder", _folder, "input", "output")
-    folder.add_argument("--count-unterminated", action="store_true", help="also sum a last line without line feed")
-    for job in (catalog, join, folder):
-        job.add_argument("--strict", action="store_true", help="fail instead of leaving out a rejected line")
-
+    add_options(add("catalog", _catalog, "input", "output"), run_catalog_job)
+    add_options(add("join", _join, "measurements", "objects", "output"), run_join_job)
+    add_options(add("folder", _folder, "input", "output"), run_folder_job)
+    add("append", _append, "measurements", "objects", "output")
     _add_result_options(add("lines", _lines, "input"))
     archive = add("archive", _archive, "data_dir")
     for table in READERS:
-        archive.add_argument(_option(table), metavar="INPUT")
+        archive.add_argument(option_name(table), metavar="INPUT")
 
     add("list", _list)
-    query = add("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="where a query that saves or stores something does so")
-    _add_result_options(query)
-
-    watches = add("watch", _watch).add_subparsers(required=True, metavar="JOB")
-    for watch in WATCHES:
-        job = watches.add_parser(watch.__name__.replace("_", "-"), help=_summary(watch), description=_summary(watch))
-        job.set_defaults(watch=watch)
-        for folder_name in _folder_names(watch):
-            job.add_argument(folder_name)
+    _add_functions(add("query", _query), QUERIES)
+    watches = {watch.__name__.replace("_", "-"): watch for watch in WATCHES}
+    for job in _add_functions(add("watch", _watch), watches):
         job.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute'")
-        _add_result_options(job)
     return parser
 
 
+def _add_functions(command: ArgumentParser, functions: Mapping[str, Callable]) -> list[ArgumentParser]:
+    """Add a subcommand per function of a session, some folders and options; it leaves it in ``function``."""
+    choices = command.add_subparsers(required=True, metavar="NAME")
+    for name, function in functions.items():
+        choice = choices.add_parser(name, help=_summary(function), description=_summary(function))
+        choice.set_defaults(function=function)
+        for folder_name in _folder_names(function):
+            choice.add_argument(folder_name)
+        add_options(choice, function)
+        _add_result_options(choice)
+    return list(choices.choices.values())
+
+
 def _catalog(arguments: Namespace) -> None:
     """Count the catalogue lines that pass three cuts, and save the ids that pass the first."""
-    cuts = CatalogCuts(**{bound: getattr(arguments, bound) for bound in vars(STANDARD_CUTS)})
-    report = run_catalog_job(_session(arguments), arguments.input, arguments.output, cuts, arguments.strict)
+    options = chosen_options(arguments, run_catalog_job)
+    report = run_catalog_job(_session(arguments), arguments.input, arguments.output, **options)
     print(json.dumps(report.first().asDict()))
 
 
@@ -94,11 +99,18 @@ def _join(arguments: Namespace) -> None:
 
 def _folder(arguments: Namespace) -> None:
     """Sum the second field of every file, and save one report line per file."""
-    options = arguments.strict, arguments.count_unterminated
-    report = run_folder_job(_session(arguments), arguments.input, arguments.output, *options)
+    options = chosen_options(arguments, run_folder_job)
+    report = run_folder_job(_session(arguments), arguments.input, arguments.output, **options)
     print(json.dumps({"n_files": report.n_files}))
 
 
+def _append(arguments: Namespace) -> None:
+    """Extend a saved join by the pairs that files not seen before add."""
+    spark = _session(arguments)
+    inputs = [read_lines(spark, paths) for paths in (arguments.measurements, arguments.objects)]
+    print(json.dumps({"run_no": append_new_pairs(*inputs, arguments.output)}))
+
+
 def _lines(arguments: Namespace) -> None:
     """Count the lines of every file, with the blank and the short ones."""
     _deliver(run_line_count_job(_session(arguments), arguments.input), arguments)
@@ -108,7 +120,7 @@ def _archive(arguments: Namespace) -> None:
     """Store delivered text files as the tables that the queries read."""
     inputs = {table: paths for table in READERS if (paths := getattr(arguments, table))}
     if not inputs:
-        raise ValueError(f"give at least one of {', '.join(map(_option, READERS))}")
+        raise ValueError(f"give at least one of {', '.join(map(option_name, READERS))}")
     archive_files(_session(arguments), arguments.data_dir, inputs)
 
 
@@ -121,21 +133,22 @@ def _list(_: Namespace) -> None:
 
 def _query(arguments: Namespace) -> None:
     """Run a query on a folder of tables."""
-    query = QUERIES[arguments.name]
-    options = {"output": arguments.output} if arguments.output else {}
-    if options and "output" not in inspect.signature(query).parameters:
-        raise ValueError(f"{arguments.name} writes no output of its own; keep its result with --save")
-    _deliver(query(_session(arguments), arguments.data_dir, **options), arguments)
+    _deliver(_call_function(arguments), arguments)
 
 
 def _watch(arguments: Namespace) -> None:
     """Process the files that have arrived in a folder since the last call, or keep doing so."""
-    folders = [getattr(arguments, name) for name in _folder_names(arguments.watch)]
-    job, stream = arguments.watch(_session(arguments), *folders)
+    job, stream = _call_function(arguments)
     job.start(stream, arguments.every).awaitTermination()
     _deliver(job.result(), arguments)
 
 
+def _call_function(arguments: Namespace) -> DataFrame | Watch:
+    function = arguments.function
+    folders = [getattr(arguments, name) for name in _folder_names(function)]
+    return function(_session(arguments), *folders, **chosen_options(arguments, function))
+
+
 def _session(arguments: Namespace) -> SparkSession:
     if malformed := [setting for setting in arguments.conf if "=" not in setting]:
         raise ValueError(f"--conf takes NAME=VALUE, got {malformed[0]!r}")
@@ -154,12 +167,9 @@ def _deliver(result: DataFrame, arguments: Namespace) -> None:
         result.show(arguments.rows, truncate=False)
 
 
-def _folder_names(watch: Callable) -> list[str]:
-    return [name for name in inspect.signature(watch).parameters if name != "spark"]
-
-
-def _option(name: str) -> str:
-    return f"--{name.replace('_', '-')}"
+def _folder_names(function: Callable) -> list[str]:
+    _, *parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
 def _summary(function: Callable) -> str:

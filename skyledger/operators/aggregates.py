@@ -14,8 +14,15 @@ def counts_of(predicates: Mapping[str, Column]) -> list[Column]:
 
 
 def exact_sum(integers: Column) -> Column:
-    """The sum of 64-bit integers, which never wraps; 0 without any."""
-    return F.coalesce(F.sum(integers.cast(EXACT_TOTAL)), F.lit(0))
+    """The sum of 64-bit integers as a decimal, which never wraps; 0 without any.
+
+    Adding decimals row by row is slow. The four 16-bit digits of the integers are summed as plain
+    integers instead, which is safe for 10**14 rows, and only their sums are combined as decimals.
+    """
+    total = F.sum(F.shiftright(integers, 48)).cast(EXACT_TOTAL)
+    for shift in (32, 16, 0):
+        total = total * (1 << 16) + F.sum(F.shiftright(integers, shift).bitwiseAND(0xFFFF))
+    return F.coalesce(total, F.lit(0))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:

@@ -30,6 +30,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
         roots = materialize(
             edges.select(both_ways)
             .repartitionByRange("source", "target")
+            # In a fixed order, a repeated task cuts the same chunks and so agrees with its first attempt.
+            .sortWithinPartitions("source", "target")
             .mapInArrow(roots_in_chunks, "node bigint, root bigint")
             .withColumn("component", F.min("root").over(Window.partitionBy("node")))
             .distinct()

@@ -3,14 +3,15 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import Census, key_hash, take_census
+from skyledger.operators.skew import Census, key_hash, shuffle_tasks, take_census
 from skyledger.sinks.scratch import materialize
 from skyledger.sources.tables import literal_table
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_OPPOSITE = {"left": "right", "right": "left"}
 
 # Pieces are dealt to tasks by hash, which evens out only if they are well below a task's capacity.
 _PIECES_PER_LIMIT = 8
@@ -27,9 +28,9 @@ def join_on_key(
     """The rows of ``left.join(right, on, how)``, computed without a task for a whole hot key.
 
     If a side is within the broadcast threshold, the join is left to Spark. Otherwise the rows of
-    every key with ``hot_rows`` or more are salted into pieces, and only their partners are copied
-    to each piece. A key that is hot on both sides of an inner join becomes a grid of pieces. For
-    the other join types the right side should hold few rows per key.
+    every key that is hot by the limit ``hot_rows`` are salted into pieces, and only their partners
+    are copied to each piece. A key that is hot on both sides of an inner join becomes a grid of
+    pieces. For the other join types the right side should hold few rows per key.
 
     Adaptive execution alone would not do: it splits no join that follows an aggregation or another
     join on the same key, and it copies a whole partition of partners to every piece. Finding the
@@ -42,22 +43,16 @@ def join_on_key(
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
 
-    divisible = [left, right] if how == "inner" else [left]
-    censuses = censuses or [take_census(side, keys, hot_rows) for side in divisible]
-    hot_left, hot_right = censuses[0].hot_keys, censuses[1].hot_keys if how == "inner" else {}
-    if not hot_left and not hot_right:
-        return left.join(right, keys, how)
-
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_key = [
-        (key, _n_pieces(hot_left.get(key, 0), n_tasks), _n_pieces(hot_right.get(key, 0), n_tasks))
-        for key in hot_left | hot_right
-    ]
-    pieces = literal_table(left.sparkSession, per_key, "_key_hash bigint, _left_pieces int, _right_pieces int")
-    salts = ["_left_salt", "_right_salt"]
-    salted_left = _salted(left, keys, pieces, own="_left", other="_right")
-    salted_right = _salted(right, keys, pieces, own="_right", other="_left")
-    return salted_left.join(salted_right, keys + salts, how).drop(*salts)
+    sides = {"left": left, "right": right}
+    divisible = list(sides) if how == "inner" else ["left"]
+    censuses = censuses or [take_census(sides[side], keys, hot_rows) for side in divisible]
+    pieces = {side: _pieces(left.sparkSession, census) for side, census in zip(divisible, censuses) if census.hot_keys}
+    salts = {side: f"_{side}_salt" for side in pieces}
+    for side, salt in salts.items():
+        sides[side] = _deal_to_pieces(sides[side], keys, pieces[side], salt)
+    for side, salt in salts.items():
+        sides[_OPPOSITE[side]] = _copy_to_pieces(sides[_OPPOSITE[side]], keys, pieces[side], salt)
+    return sides["left"].join(sides["right"], [*keys, *salts.values()], how).drop(*salts.values())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -75,21 +70,31 @@ def sized(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def _n_pieces(tasks_filled: float, n_tasks: int) -> int:
-    return max(1, math.ceil(_PIECES_PER_LIMIT * min(tasks_filled, n_tasks)))
+def _pieces(spark: SparkSession, census: Census) -> DataFrame:
+    """The number of pieces of each hot key. A census lists boundedly many, so this is safe to broadcast."""
+    n_tasks = shuffle_tasks(spark)
+    per_key = [(key, math.ceil(_PIECES_PER_LIMIT * min(size, n_tasks))) for key, size in census.hot_keys.items()]
+    return F.broadcast(literal_table(spark, per_key, "_key_hash bigint, _n_pieces int"))
+
 
+def _with_pieces(rows: DataFrame, keys: list[str], pieces: DataFrame) -> DataFrame:
+    """Add ``_n_pieces``, which is null unless the key is hot."""
+    return rows.join(pieces, key_hash(keys) == F.col("_key_hash"), "left")
 
-def _salted(rows: DataFrame, keys: list[str], pieces: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row in one piece of its own side and copy it to every piece of the other side.
 
-    The salt comes from the row's content and input partition, not from chance or row order: a
-    task that is run again deals its rows out as before, and masses of equal rows still spread.
-    ``pieces`` is safe to broadcast: it has three numbers per key, and a census lists boundedly many.
+def _deal_to_pieces(rows: DataFrame, keys: list[str], pieces: DataFrame, salt: str) -> DataFrame:
+    """Deal the rows of hot keys out in turn, which also spreads masses of equal rows.
+
+    Each task first orders them by content. One that is run again after an executor was lost thus
+    deals exactly as before, in whatever order its rows arrive, and no row is lost or doubled.
     """
-    own_pieces, other_pieces = (F.coalesce(f"{side}_pieces", F.lit(1)) for side in (own, other))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), own_pieces).cast("int")
-    return rows.join(F.broadcast(pieces), key_hash(keys) == F.col("_key_hash"), "left").select(
-        *rows.columns,
-        F.when(own_pieces > 1, salt).otherwise(0).alias(f"{own}_salt"),
-        F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(f"{other}_salt"),
-    )
+    n_pieces = F.col("_n_pieces")
+    content = F.when(n_pieces.isNotNull(), F.xxhash64(*rows.columns))
+    turn = F.coalesce(F.monotonically_increasing_id() % n_pieces, F.lit(0)).cast("int")
+    return _with_pieces(rows, keys, pieces).sortWithinPartitions(content).select(*rows.columns, turn.alias(salt))
+
+
+def _copy_to_pieces(rows: DataFrame, keys: list[str], pieces: DataFrame, salt: str) -> DataFrame:
+    """Repeat the partners of a hot key for each of its pieces."""
+    every_piece = F.sequence(F.lit(0), F.coalesce("_n_pieces", F.lit(1)) - 1)
+    return _with_pieces(rows, keys, pieces).select(*rows.columns, F.explode(every_piece).alias(salt))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.sampling import uniform_draw
+from skyledger.functions.sampling import is_drawn
 
 _STARTS = 12
 _MAX_PASSES = 100
@@ -75,18 +75,18 @@ def _farthest(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> tu
 def _weighted_sample(
     points: DataFrame, axes: Sequence[str], ids: Sequence[str], size: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` points, favouring those far from the mean so that rare populations are seen.
+    """About ``size`` points at most, favouring those far from the mean so that rare populations are seen.
 
-    This is the lightweight coreset of Bachem, Lucic and Krause (2018), drawn by priority sampling.
+    This is the lightweight coreset of Bachem, Lucic and Krause (2018). Each task draws on its own.
     """
-    *mean, spread = points.agg(*[F.avg(axis) for axis in axes], sum(F.var_pop(axis) for axis in axes)).first()
-    if spread is None:
+    moments = F.count("*"), sum(F.var_pop(axis) for axis in axes), *[F.avg(axis) for axis in axes]
+    n_points, spread, *mean = points.agg(*moments).first()
+    if not n_points:
         return np.empty((0, len(axes))), np.empty(0)
-    importance = 1 + F.get(_squared_distances(axes, np.array([mean])), 0) / (spread or 1.0)
-    ranked = points.select((uniform_draw(seed, *ids) / importance).alias("rank"), importance, *axes)
-    drawn = np.array(ranked.orderBy("rank").limit(size).collect(), dtype=float)
-    chance = np.minimum(1.0, drawn[:, 1] * drawn[-1, 0]) if len(drawn) == size else np.ones(len(drawn))
-    return drawn[:, 2:], 1 / chance
+    importance = (1 + F.get(_squared_distances(axes, np.array([mean])), 0) / (spread or 1.0)) / 2
+    weighed = points.withColumn("chance", F.least(importance * size / n_points, F.lit(1.0)))
+    drawn = np.array(weighed.where(is_drawn(F.col("chance"), seed, *ids)).select("chance", *axes).collect())
+    return drawn[:, 1:], 1 / drawn[:, 0]
 
 
 def _fit_sample(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import KeyedRows, key_hash
@@ -43,7 +43,8 @@ def _steps_in_one_window(rows: DataFrame, key: str, order: list[str]) -> DataFra
 
 def _steps_across_slices(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     value = order[-1]
-    sliced = _ordered_slices(rows, key, order)
+    # The ids spread masses of equal rows. The rows are stored, so a repeated task gives them the same ones.
+    sliced = _ordered_slices(rows, key, order, tie_break=F.monotonically_increasing_id())
     slices = Window.partitionBy(key).orderBy("_slice")
     carried = (
         sliced.groupBy(key, "_slice")
@@ -64,12 +65,11 @@ def _steps_across_slices(rows: DataFrame, key: str, order: list[str]) -> DataFra
     )
 
 
-def _ordered_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def _ordered_slices(rows: DataFrame, key: str, order: Sequence[str], tie_break: Column | int = 0) -> DataFrame:
     """Add ``_slice``, which cuts the ordered rows into evenly sized, consecutive ranges.
 
-    A key has at most one slice per shuffle partition, so a window over its slices is small. The
-    input partition breaks ties, which spreads masses of equal rows too. Spark draws the range
-    bounds anew on every execution; storing the result makes all readers agree on them.
+    A key has at most one slice per shuffle partition, so a window over its slices is small. Spark
+    draws the range bounds anew on every execution; storing the result makes all readers agree on them.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(key, *order, "_origin")
+    ranged = rows.withColumn("_tie_break", F.lit(tie_break)).repartitionByRange(key, *order, "_tie_break")
     return materialize(ranged.select(*rows.columns, F.spark_partition_id().alias("_slice")))

@@ -5,7 +5,7 @@ on it.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,19 +19,27 @@ DEFAULT_HOT_KEY_ROWS = 500_000
 # Hot keys are listed as 64-bit hashes with a count, so the list stays under 2 MB whatever the keys.
 MAX_LISTED_KEYS = 100_000
 
+# A key that outweighs an average task is hot even below the limit, down to this share of it.
+_LEAST_SHARE_OF_LIMIT = 0.1
+
 # A key at the limit is expected to put this many rows in the sample. One of twice that size is
-# then overlooked with a probability below 1e-14.
-_SAMPLED_ROWS_AT_LIMIT = 100
+# then overlooked with a probability below 1e-40.
+_SAMPLED_ROWS_AT_LIMIT = 300
 _SAMPLE_SEED = 1
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is divided between tasks."""
+    """The number of rows from which a key is always divided between tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks between which a shuffle divides its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """The hash by which a hot key is listed. A collision merely treats one more key as hot."""
     return F.xxhash64(*keys)
@@ -39,33 +47,35 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Census:
-    """The exact number of rows, and per hot key's hash how many times it fills the limit for one task."""
+    """The exact number of rows, and per hot key's hash how many tasks it would fill."""
 
     n_rows: int
     hot_keys: dict[int, float]
 
 
 def take_census(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Census:
-    """Count the rows and list the largest keys with about ``limit`` rows or more, in one scan.
+    """Count the rows and list the keys with about ``limit`` rows or an average task's, in one scan.
 
     Only sampled rows keep their key. The others are counted together, so little is shuffled.
     """
     limit = limit or hot_key_rows(rows.sparkSession)
-    sampled_at_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
-    sampled_key = F.when(F.rand(_SAMPLE_SEED) < sampled_at_limit / limit, key_hash(keys))
-    hot_key = F.when(F.col("count") >= sampled_at_limit, F.col("key"))
-    # Besides the hot keys, the rollup has two rows without a key: all other rows, and the total.
+    least, rate = _LEAST_SHARE_OF_LIMIT * limit, min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    sampled_key = F.when(F.rand(_SAMPLE_SEED) < rate, key_hash(keys))
+    large_key = F.when(F.col("count") >= rate * least, F.col("key"))
+    # Besides the large keys, the rollup has two rows without a key: all other rows, and the total.
     tallies = (
         rows.select(sampled_key.alias("key"))
         .groupBy("key")
         .count()
-        .rollup(hot_key.alias("hot_key"))
+        .rollup(large_key.alias("large_key"))
         .agg(F.sum("count").alias("n_rows"))
         .orderBy(F.desc("n_rows"))
         .take(MAX_LISTED_KEYS + 2)
     )
-    hot_keys = {key: n_rows / sampled_at_limit for key, n_rows in tallies if key is not None}
-    return Census(tallies[0].n_rows if tallies else 0, hot_keys)
+    n_rows = tallies[0].n_rows if tallies else 0
+    sampled_if_hot = rate * min(limit, max(least, n_rows / shuffle_tasks(rows.sparkSession)))
+    sizes = {key: n_sampled / sampled_if_hot for key, n_sampled in tallies if key is not None}
+    return Census(n_rows, {key: size for key, size in sizes.items() if size >= 1})
 
 
 @dataclass(frozen=True)
@@ -82,6 +92,10 @@ class KeyedRows:
         census = take_census(rows if sample_from is None else sample_from, [key])
         return cls(rows, key, frozenset(census.hot_keys))
 
+    def values(self, column: str) -> Self:
+        """Only the key and one column, which is renamed to ``value``."""
+        return replace(self, rows=self.rows.select(self.key, F.col(column).alias("value")))
+
     def per_key(self, ordinary: Step, hot: Step) -> DataFrame:
         """Compute a per-key result by ``ordinary`` for keys that fit a task and by ``hot`` for the rest.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.cubes import AXES, MIN_SIDE_WITH_IDS, Box, Grid, cube_id, vector
 from skyledger.functions.sphere import chord_of_angle, unit_vector
-from skyledger.operators.joins import join_on_key
+from skyledger.operators.joins import fits_broadcast, join_on_key
 from skyledger.sinks.scratch import materialize, materialize_counted
 
 # A knot with more points than this is searched box by box instead of point by point.
@@ -102,9 +102,10 @@ def find_crowding(points: DataFrame, crowded_above: int) -> Crowding:
     knots, n_knots = materialize_counted(sizes.where(F.col("count") > crowded_above).select("knot"))
     if not n_knots:
         return Crowding(points)
-    sparse, crowded = (materialize(join_on_key(points, knots, "knot", how)) for how in ("left_anti", "left_semi"))
-    crowds = crowded.groupBy("knot", "cube").agg(Box.of_group(vector()).as_column("box"))
-    return Crowding(sparse, crowded, materialize(crowds))
+    sparse = join_on_key(points, knots, "knot", "left_anti")
+    crowded = materialize(join_on_key(points, knots, "knot", "left_semi"))
+    crowds = materialize(crowded.groupBy("knot", "cube").agg(Box.of_group(vector()).as_column("box")))
+    return Crowding(sparse if fits_broadcast(knots) else materialize(sparse), crowded, crowds)
 
 
 def boxes_within(points: DataFrame, grid: Grid) -> DataFrame:

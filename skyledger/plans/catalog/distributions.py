@@ -37,7 +37,7 @@ def sweep_ra_thresholds(lines: DataFrame) -> DataFrame:
     return swept.where(F.col("threshold") >= 0).drop("n_lines")
 
 
-def shape_histogram(lines: DataFrame, bins_per_unit: int = 100) -> DataFrame:
+def shape_histogram(lines: DataFrame, bins_per_unit: int) -> DataFrame:
     """Per bin of ``ue1_sg`` in [-1, 1), the valid lines strictly inside and those on its lower edge.
 
     Keeping the edges apart makes each bin the count of an open-interval cut.
@@ -60,7 +60,7 @@ def shape_histogram(lines: DataFrame, bins_per_unit: int = 100) -> DataFrame:
     )
 
 
-def count_by_magnitude(lines: DataFrame, bins_per_magnitude: int = 2) -> DataFrame:
+def count_by_magnitude(lines: DataFrame, bins_per_magnitude: int) -> DataFrame:
     """Per band and occupied bin from ``magnitude`` on: its lines, the stars and galaxies, and all brighter lines.
 
     Counts rise towards the faint end until detection fails, so their peak shows how deep a band goes.

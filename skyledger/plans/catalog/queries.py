@@ -2,25 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.catalog import cuts, distributions, extracts, load, selections
-from skyledger.plans.catalog.cuts import STANDARD_CUTS
+from skyledger.plans.catalog import distributions, extracts, load, selections
+from skyledger.plans.catalog.cuts import (
+    STANDARD_CUTS,
+    CatalogCuts,
+    counts_per_file,
+    cut_report,
+    lines_equal_to,
+    overlap_counts,
+    shapes_below,
+)
 from skyledger.sinks.scratch import scratch_path
 from skyledger.sources.tables import read_table
 
 
-def catalog_cut_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def catalog_cut_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, cuts: CatalogCuts = STANDARD_CUTS
+) -> DataFrame:
     """Count the lines that pass the id, position and shape cuts, and save the high ids."""
-    return cuts.cut_report(_lines(spark, data_dir), output or scratch_path(spark, "high-ids"))
+    return cut_report(_lines(spark, data_dir), output or scratch_path(spark, "high-ids"), cuts)
 
 
-def catalog_id_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def catalog_id_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, id_above: int = STANDARD_CUTS.id_above
+) -> DataFrame:
     """Save the high ids as a text list, without looking at any other field."""
-    return extracts.export_high_ids(_lines(spark, data_dir), output or scratch_path(spark, "high-ids"))
+    output = output or scratch_path(spark, "high-ids")
+    return extracts.export_high_ids(_lines(spark, data_dir), output, CatalogCuts(id_above=id_above))
 
 
-def catalog_interval_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def catalog_interval_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    shape_above: float = STANDARD_CUTS.shape_above,
+    shape_below: float = STANDARD_CUTS.shape_below,
+) -> DataFrame:
     """Save the whole lines that pass the shape cut as a smaller catalogue."""
-    return extracts.export_narrow_shapes(_lines(spark, data_dir), output or scratch_path(spark, "narrow"))
+    cuts = CatalogCuts(shape_above=shape_above, shape_below=shape_below)
+    return extracts.export_narrow_shapes(_lines(spark, data_dir), output or scratch_path(spark, "narrow"), cuts)
 
 
 def catalog_column_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,36 +48,42 @@ def catalog_column_export(spark: SparkSession, data_dir: str, output: str | None
     return extracts.export_as_objects(_lines(spark, data_dir), output or scratch_path(spark, "objects"))
 
 
-def catalog_typed_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the valid lines as a typed table and quarantine the rest."""
+def catalog_typed_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_name: str = "initial"
+) -> DataFrame:
+    """Store the valid lines as a typed table and quarantine the rest, once per load name."""
     table = output or scratch_path(spark, "typed-catalog")
-    load.load_catalog(_lines(spark, data_dir), table)
+    load.load_catalog(_lines(spark, data_dir), table, load_name)
     return load.loaded_catalog(spark, table)
 
 
-def catalog_equal_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines that lie exactly on the lower bound of a cut, which the cut itself leaves out."""
-    bounds = {
-        "id": ("object_id", STANDARD_CUTS.id_above),
-        "ra": ("ra_ps", STANDARD_CUTS.ra_above),
-        "shape": ("ue1_sg", STANDARD_CUTS.shape_above),
-    }
-    return cuts.lines_equal_to(_lines(spark, data_dir), bounds)
+def catalog_equal_cut(
+    spark: SparkSession,
+    data_dir: str,
+    object_id: int = STANDARD_CUTS.id_above,
+    ra: float = STANDARD_CUTS.ra_above,
+    shape: float = STANDARD_CUTS.shape_above,
+) -> DataFrame:
+    """Look up the lines with exactly this id, position or shape; by default the bounds that the cuts leave out."""
+    wanted = {"id": ("object_id", object_id), "ra": ("ra_ps", ra), "shape": ("ue1_sg", shape)}
+    return lines_equal_to(_lines(spark, data_dir), wanted)
 
 
-def catalog_less_than_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_less_than_cut(
+    spark: SparkSession, data_dir: str, shape_below: float = STANDARD_CUTS.shape_below
+) -> DataFrame:
     """Show how the reading of empty fields changes the count below the upper shape bound."""
-    return cuts.shapes_below(_lines(spark, data_dir), STANDARD_CUTS.shape_below)
+    return shapes_below(_lines(spark, data_dir), shape_below)
 
 
-def cut_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cut_overlap_counts(spark: SparkSession, data_dir: str, cuts: CatalogCuts = STANDARD_CUTS) -> DataFrame:
     """Count the lines in every combination of passing and failing the three cuts."""
-    return cuts.overlap_counts(_lines(spark, data_dir))
+    return overlap_counts(_lines(spark, data_dir), cuts)
 
 
-def file_cut_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_cut_counts(spark: SparkSession, data_dir: str, cuts: CatalogCuts = STANDARD_CUTS) -> DataFrame:
     """Give the cut counts and id range of each file, to see which files a selection needs."""
-    return cuts.counts_per_file(_lines(spark, data_dir))
+    return counts_per_file(_lines(spark, data_dir), cuts)
 
 
 def selection_cut_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,19 +96,19 @@ def ra_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.sweep_ra_thresholds(_lines(spark, data_dir))
 
 
-def ellipticity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the shape cut would keep in every interval of width 0.01."""
-    return distributions.shape_histogram(_lines(spark, data_dir))
+def ellipticity_histogram(spark: SparkSession, data_dir: str, bins_per_unit: int = 100) -> DataFrame:
+    """Show what the shape cut would keep in every interval from -1 to 1."""
+    return distributions.shape_histogram(_lines(spark, data_dir), bins_per_unit)
 
 
-def magnitude_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count lines, stars and galaxies per band and half magnitude, to choose cuts on brightness."""
-    return distributions.count_by_magnitude(_lines(spark, data_dir))
+def magnitude_counts(spark: SparkSession, data_dir: str, bins_per_magnitude: int = 2) -> DataFrame:
+    """Count lines, stars and galaxies per band and magnitude bin, to choose cuts on brightness."""
+    return distributions.count_by_magnitude(_lines(spark, data_dir), bins_per_magnitude)
 
 
-def catalog_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_field_profile(spark: SparkSession, data_dir: str, width: int = distributions.CATALOG_WIDTH) -> DataFrame:
     """Profile every field: missing, empty, numeric and other values, and the numeric range."""
-    return distributions.profile_fields(_lines(spark, data_dir))
+    return distributions.profile_fields(_lines(spark, data_dir), width)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

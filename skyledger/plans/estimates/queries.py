@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
 from skyledger.plans.estimates import samples, sketches
 from skyledger.sources.tables import read_exports, read_join_inputs, read_table
 
@@ -17,14 +18,16 @@ def approx_field_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.field_quantiles(catalog_lines, read_table(spark, data_dir, "forced_lines"))
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """Find the keys that hold enough of the measurements to skew a join."""
-    return sketches.frequent_keys(read_table(spark, data_dir, "forced_lines"))
+    return sketches.frequent_keys(read_table(spark, data_dir, "forced_lines"), share)
 
 
-def approx_cut_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the three cut counts, with standard errors, from a tenth of the catalogue."""
-    return samples.estimate_cut_counts(read_table(spark, data_dir, "catalog_lines"))
+def approx_cut_counts(
+    spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 7, cuts: CatalogCuts = STANDARD_CUTS
+) -> DataFrame:
+    """Estimate the three cut counts, with standard errors, from a random sample of the catalogue."""
+    return samples.estimate_cut_counts(read_table(spark, data_dir, "catalog_lines"), one_in, seed, cuts)
 
 
 def approx_join_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.fields import field
 from skyledger.functions.sampling import is_drawn
 from skyledger.operators.joins import join_on_key, sized
-from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
+from skyledger.plans.catalog.cuts import CatalogCuts
 from skyledger.plans.photometry.join import PAIR_FIELDS, object_records
 from skyledger.sinks.scratch import materialize
 from skyledger.sources.exports import CATALOG, FORCED_TEXT, KEY, LINE_ORIGIN, OBJECT_TEXT, line_key
@@ -21,9 +21,7 @@ _LIGHT_BYTES = _LIGHT_PARTNER_BYTES + _LIGHT_PAIRS * _LIGHT_FLUX_BYTES
 _TRUSTED_TERMS = 5000
 
 
-def estimate_cut_counts(
-    lines: DataFrame, one_in: int = 10, seed: int = 7, cuts: CatalogCuts = STANDARD_CUTS
-) -> DataFrame:
+def estimate_cut_counts(lines: DataFrame, one_in: int, seed: int, cuts: CatalogCuts) -> DataFrame:
     """Per cut the passing lines in a sample, and from that the count with its standard error.
 
     Only the drawn lines are parsed.

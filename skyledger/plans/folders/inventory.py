@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.fields import has_fields
 from skyledger.functions.paths import folder_of, is_hidden, readable_path
 from skyledger.operators.aggregates import counts_of
-from skyledger.plans.folders.sums import DELIMITER, second_value, visible
+from skyledger.plans.folders.sums import DELIMITER, visible, with_second_value
 from skyledger.sinks.scratch import store
 from skyledger.sources.text import Paths, read_lines
 
@@ -33,7 +33,7 @@ def gather_lines(files: DataFrame, table: str) -> DataFrame:
     shuffle and keeps the lines of a file together.
     """
     lines = _split(visible(files).select("file_path", "file_text").hint("rebalance"), F.col("file_text"))
-    return store(lines.withColumn("second_value", second_value(F.col("line_text"))), table)
+    return store(with_second_value(lines, F.col("line_text"), "second_value"), table)
 
 
 def text_lines(files: DataFrame) -> DataFrame:

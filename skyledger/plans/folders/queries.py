@@ -25,11 +25,11 @@ def folder_sum_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums.roll_up(sums.sum_files(_files(spark, data_dir)))
 
 
-def file_sum_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def file_sum_refresh(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 2) -> DataFrame:
     """Store the per-file sums and bring them up to date with the table ``csv_file_changes``."""
     table = FileSumTable(spark, output or scratch_path(spark, "current-sums"))
     table.load(_files(spark, data_dir))
-    for name, changes in in_batches(read_table(spark, data_dir, "csv_file_changes"), "change_id"):
+    for name, changes in in_batches(read_table(spark, data_dir, "csv_file_changes"), ["change_id"], n_batches):
         table.apply(name, changes)
     return table.current()
 

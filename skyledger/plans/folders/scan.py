@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.paths import readable_path
 from skyledger.operators.aggregates import exact_sum
-from skyledger.plans.folders.sums import DELIMITER, second_value
+from skyledger.plans.folders.sums import DELIMITER, with_second_value
 from skyledger.sources.text import Paths, listed_files, scan_text
 
 # The name endings by which Spark recognises a compressed file.
@@ -41,15 +41,15 @@ def _tally(lines: DataFrame) -> DataFrame:
     """Per file, sums over all its lines and what the last of them gave."""
     line, amount = F.col("value"), F.col("amount")
     is_rejected = amount.isNull() & ~line.isin("", "\r")
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("uri"),
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("row_id"),
+        line,
+    )
     per_piece = (
-        lines.select(
-            F.col("_metadata.file_path").alias("uri"),
-            "_metadata.file_size",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("row_id"),
-            line,
-            second_value(line).alias("amount"),
-        )
+        with_second_value(placed, line, "amount")
         .groupBy("uri", "file_size", "file_block_start")
         .agg(
             F.sum(F.octet_length(line) + 1).alias("n_bytes"),

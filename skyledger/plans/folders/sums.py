@@ -22,9 +22,9 @@ def visible(files: DataFrame) -> DataFrame:
     return files.where(~is_hidden(F.col("file_path")))
 
 
-def second_value(line: Column) -> Column:
-    """The integer in a line's second field, or null."""
-    return integer(field(line, 2, DELIMITER))
+def with_second_value(rows: DataFrame, line: Column, name: str) -> DataFrame:
+    """Add the integer in the line's second field, or null. Two steps cut the field out only once."""
+    return rows.withColumn(name, field(line, 2, DELIMITER)).withColumn(name, integer(F.col(name)))
 
 
 def sum_files(files: DataFrame) -> DataFrame:
@@ -36,15 +36,15 @@ def sum_files(files: DataFrame) -> DataFrame:
     digits = F.regexp_extract_all("file_text", F.lit(_SUMMED_LINE))
     values = F.array_compact(F.transform("digits", lambda text: F.when(text != "", text.try_cast("bigint"))))
     return (
-        visible(files)
-        .withColumns({"digits": digits, "tail": F.substring_index("file_text", "\n", -1)})
+        with_second_value(visible(files), F.substring_index("file_text", "\n", -1), "tail_value")
+        .withColumn("digits", digits)
         .withColumn("values", values)
         .select(
             *files.drop("file_text").columns,
             F.array_size("values").cast("bigint").alias("n_values"),
             F.aggregate("values", F.lit(0).cast(EXACT_TOTAL), lambda total, value: total + value).alias("total"),
             (F.array_size("digits") - F.array_size("values")).cast("bigint").alias("n_rejected"),
-            second_value(F.col("tail")).alias("tail_value"),
+            "tail_value",
         )
     )
 

@@ -22,24 +22,26 @@ def flux_median_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.median_fluxes(_lines(spark, data_dir))
 
 
-def clipped_mean_flux(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each object's mean flux after repeated three-sigma clipping."""
-    return statistics.clipped_fluxes(_lines(spark, data_dir))
+def clipped_mean_flux(spark: SparkSession, data_dir: str, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
+    """Give each object's mean flux after its outliers are discarded, pass by pass."""
+    return statistics.clipped_fluxes(_lines(spark, data_dir), sigmas, max_passes)
 
 
-def variable_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def variable_objects(
+    spark: SparkSession, data_dir: str, min_measurements: int = 5, chi2_above: float = 5.0
+) -> DataFrame:
     """Find the objects whose flux varies more than their measurement errors explain."""
-    return statistics.find_variables(_lines(spark, data_dir))
+    return statistics.find_variables(_lines(spark, data_dir), min_measurements, chi2_above)
 
 
-def flux_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the measurements over five sigmas from their object's median, such as flares and cosmic rays."""
-    return residuals.find_outliers(_lines(spark, data_dir))
+def flux_outlier_lines(spark: SparkSession, data_dir: str, sigmas: float = residuals.OUTLIER_SIGMAS) -> DataFrame:
+    """List the measurements far from their object's median, such as flares and cosmic rays."""
+    return residuals.find_outliers(_lines(spark, data_dir), sigmas)
 
 
-def file_flux_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_flux_offsets(spark: SparkSession, data_dir: str, sigmas: float = residuals.OUTLIER_SIGMAS) -> DataFrame:
     """Show per file how far its fluxes lie from their objects' medians, to find miscalibrated files."""
-    return residuals.offsets_per_file(_lines(spark, data_dir))
+    return residuals.offsets_per_file(_lines(spark, data_dir), sigmas)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.robust import clipped_mean, excess_scatter, median_and_spread
+from skyledger.operators.clipping import clipped_mean
+from skyledger.operators.medians import median_and_spread
+from skyledger.operators.scatter import excess_scatter
 from skyledger.sources.exports import FLUX_ERROR, KEY, measurements, measurements_by_object
 
 
@@ -13,7 +15,7 @@ def median_fluxes(forced_lines: DataFrame) -> DataFrame:
     return medians.withColumnsRenamed({"n_values": "n_measurements", "median": "median_flux", "mad": "mad_flux"})
 
 
-def clipped_fluxes(forced_lines: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
+def clipped_fluxes(forced_lines: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """Per object the mean and spread of the flux after outliers, such as cosmic-ray hits, are clipped."""
     clipped = clipped_mean(measurements_by_object(forced_lines), "flux", sigmas, max_passes)
     return clipped.withColumnsRenamed(
@@ -21,7 +23,7 @@ def clipped_fluxes(forced_lines: DataFrame, sigmas: float = 3.0, max_passes: int
     )
 
 
-def find_variables(forced_lines: DataFrame, min_measurements: int = 5, chi2_above: float = 5.0) -> DataFrame:
+def find_variables(forced_lines: DataFrame, min_measurements: int, chi2_above: float) -> DataFrame:
     """The objects whose reduced chi-square against a constant flux exceeds ``chi2_above``.
 
     Only measurements with a positive, finite error count.

@@ -10,10 +10,12 @@ from skyledger.sinks.scratch import materialize
 from skyledger.sources.exports import BRIGHTEST, CATALOG, FAINTEST, LINE_ORIGIN, POINT_MAGNITUDES
 from skyledger.sources.layout import Layout, valid_lines
 
+POPULATIONS = 5
+
 _MAGNITUDES = Layout(CATALOG.delimiter, POINT_MAGNITUDES)
 
 
-def cluster_colours(catalog_lines: DataFrame, n_clusters: int = 5, seed: int = 7) -> DataFrame:
+def cluster_colours(catalog_lines: DataFrame, n_clusters: int = POPULATIONS, seed: int = 7) -> DataFrame:
     """Per line with six plausible magnitudes its ``cluster_no``, by k-means on their five differences."""
     bands = _MAGNITUDES.names
     colours = {f"colour_{i}": F.col(bluer) - F.col(redder) for i, (bluer, redder) in enumerate(pairwise(bands))}

@@ -16,6 +16,6 @@ def star_galaxy_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return supervised.classify_stars_and_galaxies(read_table(spark, data_dir, "catalog_lines"))
 
 
-def colour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the catalogue into five populations of similar colour."""
-    return colours.cluster_colours(read_table(spark, data_dir, "catalog_lines"))
+def colour_clusters(spark: SparkSession, data_dir: str, n_clusters: int = colours.POPULATIONS) -> DataFrame:
+    """Divide the catalogue into populations of similar colour."""
+    return colours.cluster_colours(read_table(spark, data_dir, "catalog_lines"), n_clusters)

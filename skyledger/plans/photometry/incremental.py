@@ -123,6 +123,6 @@ def _in_reach(history: DataFrame, new: DataFrame, within: timedelta | None) -> D
     """Skip, by Parquet's statistics, the part of a large history that is too far from the new days."""
     if within is None or fits_broadcast(history):
         return history
-    margin = within.days + 1
-    first, last = new.agg(F.date_sub(F.min("day"), margin), F.date_add(F.max("day"), margin)).first()
-    return history.where(F.col("day").between(F.lit(first), F.lit(last)))
+    day, margin = F.unix_date("day"), within.days + 1
+    first, last = (F.date_from_unix_date(F.lit(n)) for n in new.agg(F.min(day) - margin, F.max(day) + margin).first())
+    return history.where(F.col("day").between(first, last))

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.fields import delimited
 from skyledger.operators.joins import fits_broadcast, join_on_key
@@ -96,12 +95,7 @@ def export_join(forced_lines: DataFrame, object_lines: DataFrame, output: str, s
     """
     spark = forced_lines.sparkSession
     require_absent(spark, output)
-    # The pass that finds the hot keys also counts and checks the lines. Metrics gathered ahead of the
-    # join's shuffle would count a task twice whenever a lost executor makes Spark repeat it.
-    forced, objects = (
-        take_census(records(lines, strict=True) if strict else lines.select(line_key().alias(KEY)), [KEY])
-        for records, lines in ((forced_records, forced_lines), (object_records, object_lines))
-    )
+    forced, objects = _count_inputs(forced_lines, object_lines, strict)
     n_pairs = write_lines(pair_lines(forced_lines, object_lines, [forced, objects]), "joined_line", output)
     log.info("read %d measurement and %d object lines; saved %d pairs", forced.n_rows, objects.n_rows, n_pairs)
     return JoinReport(forced.n_rows, objects.n_rows, n_pairs, saved_lines(spark, output, "joined_line string"))
@@ -116,7 +110,22 @@ def preview_pairs(forced_lines: DataFrame, object_lines: DataFrame, n_pairs: int
     forced, objects = forced_records(forced_lines), object_records(object_lines)
     if not fits_broadcast(objects):
         probes = literal_table(forced.sparkSession, forced.take(_PREVIEW_PROBES), forced.schema.toDDL())
-        found = pair_records(probes, objects).limit(n_pairs)
-        if len(found.collect()) == n_pairs:
-            return found
+        pairs = pair_records(probes, objects)
+        if len(found := pairs.take(n_pairs)) == n_pairs:
+            return literal_table(forced.sparkSession, found, pairs.schema.toDDL())
     return pair_records(forced, objects).limit(n_pairs)
+
+
+def _count_inputs(forced_lines: DataFrame, object_lines: DataFrame, strict: bool) -> list[Census]:
+    """Count and check both inputs, in the same pass that finds the hot keys if the join needs them.
+
+    Metrics gathered on the way into the join's shuffle would count a task twice whenever a lost
+    executor makes Spark repeat it.
+    """
+    keys = [
+        records(lines, strict=True) if strict else lines.select(line_key().alias(KEY))
+        for records, lines in ((forced_records, forced_lines), (object_records, object_lines))
+    ]
+    if fits_broadcast(object_records(object_lines)):
+        return [Census(side.count(), hot_keys={}) for side in keys]
+    return [take_census(side, [KEY]) for side in keys]

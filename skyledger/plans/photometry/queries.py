@@ -6,14 +6,12 @@ Without ``output``, those that save write to scratch space.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
 from skyledger.plans.photometry import audit, incremental, join, load, subsets
 from skyledger.sinks.scratch import scratch_path
 from skyledger.sources.tables import read_join_inputs, read_table
 
 EQUATORIAL_BOX = subsets.SkyBox(ra_from=350.0, ra_to=30.0, decl_from=-20.0, decl_to=0.0)
-BRIGHT_FLUX = 1000.0
-SAMPLE_SHARE, SAMPLE_SEED = 0.1, 7
-FIRST_RUN_ENDS = "2024-03-16 00:00:00"
 
 
 def forced_object_join_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -21,45 +19,64 @@ def forced_object_join_export(spark: SparkSession, data_dir: str, output: str |
     return join.export_join(*read_join_inputs(spark, data_dir), output or scratch_path(spark, "join")).lines
 
 
-def join_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show any three pairs of the join, as values and as lines, without paying for the export."""
-    return join.preview_pairs(*read_join_inputs(spark, data_dir))
+def join_preview(spark: SparkSession, data_dir: str, n_pairs: int = join.PREVIEW_ROWS) -> DataFrame:
+    """Show any few pairs of the join, as values and as lines, without paying for the export."""
+    return join.preview_pairs(*read_join_inputs(spark, data_dir), n_pairs)
 
 
-def join_incremental_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Join the deliveries up to mid-March, then append the pairs that the remaining ones add."""
+def join_incremental_append(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_run_ends: str = "2024-03-16 00:00:00"
+) -> DataFrame:
+    """Join the deliveries before a point in time, then append the pairs that the remaining ones add."""
     output = output or scratch_path(spark, "growing-join")
     exports = read_join_inputs(spark, data_dir)
-    is_early = F.col("delivered_at") < F.lit(FIRST_RUN_ENDS).cast("timestamp_ntz")
+    is_early = F.col("delivered_at") < F.lit(first_run_ends).cast("timestamp_ntz")
     incremental.append_new_pairs(*[lines.where(is_early) for lines in exports], output, run_no=1)
     incremental.append_new_pairs(*exports, output, run_no=2)
     return incremental.appended_pairs(spark, output)
 
 
-def photometry_table_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the join as a typed table in which each declination zone can be read alone."""
+def photometry_table_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_name: str = "initial"
+) -> DataFrame:
+    """Store the join as a typed table in which each declination zone can be read alone, once per load name."""
     table = output or scratch_path(spark, "photometry")
-    load.load_photometry(*read_join_inputs(spark, data_dir), table)
+    load.load_photometry(*read_join_inputs(spark, data_dir), table, load_name)
     return load.loaded_photometry(spark, table)
 
 
-def selected_object_photometry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def selected_object_photometry(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    id_above: int = STANDARD_CUTS.id_above,
+    ra_above: float = STANDARD_CUTS.ra_above,
+) -> DataFrame:
     """Save the joined lines of the objects that pass the catalogue's id and position cuts."""
     catalog_lines = read_table(spark, data_dir, "catalog_lines")
     output = output or scratch_path(spark, "selected")
-    return subsets.export_selected_objects(catalog_lines, *read_join_inputs(spark, data_dir), output)
-
-
-def sky_box_photometry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the joined lines of the bright measurements in a box across right ascension 0."""
+    cuts = CatalogCuts(id_above=id_above, ra_above=ra_above)
+    return subsets.export_selected_objects(catalog_lines, *read_join_inputs(spark, data_dir), output, cuts)
+
+
+def sky_box_photometry(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    box: subsets.SkyBox = EQUATORIAL_BOX,
+    flux_above: float = 1000.0,
+) -> DataFrame:
+    """Save the joined lines of the bright measurements in a box, which may cross right ascension 0."""
     output = output or scratch_path(spark, "sky-box")
-    return subsets.export_sky_box(*read_join_inputs(spark, data_dir), output, EQUATORIAL_BOX, BRIGHT_FLUX)
+    return subsets.export_sky_box(*read_join_inputs(spark, data_dir), output, box, flux_above)
 
 
-def join_key_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save small copies of both exports for the same tenth of the keys, and join the copies."""
+def join_key_sample(
+    spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.1, seed: int = 7
+) -> DataFrame:
+    """Save small copies of both exports for the same random share of the keys, and join the copies."""
     output = output or scratch_path(spark, "key-sample")
-    return subsets.export_key_sample(*read_join_inputs(spark, data_dir), output, SAMPLE_SHARE, SAMPLE_SEED)
+    return subsets.export_key_sample(*read_join_inputs(spark, data_dir), output, share, seed)
 
 
 def join_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def search_cone(object_lines: DataFrame, forced_lines: DataFrame, ra: float, dec
     return with_flux_summary(found, forced_lines).select(*found.columns, "n_measurements")
 
 
-def density_map(objects: DataFrame, forced_lines: DataFrame, cell_degrees: int = 1) -> DataFrame:
+def density_map(objects: DataFrame, forced_lines: DataFrame, cell_degrees: int) -> DataFrame:
     """Per occupied grid cell its objects, their measurements, and the mean flux of those."""
     n_measurements = F.sum("n_measurements")
     return (
@@ -58,9 +58,7 @@ def density_map(objects: DataFrame, forced_lines: DataFrame, cell_degrees: int =
     )
 
 
-def brightest_per_cell(
-    objects: DataFrame, forced_lines: DataFrame, cell_degrees: int = 10, places: int = 3
-) -> DataFrame:
+def brightest_per_cell(objects: DataFrame, forced_lines: DataFrame, cell_degrees: int, places: int) -> DataFrame:
     """Per grid cell the measured objects with the highest peak flux; the lesser key wins a tie.
 
     Spark applies the limit on the rank within every task before the shuffle, so a crowded cell

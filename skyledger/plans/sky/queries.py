@@ -6,18 +6,17 @@ from skyledger.operators.spatial.tiles import quadtree_tiles
 from skyledger.plans.sky import maps, matching
 from skyledger.plans.sky.objects import ObjectTable, latest_objects, reconcile, refit_shifts
 from skyledger.sinks.scratch import scratch_path
+from skyledger.sources.exports import LINE_ORIGIN
 from skyledger.sources.tables import in_batches, read_join_inputs, read_table
 
-DENSE_FIELD = {"ra": 0.4, "decl": -5.0, "radius": 1.0}
+# Objects this close together may share their light.
 BLEND_ARCSECONDS = 5.0
-MATCH_ARCSECONDS = 1.0
-TILE_CAPACITY, TILE_MAX_DEPTH = 50, 20
 
 
-def object_table_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the object files, batch by batch, into a stored table of latest positions."""
+def object_table_upsert(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 2) -> DataFrame:
+    """Merge the object lines, batch by batch, into a stored table of latest positions."""
     table = ObjectTable(spark, output or scratch_path(spark, "objects"))
-    for name, lines in in_batches(read_table(spark, data_dir, "object_lines"), "file_path"):
+    for name, lines in in_batches(read_table(spark, data_dir, "object_lines"), LINE_ORIGIN, n_batches):
         table.apply(name, lines)
     return table.current()
 
@@ -37,42 +36,47 @@ def object_flux_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.with_flux_summary(_objects(spark, data_dir), read_table(spark, data_dir, "forced_lines"))
 
 
-def cone_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the objects within a degree of the dense field's centre, with their number of measurements."""
+def cone_search(
+    spark: SparkSession, data_dir: str, ra: float = 0.4, decl: float = -5.0, radius: float = 1.0
+) -> DataFrame:
+    """Find the objects near a point, by default the dense field's centre, with their number of measurements."""
     forced_lines, object_lines = read_join_inputs(spark, data_dir)
-    return maps.search_cone(object_lines, forced_lines, **DENSE_FIELD)
+    return maps.search_cone(object_lines, forced_lines, ra, decl, radius)
 
 
-def sky_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map objects, measurements and mean flux on a one-degree grid."""
-    return maps.density_map(_objects(spark, data_dir), read_table(spark, data_dir, "forced_lines"))
+def sky_density_map(spark: SparkSession, data_dir: str, cell_degrees: int = 1) -> DataFrame:
+    """Map objects, measurements and mean flux on a grid of the sky."""
+    return maps.density_map(_objects(spark, data_dir), read_table(spark, data_dir, "forced_lines"), cell_degrees)
 
 
-def brightest_objects_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the three objects with the highest peak flux in every ten-degree cell."""
-    return maps.brightest_per_cell(_objects(spark, data_dir), read_table(spark, data_dir, "forced_lines"))
+def brightest_objects_per_cell(
+    spark: SparkSession, data_dir: str, cell_degrees: int = 10, places: int = 3
+) -> DataFrame:
+    """List the few objects with the highest peak flux in every cell of a grid."""
+    forced_lines = read_table(spark, data_dir, "forced_lines")
+    return maps.brightest_per_cell(_objects(spark, data_dir), forced_lines, cell_degrees, places)
 
 
-def adaptive_sky_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the sky into tiles of at most 50 objects, as a layout for evenly sized files."""
-    tiles = quadtree_tiles(_objects(spark, data_dir), TILE_CAPACITY, TILE_MAX_DEPTH)
+def adaptive_sky_tiles(spark: SparkSession, data_dir: str, capacity: int = 50, max_depth: int = 20) -> DataFrame:
+    """Split the sky into tiles with a limited number of objects, as a layout for evenly sized files."""
+    tiles = quadtree_tiles(_objects(spark, data_dir), capacity, max_depth)
     return tiles.withColumnRenamed("n_points", "n_objects")
 
 
-def neighbour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of objects within five arcseconds, whose fluxes may be blended."""
-    return matching.blended_pairs(_objects(spark, data_dir), BLEND_ARCSECONDS)
+def neighbour_pairs(spark: SparkSession, data_dir: str, arcseconds: float = BLEND_ARCSECONDS) -> DataFrame:
+    """Find the pairs of objects that are so close that their fluxes may be blended."""
+    return matching.blended_pairs(_objects(spark, data_dir), arcseconds)
 
 
-def neighbour_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_groups(spark: SparkSession, data_dir: str, arcseconds: float = BLEND_ARCSECONDS) -> DataFrame:
     """Group the objects that chains of close neighbours connect, to find clumps and trails."""
-    return matching.friends_of_friends(_objects(spark, data_dir), BLEND_ARCSECONDS)
+    return matching.friends_of_friends(_objects(spark, data_dir), arcseconds)
 
 
-def catalog_cross_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each catalogue line to the nearest object within an arcsecond, regardless of ids."""
+def catalog_cross_match(spark: SparkSession, data_dir: str, arcseconds: float = 1.0) -> DataFrame:
+    """Match each catalogue line to the nearest object in reach, regardless of ids."""
     catalog_lines = read_table(spark, data_dir, "catalog_lines")
-    return matching.cross_match(catalog_lines, _objects(spark, data_dir), MATCH_ARCSECONDS)
+    return matching.cross_match(catalog_lines, _objects(spark, data_dir), arcseconds)
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:

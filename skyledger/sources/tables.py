@@ -48,14 +48,16 @@ def stack_tables(tables: Mapping[str, DataFrame], label: str = "source_table") -
     return reduce(DataFrame.unionByName, labelled)
 
 
-def in_batches(table: DataFrame, unit: str, n_batches: int = 2) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a backlog into named batches, so that a stopped merge resumes at the unfinished one.
+def in_batches(table: DataFrame, identity: Sequence[str], n_batches: int) -> Iterator[tuple[str, DataFrame]]:
+    """Deal all rows of a backlog out to named batches, so that a stopped merge resumes at the unfinished one.
 
-    Every row is in exactly one batch, together with the other rows of its ``unit``.
+    A batch is named after the ``identity`` of its rows, so one that has gained rows counts as new.
     """
-    batch_of_row = F.pmod(F.xxhash64(unit), n_batches)
-    for batch in range(n_batches):
-        yield f"backlog-{batch + 1}-of-{n_batches}", table.where(batch_of_row == batch)
+    row_hash = F.xxhash64(*identity)
+    batch_of_row = F.pmod(row_hash, n_batches)
+    contents = table.groupBy(batch_of_row).agg(F.count("*"), F.hex(F.bit_xor(row_hash)))
+    for batch, n_rows, digest in sorted(contents.collect()):
+        yield f"backlog-{n_rows}-{digest}", table.where(batch_of_row == batch)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.paths import is_hidden, readable_path
+from skyledger.functions.paths import readable_path
 from skyledger.sinks.scratch import materialize
 from skyledger.sources.tables import literal_table
 
 Paths = str | Sequence[str]
 
+# Reader options that take files at any depth and leave out hidden ones while listing.
+VISIBLE_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "[^_.]*"}
+
 _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*\})")
 
 
@@ -25,14 +28,13 @@ def path_list(paths: Paths) -> list[str]:
 
 def scan_text(spark: SparkSession, paths: Paths, **options: str | bool) -> DataFrame:
     """Spark's text scan of all files below the paths, except hidden ones."""
-    scan = spark.read.options(recursiveFileLookup=True, **options).format("text").load(path_list(paths))
-    return scan.where(~is_hidden(F.col("_metadata.file_name")))
+    return spark.read.options(**VISIBLE_FILES | options).format("text").load(path_list(paths))
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``file_path`` of every file behind a scan, also of the empty ones, which give no row."""
-    uris = literal_table(scan.sparkSession, ([uri] for uri in scan.inputFiles()), "uri string")
-    return uris.where(~is_hidden(F.col("uri"))).select(readable_path(F.col("uri")).alias("file_path"))
+    uris = literal_table(scan.sparkSession, zip(scan.inputFiles()), "uri string")
+    return uris.select(readable_path(F.col("uri")).alias("file_path"))
 
 
 def scanned_path() -> Column:
@@ -46,12 +48,14 @@ def modified_at() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per line, blank ones too: ``line_text`` and, as a URI, its ``file_path``.
+def as_lines(scan: DataFrame) -> DataFrame:
+    """A batch or streaming text scan as ``file_path`` (a URI), ``line_text`` and ``delivered_at``."""
+    return scan.select("_metadata.file_path", F.col("value").alias("line_text"), modified_at().alias("delivered_at"))
 
-    A line ends at a line feed, a carriage return, or the two together.
-    """
-    return scan_text(spark, paths).select("_metadata.file_path", F.col("value").alias("line_text"))
+
+def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """One row per line, blank ones too. A line ends at a line feed, a carriage return, or the two together."""
+    return as_lines(scan_text(spark, paths))
 
 
 def read_line_table(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -97,6 +101,6 @@ def read_file_table(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_empty_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """The files without a byte, which every scan skips, with an empty ``file_text``. No file is opened."""
-    scan = spark.read.options(recursiveFileLookup=True).format("binaryFile").load(path_list(paths))
+    scan = spark.read.options(**VISIBLE_FILES).format("binaryFile").load(path_list(paths))
     empty = listed_files(scan).join(scan.select(scanned_path()), "file_path", "left_anti")
     return empty.withColumn("file_text", F.lit(""))

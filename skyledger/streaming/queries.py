@@ -6,6 +6,7 @@ scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
 from skyledger.plans.photometry.incremental import both_sides
 from skyledger.sinks.scratch import scratch_path
 from skyledger.sources.tables import read_table
@@ -13,9 +14,11 @@ from skyledger.streaming import jobs
 from skyledger.streaming.sources import replayed_table
 
 
-def stream_cut_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_cut_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, cuts: CatalogCuts = STANDARD_CUTS
+) -> DataFrame:
     """Keep the catalogue job's counts current and append the high ids as lines arrive."""
-    job = jobs.CutReportStream(spark, output or scratch_path(spark, "cut-stream"))
+    job = jobs.CutReportStream(spark, output or scratch_path(spark, "cut-stream"), cuts)
     return job.catch_up(_replay(job, data_dir, "catalog_lines"))
 
 

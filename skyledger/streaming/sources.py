@@ -4,11 +4,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from skyledger.functions.paths import is_hidden
 from skyledger.sinks.filesystem import publish_once
 from skyledger.sources.tables import read_table, table_path
-from skyledger.sources.text import modified_at, scanned_path
+from skyledger.sources.text import VISIBLE_FILES, as_lines, scanned_path
 
 # A batch is cut into a file per core, unless that would make the files smaller than this.
 _MIN_TASK_ROWS = 25_000
@@ -16,14 +16,12 @@ _MIN_TASK_ROWS = 25_000
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines of files as they appear below ``folder``, delivered at the files' modification time."""
-    return _arriving_text(spark, folder, maxFilesPerTrigger=files_per_batch).select(
-        "_metadata.file_path", F.col("value").alias("line_text"), modified_at().alias("delivered_at")
-    )
+    return as_lines(_file_stream(spark, files_per_batch).load(folder, "text", **VISIBLE_FILES))
 
 
 def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Small files as they appear below ``folder``, one row each. Spark's scan skips empty files."""
-    files = _arriving_text(spark, folder, maxFilesPerTrigger=files_per_batch, wholetext=True)
+    files = _file_stream(spark, files_per_batch).load(folder, "text", wholetext=True, **VISIBLE_FILES)
     return files.select(scanned_path(), F.col("value").alias("file_text"))
 
 
@@ -46,10 +44,9 @@ def replayed_table(spark: SparkSession, data_dir: str, name: str, spool: str, n_
         publish_once(spark, folder, cut_up)
         n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     files_per_batch = max(1, math.ceil(n_files / n_batches))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _file_stream(spark, files_per_batch).schema(table.schema).parquet(folder)
 
 
-def _arriving_text(spark: SparkSession, folder: str, **options: int | bool) -> DataFrame:
+def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default Spark ignores a new file that is a week older than the newest one it has seen.
-    files = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **options)
-    return files.format("text").load(folder).where(~is_hidden(F.col("_metadata.file_name")))
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
 from skyledger.plans.photometry.incremental import both_sides
 from skyledger.sources.text import Paths, read_lines
 from skyledger.streaming import jobs
@@ -13,9 +14,9 @@ from skyledger.streaming.sources import arriving_files, arriving_lines
 Watch = tuple[jobs.StreamJob, DataFrame]
 
 
-def cuts(spark: SparkSession, catalog: str, output: str) -> Watch:
+def cuts(spark: SparkSession, catalog: str, output: str, bounds: CatalogCuts = STANDARD_CUTS) -> Watch:
     """Keep the catalogue job's counts current and append the high ids."""
-    return jobs.CutReportStream(spark, output), arriving_lines(spark, catalog)
+    return jobs.CutReportStream(spark, output, bounds), arriving_lines(spark, catalog)
 
 
 def file_sums(spark: SparkSession, folder: str, output: str) -> Watch:

@@ -19,7 +19,8 @@ SESSION_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", SESSION_SETTINGS)
+    """A local session that, like a cluster, tries a failed task again."""
+    session = build_session("local[*,2]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

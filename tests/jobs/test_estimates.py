@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.plans.catalog.sql import CATALOG_CUT_REPORT
+from skyledger.plans.estimates import sketches
 from skyledger.plans.estimates.samples import estimate_join_size
 from skyledger.plans.photometry.join import preview_pairs
 from skyledger.plans.photometry.sql import ALL_PAIRS
@@ -63,6 +64,20 @@ def test_hot_keys(spark, data_dir):
     assert all(exact[key] >= margin and abs(n_lines - exact[key]) <= margin for key, n_lines in found.items())
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_sketches_of_many_tasks_merge_within_their_bounds(spark):
+    n_lines = 600_000
+    key = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 300 = 1 THEN 'warm' ELSE string(id) END"
+    forced = spark.range(n_lines, numPartitions=24).selectExpr(f"concat({key}, ';1;', id) AS line_text")
+    frequent = dict(sketches.frequent_keys(forced, share=0.002).collect())
+    assert frequent == pytest.approx({"": 200_000, "warm": 2000}, abs=n_lines / 4000)
+    counted = dict(sketches.distinct_keys({"forced_lines": forced, "object_lines": forced.limit(0)}).collect())
+    assert counted == pytest.approx({"forced_lines": 398_002, "object_lines": 0, "all": 398_002}, rel=0.02)
+    quantiles = sketches.field_quantiles(forced.limit(0), forced).select("pct", "approx_value")
+    expected = {pct: pct * n_lines / 100 for pct in sketches.PERCENTAGES}
+    assert dict(quantiles.collect()) == pytest.approx(expected, abs=n_lines / 1000)
+
+
 def test_cut_counts(spark, data_dir):
     exact = dict(zip(["high_id", "high_ra", "narrow_shape"], sql_rows(CATALOG_CUT_REPORT, data_dir)[0][2:]))
     estimates = QUERIES["approx_cut_counts"](spark, data_dir).collect()

@@ -11,7 +11,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.files import snapshot
 from tests.support.sql import SQL
 from tests.support.stops import stopped_after_write
-from tests.support.tables import delivered, line_table, march
+from tests.support.tables import delivered, line_table, march, write_tables
 
 # Per query, the writes after which it is stopped; each count starts at the restart before it.
 STOPS = {
@@ -41,6 +41,15 @@ def test_a_stopped_job_resumes_and_a_finished_one_changes_nothing(spark, dataset
     assert snapshot(output) == finished
 
 
+def test_a_backlog_that_has_grown_is_merged_on_the_next_run(spark, tmp_path, output):
+    files, notices = [("a", "x,9\n", None)], []
+    for change_id in (1, 2):
+        notices.append((change_id, "a", f"x,{change_id}0\n"))
+        data_dir = write_tables(tmp_path, csv_files=files, csv_file_changes=notices)
+        refreshed = QUERIES["file_sum_refresh"](spark, data_dir, output, n_batches=1)
+        assert_same_rows(refreshed, [("a", 10 * change_id, change_id)])
+
+
 def test_a_growing_join_appends_only_new_pairs(spark, output):
     old_forced, old_objects = delivered("f1", ["a;1;1", "b;1;2"], march(1)), delivered("o1", ["a;5;5"])
     assert append_new_pairs(line_table(spark, old_forced), line_table(spark, old_objects), output) == 1

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,14 +26,31 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark, how):
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "equal rows"])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, payload):
-    left = spark.range(30_000, numPartitions=40).selectExpr("IF(id % 3 = 0, 0, id) AS key", f"{payload} AS a")
+@pytest.mark.parametrize("n_splits", [1, 40])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, payload, n_splits):
+    left = spark.range(30_000, numPartitions=n_splits).selectExpr("IF(id % 3 = 0, 0, id) AS key", f"{payload} AS a")
     right = spark.range(30_000).selectExpr("id AS key")
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert largest_share_of_a_task(left.join(right, "key")) > 1 / 3
         assert largest_share_of_a_task(join_on_key(left, right, "key", hot_rows=1000)) < 1 / 6
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_repeated_task_sends_its_rows_to_the_same_places_in_any_order_of_arrival(spark):
+    def destinations(rows):
+        left = literal_table(spark, rows, "key string, a int").coalesce(1)
+        joined = join_on_key(left, literal_table(spark, [("both",), ("left",)], "key string"), "key")
+        return joined.withColumn("task", F.spark_partition_id()).collect()
+
+    assert_same_rows(destinations(LEFT), destinations(random.Random(1).sample(LEFT, len(LEFT))))
+
+
+def test_a_key_below_the_limit_is_hot_if_it_outweighs_an_average_task(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    assert len(take_census(rows, ["key"], limit=50_000).hot_keys) == 1
+    assert not take_census(rows, ["key"], limit=500_000).hot_keys
+
+
 def test_a_census_counts_every_row_and_lists_only_the_hot_keys(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
     census = take_census(rows, ["key"], limit=10_000)

@@ -6,10 +6,13 @@ from fractions import Fraction
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.operators.aggregates import latest_per_key
+from skyledger.operators.aggregates import exact_sum, latest_per_key
+from skyledger.operators.clipping import clipped_mean
+from skyledger.operators.medians import median_and_spread
 from skyledger.operators.ordering import number_steps, running_total
-from skyledger.operators.robust import clipped_mean, excess_scatter, median_and_spread
+from skyledger.operators.scatter import excess_scatter
 from skyledger.operators.skew import KeyedRows, take_census
 from skyledger.sources.tables import literal_table
 from tests.support.compare import assert_same_rows, largest_share_of_a_task
@@ -99,3 +102,10 @@ def test_an_unknown_order_value_is_the_lowest(spark):
     rows = [("a", None, "z"), ("a", -5, "x"), ("a", -9, "y"), ("b", None, "only")]
     latest = latest_per_key(literal_table(spark, rows, "key string, at int, text string"), ["key"], ["at"])
     assert_same_rows(latest, [("a", -5, "x"), ("b", None, "only")])
+
+
+def test_sums_are_exact_beyond_64_bits(spark):
+    terms = {"high": [2**63 - 1] * 5, "low": [-(2**63)] * 5, "mixed": [-1, 65535, -65536, 2**48], "none": [None]}
+    rows = literal_table(spark, [(key, term) for key in terms for term in terms[key]], "key string, term bigint")
+    totals = rows.groupBy("key").agg(exact_sum(F.col("term")))
+    assert_same_rows(totals, [(key, sum(filter(None, terms[key]))) for key in terms])

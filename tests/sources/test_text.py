@@ -15,6 +15,8 @@ from tests.support.settings import settings
 from tests.support.tables import march
 
 FILES = {"a.csv": "a1\n\na2", "b.csv.gz": "b1\r\nb2\rb3\n", "deep/c.txt": "c1\n", "_SUCCESS": "x\n", ".a.csv": "x\n"}
+# Spark itself does not take this name for a hidden one.
+FILES["_day=1"] = "x\n"
 A, B, C = ["a1", "", "a2"], ["b1", "b2", "b3"], ["c1"]
 
 
@@ -24,6 +26,7 @@ A, B, C = ["a1", "", "a2"], ["b1", "b2", "b3"], ["c1"]
         ("{0}/a.csv", A),
         ("{0}", A + B + C),
         ("{0}/*.csv*", A + B),
+        ("{0}/*", A + B + C),
         ("{0}/a.csv,{0}/deep", A + C),
         ("{0}/{{a.csv,deep}},{0}/b.csv.gz", A + B + C),
     ],

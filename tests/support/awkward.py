@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import datetime
 from itertools import product
 
 from tests.support.tables import catalog_line, delivered, march
@@ -57,6 +58,7 @@ def _forced_lines(chance: random.Random) -> list[tuple]:
         *delivered("f/exposures.csv", [f"a;{text};{n}" for n, text in enumerate(IDS)], march(10, 2)),
         *delivered("f/again.csv", ["a;7;99", "7;1;5", "lonely;1;1", f"{ID_BOUND + 1};1;2", f"{ID_BOUND + 2};1;"]),
         *delivered("f/short.csv", ["", "7", "7;1", ";;", "7\t1\t2", "only short;1"], march(30, 23)),
+        *delivered("f/end of time.csv", ["7;3;8"], datetime.max),
         *delivered("f/curves.csv", [*slowly_clipped, *precise, "zero;1;0", "zero;1;-0.0"], march(19, 0, 1)),
     ]
 

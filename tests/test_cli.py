@@ -55,6 +55,24 @@ def test_archived_files_can_be_queried(spark, inputs, tmp_path, output):
     assert lines_in(f"{tmp_path}/joined") == ["a;2.5;10;20"]
 
 
+def test_a_query_takes_its_parameters_as_options(spark, datasets, tmp_path, output):
+    cone = ["--ra", "123", "--decl", "-90", "--radius", "0.001"]
+    main(["query", "cone_search", datasets["awkward"], *cone, "--save", output])
+    assert_same_rows(spark.read.parquet(output).select("deep_source_id"), [("p1",), ("p2",), ("p3",), ("p4",)])
+    box = ["--ra-from", "1.5", "--ra-to", "3", "--decl-to", "5", "--flux-above", str(2**30 + 0.9)]
+    main(["query", "sky_box_photometry", datasets["awkward"], *box, "--output", f"{tmp_path}/box"])
+    assert lines_in(f"{tmp_path}/box") == [f"bright;{2**30 + 1.0};2;2"]
+
+
+def test_append_adds_only_the_pairs_of_new_files(inputs, tmp_path, output, capsys):
+    command = ["append", f"{inputs}/forced", f"{inputs}/objects*.csv", output]
+    main(command)
+    write_files(tmp_path / "in", {"objects late.csv": "b;30;40\n"})
+    main(command)
+    assert capsys.readouterr().out.splitlines() == ['{"run_no": 1}', '{"run_no": 2}']
+    assert [lines_in(f"{output}/pairs/run_no={run}") for run in (1, 2)] == [["a;2.5;10;20"], ["b;1;30;40"]]
+
+
 def test_watch(inputs, output, capsys):
     main(["watch", "join", f"{inputs}/forced", f"{inputs}/objects.csv", output])
     assert "a;2.5;10;20" in capsys.readouterr().out
@@ -65,10 +83,13 @@ def test_list_describes_every_query(capsys):
     assert [line.split(maxsplit=1)[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
-@pytest.mark.parametrize(
-    "command",
-    [["archive", "tables"], ["query", "join_preview", "tables", "--output", "x"], ["--conf", "x", "lines", "in"]],
-)
+@pytest.mark.parametrize("command", [["archive", "tables"], ["--conf", "x", "lines", "in"]])
 def test_mistakes_end_with_a_message(command):
     with pytest.raises(SystemExit, match="skyledger: "):
         main(command)
+
+
+def test_a_query_refuses_an_option_that_it_does_not_have(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "join_preview", "tables", "--output", "x"])
+    assert "skyledger: error: unrecognized arguments: --output" in capsys.readouterr().err
