@@ -1,20 +1,22 @@
 """An equi-join that divides hot keys between tasks."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import Census, key_hash, shuffle_tasks, take_census
+from skyledger.operators.skew import Census, hot_key_rows, key_hash, shuffle_tasks, take_census
 from skyledger.sinks.scratch import materialize
 from skyledger.sources.tables import literal_table
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _OPPOSITE = {"left": "right", "right": "left"}
 
-# Pieces are dealt to tasks by hash, which evens out only if they are well below a task's capacity.
-_PIECES_PER_LIMIT = 8
+# A key is divided if it fills this many pieces; smaller ones would take a much larger sample to find.
+_LEAST_PIECES = 8
+# Cells are dealt to tasks by hash, which evens out only if there are several per task.
+_CELLS_PER_TASK = 8
 
 
 def join_on_key(
@@ -22,20 +24,18 @@ def join_on_key(
     right: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot_rows: int | None = None,
     censuses: Sequence[Census] | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, computed without a task for a whole hot key.
 
     If a side is within the broadcast threshold, the join is left to Spark. Otherwise the rows of
-    every key that is hot by the limit ``hot_rows`` are salted into pieces, and only their partners
-    are copied to each piece. A key that is hot on both sides of an inner join becomes a grid of
-    pieces. For the other join types the right side should hold few rows per key.
-
-    Adaptive execution alone would not do: it splits no join that follows an aggregation or another
-    join on the same key, and it copies a whole partition of partners to every piece. Finding the
-    hot keys reads the inputs once more, so store a side that is costly to compute, or pass the
-    ``censuses`` of both sides if they are at hand.
+    every hot key are salted into pieces, and only their partners are copied to each piece. A key
+    that is hot on both sides of an inner join becomes a grid with a cell for every two pieces. For
+    the other join types the right side should hold few rows per key.
+
+    Adaptive execution alone would not do: it weighs a key by its bytes instead of its pairs, and it
+    splits no join that follows an aggregation on the same key. Finding the hot keys reads the inputs
+    once more, so store a side that is costly to compute, or pass the ``join_census`` of both sides.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
@@ -43,11 +43,15 @@ def join_on_key(
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
 
-    sides = {"left": left, "right": right}
+    spark, sides = left.sparkSession, {"left": left, "right": right}
     divisible = list(sides) if how == "inner" else ["left"]
-    censuses = censuses or [take_census(sides[side], keys, hot_rows) for side in divisible]
-    pieces = {side: _pieces(left.sparkSession, census) for side, census in zip(divisible, censuses) if census.hot_keys}
-    salts = {side: f"_{side}_salt" for side in pieces}
+    censuses = censuses or [join_census(sides[side], keys) for side in divisible]
+    hot = {side: census.large_keys for side, census in zip(divisible, censuses) if census.large_keys}
+    if not hot:
+        return left.join(right, keys, how)
+
+    pieces = {side: _pieces(spark, hot[side], hot.get(_OPPOSITE[side], {})) for side in hot}
+    salts = {side: f"_{side}_salt" for side in hot}
     for side, salt in salts.items():
         sides[side] = _deal_to_pieces(sides[side], keys, pieces[side], salt)
     for side, salt in salts.items():
@@ -55,6 +59,11 @@ def join_on_key(
     return sides["left"].join(sides["right"], [*keys, *salts.values()], how).drop(*salts.values())
 
 
+def join_census(rows: DataFrame, keys: Sequence[str]) -> Census:
+    """The census of a join side. Rows multiply in a join, so a key is hot there with far fewer of them."""
+    return take_census(rows, keys, _LEAST_PIECES * _least_piece_rows(rows.sparkSession))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast these rows in a join, by ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -70,10 +79,22 @@ def sized(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def _pieces(spark: SparkSession, census: Census) -> DataFrame:
-    """The number of pieces of each hot key. A census lists boundedly many, so this is safe to broadcast."""
-    n_tasks = shuffle_tasks(spark)
-    per_key = [(key, math.ceil(_PIECES_PER_LIMIT * min(size, n_tasks))) for key, size in census.hot_keys.items()]
+def _least_piece_rows(spark: SparkSession) -> float:
+    """Two pieces of this size make as many pairs as one task should have to take for one key."""
+    return math.sqrt(hot_key_rows(spark))
+
+
+def _pieces(spark: SparkSession, own_rows: Mapping[int, float], partner_rows: Mapping[int, float]) -> DataFrame:
+    """The number of pieces of each hot key. A census lists boundedly many, so this is safe to broadcast.
+
+    More cells than it takes to occupy all tasks would only add copies, and square cells need the fewest.
+    """
+    least_rows, most_cells = _least_piece_rows(spark), _CELLS_PER_TASK * shuffle_tasks(spark)
+
+    def n_pieces(n_rows: float, n_partners: float) -> int:
+        return math.ceil(min(n_rows / least_rows, math.sqrt(most_cells * n_rows / n_partners), most_cells))
+
+    per_key = [(key, n_pieces(n_rows, partner_rows.get(key, 1))) for key, n_rows in own_rows.items()]
     return F.broadcast(literal_table(spark, per_key, "_key_hash bigint, _n_pieces int"))
 
 
@@ -90,8 +111,9 @@ def _deal_to_pieces(rows: DataFrame, keys: list[str], pieces: DataFrame, salt: s
     """
     n_pieces = F.col("_n_pieces")
     content = F.when(n_pieces.isNotNull(), F.xxhash64(*rows.columns))
-    turn = F.coalesce(F.monotonically_increasing_id() % n_pieces, F.lit(0)).cast("int")
-    return _with_pieces(rows, keys, pieces).sortWithinPartitions(content).select(*rows.columns, turn.alias(salt))
+    turn = F.hash(F.spark_partition_id()) + F.monotonically_increasing_id()
+    piece = F.coalesce(F.pmod(turn, n_pieces), F.lit(0)).cast("int")
+    return _with_pieces(rows, keys, pieces).sortWithinPartitions(content).select(*rows.columns, piece.alias(salt))
 
 
 def _copy_to_pieces(rows: DataFrame, keys: list[str], pieces: DataFrame, salt: str) -> DataFrame:

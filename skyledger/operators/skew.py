@@ -22,16 +22,16 @@ MAX_LISTED_KEYS = 100_000
 # A key that outweighs an average task is hot even below the limit, down to this share of it.
 _LEAST_SHARE_OF_LIMIT = 0.1
 
-# A key at the limit is expected to put this many rows in the sample. One of twice that size is
-# then overlooked with a probability below 1e-40.
-_SAMPLED_ROWS_AT_LIMIT = 300
+# The smallest key that a census lists is expected to put this many rows in the sample. One of three
+# times that size is then overlooked with a probability below 1e-12.
+_LEAST_SAMPLED_ROWS = 30
 _SAMPLE_SEED = 1
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is always divided between tasks."""
+    """The most rows that one task should have to take for one key."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
@@ -47,21 +47,20 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Census:
-    """The exact number of rows, and per hot key's hash how many tasks it would fill."""
+    """The exact number of rows, and the estimated rows of the largest keys by their ``key_hash``."""
 
     n_rows: int
-    hot_keys: dict[int, float]
+    large_keys: dict[int, float]
 
 
-def take_census(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Census:
-    """Count the rows and list the keys with about ``limit`` rows or an average task's, in one scan.
+def take_census(rows: DataFrame, keys: Sequence[str], least_rows: float) -> Census:
+    """Count the rows and list the keys with about ``least_rows`` or more, in one scan.
 
     Only sampled rows keep their key. The others are counted together, so little is shuffled.
     """
-    limit = limit or hot_key_rows(rows.sparkSession)
-    least, rate = _LEAST_SHARE_OF_LIMIT * limit, min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    rate = min(1.0, _LEAST_SAMPLED_ROWS / least_rows)
     sampled_key = F.when(F.rand(_SAMPLE_SEED) < rate, key_hash(keys))
-    large_key = F.when(F.col("count") >= rate * least, F.col("key"))
+    large_key = F.when(F.col("count") >= rate * least_rows, F.col("key"))
     # Besides the large keys, the rollup has two rows without a key: all other rows, and the total.
     tallies = (
         rows.select(sampled_key.alias("key"))
@@ -72,10 +71,8 @@ def take_census(rows: DataFrame, keys: Sequence[str], limit: int | None = None)
         .orderBy(F.desc("n_rows"))
         .take(MAX_LISTED_KEYS + 2)
     )
-    n_rows = tallies[0].n_rows if tallies else 0
-    sampled_if_hot = rate * min(limit, max(least, n_rows / shuffle_tasks(rows.sparkSession)))
-    sizes = {key: n_sampled / sampled_if_hot for key, n_sampled in tallies if key is not None}
-    return Census(n_rows, {key: size for key, size in sizes.items() if size >= 1})
+    large_keys = {key: n_sampled / rate for key, n_sampled in tallies if key is not None}
+    return Census(tallies[0].n_rows if tallies else 0, large_keys)
 
 
 @dataclass(frozen=True)
@@ -89,8 +86,10 @@ class KeyedRows:
     @classmethod
     def of(cls, rows: DataFrame, key: str, sample_from: DataFrame | None = None) -> Self:
         """Look for hot keys in the rows, or in ``sample_from``: cheaper rows that include their keys."""
-        census = take_census(rows if sample_from is None else sample_from, [key])
-        return cls(rows, key, frozenset(census.hot_keys))
+        limit = hot_key_rows(rows.sparkSession)
+        census = take_census(rows if sample_from is None else sample_from, [key], _LEAST_SHARE_OF_LIMIT * limit)
+        hot_from = min(limit, census.n_rows / shuffle_tasks(rows.sparkSession))
+        return cls(rows, key, frozenset(hashed for hashed, n_rows in census.large_keys.items() if n_rows >= hot_from))
 
     def values(self, column: str) -> Self:
         """Only the key and one column, which is renamed to ``value``."""

@@ -27,9 +27,6 @@ _CUBE_DOUBLINGS = 3
 # Each pass through a crowd looks at cubes that are 2**2 times narrower.
 HALVINGS_PER_PASS = 2
 
-# The work in a cube is the product of its two sides, so cubes count as hot long before keys do.
-_HOT_CUBE_ROWS = 20_000
-
 
 @dataclass(frozen=True)
 class Crowding:
@@ -78,7 +75,7 @@ class Proximity:
 
 def meet(visits: DataFrame, residents: DataFrame) -> DataFrame:
     """Every visit with every resident whose ``cube`` is the visited one."""
-    return join_on_key(visits, residents.withColumnRenamed("cube", "visited"), "visited", hot_rows=_HOT_CUBE_ROWS)
+    return join_on_key(visits, residents.withColumnRenamed("cube", "visited"), "visited")
 
 
 def meet_each_other(points: DataFrame, proximity: Proximity, by: str, carry: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.fields import integer
-from skyledger.operators.joins import join_on_key
+from skyledger.operators.joins import join_on_key, sized
 from skyledger.sinks.filesystem import require_absent
 from skyledger.sinks.scratch import materialize
 from skyledger.sources.exports import KEY, LINE_ORIGIN, is_joinable, keyed_lines, line_key
@@ -55,12 +55,12 @@ def profile_fanout(forced_lines: DataFrame, object_lines: DataFrame) -> DataFram
 def file_pairs(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
     """Per measurement file and object file that join: pairs, keys, and share of the former's pairs."""
     forced, objects = (
-        keyed_lines(lines).groupBy(KEY, "file_path").count().toDF(KEY, f"{side}_path", f"n_{side}")
+        sized(keyed_lines(lines).groupBy(KEY, "file_path").count().toDF(KEY, f"{side}_path", f"n_{side}"))
         for side, lines in (("forced", forced_lines), ("object", object_lines))
     )
-    # However many lines a key has, it enters the join with one row per file.
+    # Even with one row per file a key can be hot: that of a header line may be in every file.
     per_pair = (
-        forced.join(objects, KEY)
+        join_on_key(forced, objects, KEY)
         .groupBy("forced_path", "object_path")
         .agg(F.sum(F.col("n_forced") * F.col("n_object")).alias("n_pairs"), F.count("*").alias("n_keys"))
     )

@@ -12,8 +12,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger.functions.fields import delimited
-from skyledger.operators.joins import fits_broadcast, join_on_key
-from skyledger.operators.skew import Census, take_census
+from skyledger.operators.joins import fits_broadcast, join_census, join_on_key
+from skyledger.operators.skew import Census
 from skyledger.sinks.filesystem import require_absent
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import FORCED_TEXT, KEY, OBJECT_TEXT, line_key
@@ -127,5 +127,5 @@ def _count_inputs(forced_lines: DataFrame, object_lines: DataFrame, strict: bool
         for records, lines in ((forced_records, forced_lines), (object_records, object_lines))
     ]
     if fits_broadcast(object_records(object_lines)):
-        return [Census(side.count(), hot_keys={}) for side in keys]
-    return [take_census(side, [KEY]) for side in keys]
+        return [Census(side.count(), large_keys={}) for side in keys]
+    return [join_census(side, [KEY]) for side in keys]

@@ -16,6 +16,7 @@ Paths = str | Sequence[str]
 VISIBLE_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "[^_.]*"}
 
 _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*\})")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -26,6 +27,11 @@ def path_list(paths: Paths) -> list[str]:
     return list(listed)
 
 
+def literal_path(path: str) -> str:
+    """The glob that matches only this path."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def scan_text(spark: SparkSession, paths: Paths, **options: str | bool) -> DataFrame:
     """Spark's text scan of all files below the paths, except hidden ones."""
     return spark.read.options(**VISIBLE_FILES | options).format("text").load(path_list(paths))
@@ -96,11 +102,10 @@ def read_file_table(spark: SparkSession, paths: Paths) -> DataFrame:
     filled = scan_text(spark, paths, wholetext=True).select(
         scanned_path(), F.col("value").alias("file_text"), modified_at().alias("delivered_at")
     )
-    return filled.unionByName(read_empty_files(spark, paths), allowMissingColumns=True)
+    return filled.unionByName(empty_files(spark, paths).withColumn("file_text", F.lit("")), allowMissingColumns=True)
 
 
-def read_empty_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The files without a byte, which every scan skips, with an empty ``file_text``. No file is opened."""
+def empty_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``file_path`` of the files without a byte, which every scan skips. No file is opened."""
     scan = spark.read.options(**VISIBLE_FILES).format("binaryFile").load(path_list(paths))
-    empty = listed_files(scan).join(scan.select(scanned_path()), "file_path", "left_anti")
-    return empty.withColumn("file_text", F.lit(""))
+    return listed_files(scan).join(scan.select(scanned_path()), "file_path", "left_anti")

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.operators.aggregates import EXACT_TOTAL
 from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts, count_and_save_ids
 from skyledger.plans.folders.report import report_line
+from skyledger.plans.folders.scan import sum_text_files
 from skyledger.plans.folders.sums import sum_files
 from skyledger.plans.photometry.incremental import join_history
 from skyledger.plans.photometry.join import forced_records, object_records, pair_records
@@ -23,7 +25,7 @@ from skyledger.sinks.scratch import materialize
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import EXPOSURE_ID, KEY, MEASUREMENT, measurements
 from skyledger.sources.layout import parse_lines
-from skyledger.sources.text import read_empty_files
+from skyledger.sources.text import empty_files, literal_path
 
 
 class StreamJob(ABC):
@@ -82,29 +84,40 @@ class CutReportStream(StreamJob):
 
 
 class FileSumStream(StreamJob):
-    """Appends the total of each arriving file to the table ``sums`` and its line to ``report``.
-
-    A stream of files brings no row for an empty one, so those are looked up in the ``watched`` folder.
-    """
+    """Appends the total of each arriving file text to the table ``sums`` and its line to ``report``."""
 
     _SCHEMA = "file_path string, total decimal(38,0), report_line string"
 
-    def __init__(self, spark: SparkSession, output: str, watched: str | None = None) -> None:
-        super().__init__(spark, output)
-        self._watched = watched
-
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if self._watched:
-            unreported = read_empty_files(self.spark, self._watched).join(self.result(), "file_path", "left_anti")
-            batch = batch.unionByName(unreported)
+        def store_sums(folder: str) -> None:
+            self._totals(batch).withColumn("report_line", report_line()).write.parquet(folder)
+
         stored = f"{self.output}/sums/batch={batch_no}"
-        sums = sum_files(batch).select("file_path", "total", report_line().alias("report_line"))
-        publish_once(self.spark, stored, sums.write.parquet)
+        publish_once(self.spark, stored, store_sums)
         _append_lines(_stored(self.spark, stored, self._SCHEMA), "report_line", f"{self.output}/report", batch_no)
 
     def result(self) -> DataFrame:
         return _stored(self.spark, f"{self.output}/sums", self._SCHEMA)
 
+    def _totals(self, batch: DataFrame) -> DataFrame:
+        return sum_files(batch).select("file_path", "total")
+
+
+class FolderSumStream(FileSumStream):
+    """The same for the ``arriving_paths`` of a folder, whose files it reads line by line, whatever their size."""
+
+    def __init__(self, spark: SparkSession, output: str, folder: str) -> None:
+        super().__init__(spark, output)
+        self._folder = folder
+
+    def _totals(self, batch: DataFrame) -> DataFrame:
+        unreported = empty_files(self.spark, self._folder).join(self.result(), "file_path", "left_anti")
+        totals = unreported.withColumn("total", F.lit(0).cast(EXACT_TOTAL))
+        # The stream limits the number of paths in a batch.
+        if paths := [literal_path(row.file_path) for row in batch.collect()]:
+            totals = totals.union(sum_text_files(self.spark, paths).select(totals.columns))
+        return totals
+
 
 class JoinExportStream(StreamJob):
     """Joins arriving measurement lines with a complete object export and appends to ``pairs``."""

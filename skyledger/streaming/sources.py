@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.sinks.filesystem import publish_once
@@ -12,6 +11,7 @@ from skyledger.sources.text import VISIBLE_FILES, as_lines, scanned_path
 
 # A batch is cut into a file per core, unless that would make the files smaller than this.
 _MIN_TASK_ROWS = 25_000
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -19,10 +19,10 @@ def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000
     return as_lines(_file_stream(spark, files_per_batch).load(folder, "text", **VISIBLE_FILES))
 
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Small files as they appear below ``folder``, one row each. Spark's scan skips empty files."""
-    files = _file_stream(spark, files_per_batch).load(folder, "text", wholetext=True, **VISIBLE_FILES)
-    return files.select(scanned_path(), F.col("value").alias("file_text"))
+def arriving_paths(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The ``file_path`` of files as they appear below ``folder``. An empty file starts a batch but has no row."""
+    listing = _file_stream(spark, files_per_batch).load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **VISIBLE_FILES)
+    return listing.select(scanned_path())
 
 
 def replayed_table(spark: SparkSession, data_dir: str, name: str, spool: str, n_batches: int = 3) -> DataFrame:

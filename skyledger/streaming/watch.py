@@ -8,7 +8,7 @@ from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
 from skyledger.plans.photometry.incremental import both_sides
 from skyledger.sources.text import Paths, read_lines
 from skyledger.streaming import jobs
-from skyledger.streaming.sources import arriving_files, arriving_lines
+from skyledger.streaming.sources import arriving_lines, arriving_paths
 
 # A job, and the stream to start it on.
 Watch = tuple[jobs.StreamJob, DataFrame]
@@ -21,7 +21,7 @@ def cuts(spark: SparkSession, catalog: str, output: str, bounds: CatalogCuts = S
 
 def file_sums(spark: SparkSession, folder: str, output: str) -> Watch:
     """Append a report line with the sum of each file."""
-    return jobs.FileSumStream(spark, output, watched=folder), arriving_files(spark, folder)
+    return jobs.FolderSumStream(spark, output, folder), arriving_paths(spark, folder)
 
 
 def join(spark: SparkSession, measurements: str, objects: Paths, output: str) -> Watch:

@@ -3,19 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.operators.skew import HOT_KEY_ROWS_SETTING
 from skyledger.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.settings import settings
+from tests.support.settings import AS_IF_HUGE, SESSION_SETTINGS, settings
 from tests.support.tables import write_tables
 
-SESSION_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "6g",
-    # Tests run many short jobs, for which the JVM's optimising compiler costs more than it gains.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -38,14 +30,8 @@ def datasets(tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small data take the paths of huge data: no broadcasts, many tasks, and hot keys from 20 rows on."""
-    overrides = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        HOT_KEY_ROWS_SETTING: "20",
-    }
-    with settings(spark, overrides):
+    """Make small data take the paths of huge data."""
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

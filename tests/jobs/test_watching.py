@@ -3,6 +3,8 @@
 import os
 from datetime import UTC, date
 
+import pytest
+
 from skyledger.streaming import watch
 from tests.support.awkward import ID_BOUND
 from tests.support.compare import assert_same_rows
@@ -30,10 +32,11 @@ def test_cut_counts_follow_the_arriving_files(spark, tmp_path, output):
     assert lines_in(f"{output}/ids") == [str(ID_BOUND + 1)] * 2
 
 
-def test_each_file_is_reported_once_even_if_empty(spark, tmp_path, output):
-    arrivals = {"a b.csv": ["x,1,r", "x,2,r"], "b/empty.csv": [], "c.csv": ["x,-4,r"]}
+@pytest.mark.usefixtures("tiny_splits")
+def test_each_file_is_reported_once_whatever_its_size_and_name(spark, tmp_path, output):
+    arrivals = {"a b.csv": ["x,1,r", "x,2,r"] * 20, "b/empty.csv": [], "c[1]{a,b}*%20+é.csv.gz": ["x,-4,r"]}
     expected = []
-    for (name, lines), total in zip(arrivals.items(), [3, 0, -4]):
+    for (name, lines), total in zip(arrivals.items(), [60, 0, -4]):
         folder = deliver(tmp_path / "in", name, lines)
         catch_up(watch.file_sums(spark, folder, output))
         expected.append(f"file:{folder}/{name}: sum of values 2d field = {total}")

@@ -4,14 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import skew
-from skyledger.operators.joins import fits_broadcast, join_on_key, sized
-from skyledger.operators.skew import Census, KeyedRows, take_census
+from skyledger.operators.joins import fits_broadcast, join_census, join_on_key, sized
+from skyledger.operators.skew import HOT_KEY_ROWS_SETTING, Census, KeyedRows, take_census
 from skyledger.sources.tables import literal_table
 from tests.support.compare import assert_same_rows, largest_share_of_a_task, physical_plan
 from tests.support.settings import settings
 
 LEFT = [("both", n % 7) for n in range(90)] + [("left", 0)] * 60 + [("right", 1), ("lonely", 1), ("", 1), (None, 1)]
-RIGHT = [("both", n) for n in range(30)] + [("right", 0)] * 40 + [("left", 5), ("other", 1), ("", 2), (None, 2)]
+RIGHT = [("both", n) for n in range(40)] + [("right", 0)] * 40 + [("left", 5), ("other", 1), ("", 2), (None, 2)]
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -20,6 +20,7 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark, how):
     left, right = literal_table(spark, LEFT, "key string, a int"), literal_table(spark, RIGHT, "key string, b int")
     salted, unsalted = join_on_key(left, right, "key", how), left.join(right, "key", how)
     assert "_left_salt" in physical_plan(salted)
+    assert ("_right_salt" in physical_plan(salted)) == (how == "inner")
     assert salted.columns == unsalted.columns
     assert_same_rows(salted, unsalted.collect())
 
@@ -30,33 +31,46 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark, how):
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, payload, n_splits):
     left = spark.range(30_000, numPartitions=n_splits).selectExpr("IF(id % 3 = 0, 0, id) AS key", f"{payload} AS a")
     right = spark.range(30_000).selectExpr("id AS key")
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", HOT_KEY_ROWS_SETTING: "1000"}):
         assert largest_share_of_a_task(left.join(right, "key")) > 1 / 3
-        assert largest_share_of_a_task(join_on_key(left, right, "key", hot_rows=1000)) < 1 / 6
+        assert largest_share_of_a_task(join_on_key(left, right, "key")) < 1 / 6
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_repeated_task_sends_its_rows_to_the_same_places_in_any_order_of_arrival(spark):
+    right = literal_table(spark, [("both",), ("left",)], "key string")
+    # Only the task is repeated, not the census that the plan was made from.
+    censuses = [join_census(side, ["key"]) for side in (literal_table(spark, LEFT, "key string, a int"), right)]
+
     def destinations(rows):
         left = literal_table(spark, rows, "key string, a int").coalesce(1)
-        joined = join_on_key(left, literal_table(spark, [("both",), ("left",)], "key string"), "key")
-        return joined.withColumn("task", F.spark_partition_id()).collect()
+        return join_on_key(left, right, "key", censuses=censuses).withColumn("task", F.spark_partition_id()).collect()
 
     assert_same_rows(destinations(LEFT), destinations(random.Random(1).sample(LEFT, len(LEFT))))
 
 
-def test_a_key_below_the_limit_is_hot_if_it_outweighs_an_average_task(spark):
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_key_with_few_rows_but_most_pairs_is_spread_over_the_tasks(spark):
+    left, right = (spark.range(50_000).selectExpr("IF(id < 2000, 0, id) AS key", f"id AS {name}") for name in "ab")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", HOT_KEY_ROWS_SETTING: "10000"}):
+        joined = join_on_key(left, right, "key")
+        assert joined.count() == 2000 * 2000 + 48_000
+        assert largest_share_of_a_task(joined) < 1 / 6
+
+
+@pytest.mark.parametrize(("limit", "n_hot"), [(50_000, 1), (500_000, 0)])
+def test_a_key_near_the_limit_is_hot_if_it_outweighs_an_average_task(spark, limit, n_hot):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
-    assert len(take_census(rows, ["key"], limit=50_000).hot_keys) == 1
-    assert not take_census(rows, ["key"], limit=500_000).hot_keys
+    with settings(spark, {HOT_KEY_ROWS_SETTING: str(limit)}):
+        assert len(KeyedRows.of(rows, "key").hot_keys) == n_hot
 
 
-def test_a_census_counts_every_row_and_lists_only_the_hot_keys(spark):
+def test_a_census_counts_every_row_and_lists_only_the_large_keys(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
-    census = take_census(rows, ["key"], limit=10_000)
+    census = take_census(rows, ["key"], least_rows=3000)
     assert census.n_rows == 300_000
-    assert list(census.hot_keys.values()) == [pytest.approx(10, rel=0.2)]
-    assert take_census(rows.limit(0), ["key"]) == Census(0, {})
+    assert list(census.large_keys.values()) == [pytest.approx(100_000, rel=0.2)]
+    assert take_census(rows.limit(0), ["key"], least_rows=3000) == Census(0, {})
 
 
 def test_only_a_side_within_the_threshold_is_broadcast(spark):

@@ -34,7 +34,8 @@ pytestmark = pytest.mark.usefixtures("as_if_huge")
 @pytest.fixture(params=["ordinary", "hot"])
 def keyed(request, spark):
     rows = literal_table(spark, [(key, value) for key in VALUES for value in VALUES[key]], "key string, value double")
-    return KeyedRows(rows, "key", frozenset(take_census(rows, ["key"], 1).hot_keys if request.param == "hot" else ()))
+    every_key = take_census(rows, ["key"], least_rows=1).large_keys
+    return KeyedRows(rows, "key", frozenset(every_key if request.param == "hot" else ()))
 
 
 def test_median_and_spread(keyed):

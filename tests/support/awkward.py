@@ -75,7 +75,7 @@ def _object_lines(chance: random.Random) -> list[tuple]:
         *delivered("o/marked.csv", [f"{MARKED_HEADER};ra;decl"], march(5)),
         *delivered("o/keys.csv", [f"{key};{(359.7 + n / 10) % 360};-5;1" for n, key in enumerate(KEYS)], march(13)),
         *delivered("o/refit.csv", ["7;351;-19", "7;352;-19", "hot;0.4;-5", "A;NaN;0", "slow;1;1"], march(16)),
-        *delivered("o/Refit.csv", ["7;353;-19", "hot;0.4;-5", *["copies;1;-1"] * 30, "zero;1;1"], march(16)),
+        *delivered("o/Refit.csv", ["7;353;-19", "hot;0.4;-5", *["copies;1;-1"] * 40, "zero;1;1"], march(16)),
         *delivered("o/unknown.csv", ["7;1;1", "bright;2;2", f"{ID_BOUND + 1};95;0", f"{ID_BOUND + 2};;"]),
         *delivered("o/numbers.csv", [f"n{n};{text};{text}" for n, text in enumerate((*NUMBERS, *NOT_NUMBERS))]),
         *delivered("o/short.csv", ["", "lonely;1", "only short;1;1"], march(1)),

@@ -3,6 +3,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from skyledger.operators.skew import HOT_KEY_ROWS_SETTING
+
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Tests run many short jobs, for which the JVM's optimising compiler costs more than it gains.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g",
+}
+
+# No broadcasts, many tasks, and hot keys of a few dozen rows.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    HOT_KEY_ROWS_SETTING: "20",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:

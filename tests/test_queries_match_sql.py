@@ -1,19 +1,33 @@
 """Every query that has an exact result returns what its SQL returns, with the same columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.registry import QUERIES
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import AS_IF_HUGE, settings
 from tests.support.sql import SQL
 
 
-@pytest.mark.parametrize("dataset", ["ordinary", "awkward", "empty"])
-@pytest.mark.parametrize("name", SQL)
-def test_query_matches_sql(spark, datasets, name, dataset):
-    assert_matches_sql(QUERIES[name](spark, datasets[dataset]), SQL[name], datasets[dataset])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, datasets):
+    """The selected comparisons, running side by side because each alone leaves most cores idle."""
+    as_if_huge = spark.newSession()
+    setups = {name: (spark, data_dir) for name, data_dir in datasets.items()}
+    setups["awkward as if huge"] = as_if_huge, datasets["awkward"]
+
+    def compare(name, setup):
+        session, data_dir = setups[setup]
+        assert_matches_sql(QUERIES[name](session, data_dir), SQL[name], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with settings(as_if_huge, AS_IF_HUGE), ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["setup"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("setup", ["ordinary", "awkward", "empty", "awkward as if huge"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_sql_on_the_paths_for_huge_data(spark, datasets, name):
-    assert_matches_sql(QUERIES[name](spark, datasets["awkward"]), SQL[name], datasets["awkward"])
+def test_query_matches_sql(comparisons, name, setup):
+    comparisons[name, setup].result()
