@@ -40,6 +40,9 @@ def join_on_key(
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = ([dict(side.dtypes)[key] for key in keys] for side in (left, right))
+    if left_types != right_types:
+        raise ValueError(f"keys must have the same types to hash alike, got {left_types} and {right_types}")
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
 

@@ -35,7 +35,7 @@ def estimate_cut_counts(lines: DataFrame, one_in: int, seed: int, cuts: CatalogC
 
 
 def estimate_join_size(
-    forced_lines: DataFrame, object_lines: DataFrame, sample_lines: int = 1_000_000, seed: int = 7
+    forced_lines: DataFrame, object_lines: DataFrame, sample_lines: int = 10_000_000, seed: int = 7
 ) -> DataFrame:
     """One row: the pairs and bytes that the join export would write, within a tenth.
 

@@ -18,18 +18,20 @@ def light_curves(forced_lines: DataFrame) -> DataFrame:
     return steps.select(KEY, "step_no", "exposure_id", "flux", (F.col("flux") - F.col("previous")).alias("flux_change"))
 
 
-def export_latest(forced_lines: DataFrame, output: str) -> DataFrame:
-    """Save the latest line per object and exposure, unchanged, as a new measurement export.
-
-    Returns the winning lines with ``n_versions``, the number of lines that competed.
-    """
-    require_absent(forced_lines.sparkSession, output)
+def latest_lines(forced_lines: DataFrame) -> DataFrame:
+    """The latest line per object and exposure, with ``n_versions``, the number of lines that competed."""
     # The aggregation sorts, which is much faster with the integer in front.
     exposure = ["exposure_id", KEY]
     versions = valid_lines(forced_lines, FORCED_TEXT.extended(EXPOSURE_ID)).select(
         *exposure, *DELIVERY_ORDER, "line_text"
     )
     latest = latest_per_key(versions, exposure, DELIVERY_ORDER, F.count("*").alias("n_versions"))
-    winners = materialize(latest.select(KEY, "exposure_id", "line_text", "n_versions"))
+    return latest.select(KEY, "exposure_id", "line_text", "n_versions")
+
+
+def export_latest(forced_lines: DataFrame, output: str) -> DataFrame:
+    """Save the ``latest_lines``, unchanged, as a new measurement export, and return them."""
+    require_absent(forced_lines.sparkSession, output)
+    winners = materialize(latest_lines(forced_lines))
     write_lines(winners, "line_text", output)
     return winners

@@ -1,6 +1,6 @@
 """What the join would multiply or lose, worked out from line counts per key instead of from pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.fields import integer
@@ -69,10 +69,15 @@ def file_pairs(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
     return per_pair.withColumn("pair_share", F.col("n_pairs") / in_forced_file)
 
 
+def spelt_id() -> Column:
+    """The integer that a key spells once the spaces around it are gone, or null."""
+    return integer(F.trim(KEY))
+
+
 def spelling_conflicts(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
     """The keys, such as ``7``, ``07`` and ``+7``, that spell one id differently and so do not join."""
     spellings = _lines_per_joinable_key(forced_lines, object_lines).select(
-        F.col(KEY).alias("key_text"), integer(F.trim(KEY)).alias("object_id"), "n_forced", "n_object"
+        F.col(KEY).alias("key_text"), spelt_id().alias("object_id"), "n_forced", "n_object"
     )
     # A key that spells no id is a group of its own, so the window never sees all of those together.
     same_id = Window.partitionBy("object_id", F.when(F.col("object_id").isNull(), F.col("key_text")))

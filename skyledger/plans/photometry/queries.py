@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
-from skyledger.plans.photometry import audit, incremental, join, load, subsets
+from skyledger.plans.photometry import audit, incremental, join, load, repairs, subsets
 from skyledger.sinks.scratch import scratch_path
 from skyledger.sources.tables import read_join_inputs, read_table
 
@@ -79,6 +79,17 @@ def join_key_sample(
     return subsets.export_key_sample(*read_join_inputs(spark, data_dir), output, share, seed)
 
 
+def current_join_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the join without repeats: per object and exposure the latest flux with the latest position."""
+    output = output or scratch_path(spark, "current-join")
+    return repairs.export_current_join(*read_join_inputs(spark, data_dir), output)
+
+
+def respelt_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the pairs that the join misses only because an id is spelt differently on its two sides."""
+    return repairs.respelt_pairs(*read_join_inputs(spark, data_dir))
+
+
 def join_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines of both inputs and the exact size of their join, without forming it."""
     return audit.count_join(*read_join_inputs(spark, data_dir))

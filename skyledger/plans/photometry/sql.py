@@ -1,6 +1,7 @@
 """The join queries in DuckDB SQL."""
 
-from skyledger.plans.sql_terms import CATALOG, FORCED, OBJECT, PAIRS, finite, integer
+from skyledger.plans.lightcurves.sql import LATEST_MEASUREMENT_EXPORT
+from skyledger.plans.sql_terms import CATALOG, FORCED, OBJECT, OBJECTS, PAIRS, finite, integer
 
 _KEY_COUNTS = f"""{FORCED}, {OBJECT},
 key_counts AS (
@@ -68,3 +69,16 @@ FROM forced_keyed ANTI JOIN object_keyed USING (deep_source_id)
 UNION ALL
 SELECT 'object_lines', file_path, line_no, deep_source_id, line_text
 FROM object_keyed ANTI JOIN forced_keyed USING (deep_source_id)"""
+
+CURRENT_JOIN_EXPORT = f"""
+WITH {OBJECTS}
+SELECT concat_ws(';', deep_source_id, string_split(m.line_text, ';')[3], o.f[2], o.f[3]) AS joined_line
+FROM objects JOIN object_keyed o USING (deep_source_id, file_path, line_no)
+    JOIN ({LATEST_MEASUREMENT_EXPORT}) m USING (deep_source_id)"""
+
+RESPELT_KEY_PAIRS = f"""
+WITH {FORCED}, {OBJECT},
+m AS (SELECT f, {integer("trim(deep_source_id, ' ')")} AS object_id FROM forced_keyed),
+o AS (SELECT f, {integer("trim(deep_source_id, ' ')")} AS object_id FROM object_keyed)
+SELECT object_id, o.f[1] AS object_key, concat_ws(';', m.f[1], m.f[3], o.f[2], o.f[3]) AS joined_line
+FROM m JOIN o USING (object_id) WHERE m.f[1] <> o.f[1]"""

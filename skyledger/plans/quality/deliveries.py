@@ -84,11 +84,10 @@ def count_resent_lines(exports: Mapping[str, DataFrame]) -> DataFrame:
     Texts are compared by a 128-bit digest, so none is shuffled. A text is set only against its first
     file, not against every file that has it. An unknown delivery time counts as the earliest.
     """
-    digest = [F.xxhash64(F.lit(seed), "line_text").alias(f"digest_{seed}") for seed in (1, 2)]
-    lines = stack_tables(exports).select(*_FILE, "delivered_at", *digest)
-    text = ["source_table", "digest_1", "digest_2"]
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "source_table", "line_text") for seed in (1, 2)}
+    lines = stack_tables(exports).withColumns(digest).select(*_FILE, "delivered_at", *digest)
     in_several_files = materialize(
-        lines.groupBy(text)
+        lines.groupBy(*digest)
         .agg(
             F.min(F.struct("delivered_at", "file_path"))["file_path"].alias("first_path"),
             (F.min(F.xxhash64("file_path")) < F.max(F.xxhash64("file_path"))).alias("is_shared"),
@@ -96,7 +95,7 @@ def count_resent_lines(exports: Mapping[str, DataFrame]) -> DataFrame:
         .where("is_shared")
         .drop("is_shared")
     )
-    resent = join_on_key(lines.drop("delivered_at"), in_several_files, text).where("file_path != first_path")
+    resent = join_on_key(lines.drop("delivered_at"), in_several_files, list(digest)).where("file_path != first_path")
     return resent.groupBy(*_FILE, "first_path").agg(F.count("*").alias("n_resent"))
 
 

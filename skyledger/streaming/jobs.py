@@ -31,6 +31,9 @@ from skyledger.sources.text import empty_files, literal_path
 class StreamJob(ABC):
     """A job that consumes a stream batch by batch, exactly once."""
 
+    # The columns of the stream that the job needs. Spark cannot prune a scan from inside a batch.
+    reads: tuple[str, ...] = ("line_text",)
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
@@ -46,7 +49,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as ``"1 minute"``, stop once nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
+        writer = stream.select(*self.reads).writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
         return writer.trigger(**trigger).foreachBatch(self.process).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -86,6 +89,7 @@ class CutReportStream(StreamJob):
 class FileSumStream(StreamJob):
     """Appends the total of each arriving file text to the table ``sums`` and its line to ``report``."""
 
+    reads = ("file_path", "file_text")
     _SCHEMA = "file_path string, total decimal(38,0), report_line string"
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -106,6 +110,8 @@ class FileSumStream(StreamJob):
 class FolderSumStream(FileSumStream):
     """The same for the ``arriving_paths`` of a folder, whose files it reads line by line, whatever their size."""
 
+    reads = ("file_path",)
+
     def __init__(self, spark: SparkSession, output: str, folder: str) -> None:
         super().__init__(spark, output)
         self._folder = folder
@@ -140,6 +146,8 @@ class TwoSidedJoinStream(StreamJob):
     It consumes the two streams as one, made by ``incremental.both_sides``.
     """
 
+    reads = ("*",)
+
     def __init__(self, spark: SparkSession, output: str, within: timedelta = timedelta(hours=72)) -> None:
         super().__init__(spark, output)
         self._within = within
@@ -158,6 +166,7 @@ class TwoSidedJoinStream(StreamJob):
 class DailyDeliveryStream(StreamJob):
     """Keeps one row per day of delivery in ``days``; late lines update the row of their own day."""
 
+    reads = ("line_text", "delivered_at")
     _SCHEMA = "delivery_day date, n_lines bigint, n_short bigint, n_flux bigint, flux_sum double"
 
     def __init__(self, spark: SparkSession, output: str) -> None:

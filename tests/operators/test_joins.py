@@ -84,6 +84,11 @@ def test_storing_a_filtered_side_reveals_its_size(spark):
     assert not fits_broadcast(few) and fits_broadcast(sized(few))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(ValueError, match="same types"):
+        join_on_key(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_unsupported_join_types_are_refused(spark):
     with pytest.raises(ValueError):
         join_on_key(spark.range(1), spark.range(1), "id", "full")
