@@ -36,7 +36,7 @@ _BYTE_CLASS = byte_classes(
 ).astype(np.int64)
 _N_CLASSES, _N_LENGTHS, _LENGTH_STEP = 8, 4, 4
 
-# A stutter is a word said for the third time in a row, or more.
+# A word said for the third time in a row, or more, has the shape STUTTER.
 START, END, STUTTER, FIRST_SHAPE = range(4)
 FIRST_WORD = FIRST_SHAPE + _N_CLASSES * _N_CLASSES * _N_LENGTHS
 MAX_WORDS = TOKEN_MASK + 1 - FIRST_WORD
@@ -110,7 +110,7 @@ def learn_vocabulary(texts: DataFrame, n_languages: int, n_words: int) -> Vocabu
 def words_per_token(trigrams: np.ndarray) -> np.ndarray:
     """How many equally likely words the last token of each trigram stands for."""
     last = trigrams >> TOKEN_BITS & TOKEN_MASK
-    return np.where((last >= FIRST_SHAPE) & (last < FIRST_WORD), WORDS_PER_SHAPE, 1)
+    return np.where((last >= STUTTER) & (last < FIRST_WORD), WORDS_PER_SHAPE, 1)
 
 
 def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.quality.kneser_ney import modified_discounts
 from skyledger.llm.quality.ngram_model import NgramModel
 from skyledger.llm.quality.perplexity import classify_by_perplexity, trusted_documents
-from skyledger.llm.quality.vocabulary import END, FIRST_SHAPE, FIRST_WORD, START, STUTTER, WORDS_PER_SHAPE
+from skyledger.llm.quality.vocabulary import END, FIRST_WORD, START, STUTTER, WORDS_PER_SHAPE
 from skyledger.llm.tables import read_corpus_table
 from skyledger.sources.tables import literal_table
 from tests.llm.corpora import LABELS, ODD_TEXTS, SYLLABLES, documents, numbered, prose
@@ -59,7 +59,7 @@ def test_sharded_perplexities_equal_the_textbook_recursion(spark):
         assert sum(plain.probability((*context, token + 1)) for token in range(n_outcomes)) == pytest.approx(1)
         for text in texts:
             costs = [-math.log(plain.probability(gram)) for gram in trigrams(text, lang)]
-            n_unknown = sum(FIRST_SHAPE <= gram[-1] < FIRST_WORD for gram in trigrams(text, lang))
+            n_unknown = sum(STUTTER <= gram[-1] < FIRST_WORD for gram in trigrams(text, lang))
             expected.append((len(rows), len(costs), (sum(costs) + n_unknown * math.log(WORDS_PER_SHAPE)) / len(costs)))
             rows.append((len(rows), text, lang))
     assert_same_rows(model.log_perplexities(literal_table(spark, rows, "key bigint, text string, lang string")), expected)
