@@ -37,7 +37,8 @@ def is_email(value: str) -> bool:
 
 def is_grouped_phone(value: str) -> bool:
     """Whether this is a telephone number in groups. Bare digits and anything with three dots could be much else."""
-    return is_phone(value) and re.fullmatch(r"[+(]*[0-9]+([ ()./-]+[0-9]+)+", value) is not None and value.count(".") < 3
+    is_grouped = re.fullmatch(r"[+(]*[0-9]+([ ()./-]+[0-9]+)+", value) is not None
+    return is_phone(value) and is_grouped and value.count(".") < 3
 
 
 # The usual spellings of each kind.

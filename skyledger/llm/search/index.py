@@ -41,9 +41,9 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     Rows with a null id and vectors that are null, zero or hold a null or non-finite value are left out.
     """
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    vectors = rows.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").alias("vector"), F.sqrt(squares))
+    vectors = rows.select(F.col("vec_id").cast("bigint"), "embedding", F.sqrt(squares)).toDF("id", "vector", "norm")
     usable = F.col("id").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < np.inf)
-    return vectors.toDF("id", "vector", "norm").where(usable).distinct()
+    return vectors.where(usable).distinct()
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,6 @@ import re
 from itertools import combinations
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F

@@ -105,7 +105,8 @@ def test_sequences_hold_every_token_of_odd_rows_once(spark, tokenizer, library_i
         for row in placed.collect()
         for step in range(row.length)
     )
-    assert found == Counter((doc_id, *token) for doc_id, text, _ in rows for token in enumerate([*library_ids(text), 2]))
+    expected = ((doc_id, *token) for doc_id, text, _ in rows for token in enumerate([*library_ids(text), 2]))
+    assert found == Counter(expected)
     assert_gapless(placed.collect(), 64)
 
 

@@ -62,7 +62,8 @@ def test_sharded_perplexities_equal_the_textbook_recursion(spark):
             n_unknown = sum(STUTTER <= gram[-1] < FIRST_WORD for gram in trigrams(text, lang))
             expected.append((len(rows), len(costs), (sum(costs) + n_unknown * math.log(WORDS_PER_SHAPE)) / len(costs)))
             rows.append((len(rows), text, lang))
-    assert_same_rows(model.log_perplexities(literal_table(spark, rows, "key bigint, text string, lang string")), expected)
+    keyed = literal_table(spark, rows, "key bigint, text string, lang string")
+    assert_same_rows(model.log_perplexities(keyed), expected)
 
 
 def test_junk_is_rejected_and_odd_rows_get_their_verdicts(spark):

@@ -118,7 +118,8 @@ def test_other_spellings_are_found_wherever_the_windows_fall(tagger, kind, value
 def test_tagged_spans_join_those_of_the_patterns_and_harmless_numbers_stay(spark, tagger):
     harmless = "On 2024-03-01 12:30 version 3.10.2 cost 1,250,000,000 and order 4111111111111112 was late."
     texts = [*ODD_TEXTS, "7" * 30_000, "a" * 200_000 + "@ b@c.de", harmless, "call 202-555-0143 or é@a.b on 192.0.2.1"]
-    *clean, long, nothing, mixed = (row[0] for row in numbered(spark, texts).select(personal_data("text", tagger)).collect())
+    found = numbered(spark, texts).select(personal_data("text", tagger))
+    *clean, long, nothing, mixed = (row[0] for row in found.collect())
     assert not any(clean) and not nothing
     assert long == [("email", 200_002, 200_008, True)]
     assert [span for span in mixed if span.kind != "email"] == [("ip", 30, 39, True), ("phone", 5, 17, False)]

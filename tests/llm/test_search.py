@@ -38,7 +38,8 @@ def test_probes_start_at_home_and_find_neighbours_as_often_as_estimated():
 
 
 def test_the_query_reaches_its_recall_with_exact_scores(spark, corpus_dir):
-    vectors = np.array([row.embedding for row in read_corpus_table(spark, corpus_dir, "embeddings").sort("vec_id").collect()])
+    table = read_corpus_table(spark, corpus_dir, "embeddings").sort("vec_id")
+    vectors = np.array([row.embedding for row in table.collect()])
     found = nearest_embeddings(spark, corpus_dir).collect()
     exact = {(query, row) for query, _, row, _ in brute_force(vectors, range(0, len(vectors), 20), 20)}
     assert len(found) == len(exact) and len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.93 * len(exact)

@@ -91,6 +91,7 @@ def test_ids_that_no_text_gives_are_decoded_without_failing(spark, model):
 
 
 def test_the_query_equals_the_library(spark, corpus_dir, library):
-    rows = sentencepiece_ids(spark, corpus_dir).join(read_corpus_table(spark, corpus_dir, "documents"), "doc_id").toArrow()
+    corpus = read_corpus_table(spark, corpus_dir, "documents")
+    rows = sentencepiece_ids(spark, corpus_dir).join(corpus, "doc_id").toArrow()
     assert rows["token_ids"].to_pylist() == library.encode(rows["text"].to_pylist())
     assert len(rows) == 1000 and all(rows["round_trips"].to_pylist())
