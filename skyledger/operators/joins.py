@@ -3,10 +3,11 @@
 import math
 from collections.abc import Mapping, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import Census, hot_key_rows, key_hash, shuffle_tasks, take_census
+from skyledger.operators.skew import Census, hot_key_rows, key_hash, shuffle_tasks, split_by_keys, take_census
 from skyledger.sinks.scratch import materialize
 from skyledger.sources.tables import literal_table
 
@@ -17,6 +18,10 @@ _OPPOSITE = {"left": "right", "right": "left"}
 _LEAST_PIECES = 8
 # Cells are dealt to tasks by hash, which evens out only if there are several per task.
 _CELLS_PER_TASK = 8
+# With fewer broadcast partners than this, a task's pairs stay in proportion to the rows that it reads.
+_LEAST_FAN_OUT = 8
+# Plans made of only these steps give a repeated task the same rows in the same order.
+_ORDERLY_STEPS = frozenset({"LogicalRelation", "Range", "Project", "Filter", "Generate", "Union"})
 
 
 def join_on_key(
@@ -28,10 +33,11 @@ def join_on_key(
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, computed without a task for a whole hot key.
 
-    If a side is within the broadcast threshold, the join is left to Spark. Otherwise the rows of
-    every hot key are salted into pieces, and only their partners are copied to each piece. A key
-    that is hot on both sides of an inner join becomes a grid with a cell for every two pieces. For
-    the other join types the right side should hold few rows per key.
+    If a side is within the broadcast threshold, only the other side's rows of keys with very many
+    pairs are shuffled, evenly over all tasks. Otherwise the rows of every hot key are salted into
+    pieces, and only their partners are copied to each piece. A key that is hot on both sides of an
+    inner join becomes a grid with a cell for every two pieces. For the other join types the right
+    side should hold few rows per key.
 
     Adaptive execution alone would not do: it weighs a key by its bytes instead of its pairs, and it
     splits no join that follows an aggregation on the same key. Finding the hot keys reads the inputs
@@ -43,8 +49,10 @@ def join_on_key(
     left_types, right_types = ([dict(side.dtypes)[key] for key in keys] for side in (left, right))
     if left_types != right_types:
         raise ValueError(f"keys must have the same types to hash alike, got {left_types} and {right_types}")
-    if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
-        return left.join(right, keys, how)
+    if fits_broadcast(right):
+        return (_spread_multiplying(left, right, keys) if how == "inner" else left).join(F.broadcast(right), keys, how)
+    if how == "inner" and fits_broadcast(left):
+        return F.broadcast(left).join(_spread_multiplying(right, left, keys), keys)
 
     spark, sides = left.sparkSession, {"left": left, "right": right}
     divisible = list(sides) if how == "inner" else ["left"]
@@ -82,6 +90,22 @@ def sized(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def _spread_multiplying(streamed: DataFrame, broadcast: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal out the streamed rows of keys with too many pairs for a task. They are counted only if some key fans out."""
+    spark, hashed = streamed.sparkSession, key_hash(keys).alias("key")
+    # Both lists hold keys of the broadcast side, whose size is bounded.
+    fanning_out = broadcast.groupBy(hashed).count().where(F.col("count") >= _LEAST_FAN_OUT).collect()
+    if not fanning_out:
+        return streamed
+    partners = F.broadcast(literal_table(spark, fanning_out, "key bigint, n_partners bigint"))
+    pairs = streamed.select(hashed).join(partners, "key").groupBy("key").agg(F.sum("n_partners").alias("n"))
+    multiplying = [row.key for row in pairs.where(F.col("n") > hot_key_rows(spark)).collect()]
+    if not multiplying:
+        return streamed
+    ordinary, hot = split_by_keys(streamed, keys, multiplying)
+    return ordinary.unionByName(hot.repartition(shuffle_tasks(spark)))
+
+
 def _least_piece_rows(spark: SparkSession) -> float:
     """Two pieces of this size make as many pairs as one task should have to take for one key."""
     return math.sqrt(hot_key_rows(spark))
@@ -109,14 +133,20 @@ def _with_pieces(rows: DataFrame, keys: list[str], pieces: DataFrame) -> DataFra
 def _deal_to_pieces(rows: DataFrame, keys: list[str], pieces: DataFrame, salt: str) -> DataFrame:
     """Deal the rows of hot keys out in turn, which also spreads masses of equal rows.
 
-    Each task first orders them by content. One that is run again after an executor was lost thus
-    deals exactly as before, in whatever order its rows arrive, and no row is lost or doubled.
+    A task that is run again after an executor was lost must deal exactly as before, or rows would be
+    lost or doubled. Rows that come straight from files do; others, if hot, are first put in order.
     """
-    n_pieces = F.col("_n_pieces")
-    content = F.when(n_pieces.isNotNull(), F.xxhash64(*rows.columns))
+    n_pieces, marked = F.col("_n_pieces"), _with_pieces(rows, keys, pieces)
+    if not _has_fixed_order(rows._jdf.queryExecution().optimizedPlan()):
+        hot = marked.where(n_pieces.isNotNull()).sortWithinPartitions(F.xxhash64(*rows.columns))
+        marked = marked.where(n_pieces.isNull()).unionByName(hot)
     turn = F.hash(F.spark_partition_id()) + F.monotonically_increasing_id()
-    piece = F.coalesce(F.pmod(turn, n_pieces), F.lit(0)).cast("int")
-    return _with_pieces(rows, keys, pieces).sortWithinPartitions(content).select(*rows.columns, piece.alias(salt))
+    return marked.select(*rows.columns, F.coalesce(F.pmod(turn, n_pieces), F.lit(0)).cast("int").alias(salt))
+
+
+def _has_fixed_order(plan: JavaObject) -> bool:
+    children = plan.children()
+    return plan.nodeName() in _ORDERLY_STEPS and all(map(_has_fixed_order, map(children.apply, range(children.size()))))
 
 
 def _copy_to_pieces(rows: DataFrame, keys: list[str], pieces: DataFrame, salt: str) -> DataFrame:

@@ -4,7 +4,8 @@ Hot keys are found from a sample. The sample only decides how work is divided; n
 on it.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.sinks.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 HOT_KEY_ROWS_SETTING = "spark.skyledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 
@@ -45,6 +48,13 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def split_by_keys(rows: DataFrame, keys: Sequence[str], listed: Collection[int]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key_hash`` is not among the listed ones, of which there must be some, and the others."""
+    hashed = rows.withColumn("_key_hash", key_hash(keys))
+    is_listed = F.expr(f"_key_hash IN ({', '.join(map(str, sorted(listed)))})")
+    return hashed.where(~is_listed).drop("_key_hash"), hashed.where(is_listed).drop("_key_hash")
+
+
 @dataclass(frozen=True)
 class Census:
     """The exact number of rows, and the estimated rows of the largest keys by their ``key_hash``."""
@@ -72,6 +82,8 @@ def take_census(rows: DataFrame, keys: Sequence[str], least_rows: float) -> Cens
         .take(MAX_LISTED_KEYS + 2)
     )
     large_keys = {key: n_sampled / rate for key, n_sampled in tallies if key is not None}
+    if len(large_keys) >= MAX_LISTED_KEYS:
+        log.warning("only the %d largest keys of %s are listed as hot; smaller ones are not", MAX_LISTED_KEYS, keys)
     return Census(tallies[0].n_rows if tallies else 0, large_keys)
 
 
@@ -106,7 +118,5 @@ class KeyedRows:
             return ordinary(self.rows)
         if len(self.hot_keys) >= MAX_LISTED_KEYS:
             return hot(materialize(self.rows))
-        hashed = self.rows.withColumn("_key_hash", key_hash([self.key]))
-        is_hot = F.expr(f"_key_hash IN ({', '.join(map(str, sorted(self.hot_keys)))})")
-        ordinary_rows, hot_rows = (hashed.where(test).drop("_key_hash") for test in (~is_hot, is_hot))
+        ordinary_rows, hot_rows = split_by_keys(self.rows, [self.key], self.hot_keys)
         return ordinary(ordinary_rows).unionByName(hot(materialize(hot_rows)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import skew
 from skyledger.operators.joins import fits_broadcast, join_census, join_on_key, sized
 from skyledger.operators.skew import HOT_KEY_ROWS_SETTING, Census, KeyedRows, take_census
+from skyledger.sinks.scratch import materialize
 from skyledger.sources.tables import literal_table
 from tests.support.compare import assert_same_rows, largest_share_of_a_task, physical_plan
 from tests.support.settings import settings
@@ -58,6 +59,24 @@ def test_a_key_with_few_rows_but_most_pairs_is_spread_over_the_tasks(spark):
         assert largest_share_of_a_task(joined) < 1 / 6
 
 
+@pytest.mark.parametrize("small_side", ["left", "right"])
+def test_the_pairs_of_one_key_are_spread_even_if_a_side_is_broadcast(spark, small_side):
+    large = spark.range(2_000_000, numPartitions=8).selectExpr("IF(id < 4000, 0, id) AS key", "id AS a")
+    small = spark.range(1001).selectExpr("IF(id < 1000, 0, 5000L) AS key", "id AS b")
+    joined = join_on_key(*((small, large) if small_side == "left" else (large, small)), "key")
+    assert "BroadcastHashJoin" in physical_plan(joined)
+    assert joined.count() == 4000 * 1000 + 1
+    assert largest_share_of_a_task(joined) < 1 / 6
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_rows_from_files_are_not_sorted_before_their_shuffle(spark):
+    left = materialize(literal_table(spark, LEFT, "key string, a int"))
+    right = materialize(literal_table(spark, RIGHT, "key string, b int"))
+    plan = physical_plan(join_on_key(left, right, "key"))
+    assert "_left_salt" in plan and plan.count("Sort [") == plan.count("Sort [key") == 2
+
+
 @pytest.mark.parametrize(("limit", "n_hot"), [(50_000, 1), (500_000, 0)])
 def test_a_key_near_the_limit_is_hot_if_it_outweighs_an_average_task(spark, limit, n_hot):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
