@@ -3,7 +3,7 @@
 Ragged data is one flat array and its ``bounds``: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+class ArrayCache:
+    """Remembers a function of non-negative integers in a fixed number of slots, one candidate slot per integer."""
+
+    def __init__(self, function: Callable[[np.ndarray], np.ndarray], slots: np.ndarray) -> None:
+        """``function`` takes ascending integers, and ``slots`` is the room for its results."""
+        self._function, self._values, self._keys = function, slots, np.full(len(slots), -1)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        slots = (mix(keys) % len(self._keys)).view(np.int64)
+        values = self._values[slots]
+        missed = np.flatnonzero(self._keys[slots] != keys)
+        if len(missed):
+            new_keys, which = np.unique(keys[missed], return_inverse=True)
+            values[missed] = self._function(new_keys)[which]
+            self._keys[slots[missed]], self._values[slots[missed]] = keys[missed], values[missed]
+        return values
+
+
 def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """Ragged data as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))

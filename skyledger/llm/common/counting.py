@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.common.arrays import row_sums, run_bounds
+from skyledger.llm.common.arrays import run_bounds
 from skyledger.llm.common.texts import block_slices
 from skyledger.sinks.scratch import materialize
 
@@ -15,7 +15,7 @@ LANGUAGE_BITS = 10
 MAX_LANGUAGES = 1 << LANGUAGE_BITS
 UNDETERMINED = "und"
 
-_PENDING_KEYS = 1 << 20
+_PENDING_KEYS = 1 << 19
 
 Tally = tuple[np.ndarray, np.ndarray]
 KeysOfTexts = Callable[[pa.Array, np.ndarray], np.ndarray]
@@ -91,6 +91,6 @@ def most_frequent(counts: DataFrame, per_language: int) -> DataFrame:
 def _added(tallies: Sequence[Tally]) -> Tally:
     keys, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    bounds = run_bounds(keys)
-    return keys[bounds[:-1]], row_sums(counts[order], bounds)
+    keys, counts = keys[order], counts[order]
+    firsts = run_bounds(keys)[:-1]
+    return keys[firsts], np.add.reduceat(counts, firsts)

@@ -5,6 +5,7 @@ statistics frozen, would code it in the fewest bits.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -13,13 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.common.arrays import find, row_sums, run_bounds, struct_array
+from skyledger.llm.common.arrays import ArrayCache, find, positions_by_value, row_sums, run_bounds, struct_array
 from skyledger.llm.common.counting import UNDETERMINED, count_keys, language_number, languages_of, most_frequent
 from skyledger.llm.common.texts import map_texts, utf8, whole_text
 
 MAX_ORDER = 5
 
+# A node's key is its language, the length of its context, and its gram, from the high bits to the low ones.
 _GRAM_BITS = 8 * (MAX_ORDER + 1)
+_LANGUAGE_SHIFT = _GRAM_BITS + MAX_ORDER.bit_length()
+_CACHED_LENGTHS = 1 << 21
 # No UTF-8 text holds this byte, so it can stand for the context before a text's start.
 _BEFORE_START = 0xFF
 
@@ -44,12 +48,12 @@ class ContextTree:
     levels: tuple[_Level, ...]
 
     @classmethod
-    def from_counts(cls, counts: pa.Table, order: int) -> Self:
-        """Build the tree from rows (``length``, ``gram``, ``n``) that hold the suffixes of all their grams."""
+    def from_counts(cls, keys: np.ndarray, counts: np.ndarray, order: int) -> Self:
+        """Build the tree from the sorted keys of one language's nodes, which include the suffixes of all grams."""
         levels = []
         for length in range(order + 1):
-            rows = counts.filter(pc.field("length") == length).sort_by("gram")
-            grams, n = rows["gram"].to_numpy(), rows["n"].to_numpy()
+            rows = keys % (1 << _LANGUAGE_SHIFT) >> _GRAM_BITS == length
+            grams, n = keys[rows] & _mask(length + 1), counts[rows]
             in_shorter = np.zeros_like(n)
             if levels:
                 in_shorter = levels[-1].counts[np.searchsorted(levels[-1].grams, grams & _mask(length))]
@@ -98,13 +102,17 @@ class LanguageIdentifier:
         """The bits of each text (rows) in each language (columns). A distinct gram is looked up once."""
         grams, bounds = _grams(texts, self.order)
         encoded = pa.array(grams).dictionary_encode()
-        distinct, occurrences = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        ascending = np.argsort(distinct)
-        lengths, bits = np.empty(len(distinct)), np.empty((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            lengths[ascending] = tree.code_lengths(distinct[ascending])
-            bits[:, column] = row_sums(lengths[occurrences], bounds, np.float64)
-        return bits
+        lengths = self._gram_lengths(encoded.dictionary.to_numpy()).T.copy()
+        occurrences = encoded.indices.to_numpy().astype(np.intp)
+        return np.column_stack([row_sums(own[occurrences], bounds, np.float64) for own in lengths])
+
+    @cached_property
+    def _gram_lengths(self) -> ArrayCache:
+        def in_all_languages(grams: np.ndarray) -> np.ndarray:
+            return np.column_stack([tree.code_lengths(grams) for tree in trees])
+
+        trees = list(self.trees.values())
+        return ArrayCache(in_all_languages, np.zeros((_CACHED_LENGTHS // len(trees), len(trees))))
 
     def _predict_block(self, texts: pa.Array) -> pa.StructArray:
         names = np.full(len(texts), UNDETERMINED, object)
@@ -135,19 +143,19 @@ def train_identifier(documents: DataFrame, order: int = 4, max_nodes: int = 1_00
 
     def keys_of(texts: pa.Array, language: np.ndarray) -> np.ndarray:
         grams, bounds = _grams(texts, order)
-        return grams | np.repeat(language << _GRAM_BITS, np.diff(bounds))
+        return grams | np.repeat(language << _LANGUAGE_SHIFT, np.diff(bounds))
 
     longest = count_keys(labelled.select(language_number(languages), whole_text("text").alias("text")), keys_of)
-    suffixes = [F.col("key").bitwiseAND(_mask(length + 1)) for length in range(order + 1)]
-    counts = (
-        longest.withColumn("language", F.shiftright("key", _GRAM_BITS))
-        .select("language", "n", F.posexplode(F.array(*suffixes)).alias("length", "gram"))
-        .groupBy("language", "length", "gram")
-        .agg(F.sum("n").alias("n"))
-    )
-    nodes = most_frequent(counts, max_nodes // max(len(languages), 1)).toArrow()
-    own_nodes = {name: nodes.filter(pc.field("language") == number) for number, name in enumerate(languages)}
-    trees = {name: ContextTree.from_counts(own, order) for name, own in own_nodes.items() if len(own)}
+    key, language = F.col("key"), F.shiftright("key", _LANGUAGE_SHIFT)
+    suffixes = [key.bitwiseAND(-1 << _LANGUAGE_SHIFT | _mask(n + 1)) + (n << _GRAM_BITS) for n in range(order + 1)]
+    counts = longest.select(F.explode(F.array(*suffixes)).alias("key"), "n").groupBy("key").agg(F.sum("n").alias("n"))
+    frequent = most_frequent(counts.withColumn("language", language), max_nodes // max(len(languages), 1))
+    keys, n = (column.to_numpy() for column in frequent.select("key", "n").toArrow().columns)
+    ascending = np.argsort(keys)
+    trees = {
+        languages[number]: ContextTree.from_counts(keys[ascending[own]], n[ascending[own]], order)
+        for number, own in positions_by_value(keys[ascending] >> _LANGUAGE_SHIFT)
+    }
     return LanguageIdentifier(trees, order)
 
 

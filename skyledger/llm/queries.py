@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.dedup.groups import near_duplicate_groups
+from skyledger.llm.jobs import corpus_job
 from skyledger.llm.language import train_identifier
 from skyledger.llm.privacy.personal_data import label_by_patterns, personal_data, train_tagger
 from skyledger.llm.privacy.personal_rules import KINDS
@@ -27,6 +28,7 @@ BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
+@corpus_job
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A quarter is ``held_out`` of training, to measure accuracy on."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -36,6 +38,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "prediction.*")
 
 
+@corpus_job
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by fixed base rules and by a decision list learned from the labels."""
     statistics = materialize(document_statistics(read_corpus_table(spark, data_dir, "documents")))
@@ -44,6 +47,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+@corpus_job
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """List the secrets in every document. With a ``ledger`` folder, only what it has not seen is scanned."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -52,11 +56,13 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
     return _span_report(found, kinds, of_kinds(F.col("spans"), *kinds))
 
 
+@corpus_job
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their 5-word shingles, and keep the first of each group."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+@corpus_job
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document, by patterns and by a tagger trained on what these find."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -65,6 +71,7 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, KINDS, F.filter("spans", lambda span: span["by_pattern"]))
 
 
+@corpus_job
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Plan sequences of 1024 tokens for all documents: a row per piece, with a checksum in place of its ids."""
     tokenizer = ByteBpe.from_file(vocabulary_file(BYTE_BPE_FILE, tokenizer_dir))
@@ -72,6 +79,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+@corpus_job
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its perplexity under a model of the documents labelled good in its language."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -79,12 +87,14 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_by_perplexity(documents, trusted).drop("key")
 
 
+@corpus_job
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
     """For each embedding whose id is a multiple of ``query_every``, the ``k`` others of largest inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return MultiprobeIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % query_every == 0), k)
 
 
+@corpus_job
 def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, and check that decoding gives it back."""
     model = read_piece_model(vocabulary_file(PIECE_MODEL_FILE, tokenizer_dir))

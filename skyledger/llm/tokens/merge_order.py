@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from skyledger.llm.common.arrays import mix
+from skyledger.llm.common.arrays import ArrayCache
 
 _CACHE_SLOTS = 1 << 21
 _CACHED_SINGLE_ARCS = 1 << 14
@@ -26,22 +26,14 @@ class MergeOrderAcceptor:
         self._cost_of = {text: costs[piece] for piece, text in texts.items()}
         self._history = cache(self._replay)
         self.has_arc = lru_cache(_CACHED_SINGLE_ARCS)(self._stay_apart)
-        self._cached_pairs = np.full(_CACHE_SLOTS, -1)
-        self._cached_answers = np.zeros(_CACHE_SLOTS, bool)
+        self._has_arcs = ArrayCache(self._all_stay_apart, np.zeros(_CACHE_SLOTS, bool))
 
     def has_arcs(self, states: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """``has_arc`` for many pairs, through a cache of fixed size."""
-        pairs = states.astype(np.int64) << 32 | pieces
-        slots = (mix(pairs) & (_CACHE_SLOTS - 1)).view(np.int64)
-        answers = self._cached_answers[slots]
-        missed = np.flatnonzero(self._cached_pairs[slots] != pairs)
-        if len(missed):
-            new, first, which = np.unique(pairs[missed], return_index=True, return_inverse=True)
-            new_answers = np.array([self._stay_apart(pair >> 32, pair & 0xFFFFFFFF) for pair in new.tolist()])
-            self._cached_pairs[slots[missed[first]]] = new
-            self._cached_answers[slots[missed[first]]] = new_answers
-            answers[missed] = new_answers[which]
-        return answers
+        """``has_arc`` for many pairs."""
+        return self._has_arcs((states.astype(np.int64) + 1) << 32 | pieces)
+
+    def _all_stay_apart(self, pairs: np.ndarray) -> np.ndarray:
+        return np.array([self._stay_apart((pair >> 32) - 1, pair & 0xFFFFFFFF) for pair in pairs.tolist()])
 
     def _stay_apart(self, state: int, piece: int) -> bool:
         """Replay the merges of both pieces, cheapest and then leftmost first; none may join the two."""
