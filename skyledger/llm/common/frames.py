@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sinks.scratch import materialize, materialize_counted
+from skyledger.sinks.scratch import materialize_counted
 
 FILTER_WORDS_SETTING = "spark.skyledger.llm.filterWords"
 DEFAULT_FILTER_WORDS = 1 << 20
@@ -62,8 +62,8 @@ def rows_with_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     The keys that pass the filter without being in the table are found first, and then taken away.
     """
     doubtful, _ = split_by_filter(rows.dropna(subset=list(keys)), table, keys)
-    false_hits = materialize(doubtful.select(*keys).join(table, list(keys), "left_anti"))
-    return sparse_join(doubtful, false_hits, keys, "left_anti")
+    false_hits, n_false = materialize_counted(doubtful.select(*keys).join(table, list(keys), "left_anti"))
+    return sparse_join(doubtful, false_hits, keys, "left_anti") if n_false else doubtful
 
 
 def probe_cells(

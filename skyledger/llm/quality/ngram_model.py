@@ -8,6 +8,7 @@ the trigrams that a block of documents has for one task go as one sorted, compre
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from math import ceil
 from typing import Self
 
@@ -31,6 +32,8 @@ _COUNTS_SCHEMA = "shard bigint, trigrams binary, running_counts binary, n_tokens
 _DOCUMENT_BITS = 64 - TRIGRAM_BITS
 _DOCUMENT_MASK = (1 << _DOCUMENT_BITS) - 1
 _PACKET_BLOCK_BYTES = 8 << 20
+# Packets are this much denser than the rows for which a session's shuffles are sized, so they need fewer tasks.
+_PACKING_GAIN = 4
 # Log probabilities are added as integers, so that a sum does not depend on the order of its parts.
 _UNITS_PER_NAT = 1e9
 
@@ -46,7 +49,7 @@ class NgramModel:
     shard_tokens: np.ndarray
 
     @classmethod
-    def train(cls, trusted: DataFrame, n_words: int = 8192, shard_text_bytes: int = 24 << 20) -> Self:
+    def train(cls, trusted: DataFrame, n_words: int = 8192, shard_text_bytes: int = 12 << 20) -> Self:
         """Count the trigrams of all rows (``text``, ``lang``), in a shard for every ``shard_text_bytes`` of text.
 
         Each language knows its ``n_words`` most frequent words. A null language is ``und``, a null
@@ -64,7 +67,7 @@ class NgramModel:
         no_counts = F.lit(_pack(np.empty(0, np.int64)))
         every_shard = trusted.sparkSession.range(n_shards, numPartitions=1).select("id", no_counts, no_counts, F.lit(0))
         by_shard = packets.union(every_shard).repartitionById(n_shards, F.col("shard").cast("int"))
-        counts = materialize(by_shard.groupBy("shard").applyInArrow(_add_packets, _COUNTS_SCHEMA))
+        counts = materialize(by_shard.mapInArrow(_add_packets, _COUNTS_SCHEMA))
 
         summaries = counts.mapInArrow(_summarise, SUMMARY_SCHEMA).groupBy("level", "language", "item")
         smoothing = Smoothing.from_summaries(summaries.agg(F.sum("n").alias("n")).toArrow(), vocabulary.n_outcomes)
@@ -79,7 +82,8 @@ class NgramModel:
         """
         # A shard is copied to tasks in proportion to its tokens, which divides those of very frequent words.
         shares = self.shard_tokens / max(self.shard_tokens.sum(), 1)
-        cell_bounds = bounds_of(np.maximum(np.round(shares * shuffle_tasks(documents.sparkSession)), 1))
+        n_tasks = shuffle_tasks(documents.sparkSession) / _PACKING_GAIN
+        cell_bounds = bounds_of(np.maximum(np.round(shares * n_tasks), 1))
         first_cell, end_cell = (F.get(F.lit(cell_bounds), F.col("shard").cast("int") + step) for step in (0, 1))
         counts = self.counts.withColumn("cell", F.explode(F.sequence(first_cell, end_cell - 1)))
 
@@ -135,9 +139,11 @@ def _count_packets(vocabulary: Vocabulary, n_shards: int, batches: Batches) -> B
             yield _counts_row(shard, trigrams[own], counts[own])
 
 
-def _add_packets(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for trigrams, counts in merged(_tallies(batches)):
-        yield _counts_row(key[0].as_py(), trigrams, counts)
+def _add_packets(batches: Batches) -> Batches:
+    """Add up a task's packets, which are those of one shard."""
+    for first in batches:
+        for trigrams, counts in merged(_tallies(chain([first], batches))):
+            yield _counts_row(first["shard"][0].as_py(), trigrams, counts)
 
 
 def _summarise(batches: Batches) -> Batches:

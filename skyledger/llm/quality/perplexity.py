@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.common.frames import rows_with_keys
+from skyledger.llm.common.frames import rows_with_keys, sparse_join
 from skyledger.llm.common.texts import whole_text
 from skyledger.llm.quality.ngram_model import NgramModel, known_language
-from skyledger.sinks.scratch import materialize
+from skyledger.sinks.scratch import materialize, materialize_counted
 
 # Quantiles come from a histogram of log perplexities with this many steps per nat.
 _STEPS_PER_NAT = 1000
@@ -57,16 +57,21 @@ def classify_by_perplexity(
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.select("doc_id", document_key(), known_language(), whole_text("text").alias("text"))
 
-    trusted, documents = materialize(keyed(trusted).drop("doc_id")), keyed(documents)
+    trusted, documents = keyed(trusted).drop("doc_id"), keyed(documents)
     # Folds go by the text, so that no copy of a held-out text is trained on.
     is_held_out = F.pmod(F.xxhash64("text"), n_folds) == 0
     model, held_out = NgramModel.train(trusted.where(~is_held_out)), trusted.where(is_held_out)
     rows = materialize(documents.withColumn("has_words", F.col("text").rlike(r"\S")).drop("text"))
-    not_among_rows = held_out.join(rows, "key", "left_anti")
-    scores = materialize(model.log_perplexities(documents.drop("doc_id").unionByName(not_among_rows)))
+    held_out_keys = materialize(held_out.select("key", "lang").distinct())
+    # Trusted texts are usually among the documents, and are then scored only once.
+    foreign_keys, n_foreign = materialize_counted(held_out_keys.join(rows, "key", "left_anti"))
+    texts = documents.drop("doc_id")
+    if n_foreign:
+        texts = texts.unionByName(sparse_join(held_out, foreign_keys, ["key"], "left_semi"))
+    scores = materialize(model.log_perplexities(texts))
 
     # There is a row for each of the model's languages at most.
-    usual = F.broadcast(_quantiles(held_out.select("key", "lang").distinct().join(scores, "key"), limit.quantile))
+    usual = F.broadcast(_quantiles(held_out_keys.join(scores, "key"), limit.quantile))
     max_perplexity = limit.slack * F.exp(F.col("quantile") + limit.noise / F.sqrt("n_tokens"))
     within_limit = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))
     return (

@@ -48,7 +48,7 @@ _HASH_BITS = 63 - LANGUAGE_BITS
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted keys of the frequent words. A key is a language's number followed by a word's hash."""
+    """The keys of the words, by language and falling frequency. A key is a language's number and a word's hash."""
 
     keys: np.ndarray
     n_languages: int
@@ -104,7 +104,9 @@ def learn_vocabulary(texts: DataFrame, n_languages: int, n_words: int) -> Vocabu
         raise ValueError(f"a language can have at most {MAX_WORDS} words, got {n_words}")
     counts = count_keys(texts, lambda block, languages: _word_keys(Words.of(block), languages))
     repeated = counts.where(F.col("n") > 1).withColumn("language", F.shiftright("key", _HASH_BITS))
-    return Vocabulary(np.sort(most_frequent(repeated, n_words).select("key").toArrow()["key"].to_numpy()), n_languages)
+    words = most_frequent(repeated, n_words).toArrow()
+    ranked = words.sort_by([("language", "ascending"), ("n", "descending"), ("key", "ascending")])
+    return Vocabulary(ranked["key"].to_numpy(), n_languages)
 
 
 def words_per_token(trigrams: np.ndarray) -> np.ndarray:
