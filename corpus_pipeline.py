@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.common.frames import sparse_join, unused_name
 from skyledger.llm.dedup.groups import drop_near_duplicates
+from skyledger.llm.jobs import corpus_job
 from skyledger.llm.language import train_identifier
 from skyledger.llm.privacy.secret_ledger import SecretLedger
 from skyledger.llm.quality.perplexity import classify_by_perplexity, document_key, trusted_documents
@@ -22,6 +23,7 @@ from skyledger.sinks.scratch import materialize, scratch_path
 MIN_LANGUAGE_SCORE = 0.9
 
 
+@corpus_job
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language. Texts without letters, null ones too, and doubtful ones go."""
     name = unused_name(docs, "prediction")
@@ -30,6 +32,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return confident.withColumn("lang", F.col(name)["lang_pred"]).drop(name)
 
 
+@corpus_job
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too perplexing for a model of those labelled good in their language."""
     verdicts = classify_by_perplexity(docs, trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels")))
@@ -38,17 +41,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return sparse_join(docs.withColumn(name, document_key()), rejected, [name], "left_anti").drop(name)
 
 
+@corpus_job
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
     return drop_near_duplicates(docs)
 
 
+@corpus_job
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and keep ``n_chars`` the length of the text."""
     redacted = SecretLedger(spark, scratch_path(spark, "ledger")).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@corpus_job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and give each piece, with its ``token_ids``, a place in a sequence."""
     pieces = cut_into_pieces(docs, ByteBpe.from_file(vocabulary_file(BYTE_BPE_FILE)))
