@@ -2,10 +2,9 @@
 
 No task holds the whole model. A document's trigrams travel to the shards with their counts, and sums
 of log probabilities travel back. A row per trigram would be several times the corpus in size, so
-the trigrams that a block of documents has for one task go as one sorted, compressed packet.
+what one task has for another goes in sorted, compressed packets, both ways.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -14,24 +13,24 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.llm.common.arrays import bounds_of, mix, positions_by_value, run_bounds
-from skyledger.llm.common.counting import UNDETERMINED, Tally, language_number, languages_of, merged, task_tallies
+from skyledger.llm.common.counting import UNDETERMINED, language_number, languages_of, merged, task_tallies
 from skyledger.llm.common.frames import Batches, probe_cells
 from skyledger.llm.common.texts import block_slices, whole_text
 from skyledger.llm.quality.kneser_ney import SUMMARY_SCHEMA, ShardModel, Smoothing, summary
+from skyledger.llm.quality.packets import TALLY_SCHEMA, dealt_tally, pack, tally_packet, unpack, unpacked_tallies
 from skyledger.llm.quality.vocabulary import TOKEN_BITS, TRIGRAM_BITS, Vocabulary, learn_vocabulary, words_per_token
 from skyledger.operators.skew import shuffle_tasks
 from skyledger.sinks.scratch import materialize
 
-_COUNTS_SCHEMA = "shard bigint, trigrams binary, running_counts binary, n_tokens bigint"
 # A posting is a trigram followed by the number of its document within the packet.
 _DOCUMENT_BITS = 64 - TRIGRAM_BITS
 _DOCUMENT_MASK = (1 << _DOCUMENT_BITS) - 1
 _PACKET_BLOCK_BYTES = 8 << 20
+_REPLY_DOCUMENTS = 1 << 19
 # Packets are this much denser than the rows for which a session's shuffles are sized, so they need fewer tasks.
 _PACKING_GAIN = 4
 # Log probabilities are added as integers, so that a sum does not depend on the order of its parts.
@@ -62,16 +61,16 @@ class NgramModel:
         vocabulary = learn_vocabulary(measured, len(languages), n_words)
         n_shards = max(1, ceil(size.get["n_bytes"] / shard_text_bytes)) if len(vocabulary.keys) else 1
 
-        packets = texts.mapInArrow(partial(_count_packets, vocabulary, n_shards), _COUNTS_SCHEMA)
+        packets = texts.mapInArrow(partial(_count_packets, vocabulary, n_shards), TALLY_SCHEMA)
         # A shard without counts still answers from the unigrams.
-        no_counts = F.lit(_pack(np.empty(0, np.int64)))
-        every_shard = trusted.sparkSession.range(n_shards, numPartitions=1).select("id", no_counts, no_counts, F.lit(0))
-        by_shard = packets.union(every_shard).repartitionById(n_shards, F.col("shard").cast("int"))
-        counts = materialize(by_shard.mapInArrow(_add_packets, _COUNTS_SCHEMA))
+        shards, nothing = trusted.sparkSession.range(n_shards, numPartitions=1), F.lit(pack(np.empty(0, np.int64)))
+        packets = packets.union(shards.select(F.col("id").cast("int"), nothing, nothing, F.lit(0)))
+        added = packets.repartitionById(n_shards, "target").mapInArrow(_add_counts, TALLY_SCHEMA)
+        counts = materialize(added.withColumnRenamed("target", "shard"))
 
         summaries = counts.mapInArrow(_summarise, SUMMARY_SCHEMA).groupBy("level", "language", "item")
         smoothing = Smoothing.from_summaries(summaries.agg(F.sum("n").alias("n")).toArrow(), vocabulary.n_outcomes)
-        shard_tokens = counts.select("shard", "n_tokens").toArrow().sort_by("shard")["n_tokens"].to_numpy()
+        shard_tokens = counts.select("shard", "total").toArrow().sort_by("shard")["total"].to_numpy()
         return cls(languages, vocabulary, smoothing, counts, shard_tokens)
 
     def log_perplexities(self, documents: DataFrame) -> DataFrame:
@@ -93,8 +92,9 @@ class NgramModel:
             .where(F.col("language") >= 0)
             .mapInArrow(partial(_postings, self.vocabulary, cell_bounds), "cell bigint, keys binary, postings binary")
         )
-        score = partial(_score, self.smoothing)
-        sums = probe_cells(counts, packets, int(cell_bounds[-1]), score, "key bigint, n bigint, cost bigint")
+        n_cells = int(cell_bounds[-1])
+        replies = probe_cells(counts, packets, n_cells, partial(_score, self.smoothing, n_cells), TALLY_SCHEMA)
+        sums = replies.repartitionById(n_cells, "target").mapInArrow(_add_costs, "key bigint, n bigint, cost bigint")
         mean_cost = F.sum("cost") / F.sum("n") / _UNITS_PER_NAT
         return sums.groupBy("key").agg(F.sum("n").alias("n_tokens"), mean_cost.alias("log_perplexity"))
 
@@ -110,44 +110,20 @@ def _shards(trigrams: np.ndarray, n_shards: int) -> np.ndarray:
     return np.repeat((mix(histories[bounds[:-1]]) % n_shards).astype(np.min_scalar_type(n_shards)), np.diff(bounds))
 
 
-def _pack(ascending: np.ndarray) -> bytes:
-    """Compress the gaps between 64-bit integers. Their bytes go plane by plane, as most planes are nearly empty."""
-    gaps = np.diff(ascending.view(np.uint64), prepend=np.uint64(0))
-    return zstandard.compress(gaps.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.cumsum(planes.T.copy().view("<u8"))
-
-
-def _counts_row(shard: int, trigrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    row = {"shard": shard, "trigrams": _pack(trigrams), "running_counts": _pack(np.cumsum(counts))}
-    return pa.RecordBatch.from_pylist([row | {"n_tokens": int(counts.sum())}])
-
-
-def _tallies(batches: Batches) -> Iterator[Tally]:
-    for batch in batches:
-        for packed in zip(batch["trigrams"], batch["running_counts"]):
-            trigrams, running_counts = (_unpack(value.as_py()).view(np.int64) for value in packed)
-            yield trigrams, np.diff(running_counts, prepend=0)
-
-
 def _count_packets(vocabulary: Vocabulary, n_shards: int, batches: Batches) -> Batches:
     for trigrams, counts in task_tallies(batches, vocabulary.training_trigrams):
-        for shard, own in positions_by_value(_shards(trigrams, n_shards)):
-            yield _counts_row(shard, trigrams[own], counts[own])
+        yield from dealt_tally(_shards(trigrams, n_shards), trigrams, counts)
 
 
-def _add_packets(batches: Batches) -> Batches:
+def _add_counts(batches: Batches) -> Batches:
     """Add up a task's packets, which are those of one shard."""
     for first in batches:
-        for trigrams, counts in merged(_tallies(chain([first], batches))):
-            yield _counts_row(first["shard"][0].as_py(), trigrams, counts)
+        for trigrams, counts in merged(unpacked_tallies(chain([first], batches))):
+            yield tally_packet(first["target"][0].as_py(), trigrams, counts)
 
 
 def _summarise(batches: Batches) -> Batches:
-    for trigrams, counts in _tallies(batches):
+    for trigrams, counts in unpacked_tallies(batches):
         yield from summary(trigrams, counts).to_batches()
 
 
@@ -169,18 +145,31 @@ def _packets(postings: np.ndarray, keys: np.ndarray, cell_bounds: np.ndarray) ->
         documents = postings[own] & _DOCUMENT_MASK
         present = np.bincount(documents.view(np.int64), minlength=len(keys)) > 0
         renumbered = postings[own] - documents + (np.cumsum(present, dtype=np.uint64) - 1)[documents]
-        packet = {"cell": cell, "keys": keys[present].astype("<i8").tobytes(), "postings": _pack(renumbered)}
+        packet = {"cell": cell, "keys": keys[present].astype("<i8").tobytes(), "postings": pack(renumbered)}
         yield pa.RecordBatch.from_pylist([packet])
 
 
-def _score(smoothing: Smoothing, counts: pa.Table, batches: Batches) -> Batches:
-    model = ShardModel(*next(_tallies(counts.to_batches())), smoothing)
-    for batch in batches:
-        for keys, packed in zip(batch["keys"], batch["postings"]):
-            postings, keys = _unpack(packed.as_py()), np.frombuffer(keys.as_py(), "<i8")
-            documents, bounds = (postings & _DOCUMENT_MASK).view(np.int64), run_bounds(postings >> _DOCUMENT_BITS)
-            trigrams = (postings[bounds[:-1]] >> _DOCUMENT_BITS).view(np.int64)
-            costs = np.rint(np.log(words_per_token(trigrams) / model.probabilities(trigrams)) * _UNITS_PER_NAT)
-            sums = np.zeros(len(keys), np.int64)
-            np.add.at(sums, documents, np.repeat(costs.astype(np.int64), np.diff(bounds)))
-            yield pa.record_batch({"key": keys, "n": np.bincount(documents), "cost": sums})
+def _score(smoothing: Smoothing, n_targets: int, counts: pa.Table, batches: Batches) -> Batches:
+    model = ShardModel(*next(unpacked_tallies(counts.to_batches())), smoothing)
+    per_packet = (
+        (np.frombuffer(keys.as_py(), "<i8"), _document_costs(model, unpack(postings.as_py())))
+        for batch in batches
+        for keys, postings in zip(batch["keys"], batch["postings"])
+    )
+    for keys, sums in merged(per_packet, emit_from=_REPLY_DOCUMENTS):
+        yield from dealt_tally(mix(keys) % n_targets, keys, sums)
+
+
+def _document_costs(model: ShardModel, postings: np.ndarray) -> np.ndarray:
+    """For each document of a packet, the number of its postings and the sum of their negated log probabilities."""
+    documents, bounds = (postings & _DOCUMENT_MASK).view(np.int64), run_bounds(postings >> _DOCUMENT_BITS)
+    trigrams = (postings[bounds[:-1]] >> _DOCUMENT_BITS).view(np.int64)
+    costs = np.rint(np.log(words_per_token(trigrams) / model.probabilities(trigrams)) * _UNITS_PER_NAT)
+    sums = np.zeros(documents.max() + 1, np.int64)
+    np.add.at(sums, documents, np.repeat(costs.astype(np.int64), np.diff(bounds)))
+    return np.column_stack([np.bincount(documents), sums])
+
+
+def _add_costs(batches: Batches) -> Batches:
+    for keys, sums in merged(unpacked_tallies(batches, row_shape=(2,)), emit_from=_REPLY_DOCUMENTS):
+        yield pa.record_batch({"key": keys, "n": sums[:, 0], "cost": sums[:, 1]})

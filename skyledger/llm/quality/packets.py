@@ -1,0 +1,45 @@
+"""Sorted integers as compressed packets, for shuffles in which a row per integer would be too costly."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+
+from skyledger.llm.common.arrays import positions_by_value
+from skyledger.llm.common.counting import Tally
+from skyledger.llm.common.frames import Batches
+
+TALLY_SCHEMA = "target int, keys binary, sums binary, total bigint"
+
+
+def pack(ascending: np.ndarray) -> bytes:
+    """Compress the gaps between 64-bit integers. Their bytes go plane by plane, as most planes are nearly empty."""
+    gaps = np.diff(ascending.view(np.uint64), prepend=np.uint64(0))
+    return zstandard.compress(gaps.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The inverse of ``pack``, as unsigned integers."""
+    gaps = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    return np.cumsum(gaps, out=gaps)
+
+
+def tally_packet(target: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """A row of ``TALLY_SCHEMA`` for sorted keys that each have a sum, or a row of sums."""
+    packed = {"keys": [pack(keys)], "sums": [pack(np.cumsum(sums.T))], "total": [sums.sum()]}
+    return pa.record_batch({"target": pa.array([target], pa.int32())} | packed)
+
+
+def dealt_tally(targets: np.ndarray, keys: np.ndarray, sums: np.ndarray) -> Batches:
+    """A packet for each of the keys' targets."""
+    for target, own in positions_by_value(targets):
+        yield tally_packet(target, keys[own], sums[own])
+
+
+def unpacked_tallies(batches: Iterable[pa.RecordBatch], row_shape: tuple[int, ...] = ()) -> Iterator[Tally]:
+    """The keys and sums in packets."""
+    for batch in batches:
+        for packed in zip(batch["keys"], batch["sums"]):
+            keys, running_sums = (unpack(value.as_py()).view(np.int64) for value in packed)
+            yield keys, np.diff(running_sums, prepend=0).reshape(*row_shape, len(keys)).T
