@@ -22,7 +22,9 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``range(start, start + size)`` for each start and size, end to end."""
     bounds = bounds_of(sizes)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+    positions = np.repeat(starts - bounds[:-1], sizes)
+    positions += np.arange(bounds[-1], dtype=np.min_scalar_type(-bounds[-1] - 1))
+    return positions
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) -> np.ndarray:
@@ -84,6 +86,12 @@ class ArrayCache:
         return values
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its tasks and would keep the most that any took."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """Ragged data as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))

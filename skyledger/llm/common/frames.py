@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.common.arrays import release_memory
 from skyledger.sinks.scratch import materialize_counted
 
 FILTER_WORDS_SETTING = "spark.skyledger.llm.filterWords"
@@ -83,6 +84,7 @@ def probe_cells(
                 if (table := pa.Table.from_batches(held)).num_rows:
                     yield from answer(table, chain([batch[n_stored:]], batches))
                 held.clear()
+        release_memory()
 
     both = stored.withColumn("is_probe", F.lit(False)).unionByName(
         probes.withColumn("is_probe", F.lit(True)), allowMissingColumns=True

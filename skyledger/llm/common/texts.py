@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.common.arrays import bounds_of, mix, owners_of, ranges, row_sums
+from skyledger.llm.common.arrays import bounds_of, mix, owners_of, ranges, release_memory, row_sums
 
 # The arrays made from a block are some tens of times its size, so this bounds a task's memory.
 BLOCK_BYTES = 1 << 20
@@ -30,6 +30,7 @@ def map_texts(
         for texts in batches:
             for rows in block_slices(texts, block_bytes):
                 yield kernel(texts[rows])
+        release_memory()
 
     # Marked so that the optimiser does not copy the call into each filter on its result.
     return F.arrow_udf(per_block, result_type).asNondeterministic()(whole_text(text))

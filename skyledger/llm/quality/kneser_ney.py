@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from skyledger.llm.common.arrays import find, run_bounds
@@ -61,11 +62,12 @@ class _Level:
     def __init__(self, level: int, grams: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> None:
         self._context_mask = ~(TOKEN_MASK << (level - 2) * TOKEN_BITS)
         self._grams = grams
-        self._contexts, context = np.unique(grams & self._context_mask, return_inverse=True)
+        context, self._contexts = pd.factorize(grams & self._context_mask, sort=True, size_hint=len(grams) // 4)
         given_up = smoothing.discounts[level][grams >> level * TOKEN_BITS, np.minimum(counts, 3)]
         totals = np.bincount(context, counts)
-        self._kept = (counts - given_up) / totals[context]
         self._left = np.bincount(context, given_up) / totals
+        self._kept = np.subtract(counts, given_up, out=given_up)
+        self._kept /= totals[context]
 
     def interpolate(self, grams: np.ndarray, probabilities: np.ndarray) -> None:
         """Turn the probabilities from the level below into this level's."""
