@@ -1,26 +1,32 @@
-"""K-means in a few passes over the data.
+"""K-means from many starts, all of them seeded, refined and compared on all rows.
 
-A single start of Lloyd's algorithm can end in a poor optimum and takes dozens of passes. So many
-starts are tried on a weighted sample of fixed size, and only the best is refined on all rows.
+A single start of Lloyd's algorithm can end in a poor optimum. Here all starts share each pass over
+the data, and a task hands on only a few sums per start and cluster.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.sampling import is_drawn
+# Task functions travel with their code, so workers need only NumPy and PyArrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STARTS = 12
 _MAX_PASSES = 100
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> Column:
     """The number of the centre nearest to a row, the lowest on a tie."""
     if not len(centres):
         return F.lit(None).cast("int")
-    distances = _squared_distances(axes, centres)
+    terms = ([f"({axis} - ({float(at)!r}D))" for axis, at in zip(axes, centre)] for centre in centres)
+    distances = F.expr(f"array({', '.join(' + '.join(f'{gap} * {gap}' for gap in gaps) for gaps in terms)})")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -30,84 +36,82 @@ def fit_centres(
     ids: Sequence[str],
     k: int,
     seed: int,
-    sample_size: int = 3000,
+    n_starts: int = 12,
     tolerance: float = 0.01,
 ) -> np.ndarray:
     """Centres of ``k`` clusters, or of fewer if there are fewer distinct points.
 
-    Refining ends when at most the share ``tolerance`` of the rows is nearer to the mean of another
-    cluster than to that of its own. ``points`` is read once per pass; ``ids`` identify its rows.
+    A start has settled when at most the share ``tolerance`` of the rows is nearer to the mean of
+    another cluster than to that of its own. The tightest of those that use the most clusters wins.
+    ``points`` is read once per pass; ``ids`` identify its rows.
     """
-    sample, weights = _weighted_sample(points, axes, ids, sample_size, seed)
-    if not len(sample):
-        return sample
-    random = np.random.default_rng(seed)
-    _, centres = min((_fit_sample(sample, weights, k, random) for _ in range(_STARTS)), key=lambda fit: fit[0])
-    previous = None
-    for _ in range(_MAX_PASSES):
-        cluster = nearest_centre(axes, centres)
-        before = F.lit(-1) if previous is None else nearest_centre(axes, previous)
-        clusters = (
-            points.select(cluster.alias("cluster"), before.alias("before"), *axes)
-            .groupBy("cluster")
-            .agg(F.count("*"), F.count_if(F.col("cluster") != F.col("before")), *[F.avg(axis) for axis in axes])
-        )
-        summary = np.array(sorted(clusters.collect()), dtype=float)
-        if summary[:, 2].sum() <= tolerance * summary[:, 1].sum():
-            return previous
-        previous, centres = centres, summary[:, 3:]
-        if len(centres) < k and (stray := _farthest(points, axes, previous)):
-            previous, centres = None, np.vstack([centres, stray])
-    raise RuntimeError(f"k-means did not settle within {_MAX_PASSES} passes")
-
-
-def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> Column:
-    terms = ([f"({axis} - ({float(at)!r}D))" for axis, at in zip(axes, centre)] for centre in centres)
-    return F.expr(f"array({', '.join(' + '.join(f'{gap} * {gap}' for gap in gaps) for gaps in terms)})")
-
-
-def _farthest(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> tuple | None:
-    """The point that the centres serve worst, unless every point is a centre."""
-    distance = F.array_min(_squared_distances(axes, centres))
-    return points.where(distance > 0).orderBy(distance.desc(), *axes).select(*axes).first()
-
-
-def _weighted_sample(
-    points: DataFrame, axes: Sequence[str], ids: Sequence[str], size: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` points at most, favouring those far from the mean so that rare populations are seen.
-
-    This is the lightweight coreset of Bachem, Lucic and Krause (2018). Each task draws on its own.
+    centres = previous = _seeds(points.select(*axes, F.xxhash64(*ids).alias("draw")), k, n_starts, seed)
+    if not centres.size:
+        return centres[0]
+    settled = []
+    for pass_no in range(_MAX_PASSES):
+        sizes, moved, costs, sums = np.split(_cluster_sums(points.select(*axes), centres, previous), [1, 2, 3], axis=2)
+        is_settled = (moved.sum(axis=(1, 2)) <= tolerance * sizes[0].sum()) & (pass_no > 0)
+        settled += [(-np.count_nonzero(sizes[n]), costs[n].sum(), previous[n]) for n in np.flatnonzero(is_settled)]
+        means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        previous, centres = centres[~is_settled], means[~is_settled]
+        if not len(centres):
+            break
+    if not settled:
+        raise RuntimeError(f"k-means did not settle within {_MAX_PASSES} passes")
+    return min(settled, key=lambda start: start[:2])[2]
+
+
+def _seeds(points: DataFrame, k: int, n_starts: int, seed: int) -> np.ndarray:
+    """K-means++ centres by start, cluster and axis, from rows of coordinates and a last, random integer.
+
+    Each pass is a race: a row takes an exponential time divided by its squared distance from the
+    centres so far. The first to finish is thereby drawn in proportion to that distance.
     """
-    moments = F.count("*"), sum(F.var_pop(axis) for axis in axes), *[F.avg(axis) for axis in axes]
-    n_points, spread, *mean = points.agg(*moments).first()
-    if not n_points:
-        return np.empty((0, len(axes))), np.empty(0)
-    importance = (1 + F.get(_squared_distances(axes, np.array([mean])), 0) / (spread or 1.0)) / 2
-    weighed = points.withColumn("chance", F.least(importance * size / n_points, F.lit(1.0)))
-    drawn = np.array(weighed.where(is_drawn(F.col("chance"), seed, *ids)).select("chance", *axes).collect())
-    return drawn[:, 1:], 1 / drawn[:, 0]
-
-
-def _fit_sample(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted run from k-means++ seeds."""
-
-    def distances_to(centres: np.ndarray) -> np.ndarray:
-        gaps = sample - centres[:, None]
-        return np.einsum("cpa,cpa->cp", gaps, gaps)
-
-    centres, appeal = sample[:0], weights
-    while len(centres) < k and appeal.any():
-        centres = np.vstack([centres, random.choice(sample, p=appeal / appeal.sum())])
-        appeal = weights * distances_to(centres).min(axis=0)
-    cost = np.inf
-    while True:
-        distances = distances_to(centres)
-        last_cost, cost = cost, weights @ distances.min(axis=0)
-        if cost == 0 or cost > 0.9999 * last_cost:
-            return cost, centres
-        nearest = distances.argmin(axis=0)
-        membership = (nearest == np.unique(nearest)[:, None]) * weights
-        centres = membership @ sample / membership.sum(axis=1, keepdims=True)
+    random, centres = np.random.default_rng(seed), np.empty((n_starts, 0, len(points.columns) - 1))
+
+    def race(batches: Batches) -> Batches:
+        for batch in batches:
+            *columns, draws = (column.to_numpy() for column in batch.columns)
+            leaders = []
+            for start, (own, factor) in enumerate(zip(centres, factors)):
+                appeal = _distances(columns, own).min(axis=0) if len(own) else np.ones(len(draws))
+                if len(rows := np.flatnonzero(appeal)):
+                    times = -np.log((draws[rows].view(np.uint64) * factor | 1) / 2.0**64) / appeal[rows]
+                    point = [column[rows[times.argmin()]] for column in columns]
+                    leaders.append({"start": start, "time": times.min(), "point": point})
+            if leaders:
+                yield pa.RecordBatch.from_pylist(leaders)
+
+    for _ in range(k):
+        factors = random.integers(1 << 64, size=n_starts, dtype=np.uint64) | 1
+        finishers = points.mapInArrow(race, "start bigint, time double, point array<double>")
+        winners = sorted(finishers.groupBy("start").agg(F.min(F.struct("time", "point"))["point"]).collect())
+        if len(winners) < n_starts:
+            break
+        centres = np.concatenate([centres, [[point] for _, point in winners]], axis=1)
+    return centres
+
+
+def _cluster_sums(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """By start and cluster: its rows, those that ``previous`` put elsewhere, their cost and their coordinate sums."""
+    n_starts, k, n_axes = centres.shape
+
+    def add_up(batches: Batches) -> Batches:
+        totals = np.zeros((n_starts, k, 3 + n_axes))
+        for batch in batches:
+            columns = [column.to_numpy() for column in batch.columns]
+            for total, own, before in zip(totals, centres, previous):
+                distances = _distances(columns, own)
+                cluster = distances.argmin(axis=0)
+                terms = [None, cluster != _distances(columns, before).argmin(axis=0), distances.min(axis=0), *columns]
+                total += np.column_stack([np.bincount(cluster, term, k) for term in terms])
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+
+    cells = points.mapInArrow(add_up, "cell bigint, total double").groupBy("cell").sum("total")
+    return np.reshape([total for _, total in sorted(cells.collect())], (n_starts, k, -1))
+
+
+def _distances(columns: Sequence[np.ndarray], centres: np.ndarray) -> np.ndarray:
+    """Squared distances by centre and row."""
+    return sum(np.square(column - at[:, None]) for column, at in zip(columns, centres.T))

@@ -22,8 +22,6 @@ HELD_OUT_ONE_IN = 5
 # Too weak to bias a fit, but it keeps one with collinear features or separable classes solvable.
 _RIDGE = 1e-8
 _MAX_NEWTON_STEPS, _NEWTON_TOLERANCE = 25, 1e-3
-# No measurement comes near this, and the squares of anything below it can be summed.
-_LARGEST_FEATURE = 1e12
 
 _MORPHOLOGY = (*exports.POINT_MAGNITUDES, *exports.MODEL_MAGNITUDES, *exports.RADII)
 _INSPECTED = Layout(CATALOG.delimiter, (Field(1, "object_id", Kind.INTEGER), *_MORPHOLOGY, exports.LABEL))
@@ -56,23 +54,28 @@ def _fit_and_predict(
     """Add ``row_use`` and the ``prediction`` of a model fitted to the training rows; null without any.
 
     The lines are parsed once. Each Newton step is then one pass that gathers a matrix of
-    (features + 1)² sums; least squares needs a single step.
+    (features + 1)² sums; least squares needs a single step. Features are divided by their largest
+    size in training, which leaves the fit as it is and keeps those sums finite.
     """
     known, is_training = F.col(answer), F.col("row_use") == "train"
     is_held_out = F.col("object_id") % HELD_OUT_ONE_IN == 0
     row_use = F.when(known.isNull(), unknown_use).when(is_held_out, "test").otherwise("train")
-    lowest, highest = F.lit(-_LARGEST_FEATURE), F.lit(_LARGEST_FEATURE)
-    bounded = [F.greatest(lowest, F.least(name, highest)).alias(name) for name in features]
-    answers, trained_on = Observation(), F.when(is_training, known)
+    seen, trained_on = Observation(), F.when(is_training, known)
+    scales = [F.max(F.when(is_training, F.abs(name))).alias(name) for name in features]
     table = materialize(
-        examples.select(*LINE_ORIGIN, row_use.alias("row_use"), answer, *bounded).observe(
-            answers, F.min(trained_on).alias("least"), F.max(trained_on).alias("greatest")
+        examples.select(*LINE_ORIGIN, row_use.alias("row_use"), answer, *features).observe(
+            seen, F.min(trained_on).alias("least"), F.max(trained_on).alias("greatest"), *scales
         )
     )
-    if answers.get["least"] == answers.get["greatest"]:
-        return table.withColumn("prediction", F.lit(answers.get["least"]).cast("double"))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
+    training = seen.get
+    if training["least"] == training["greatest"]:
+        return table.withColumn("prediction", F.lit(training["least"]).cast("double"))
+    scaled = table.withColumns({name: F.col(name) / (training[name] or 1.0) for name in features})
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(scaled)
     regression = GeneralizedLinearRegression(
         family=family, labelCol=answer, regParam=_RIDGE, maxIter=_MAX_NEWTON_STEPS, tol=_NEWTON_TOLERANCE
     )
-    return regression.fit(vectors.where(is_training)).transform(vectors)
+    predicted = regression.fit(vectors.where(is_training)).transform(vectors)
+    # Features far beyond all training rows can overflow in both directions, which decides nothing.
+    undecided = F.lit((training["least"] + training["greatest"]) / 2)
+    return predicted.withColumn("prediction", F.nanvl("prediction", undecided))

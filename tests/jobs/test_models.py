@@ -121,3 +121,14 @@ def test_rare_colours_get_clusters_and_implausible_magnitudes_no_row(spark, n_co
 def test_models_of_difficult_and_empty_tables(spark, datasets, name):
     assert QUERIES[name](spark, datasets["awkward"]).collect()
     assert not QUERIES[name](spark, datasets["empty"]).collect()
+
+
+@pytest.mark.parametrize("scale", [1e-200, 1e13, 1e200])
+def test_the_scale_of_the_features_does_not_matter(spark, scale):
+    features = np.random.default_rng(3).uniform(-0.4, 0.4, (200, len(MORPHOLOGY)))
+    shapes, is_galaxy = features[:, 0] - features[:, 3], np.arange(200) % 2
+    filled = fill_ellipticity(made_up_catalog(spark, ELLIPTICITIES, scale * features, shape=shapes))
+    assert [row.predicted for row in filled.orderBy("line_no").collect()] == pytest.approx(shapes, abs=1e-4)
+    features[:, -1] += 5 * is_galaxy
+    classified = classify_stars_and_galaxies(made_up_catalog(spark, MORPHOLOGY, scale * features, label=is_galaxy))
+    assert [row.predicted for row in classified.orderBy("line_no").collect()] == list(is_galaxy)
