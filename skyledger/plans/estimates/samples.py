@@ -1,30 +1,19 @@
-"""Estimates from random samples of lines, drawn by a hash of each line's origin and a seed."""
+"""What a job would give, found at a fraction of its cost."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.fields import field
 from skyledger.functions.sampling import is_drawn
-from skyledger.operators.joins import join_on_key, sized
 from skyledger.plans.catalog.cuts import CatalogCuts
-from skyledger.plans.photometry.join import PAIR_FIELDS, object_records
-from skyledger.sinks.scratch import materialize
-from skyledger.sources.exports import CATALOG, FORCED_TEXT, KEY, LINE_ORIGIN, OBJECT_TEXT, line_key
+from skyledger.plans.photometry.join import PAIR_FIELDS, forced_records, object_records
+from skyledger.sources.exports import CATALOG, KEY, LINE_ORIGIN, OBJECT_TEXT
 from skyledger.sources.layout import valid_lines
-from skyledger.sources.tables import literal_table
-
-# A measurement line is left to chance only if it adds at most this much to the join.
-_LIGHT_PAIRS, _LIGHT_PARTNER_BYTES, _LIGHT_FLUX_BYTES = 8, 512, 64
-_LIGHT_BYTES = _LIGHT_PARTNER_BYTES + _LIGHT_PAIRS * _LIGHT_FLUX_BYTES
-# By Chernoff's bound, a sample worth this many of its largest possible terms is off by more than
-# a tenth with a probability below one in a million.
-_TRUSTED_TERMS = 5000
 
 
 def estimate_cut_counts(lines: DataFrame, one_in: int, seed: int, cuts: CatalogCuts) -> DataFrame:
     """Per cut the passing lines in a sample, and from that the count with its standard error.
 
-    Only the drawn lines are parsed.
+    Lines are drawn by a hash of their origin and the seed, and only the drawn ones are parsed.
     """
     drawn = valid_lines(lines.where(is_drawn(1 / one_in, seed, *LINE_ORIGIN)), CATALOG)
     counts = drawn.agg(*[F.count_if(test).alias(name) for name, test in cuts.by_name().items()])
@@ -34,14 +23,11 @@ def estimate_cut_counts(lines: DataFrame, one_in: int, seed: int, cuts: CatalogC
     )
 
 
-def estimate_join_size(
-    forced_lines: DataFrame, object_lines: DataFrame, sample_lines: int = 10_000_000, seed: int = 7
-) -> DataFrame:
-    """One row: the pairs and bytes that the join export would write, within a tenth.
+def estimate_join_size(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
+    """One row: the pairs and bytes that the join export would write.
 
-    The smaller object side is counted exactly per key. Of the measurement lines, those that could
-    sway the result alone are all taken, and about ``sample_lines`` of the others stand for the rest.
-    A join too small to be estimated from that sample is counted exactly.
+    No pair is formed. Every task reduces its lines to a row per key, and these are multiplied. A
+    sample would have to read as much, so the figures are exact at every size.
     """
     # Each of a joined line's fields is followed by one byte: a delimiter or the line feed.
     line_bytes = F.octet_length(F.concat(*OBJECT_TEXT.names)) + len(PAIR_FIELDS)
@@ -50,39 +36,14 @@ def estimate_join_size(
         .groupBy(KEY)
         .agg(F.count("*").alias("n_partners"), F.sum(line_bytes).alias("partner_bytes"))
     )
-    one_in = forced_lines.count() // sample_lines
-    if one_in > 1:
-        partners = materialize(partners)
-        estimate = _join_size(_weighted_sample(forced_lines, partners, one_in, seed), partners)
-        pairs, size = estimate.first()
-        if min(pairs / _LIGHT_PAIRS, size / _LIGHT_BYTES) >= _TRUSTED_TERMS * one_in:
-            return literal_table(forced_lines.sparkSession, [(pairs, size)], estimate.schema.toDDL())
-    return _join_size(forced_lines.withColumn("weight", F.lit(1)), partners)
-
-
-def _weighted_sample(forced_lines: DataFrame, partners: DataFrame, one_in: int, seed: int) -> DataFrame:
-    """The heavy lines and the drawn ones, each with the ``weight`` of the lines that it stands for."""
-    line = F.col("line_text")
-    has_many = (F.col("n_partners") > _LIGHT_PAIRS) | (F.col("partner_bytes") > _LIGHT_PARTNER_BYTES)
-    marked = join_on_key(
-        forced_lines.select(line, *LINE_ORIGIN, line_key().alias(KEY)), sized(partners.where(has_many)), KEY, "left"
-    )
-    flux = field(line, FORCED_TEXT.position_of("psf_flux"), FORCED_TEXT.delimiter)
-    has_long_flux = (F.octet_length(line) > _LIGHT_FLUX_BYTES) & (F.octet_length(flux) > _LIGHT_FLUX_BYTES)
-    is_heavy = F.col("n_partners").isNotNull() | has_long_flux
-    taken = marked.where(is_heavy | is_drawn(1 / one_in, seed, *LINE_ORIGIN))
-    return taken.select(line, F.when(is_heavy, 1).otherwise(one_in).cast("bigint").alias("weight"))
-
-
-def _join_size(weighted_lines: DataFrame, partners: DataFrame) -> DataFrame:
-    weight, n_partners = F.col("weight"), F.col("n_partners")
     per_key = (
-        valid_lines(weighted_lines, FORCED_TEXT)
+        forced_records(forced_lines)
         .groupBy(KEY)
-        .agg(F.sum(weight).alias("weight"), F.sum(weight * F.octet_length("psf_flux")).alias("flux_bytes"))
+        .agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("psf_flux")).alias("flux_bytes"))
     )
+    n_lines, n_partners = F.col("n_lines"), F.col("n_partners")
     totals = per_key.join(partners, KEY).agg(
-        F.sum(weight * n_partners).alias("approx_pairs"),
-        F.sum(weight * F.col("partner_bytes") + F.col("flux_bytes") * n_partners).alias("approx_bytes"),
+        F.sum(n_lines * n_partners).alias("approx_pairs"),
+        F.sum(n_lines * F.col("partner_bytes") + F.col("flux_bytes") * n_partners).alias("approx_bytes"),
     )
     return totals.fillna(0)

@@ -93,16 +93,14 @@ def test_the_size_of_a_small_join_is_exact(spark, data_dir):
     assert_same_rows(QUERIES["approx_join_size"](spark, data_dir), [exact])
 
 
-def test_the_size_of_a_large_join_is_sampled_without_missing_a_heavy_key(spark):
+def test_the_size_of_a_large_join_with_a_heavy_key_is_exact_too(spark):
     def export(n_lines, line):
         return spark.range(n_lines).selectExpr("'f' AS file_path", "id AS line_no", f"{line} AS line_text")
 
     forced = export(600_003, "IF(id < 3, 'heavy;1;1.5', format_string('%05d;1;1.5', id % 5000))")
     objects = export(125_000, "IF(id < 100000, 'heavy;10;20', format_string('%05d;10;20', id % 5000))")
     n_pairs = 3 * 100_000 + 600_000 * 5
-    pairs, size = estimate_join_size(forced, objects, sample_lines=150_000).first()
-    assert pairs != n_pairs
-    assert (pairs, size) == pytest.approx((n_pairs, n_pairs * len("heavy;1.5;10;20\n")), rel=0.02)
+    assert_same_rows(estimate_join_size(forced, objects), [(n_pairs, n_pairs * len("heavy;1.5;10;20\n"))])
 
 
 def test_key_sample_keeps_whole_keys(spark, data_dir, output):
