@@ -18,15 +18,13 @@ def light_curves(forced_lines: DataFrame) -> DataFrame:
     return steps.select(KEY, "step_no", "exposure_id", "flux", (F.col("flux") - F.col("previous")).alias("flux_change"))
 
 
-def latest_lines(forced_lines: DataFrame) -> DataFrame:
-    """The latest line per object and exposure, with ``n_versions``, the number of lines that competed."""
+def latest_lines(forced_lines: DataFrame, column: str = "line_text") -> DataFrame:
+    """Per object and exposure one column of the latest line, and ``n_versions``, the lines that competed."""
     # The aggregation sorts, which is much faster with the integer in front.
     exposure = ["exposure_id", KEY]
-    versions = valid_lines(forced_lines, FORCED_TEXT.extended(EXPOSURE_ID)).select(
-        *exposure, *DELIVERY_ORDER, "line_text"
-    )
+    versions = valid_lines(forced_lines, FORCED_TEXT.extended(EXPOSURE_ID)).select(*exposure, *DELIVERY_ORDER, column)
     latest = latest_per_key(versions, exposure, DELIVERY_ORDER, F.count("*").alias("n_versions"))
-    return latest.select(KEY, "exposure_id", "line_text", "n_versions")
+    return latest.select(KEY, "exposure_id", column, "n_versions")
 
 
 def export_latest(forced_lines: DataFrame, output: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """How far single measurements lie from their object's usual flux, to find flares and bad files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.aggregates import counts_of
@@ -19,30 +19,41 @@ MIN_MEASUREMENTS = 10
 
 def find_outliers(forced_lines: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """The lines whose flux is more than ``sigmas`` from their object's median, on either side."""
-    return _residuals(forced_lines, *LINE_ORIGIN).where(F.abs("n_sigmas") > sigmas)
+    return _residuals(forced_lines, *LINE_ORIGIN).where(F.abs("n_sigmas") > sigmas).drop("n_of_object")
 
 
 def offsets_per_file(forced_lines: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Per file its judged measurements, the outliers among them, and the mean residual of the others.
 
-    Clouds or a wrong calibration move all fluxes of a file the same way, and so that mean.
+    Clouds or a wrong calibration move all fluxes of a file the same way, and so that mean. They also
+    move the median of an object that has half its measurements or more in the file. Such objects
+    say nothing about it and count only as ``n_unjudged``; with no others, the mean is null.
     """
     residual = F.col("n_sigmas")
-    return (
+    ordinary = F.when(F.abs(residual) <= sigmas, residual)
+    sorts = {"too_bright": residual > sigmas, "too_faint": residual < -sigmas, "ordinary": ordinary.isNotNull()}
+    per_object = (
         _residuals(forced_lines, "file_path")
-        .groupBy("file_path")
-        .agg(
-            F.count("*").alias("n_measurements"),
-            *counts_of({"too_bright": residual > sigmas, "too_faint": residual < -sigmas}),
-            F.avg(F.when(F.abs(residual) <= sigmas, residual)).alias("mean_sigmas"),
-        )
+        .groupBy("file_path", KEY, "n_of_object")
+        .agg(F.count("*").alias("n_measurements"), *counts_of(sorts), F.sum(ordinary).alias("sum_sigmas"))
+    )
+    can_judge = 2 * F.col("n_measurements") < F.col("n_of_object")
+
+    def judged(name: str) -> Column:
+        return F.sum(F.when(can_judge, F.col(name)).otherwise(0))
+
+    return per_object.groupBy("file_path").agg(
+        *[judged(name).alias(name) for name in ("n_measurements", "n_too_bright", "n_too_faint")],
+        F.try_divide(judged("sum_sigmas"), judged("n_ordinary")).alias("mean_sigmas"),
+        (F.sum("n_measurements") - judged("n_measurements")).alias("n_unjudged"),
     )
 
 
 def _residuals(forced_lines: DataFrame, *keep: str) -> DataFrame:
     """Each flux with ``median_flux`` and ``n_sigmas``, if its object has enough measurements and a spread."""
     can_judge = (F.col("n_measurements") >= MIN_MEASUREMENTS) & (F.col("mad_flux") > 0)
-    usual = materialize(median_fluxes(forced_lines).where(can_judge).drop("n_measurements"))
+    usual = materialize(median_fluxes(forced_lines).where(can_judge).withColumnRenamed("n_measurements", "n_of_object"))
     fluxes = valid_lines(forced_lines, MEASUREMENT).select(*keep, *MEASUREMENT.names)
     n_sigmas = (F.col("flux") - F.col("median_flux")) / (SIGMA_PER_MAD * F.col("mad_flux"))
-    return join_on_key(fluxes, usual, KEY).select(*fluxes.columns, "median_flux", n_sigmas.alias("n_sigmas"))
+    judged = join_on_key(fluxes, usual, KEY)
+    return judged.select(*fluxes.columns, "n_of_object", "median_flux", n_sigmas.alias("n_sigmas"))

@@ -60,7 +60,12 @@ WITH {_RESIDUALS}
 SELECT file_path, line_no, deep_source_id, flux, median_flux, n_sigmas FROM residuals WHERE abs(n_sigmas) > 5"""
 
 FILE_FLUX_OFFSETS = f"""
-WITH {_RESIDUALS}
-SELECT file_path, count(*) AS n_measurements, count(*) FILTER (n_sigmas > 5) AS n_too_bright,
-    count(*) FILTER (n_sigmas < -5) AS n_too_faint, avg(n_sigmas) FILTER (abs(n_sigmas) <= 5) AS mean_sigmas
-FROM residuals GROUP BY file_path"""
+WITH {_RESIDUALS},
+judged AS (
+    SELECT file_path,
+        if(2 * count(*) OVER (PARTITION BY file_path, deep_source_id) < n_measurements, n_sigmas, NULL) AS n
+    FROM residuals)
+SELECT file_path, count(n) AS n_measurements, count(*) FILTER (n > 5) AS n_too_bright,
+    count(*) FILTER (n < -5) AS n_too_faint, avg(n) FILTER (abs(n) <= 5) AS mean_sigmas,
+    count(*) - count(n) AS n_unjudged
+FROM judged GROUP BY file_path"""

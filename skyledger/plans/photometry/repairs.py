@@ -18,7 +18,7 @@ def export_current_join(forced_lines: DataFrame, object_lines: DataFrame, output
     require_absent(forced_lines.sparkSession, output)
     placed_lines = positions(object_lines).select(KEY, *DELIVERY_ORDER, "line_text")
     objects = sized(object_records(latest_per_key(placed_lines, [KEY], DELIVERY_ORDER)))
-    forced = sized(forced_records(latest_lines(forced_lines)))
+    forced = sized(latest_lines(forced_lines, "psf_flux").select(KEY, "psf_flux"))
     return export_lines(pair_records(forced, objects), "joined_line", output)
 
 

@@ -11,13 +11,14 @@ from skyledger.functions.fields import field_count
 from skyledger.operators.aggregates import exact_sum
 from skyledger.operators.joins import join_on_key
 from skyledger.sinks.scratch import materialize, store
-from skyledger.sources.exports import EXPOSURE_ID, JOB_LAYOUTS, LINE_ORIGIN, MEASUREMENT
-from skyledger.sources.layout import parse_lines
+from skyledger.sources.exports import EXPOSURE_ID, JOB_LAYOUTS, LINE_ORIGIN, MEASUREMENT, POSITION
+from skyledger.sources.layout import parse_lines, valid_lines
 from skyledger.sources.tables import stack_tables
 
 log = logging.getLogger(__name__)
 
 _FILE = ("source_table", "file_path")
+_DATA_LAYOUTS = JOB_LAYOUTS | {"forced_lines": MEASUREMENT, "object_lines": POSITION}
 
 
 @dataclass(frozen=True)
@@ -79,13 +80,17 @@ def profile_files(exports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def count_resent_lines(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """Per file and ``first_path``: ``n_resent``, its lines whose text first came in that other file.
+    """Per file and ``first_path``: ``n_resent``, its data lines whose text first came in that other file.
+
+    ``n_lines`` counts all the file's data lines, and ``resent_share`` is 1 for a whole copy. Headers,
+    blank lines and others without readable values are alike in many files, and are no data lines.
 
     Texts are compared by a 128-bit digest, so none is shuffled. A text is set only against its first
     file, not against every file that has it. An unknown delivery time counts as the earliest.
     """
     digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "source_table", "line_text") for seed in (1, 2)}
-    lines = stack_tables(exports).withColumns(digest).select(*_FILE, "delivered_at", *digest)
+    data = {name: valid_lines(lines, _DATA_LAYOUTS[name]).select(lines.columns) for name, lines in exports.items()}
+    lines = materialize(stack_tables(data).withColumns(digest).select(*_FILE, "delivered_at", *digest))
     in_several_files = materialize(
         lines.groupBy(*digest)
         .agg(
@@ -96,7 +101,12 @@ def count_resent_lines(exports: Mapping[str, DataFrame]) -> DataFrame:
         .drop("is_shared")
     )
     resent = join_on_key(lines.drop("delivered_at"), in_several_files, list(digest)).where("file_path != first_path")
-    return resent.groupBy(*_FILE, "first_path").agg(F.count("*").alias("n_resent"))
+    return (
+        resent.groupBy(*_FILE, "first_path")
+        .agg(F.count("*").alias("n_resent"))
+        .join(lines.groupBy(*_FILE).agg(F.count("*").alias("n_lines")), list(_FILE))
+        .withColumn("resent_share", F.col("n_resent") / F.col("n_lines"))
+    )
 
 
 def control_sums(forced_lines: DataFrame) -> DataFrame:

@@ -34,9 +34,14 @@ RESENT_LINE_COUNTS = f"""
 WITH {_ALL_LINES},
 traced AS (
     SELECT source_table, file_path, first_value(file_path) OVER (
-        PARTITION BY source_table, line_text ORDER BY delivered_at NULLS FIRST, file_path) AS first_path
-    FROM all_lines)
-SELECT *, count(*) AS n_resent FROM traced WHERE file_path <> first_path GROUP BY ALL"""
+        PARTITION BY source_table, line_text ORDER BY delivered_at NULLS FIRST, file_path) AS first_path,
+        count(*) OVER (PARTITION BY source_table, file_path) AS n_lines
+    FROM all_lines WHERE CASE source_table
+        WHEN 'catalog_lines' THEN object_id IS NOT NULL AND ra_ps IS NOT NULL AND ue1_sg IS NOT NULL
+        WHEN 'forced_lines' THEN {finite("f[3]")} IS NOT NULL
+        ELSE {finite("f[2]")} IS NOT NULL AND {finite("f[3]")} IS NOT NULL END)
+SELECT source_table, file_path, first_path, count(*) AS n_resent, n_lines, n_resent / n_lines AS resent_share
+FROM traced WHERE file_path <> first_path GROUP BY source_table, file_path, first_path, n_lines"""
 
 FORCED_FILE_SUMS = f"""
 WITH {FORCED}, typed AS (SELECT file_path, {integer("f[2]")} AS second, {finite("f[3]")} AS flux FROM forced_fields)
