@@ -2,8 +2,11 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +73,37 @@ def join_on_key(
     return sides["left"].join(sides["right"], [*keys, *salts.values()], how).drop(*salts.values())
 
 
+@dataclass(frozen=True)
+class StandingSide:
+    """Stored rows that batch after batch is joined with. They are counted, shuffled and sorted at most once."""
+
+    rows: DataFrame
+    keys: list[str]
+
+    def join(self, batch: DataFrame) -> DataFrame:
+        """The rows of ``join_on_key(batch, rows, keys)``."""
+        if fits_broadcast(self.rows) or fits_broadcast(batch):
+            return join_on_key(batch, self.rows, self.keys)
+        censuses = [join_census(batch, self.keys), self._census]
+        hot_keys = {key for census in censuses for key in census.large_keys}
+        if not hot_keys:
+            return batch.join(self._dealt, self.keys)
+        (ordinary, hot), (_, partners) = (split_by_keys(side, self.keys, hot_keys) for side in (batch, self.rows))
+        salted = join_on_key(hot, partners, self.keys, censuses=censuses)
+        return ordinary.join(self._dealt, self.keys).unionByName(salted)
+
+    @cached_property
+    def _census(self) -> Census:
+        return join_census(self.rows, self.keys)
+
+    @cached_property
+    def _dealt(self) -> DataFrame:
+        """The rows as a merge join wants them. What a lost executor held is made again from the stored rows."""
+        dealt = self.rows.repartition(shuffle_tasks(self.rows.sparkSession), *self.keys).sortWithinPartitions(self.keys)
+        dealt.persist(StorageLevel.DISK_ONLY).count()
+        return dealt
+
+
 def join_census(rows: DataFrame, keys: Sequence[str]) -> Census:
     """The census of a join side. Rows multiply in a join, so a key is hot there with far fewer of them."""
     return take_census(rows, keys, _LEAST_PIECES * _least_piece_rows(rows.sparkSession))

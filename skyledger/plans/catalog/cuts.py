@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,8 +13,9 @@ from skyledger.sinks.filesystem import publish_once, require_absent
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import CATALOG, NOT_MEASURED
 from skyledger.sources.layout import Empty, Field, Kind, parse_lines, valid_lines
+from skyledger.sources.listing import Paths
 from skyledger.sources.tables import literal_table
-from skyledger.sources.text import Paths, read_lines
+from skyledger.sources.text import read_lines
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,10 @@ def run_catalog_job(
 def cut_report(lines: DataFrame, output: str, cuts: CatalogCuts = STANDARD_CUTS, strict: bool = False) -> DataFrame:
     """Save the high ids to the new folder ``output`` and return one row of counts.
 
-    The counts are those of ``count_and_save_ids`` and ``n_saved``, the lines found in the folder.
+    The counts are those of ``count_and_save_ids``, with ``n_saved`` as found in the folder afterwards.
     """
     counts = count_and_save_ids(lines, output, cuts, strict)
+    del counts["n_saved"]
     saved = saved_lines(lines.sparkSession, output, "object_id string").agg(F.count("*").alias("n_saved"))
     return saved.select(*[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()], "n_saved")
 
@@ -67,7 +68,7 @@ def cut_report(lines: DataFrame, output: str, cuts: CatalogCuts = STANDARD_CUTS,
 def count_and_save_ids(
     lines: DataFrame, output: str, cuts: CatalogCuts = STANDARD_CUTS, strict: bool = False
 ) -> dict[str, int]:
-    """Save the high ids, and count all lines, the rejected ones and those that pass each cut.
+    """Save the high ids, and count all lines, the rejected ones, those that pass each cut and the saved ones.
 
     The counts ride on the write, so this is one scan without a shuffle. They are taken in the
     job's last stage, where Spark counts a task once however often it is tried. With ``strict``, a
@@ -78,13 +79,17 @@ def count_and_save_ids(
     counted = parse_lines(lines, CATALOG, strict).observe(
         counts, F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"), *_valid_counts(cuts)
     )
-    save = partial(write_lines, counted.where(is_valid & cuts.high_id()), "object_id")
+    written = {}
+
+    def save(folder: str) -> None:
+        written["n_saved"] = write_lines(counted.where(is_valid & cuts.high_id()), "object_id", folder)
+
     if strict:
         require_absent(lines.sparkSession, output)
         publish_once(lines.sparkSession, output, save)
     else:
         save(output)
-    return counts.get
+    return counts.get | written
 
 
 def counts_per_file(lines: DataFrame, cuts: CatalogCuts = STANDARD_CUTS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sinks.filesystem import publish_once
+from skyledger.sinks.loads import publish_load
 from skyledger.sources.exports import CATALOG
 from skyledger.sources.layout import Field, Kind, parse_lines
 
@@ -17,8 +17,8 @@ _QUARANTINED = f"{_ORIGIN}, reason string, line_text string"
 def load_catalog(lines: DataFrame, table: str, load_name: str = "initial") -> bool:
     """Add the valid lines to the table and the others, unchanged, to its quarantine, in one scan.
 
-    Both appear together or not at all. A load of the same name is done only once; the result says
-    whether this call did it.
+    Both appear together or not at all. A load of the same name is done only once, and refused for
+    other lines; the result says whether this call did it.
     """
     is_valid = F.col("reason").isNull()
     rows = parse_lines(lines, TYPED_CATALOG).select(
@@ -29,7 +29,7 @@ def load_catalog(lines: DataFrame, table: str, load_name: str = "initial") -> bo
         F.when(~is_valid, F.col("line_text")).alias("line_text"),
         F.when(is_valid, "loaded").otherwise("quarantined").alias("status"),
     )
-    return publish_once(lines.sparkSession, f"{table}/load={load_name}", rows.write.partitionBy("status").parquet)
+    return publish_load([lines], table, load_name, rows.write.partitionBy("status").parquet)
 
 
 def loaded_catalog(spark: SparkSession, table: str) -> DataFrame:

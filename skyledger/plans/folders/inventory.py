@@ -8,7 +8,8 @@ from skyledger.functions.paths import folder_of, is_hidden, readable_path
 from skyledger.operators.aggregates import counts_of
 from skyledger.plans.folders.sums import DELIMITER, visible, with_second_value
 from skyledger.sinks.scratch import store
-from skyledger.sources.text import Paths, read_lines
+from skyledger.sources.listing import Paths
+from skyledger.sources.text import read_lines
 
 _USUAL_FIELDS = 3
 

@@ -11,7 +11,7 @@ from skyledger.plans.folders.sums import including_tails
 from skyledger.sinks.filesystem import require_absent
 from skyledger.sinks.scratch import materialize
 from skyledger.sinks.text import write_lines
-from skyledger.sources.text import Paths
+from skyledger.sources.listing import Paths
 
 log = logging.getLogger(__name__)
 

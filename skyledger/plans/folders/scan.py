@@ -1,16 +1,22 @@
 """The sum of the second field of each file, read line by line so that files may be of any size."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.paths import readable_path
 from skyledger.operators.aggregates import exact_sum
 from skyledger.plans.folders.sums import DELIMITER, with_second_value
-from skyledger.sources.text import Paths, listed_files, scan_text
+from skyledger.sinks.scratch import materialize
+from skyledger.sources.listing import Paths, listed_files, literal_path
+from skyledger.sources.text import scan_text, scanned_path
 
 # The name endings by which Spark recognises a compressed file.
-_COMPRESSED = "*.{gz,gzip,bz2,deflate,lz4,snappy,zst,zstd}"
+_COMPRESSED = ("gz", "gzip", "bz2", "deflate", "lz4", "snappy", "zst", "zstd")
 _BYTE_ORDER_MARK_BYTES = 3
+# A file is cut at the delimiter only if its lines without one, which would run together, are no more than this.
+_MOST_UNDELIMITED_BYTES = 8 << 20
+# Hadoop's reader skips a line that has this many bytes or more, its line feed included.
+_SKIP_LINES_FROM = "mapreduce.input.linerecordreader.line.maxlength"
 
 
 def sum_text_files(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -21,14 +27,13 @@ def sum_text_files(spark: SparkSession, paths: Paths) -> DataFrame:
     gives one byte more than the file has exactly if the last one is missing.
     """
     lines = scan_text(spark, paths, lineSep="\n")
-    tallies = _tally(lines).join(_bytes_between_delimiters(spark, paths), "uri", "left")
+    tallies = materialize(_tally(lines))
+    tallies = tallies.join(_compressed_endings(tallies, paths), "file_path", "left")
     surplus = F.col("n_bytes") - F.col("file_size")
-    is_cut_off = F.coalesce(
-        F.col("n_bytes") >= F.col("n_bytes_by_delimiter"), surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
-    )
+    is_cut_off = F.coalesce("is_cut_off", ~_is_compressed() & surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES))
     tail = F.when(is_cut_off, F.col("last_value"))
     sums = tallies.select(
-        readable_path(F.col("uri")).alias("file_path"),
+        "file_path",
         (F.col("n_values") - tail.isNotNull().cast("int")).alias("n_values"),
         (F.col("total") - F.coalesce(tail, F.lit(0))).alias("total"),
         (F.col("n_rejected") - (is_cut_off & F.col("last_rejected")).cast("int")).alias("n_rejected"),
@@ -53,6 +58,8 @@ def _tally(lines: DataFrame) -> DataFrame:
         .groupBy("uri", "file_size", "file_block_start")
         .agg(
             F.sum(F.octet_length(line) + 1).alias("n_bytes"),
+            F.sum(F.when(~line.contains(DELIMITER), F.octet_length(line) + 1)).alias("n_undelimited"),
+            F.max_by(F.octet_length(line), "row_id").alias("last_bytes"),
             F.count(amount).alias("n_values"),
             exact_sum(amount).alias("total"),
             F.count_if(is_rejected).alias("n_rejected"),
@@ -60,19 +67,36 @@ def _tally(lines: DataFrame) -> DataFrame:
             F.max_by(is_rejected, "row_id").alias("last_rejected"),
         )
     )
-    return per_piece.groupBy("uri", "file_size").agg(
-        *[F.sum(name).alias(name) for name in ("n_bytes", "n_values", "total", "n_rejected")],
-        *[F.max_by(name, "file_block_start").alias(name) for name in ("last_value", "last_rejected")],
+    return per_piece.groupBy(readable_path(F.col("uri")).alias("file_path"), "file_size").agg(
+        *[F.sum(name).alias(name) for name in ("n_bytes", "n_undelimited", "n_values", "total", "n_rejected")],
+        *[F.max_by(name, "file_block_start").alias(name) for name in ("last_bytes", "last_value", "last_rejected")],
     )
 
 
-def _bytes_between_delimiters(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The stand-in for the unpacked size of compressed files, which no listing gives.
+def _is_compressed() -> Column:
+    return F.substring_index("file_path", ".", -1).isin(*_COMPRESSED)
+
+
+def _compressed_endings(tallies: DataFrame, paths: Paths) -> DataFrame:
+    """Which compressed files are cut off (``is_cut_off``). No listing gives their unpacked size, so they are reread.
 
-    They are scanned again, cut at the delimiter. For a file that ends in a line feed this counts
-    one byte more than cutting at line feeds does; for any other file it does not.
+    Cut at the delimiter, a file counts one byte more than cut at line feeds exactly if it ends in one.
+    The odd file with long stretches without a delimiter would not fit in memory that way. It is read
+    with a limit that a line as long as its last one stays below only if it lacks its line feed.
     """
-    pieces = scan_text(spark, paths, lineSep=DELIMITER, pathGlobFilter=_COMPRESSED)
-    return pieces.groupBy(F.col("_metadata.file_path").alias("uri")).agg(
-        F.sum(F.octet_length("value") + 1).alias("n_bytes_by_delimiter")
+    undelimited = tallies.where(_is_compressed() & (F.col("n_undelimited") > _MOST_UNDELIMITED_BYTES))
+    by_last_line = undelimited.groupBy("last_bytes").agg(F.collect_list("file_path")).collect()
+    pieces = scan_text(tallies.sparkSession, paths, lineSep=DELIMITER, pathGlobFilter=f"*.{{{','.join(_COMPRESSED)}}}")
+    endings = (
+        pieces.where(~scanned_path().isin([path for _, files in by_last_line for path in files]))
+        .groupBy("_metadata.file_path")
+        .agg(F.sum(F.octet_length("value") + 1).alias("n_bytes_by_delimiter"))
+        .withColumn("file_path", readable_path(F.col("file_path")))
+        .join(tallies, "file_path")
+        .select("file_path", (F.col("n_bytes") >= F.col("n_bytes_by_delimiter")).alias("is_cut_off"))
     )
+    for n_bytes, files in by_last_line:
+        limit = {_SKIP_LINES_FROM: n_bytes + 1}
+        short = scan_text(tallies.sparkSession, list(map(literal_path, files)), lineSep="\n", **limit)
+        endings = endings.union(short.where(F.octet_length("value") == n_bytes).select(scanned_path(), F.lit(True)))
+    return endings

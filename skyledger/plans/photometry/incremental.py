@@ -1,14 +1,15 @@
 """A saved join that grows by the new pairs as more lines of either export are delivered."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import fits_broadcast, join_on_key, sized
-from skyledger.plans.photometry.join import pair_records
-from skyledger.sinks.filesystem import child_names, exists, publish_once
+from skyledger.operators.joins import join_on_key, sized
+from skyledger.plans.photometry.join import joined_line
+from skyledger.sinks.filesystem import child_names, has_match, publish_once
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import FORCED_TEXT, KEY, OBJECT_TEXT
 from skyledger.sources.layout import valid_lines
@@ -16,9 +17,8 @@ from skyledger.sources.layout import valid_lines
 _LAYOUTS = {"forced": FORCED_TEXT, "object": OBJECT_TEXT}
 # A delivery is the lines of one file with one delivery time.
 _DELIVERY = ("side", "file_path", "delivered_at")
-_RECORD_SCHEMA = (
-    f"{KEY} string, psf_flux string, ra string, decl string, file_path string, delivered_at timestamp_ntz, day date"
-)
+_MANIFEST_SCHEMA = "side string, file_path string, delivered_at timestamp_ntz, step int"
+_RECORD_SCHEMA = f"{KEY} string, psf_flux string, ra string, decl string, {_MANIFEST_SCHEMA}, period int"
 
 
 def both_sides(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
@@ -32,58 +32,80 @@ def both_sides(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class JoinHistory:
-    """The records of both exports seen so far, stored in numbered steps with a subfolder per side.
+    """The records of both exports seen so far, in numbered steps that each have a manifest of their deliveries.
 
     Keeping them in Parquet spares later steps the parsing, and gives the planner the true size of
     a step, so that a small step is broadcast against the history instead of shuffling it.
+
+    With ``within``, only lines delivered at most that far apart pair up. Time is then divided into
+    periods of whole days, at least that long. Each has its own folders and is part of the join key,
+    so a line meets only the lines of its own period and the two beside it.
     """
 
     spark: SparkSession
     folder: str
+    within: timedelta | None = None
 
     def add(self, step: int, records: DataFrame) -> None:
         """Store records from ``both_sides`` as the given step, unless that step is already stored."""
-        dated = records.withColumn("day", F.col("delivered_at").cast("date"))
-        publish_once(self.spark, f"{self.folder}/step={step}", dated.write.partitionBy("side").parquet)
 
-    def deliveries(self) -> DataFrame:
-        """The deliveries that are done, each with the ``step`` that took it."""
-        stored = self.spark.read.schema(f"{_RECORD_SCHEMA}, step int, side string").parquet(self.folder)
-        return stored.select(*_DELIVERY, "step").distinct()
+        def write(folder: str) -> None:
+            records.withColumn("period", self._period()).write.partitionBy("side", "period").parquet(folder)
+            deliveries = self.spark.read.schema(_RECORD_SCHEMA).parquet(folder).select(*_DELIVERY).distinct()
+            deliveries.withColumn("step", F.lit(step)).write.parquet(f"{folder}/_manifest")
+
+        publish_once(self.spark, f"{self.folder}/step={step}", write)
+
+    def n_steps(self) -> int:
+        """How many steps are stored."""
+        return len(child_names(self.spark, self.folder))
+
+    def deliveries(self, step: int | str = "*") -> DataFrame:
+        """The deliveries that are done, each with the ``step`` that took it, from the manifests alone."""
+        return self._scan(_MANIFEST_SCHEMA, f"step={step}/_manifest", recursiveFileLookup="true")
 
     def unseen(self, records: DataFrame) -> DataFrame:
         """The records of the deliveries that no stored step has taken."""
-        if not self._steps():
+        if not self.n_steps():
             return records
         # Structs are equal even where both hold a null, as an unknown delivery time needs.
         delivery = F.struct(*_DELIVERY).alias("delivery")
         done = sized(self.deliveries().select(delivery))
         return join_on_key(records.select("*", delivery), done, "delivery", "left_anti").drop("delivery")
 
-    def new_pairs(self, step: int, within: timedelta | None = None) -> DataFrame:
-        """The pairs whose later line came in this step, with their ``forced_at`` and ``object_at``.
+    def new_pairs(self, step: int) -> DataFrame:
+        """The pairs whose later line came in this step, with their ``forced_at`` and ``object_at``."""
+        new_periods = self.deliveries(step).select("side", self._period()).distinct().collect()
+        shifts = [0] if self.within is None else [-1, 0, 1]
+
+        def partners(side: str, last_step: int) -> DataFrame:
+            in_reach = {period + shift for other, period in new_periods if other != side for shift in shifts}
+            return self._records(side).where((F.col("step") <= last_step) & F.col("period").isin(*sorted(in_reach)))
+
+        def paired(forced: DataFrame, objects: DataFrame) -> DataFrame:
+            reaching = objects.withColumn("period", F.explode(F.array(*[F.col("period") + n for n in shifts])))
+            return join_on_key(forced.drop("step"), reaching.drop("step"), [KEY, "period"])
+
+        pairs = paired(self._records("forced", step), partners("object", step))
+        if self.n_steps() > 1:
+            pairs = pairs.unionByName(paired(partners("forced", step - 1), self._records("object", step)))
+        if self.within is not None:
+            pairs = pairs.where(F.abs(F.col("forced_at") - F.col("object_at")) <= F.lit(self.within))
+        return pairs.withColumn("joined_line", joined_line())
 
-        With ``within``, only pairs delivered at most that far apart; the history is then read only
-        for the days in reach of the step.
-        """
-        earlier = [other for other in self._steps() if other < step]
-        new_forced, new_objects = self._read("forced", [step]), self._read("object", [step])
-        all_objects = _in_reach(self._read("object", [*earlier, step]), new_forced, within)
-        pairs = pair_records(new_forced.drop("day"), all_objects.drop("day"))
-        if earlier:
-            old_forced = _in_reach(self._read("forced", earlier), new_objects, within)
-            pairs = pairs.unionByName(pair_records(old_forced.drop("day"), new_objects.drop("day")))
-        if within is None:
-            return pairs
-        return pairs.where(F.abs(F.col("forced_at") - F.col("object_at")) <= F.lit(within))
+    def _period(self) -> Column:
+        if self.within is None:
+            return F.lit(0)
+        n_days = max(1, math.ceil(self.within / timedelta(days=1)))
+        return F.floor(F.unix_date(F.col("delivered_at").cast("date")) / n_days).cast("int")
 
-    def _steps(self) -> list[int]:
-        return [int(name.removeprefix("step=")) for name in child_names(self.spark, self.folder)]
+    def _records(self, side: str, step: int | str = "*") -> DataFrame:
+        stored = self._scan(_RECORD_SCHEMA, f"step={step}/side={side}", basePath=self.folder)
+        return stored.select(*_LAYOUTS[side].names, F.col("delivered_at").alias(f"{side}_at"), "step", "period")
 
-    def _read(self, side: str, steps: list[int]) -> DataFrame:
-        folders = [f"{self.folder}/step={step}/side={side}" for step in steps]
-        stored = self.spark.read.schema(_RECORD_SCHEMA).parquet(*[path for path in folders if exists(self.spark, path)])
-        return stored.select(*_LAYOUTS[side].names, F.col("delivered_at").alias(f"{side}_at"), "day")
+    def _scan(self, schema: str, glob: str, **options: str) -> DataFrame:
+        folders = f"{self.folder}/{glob}"
+        return self.spark.read.load([folders] if has_match(self.spark, folders) else [], "parquet", schema, **options)
 
 
 def append_new_pairs(forced_lines: DataFrame, object_lines: DataFrame, output: str, run_no: int | None = None) -> int:
@@ -95,7 +117,7 @@ def append_new_pairs(forced_lines: DataFrame, object_lines: DataFrame, output: s
     first unfinished run; a finished run is not done again.
     """
     spark = forced_lines.sparkSession
-    due = len(child_names(spark, f"{output}/pairs")) + 1
+    due = finished_runs(spark, output) + 1
     run_no = due if run_no is None else run_no
     if not 1 <= run_no <= due:
         raise ValueError(f"run {run_no} is out of turn: run {due} is due in {output}")
@@ -109,20 +131,23 @@ def append_new_pairs(forced_lines: DataFrame, object_lines: DataFrame, output: s
     return run_no
 
 
-def join_history(spark: SparkSession, output: str) -> JoinHistory:
+def finished_runs(spark: SparkSession, output: str) -> int:
+    """How many runs have appended their pairs to ``output``."""
+    return len(child_names(spark, f"{output}/pairs"))
+
+
+def is_run_due(forced_lines: DataFrame, object_lines: DataFrame, output: str) -> bool:
+    """Whether a run was stopped halfway, or the inputs hold deliveries that none has taken."""
+    history = join_history(forced_lines.sparkSession, output)
+    was_stopped = history.n_steps() > finished_runs(history.spark, output)
+    return was_stopped or not history.unseen(both_sides(forced_lines, object_lines)).isEmpty()
+
+
+def join_history(spark: SparkSession, output: str, within: timedelta | None = None) -> JoinHistory:
     """What the growing join in ``output`` has taken in so far."""
-    return JoinHistory(spark, f"{output}/records")
+    return JoinHistory(spark, f"{output}/records", within)
 
 
 def appended_pairs(spark: SparkSession, output: str) -> DataFrame:
     """Every saved ``joined_line`` with the ``run_no`` that appended it."""
     return saved_lines(spark, f"{output}/pairs", "joined_line string, run_no int")
-
-
-def _in_reach(history: DataFrame, new: DataFrame, within: timedelta | None) -> DataFrame:
-    """Skip, by Parquet's statistics, the part of a large history that is too far from the new days."""
-    if within is None or fits_broadcast(history):
-        return history
-    day, margin = F.unix_date("day"), within.days + 1
-    first, last = (F.date_from_unix_date(F.lit(n)) for n in new.agg(F.min(day) - margin, F.max(day) + margin).first())
-    return history.where(F.col("day").between(first, last))

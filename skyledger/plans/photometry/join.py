@@ -18,8 +18,9 @@ from skyledger.sinks.filesystem import require_absent
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import FORCED_TEXT, KEY, OBJECT_TEXT, line_key
 from skyledger.sources.layout import valid_lines
+from skyledger.sources.listing import Paths
 from skyledger.sources.tables import literal_table
-from skyledger.sources.text import Paths, read_lines
+from skyledger.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from skyledger.functions.fields import finite_number
 from skyledger.functions.sphere import grid_floor, valid_decl
 from skyledger.operators.joins import join_on_key
 from skyledger.plans.photometry.join import forced_records, object_records
-from skyledger.sinks.filesystem import publish_once
+from skyledger.sinks.loads import publish_load
 from skyledger.sources.exports import KEY
 
 ZONE_DEGREES = 10
@@ -28,7 +28,7 @@ def typed_pairs(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
 
 
 def load_photometry(forced_lines: DataFrame, object_lines: DataFrame, table: str, load_name: str = "initial") -> bool:
-    """Add the typed pairs to the table, all or none, unless a load of this name is already there.
+    """Add the typed pairs to the table, all or none, once per name. A used name is refused for other lines.
 
     Every task writes its own part of each zone, so a crowded zone needs no shuffle and no large task.
     """
@@ -36,7 +36,7 @@ def load_photometry(forced_lines: DataFrame, object_lines: DataFrame, table: str
     def write(folder: str) -> None:
         typed_pairs(forced_lines, object_lines).write.partitionBy("decl_zone").parquet(folder)
 
-    return publish_once(forced_lines.sparkSession, f"{table}/load={load_name}", write)
+    return publish_load([forced_lines, object_lines], table, load_name, write)
 
 
 def loaded_photometry(spark: SparkSession, table: str) -> DataFrame:

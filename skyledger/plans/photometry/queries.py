@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
 from skyledger.plans.photometry import audit, incremental, join, load, repairs, subsets
+from skyledger.sinks.filesystem import exists
 from skyledger.sinks.scratch import scratch_path
 from skyledger.sources.tables import read_join_inputs, read_table
 
@@ -27,12 +28,18 @@ def join_preview(spark: SparkSession, data_dir: str, n_pairs: int = join.PREVIEW
 def join_incremental_append(
     spark: SparkSession, data_dir: str, output: str | None = None, first_run_ends: str = "2024-03-16 00:00:00"
 ) -> DataFrame:
-    """Join the deliveries before a point in time, then append the pairs that the remaining ones add."""
+    """Join the deliveries before a point in time, then append the pairs that the remaining ones add.
+
+    Called again with the same ``output``, it appends a further run if there are new deliveries.
+    """
     output = output or scratch_path(spark, "growing-join")
     exports = read_join_inputs(spark, data_dir)
+    is_resumed = exists(spark, output)
     is_early = F.col("delivered_at") < F.lit(first_run_ends).cast("timestamp_ntz")
     incremental.append_new_pairs(*[lines.where(is_early) for lines in exports], output, run_no=1)
     incremental.append_new_pairs(*exports, output, run_no=2)
+    while is_resumed and incremental.is_run_due(*exports, output):
+        incremental.append_new_pairs(*exports, output)
     return incremental.appended_pairs(spark, output)
 
 

@@ -4,22 +4,36 @@ import logging
 from collections.abc import Callable
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
+def has_match(spark: SparkSession, glob: str) -> bool:
+    """Whether a glob matches any file or folder."""
+    file_system, hadoop_path = resolve(spark, glob)
+    return bool(file_system.globStatus(hadoop_path))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, unless it is there."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an existing output before any work is spent on it."""
     if exists(spark, path):
@@ -28,7 +42,7 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is not there."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
@@ -37,14 +51,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder in ``parent`` that is removed when the application ends."""
     folder = f"{parent}/skyledger-{uuid4().hex}"
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return folder
@@ -57,12 +71,12 @@ def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object
     therefore finished by an earlier attempt and is left alone, so a stopped job can simply run
     again. This takes one writer at a time and a file system that renames folders atomically.
     """
-    file_system, target = _resolve(spark, folder)
+    file_system, target = resolve(spark, folder)
     if file_system.exists(target):
         log.info("%s is already complete", folder)
         return False
     staging = f"{target.getParent().toString()}/_staging-{uuid4().hex}"
-    _, staged = _resolve(spark, staging)
+    _, staged = resolve(spark, staging)
     try:
         write(staging)
         if file_system.exists(target) or not file_system.rename(staged, target):

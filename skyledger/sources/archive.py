@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from skyledger.sinks.filesystem import publish_once, require_absent
+from skyledger.sources.listing import Paths
 from skyledger.sources.tables import EXPORT_TABLES, table_path
-from skyledger.sources.text import Paths, read_file_table, read_line_table
+from skyledger.sources.text import read_file_table, read_line_table
 
 READERS = {**dict.fromkeys(EXPORT_TABLES, read_line_table), "csv_files": read_file_table}
 

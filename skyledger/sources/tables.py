@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.operators.aggregates import exact_sum
+
 LINE_SCHEMA = "file_path string, line_no bigint, line_text string, delivered_at timestamp_ntz"
 EXPORT_TABLES = ("catalog_lines", "forced_lines", "object_lines")
 SCHEMAS = {
@@ -51,13 +54,22 @@ def stack_tables(tables: Mapping[str, DataFrame], label: str = "source_table") -
 def in_batches(table: DataFrame, identity: Sequence[str], n_batches: int) -> Iterator[tuple[str, DataFrame]]:
     """Deal all rows of a backlog out to named batches, so that a stopped merge resumes at the unfinished one.
 
-    A batch is named after the ``identity`` of its rows, so one that has gained rows counts as new.
+    Batches are ranges of the last column of ``identity``, an integer, so that a scan can skip the
+    other batches' rows. One is named after the identities in it, and counts as new if it gains a row.
     """
-    row_hash = F.xxhash64(*identity)
-    batch_of_row = F.pmod(row_hash, n_batches)
-    contents = table.groupBy(batch_of_row).agg(F.count("*"), F.hex(F.bit_xor(row_hash)))
-    for batch, n_rows, digest in sorted(contents.collect()):
-        yield f"backlog-{n_rows}-{digest}", table.where(batch_of_row == batch)
+    number = F.col(identity[-1])
+    least, greatest = table.agg(F.min(number), F.max(number)).first()
+    if least is None:
+        return
+    bounds = [least + (greatest - least + 1) * n // n_batches for n in range(n_batches + 1)]
+    for first, end in pairwise(sorted(set(bounds))):
+        batch = table.where(number.between(first, end - 1))
+        yield f"backlog-{first}-{fingerprint(batch.select(*identity))}", batch
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short name for exactly these rows, in any order. Their hashes are added, so repeats do not cancel."""
+    return "{}-{}".format(*rows.agg(F.count("*"), exact_sum(F.xxhash64(*rows.columns))).first())
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

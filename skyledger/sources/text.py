@@ -1,46 +1,19 @@
 """Text files as lines. Large files are split between tasks; compressed ones are unpacked."""
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.paths import readable_path
 from skyledger.sinks.scratch import materialize
-from skyledger.sources.tables import literal_table
-
-Paths = str | Sequence[str]
+from skyledger.sources.listing import Paths, listed_files, scan_roots
 
 # Reader options that take files at any depth and leave out hidden ones while listing.
 VISIBLE_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "[^_.]*"}
 
-_COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*\})")
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
-
-def path_list(paths: Paths) -> list[str]:
-    """Files, folders or globs, given as a list or separated by commas; ``{a,b}`` stays one glob."""
-    listed = [path for path in _COMMA_OUTSIDE_BRACES.split(paths) if path] if isinstance(paths, str) else paths
-    if not listed:
-        raise ValueError("no input path given")
-    return list(listed)
-
 
-def literal_path(path: str) -> str:
-    """The glob that matches only this path."""
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
-
-
-def scan_text(spark: SparkSession, paths: Paths, **options: str | bool) -> DataFrame:
+def scan_text(spark: SparkSession, paths: Paths, **options: str | int) -> DataFrame:
     """Spark's text scan of all files below the paths, except hidden ones."""
-    return spark.read.options(**VISIBLE_FILES | options).format("text").load(path_list(paths))
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``file_path`` of every file behind a scan, also of the empty ones, which give no row."""
-    uris = literal_table(scan.sparkSession, zip(scan.inputFiles()), "uri string")
-    return uris.select(readable_path(F.col("uri")).alias("file_path"))
+    return spark.read.options(**VISIBLE_FILES | options).format("text").load(scan_roots(spark, paths))
 
 
 def scanned_path() -> Column:
@@ -107,5 +80,5 @@ def read_file_table(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def empty_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """The ``file_path`` of the files without a byte, which every scan skips. No file is opened."""
-    scan = spark.read.options(**VISIBLE_FILES).format("binaryFile").load(path_list(paths))
+    scan = spark.read.options(**VISIBLE_FILES).format("binaryFile").load(scan_roots(spark, paths))
     return listed_files(scan).join(scan.select(scanned_path()), "file_path", "left_anti")

@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.aggregates import EXACT_TOTAL
+from skyledger.operators.joins import StandingSide
 from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts, count_and_save_ids
 from skyledger.plans.folders.report import report_line
 from skyledger.plans.folders.scan import sum_text_files
 from skyledger.plans.folders.sums import sum_files
 from skyledger.plans.photometry.incremental import join_history
-from skyledger.plans.photometry.join import forced_records, object_records, pair_records
+from skyledger.plans.photometry.join import forced_records, joined_line, object_records
 from skyledger.sinks.filesystem import exists, publish_once
 from skyledger.sinks.keyed_table import KeyedTable
 from skyledger.sinks.scratch import materialize
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import EXPOSURE_ID, KEY, MEASUREMENT, measurements
 from skyledger.sources.layout import parse_lines
-from skyledger.sources.text import empty_files, literal_path
+from skyledger.sources.listing import literal_path
+from skyledger.sources.text import empty_files
 
 
 class StreamJob(ABC):
@@ -61,7 +63,7 @@ class StreamJob(ABC):
 class CutReportStream(StreamJob):
     """Keeps the catalogue job's counts current in ``counts`` and appends the high ids to ``ids``."""
 
-    _COUNTS = ("n_lines", "n_rejected", "n_high_id", "n_high_ra", "n_narrow_shape")
+    _COUNTS = ("n_lines", "n_rejected", "n_high_id", "n_high_ra", "n_narrow_shape", "n_saved")
 
     def __init__(self, spark: SparkSession, output: str, cuts: CatalogCuts = STANDARD_CUTS) -> None:
         super().__init__(spark, output)
@@ -78,8 +80,7 @@ class CutReportStream(StreamJob):
         publish_once(self.spark, f"{self.output}/ids/batch={batch_no}", save)
 
     def result(self) -> DataFrame:
-        saved = saved_lines(self.spark, f"{self.output}/ids", "object_id string").select(F.lit(1).alias("n_saved"))
-        return self._add_up(self._totals.read().unionByName(saved, allowMissingColumns=True))
+        return self._add_up(self._totals.read())
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
@@ -117,7 +118,8 @@ class FolderSumStream(FileSumStream):
         self._folder = folder
 
     def _totals(self, batch: DataFrame) -> DataFrame:
-        unreported = empty_files(self.spark, self._folder).join(self.result(), "file_path", "left_anti")
+        reported = self.result().where(F.col("total") == 0)
+        unreported = empty_files(self.spark, self._folder).join(reported, "file_path", "left_anti")
         totals = unreported.withColumn("total", F.lit(0).cast(EXACT_TOTAL))
         # The stream limits the number of paths in a batch.
         if paths := [literal_path(row.file_path) for row in batch.collect()]:
@@ -130,10 +132,10 @@ class JoinExportStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, object_lines: DataFrame) -> None:
         super().__init__(spark, output)
-        self._objects = materialize(object_records(object_lines))
+        self._objects = StandingSide(materialize(object_records(object_lines)), [KEY])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        pairs = pair_records(forced_records(batch), self._objects)
+        pairs = self._objects.join(forced_records(batch)).withColumn("joined_line", joined_line())
         _append_lines(pairs, "joined_line", f"{self.output}/pairs", batch_no)
 
     def result(self) -> DataFrame:
@@ -150,12 +152,11 @@ class TwoSidedJoinStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, within: timedelta = timedelta(hours=72)) -> None:
         super().__init__(spark, output)
-        self._within = within
-        self._history = join_history(spark, output)
+        self._history = join_history(spark, output, within)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self._history.add(batch_no, batch.where(F.col("delivered_at").isNotNull()))
-        pairs = self._history.new_pairs(batch_no, self._within)
+        pairs = self._history.new_pairs(batch_no)
         rows = pairs.select("joined_line", (F.col("object_at") <= F.col("forced_at")).alias("object_first"))
         publish_once(self.spark, f"{self.output}/pairs/batch={batch_no}", rows.write.parquet)
 

@@ -3,24 +3,29 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from skyledger.sinks.filesystem import publish_once
+from skyledger.sinks.filesystem import child_names, make_folder, publish_once, stored_bytes
+from skyledger.sources.listing import count_listed, overlooked_folders
 from skyledger.sources.tables import read_table, table_path
-from skyledger.sources.text import VISIBLE_FILES, as_lines, scanned_path
+from skyledger.sources.text import VISIBLE_FILES, as_lines, scan_text, scanned_path
 
 # A batch is cut into a file per core, unless that would make the files smaller than this.
 _MIN_TASK_ROWS = 25_000
+_MOST_SPOOLED_BYTES = 1 << 30
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines of files as they appear below ``folder``, delivered at the files' modification time."""
+    _require_watchable(spark, folder)
     return as_lines(_file_stream(spark, files_per_batch).load(folder, "text", **VISIBLE_FILES))
 
 
 def arriving_paths(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The ``file_path`` of files as they appear below ``folder``. An empty file starts a batch but has no row."""
+    _require_watchable(spark, folder)
     listing = _file_stream(spark, files_per_batch).load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **VISIBLE_FILES)
     return listing.select(scanned_path())
 
@@ -28,23 +33,38 @@ def arriving_paths(spark: SparkSession, folder: str, files_per_batch: int = 10_0
 def replayed_table(spark: SparkSession, data_dir: str, name: str, spool: str, n_batches: int = 3) -> DataFrame:
     """All rows of an archived table, unchanged, as a stream of about ``n_batches`` batches.
 
-    A stream takes whole files, so a table of fewer files than batches is first copied into smaller
-    ones below ``spool``. That happens once, and a restarted stream finds the same files again.
+    Files may be added to the table between runs, but not changed. A stream takes whole files, so
+    if a small table starts with fewer files than batches, just these are cut into pieces below
+    ``spool``, once. The stream always follows both folders, and takes each file from one of them.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files < n_batches:
-
-        def cut_up(target: str) -> None:
-            batch_rows = math.ceil(table.count() / n_batches)
-            task_rows = max(batch_rows // spark.sparkContext.defaultParallelism, _MIN_TASK_ROWS)
-            table.write.option("maxRecordsPerFile", min(batch_rows, task_rows)).parquet(target)
-
-        folder = f"{spool}/{name}"
-        publish_once(spark, folder, cut_up)
-        n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    files_per_batch = max(1, math.ceil(n_files / n_batches))
-    return _file_stream(spark, files_per_batch).schema(table.schema).parquet(folder)
+    table, pieces = read_table(spark, data_dir, name), f"{spool}/{name}"
+    origin, n_files = F.xxhash64(scanned_path()), count_listed(table)
+
+    def cut_up(target: str) -> None:
+        if n_files >= n_batches or stored_bytes(spark, table_path(data_dir, name)) > _MOST_SPOOLED_BYTES:
+            make_folder(spark, target)
+            return
+        batch_rows = math.ceil(table.count() / n_batches)
+        task_rows = max(batch_rows // spark.sparkContext.defaultParallelism, _MIN_TASK_ROWS)
+        writer = table.withColumn("origin", origin).write.option("maxRecordsPerFile", min(batch_rows, task_rows))
+        writer.partitionBy("origin").parquet(target)
+
+    def follow(path: str, n_present: int) -> DataFrame:
+        return _file_stream(spark, max(1, math.ceil(n_present / n_batches))).schema(table.schema).parquet(path)
+
+    publish_once(spark, pieces, cut_up)
+    spooled = [int(folder.removeprefix("origin=")) for folder in child_names(spark, pieces)]
+    # As a glob, the table's path may stand for a single file as well as for a folder.
+    whole_files = follow(table_path(data_dir, f"{{{name}}}"), n_files).where(~origin.isin(spooled))
+    n_pieces = count_listed(spark.read.schema(table.schema).parquet(pieces))
+    return whole_files.unionByName(follow(f"{pieces}/*/part-*", n_pieces))
+
+
+def _require_watchable(spark: SparkSession, folder: str) -> None:
+    """A stream has a single root, so it cannot be led into the folders that Spark overlooks."""
+    overlooked = list(overlooked_folders(spark, folder))
+    if overlooked and count_listed(scan_text(spark, overlooked)):
+        raise ValueError(f"a watch cannot see the files in {overlooked}; rename folders that start with '_' or '.'")
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts
 from skyledger.plans.photometry.incremental import both_sides
-from skyledger.sources.text import Paths, read_lines
+from skyledger.sources.listing import Paths
+from skyledger.sources.text import read_lines
 from skyledger.streaming import jobs
 from skyledger.streaming.sources import arriving_lines, arriving_paths
 

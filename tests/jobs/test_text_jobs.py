@@ -98,3 +98,26 @@ def test_files_split_between_tasks_sum_like_whole_texts(spark, tmp_path, ending)
     folder = write_files(tmp_path, texts)
     whole = literal_table(spark, [(f"file:{folder}/{name}", texts[name], None) for name in texts], SCHEMAS["csv_files"])
     assert_same_rows(sum_text_files(spark, folder), sum_files(whole.drop("delivered_at")).collect())
+
+
+def test_files_count_whatever_their_folders_are_called(spark, tmp_path):
+    texts = {path: text for path, text in CSV_FILES.items() if not path.startswith("/")}
+    texts |= {".old/f.csv": "1,2\n", ".old/_[a]/_day=1/g.csv.gz": "1,3\n1,4"}
+    folder = write_files(tmp_path, texts | {"_temporary/0/_unfinished/part-0": "1,5\n"})
+    whole = literal_table(spark, [(f"file:{folder}/{name}", texts[name], None) for name in texts], SCHEMAS["csv_files"])
+    for paths in (folder, f"{folder}/{{t*,.old}}"):
+        assert_same_rows(sum_text_files(spark, paths), sum_files(whole.drop("delivered_at")).collect())
+
+
+def test_large_compressed_files_without_commas(spark, tmp_path):
+    tabbed = text_of(["cell\t5\t" + "x" * 1000] * 9000)
+    texts = {"whole.gz": tabbed, "cut.gz": tabbed[:-1], "value.gz": tabbed + "a,3\n", "tail.gz": tabbed + "a,3"}
+    sums = sum_text_files(spark, write_files(tmp_path, texts))
+    expected = [(0, 0, 9000, None), (0, 0, 8999, None), (1, 3, 9000, None), (0, 0, 9000, 3)]
+    assert_same_rows(sums, [(f"file:{tmp_path}/{name}", *row) for name, row in zip(texts, expected)])
+
+
+def test_a_name_that_java_cannot_list_fails_the_job(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.listing._name_encoding", lambda _: "ANSI_X3.4-1968")
+    with pytest.raises(ValueError, match="UTF-8 locale"):
+        run_folder_job(spark, write_files(tmp_path / "in", {"a/é.csv": "1,2\n"}), output)

@@ -73,3 +73,8 @@ def test_late_lines_update_their_own_day_and_keep_the_newest_flux(spark, tmp_pat
     days, totals = results()
     assert_same_rows(days, [(date(2024, 3, 1), 4, 1, 2, 2.0), (date(2024, 3, 30), 1, 0, 1, 8.0)])
     assert_same_rows(totals, [("a", 3, 4.0, 9, 8.0)])
+
+
+def test_a_watch_refuses_a_tree_of_which_it_would_miss_files(spark, tmp_path, output):
+    with pytest.raises(ValueError, match="cannot see"):
+        watch.cuts(spark, deliver(tmp_path / "in", "_seen/a.csv", [catalog_line()]), output)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.paths import file_name
 from skyledger.plans.folders.inventory import count_lines, run_line_count_job, text_lines
 from skyledger.sources.archive import archive_files
+from skyledger.sources.listing import path_list
 from skyledger.sources.tables import SCHEMAS, literal_table, read_table
-from skyledger.sources.text import path_list, read_lines
+from skyledger.sources.text import read_lines
 from tests.support.awkward import CSV_FILES
 from tests.support.compare import assert_same_rows
 from tests.support.files import text_of, write_files
