@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.options import add_options, chosen_options, option_name
 from skyledger.plans.catalog.cuts import run_catalog_job
+from skyledger.plans.exposures.calibration import run_calibration_job
 from skyledger.plans.folders.inventory import run_line_count_job
 from skyledger.plans.folders.report import run_folder_job
 from skyledger.plans.photometry.incremental import append_new_pairs
 from skyledger.plans.photometry.join import run_join_job
+from skyledger.plans.sky.chunks import run_chunk_job
 from skyledger.registry import QUERIES
 from skyledger.session import build_session
 from skyledger.sources.archive import READERS, archive_files
@@ -56,6 +58,8 @@ def build_parser() -> ArgumentParser:
     add_options(add("join", _join, "measurements", "objects", "output"), run_join_job)
     add_options(add("folder", _folder, "input", "output"), run_folder_job)
     add("append", _append, "measurements", "objects", "output")
+    add("chunks", _chunks, "measurements", "objects", "output")
+    add_options(add("calibrate", _calibrate, "measurements", "output"), run_calibration_job)
     _add_result_options(add("lines", _lines, "input"))
     archive = add("archive", _archive, "data_dir")
     for table in READERS:
@@ -111,6 +115,19 @@ def _append(arguments: Namespace) -> None:
     print(json.dumps({"run_no": append_new_pairs(*inputs, arguments.output)}))
 
 
+def _chunks(arguments: Namespace) -> None:
+    """Rewrite both exports as a pair of folders per sky chunk, each of which can be joined alone."""
+    manifest = run_chunk_job(_session(arguments), arguments.measurements, arguments.objects, arguments.output)
+    print(json.dumps({"n_chunks": manifest.count()}))
+
+
+def _calibrate(arguments: Namespace) -> None:
+    """Find each exposure's gain, and store the measurements corrected for clouds."""
+    options = chosen_options(arguments, run_calibration_job)
+    calibrated = run_calibration_job(_session(arguments), arguments.measurements, arguments.output, **options)
+    print(json.dumps({"n_measurements": calibrated.count()}))
+
+
 def _lines(arguments: Namespace) -> None:
     """Count the lines of every file, with the blank and the short ones."""
     _deliver(run_line_count_job(_session(arguments), arguments.input), arguments)

@@ -27,6 +27,16 @@ def median_and_spread(keyed: KeyedRows, value: str) -> DataFrame:
     return keyed.values(value).per_key(partial(_medians_of_arrays, key=key), partial(_medians_by_rank, key=key))
 
 
+def median(keyed: KeyedRows, value: str) -> DataFrame:
+    """Per key the exact ``median`` alone."""
+
+    def of_arrays(values: DataFrame) -> DataFrame:
+        gathered = values.groupBy(keyed.key).agg(F.sort_array(F.collect_list("value")).alias("values"))
+        return gathered.select(keyed.key, _middle("values").alias("median"))
+
+    return keyed.values(value).per_key(of_arrays, lambda values: _median_by_rank(values, keyed.key).drop("n_values"))
+
+
 def _medians_of_arrays(values: DataFrame, key: str) -> DataFrame:
     deviations = F.sort_array(F.transform("values", lambda value: F.abs(value - F.col("median"))))
     return (

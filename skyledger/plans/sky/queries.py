@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.spatial.tiles import quadtree_tiles
-from skyledger.plans.sky import maps, matching
+from skyledger.plans.sky import chunks, maps, matching
 from skyledger.plans.sky.objects import ObjectTable, latest_objects, reconcile, refit_shifts
 from skyledger.sinks.scratch import scratch_path
 from skyledger.sources.exports import LINE_ORIGIN
@@ -13,6 +13,13 @@ from skyledger.sources.tables import in_batches, read_join_inputs, read_table
 BLEND_ARCSECONDS = 5.0
 
 
+def sky_chunk_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite both exports as a pair of folders per sky chunk, so that each pair can be joined alone."""
+    output = output or scratch_path(spark, "chunks")
+    chunks.export_chunks(*read_join_inputs(spark, data_dir), output)
+    return chunks.chunked_lines(spark, output)
+
+
 def object_table_upsert(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 2) -> DataFrame:
     """Merge the object lines, batch by batch, into a stored table of latest positions."""
     table = ObjectTable(spark, output or scratch_path(spark, "objects"))

@@ -90,3 +90,11 @@ nearest AS (
     WHERE distance_arcsec <= 1
     QUALIFY row_number() OVER (PARTITION BY c.file_path, c.line_no ORDER BY distance_arcsec, deep_source_id) = 1)
 SELECT file_path, line_no, deep_source_id, distance_arcsec FROM located LEFT JOIN nearest USING (file_path, line_no)"""
+
+SKY_CHUNK_EXPORT = f"""
+WITH {MEASUREMENTS}, {OBJECTS},
+lines AS (
+    SELECT 'forced_lines' AS source_table, deep_source_id, line_text FROM forced_keyed
+    UNION ALL SELECT 'object_lines', deep_source_id, line_text FROM object_keyed)
+SELECT source_table, coalesce(36 * (floor(decl / 10) + 9) + floor(ra / 10), -1)::INTEGER AS chunk_id, line_text
+FROM lines LEFT JOIN objects USING (deep_source_id)"""

@@ -1,9 +1,11 @@
 """Text folders with one line per row, written by all tasks in parallel."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sinks.filesystem import exists, require_absent
+from skyledger.sinks.filesystem import child_names, require_absent
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
@@ -22,9 +24,21 @@ def write_lines(rows: DataFrame, column: str, folder: str) -> int:
     return written.get["n_lines"]
 
 
+def write_line_folders(rows: DataFrame, column: str, folder: str, by: Sequence[str]) -> None:
+    """Write one column to a new folder with a subfolder per value of ``by``.
+
+    Small subfolders get one file each, and a crowded one is shared by many tasks. Lines that start
+    with a byte order mark come last, as readers drop one that opens a file.
+    """
+    require_absent(rows.sparkSession, folder)
+    dealt = rows.select(*by, column).hint("rebalance", *by)
+    dealt.sortWithinPartitions(*by, F.col(column).startswith(_BYTE_ORDER_MARK)).write.partitionBy(*by).text(folder)
+
+
 def saved_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read a written text folder; ``schema`` gives the line column, then any subfolder columns."""
-    return spark.read.schema(schema).text([folder] if exists(spark, folder) else [])
+    reader = spark.read.schema(schema)
+    return reader.text(folder) if child_names(spark, folder) else reader.parquet()
 
 
 def export_lines(rows: DataFrame, column: str, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from skyledger.sources.listing import Paths
 from skyledger.sources.tables import EXPORT_TABLES, table_path
 from skyledger.sources.text import read_file_table, read_line_table
 
-READERS = {**dict.fromkeys(EXPORT_TABLES, read_line_table), "csv_files": read_file_table}
+READERS = {**dict.fromkeys((*EXPORT_TABLES, "exposure_lines"), read_line_table), "csv_files": read_file_table}
 
 
 def archive_files(spark: SparkSession, data_dir: str, paths_by_table: Mapping[str, Paths]) -> None:

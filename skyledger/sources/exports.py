@@ -45,6 +45,8 @@ MEASUREMENT = Layout(";", (Field(1, KEY), Field(3, "flux", Kind.FINITE)))
 POSITION = Layout(";", (Field(1, KEY), Field(2, "ra", Kind.FINITE), Field(3, "decl", Kind.FINITE)))
 EXPOSURE_ID = Field(2, "exposure_id", Kind.INTEGER)
 FLUX_ERROR = Field(4, "flux_error", Kind.FINITE)
+# Only the nightly campaign's lines have the time of their exposure, in days.
+EXPOSURE_TIME = Field(6, "time", Kind.FINITE)
 
 # What the catalogue job and the join job require of the lines in each table.
 JOB_LAYOUTS = {"catalog_lines": CATALOG, "forced_lines": FORCED_TEXT, "object_lines": OBJECT_TEXT}

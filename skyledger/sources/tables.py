@@ -16,6 +16,7 @@ LINE_SCHEMA = "file_path string, line_no bigint, line_text string, delivered_at
 EXPORT_TABLES = ("catalog_lines", "forced_lines", "object_lines")
 SCHEMAS = {
     **dict.fromkeys(EXPORT_TABLES, LINE_SCHEMA),
+    "exposure_lines": LINE_SCHEMA,
     "csv_files": "file_path string, file_text string, delivered_at timestamp_ntz",
     "csv_file_changes": "change_id bigint, file_path string, file_text string",
     "selection_cuts": (

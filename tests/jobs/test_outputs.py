@@ -29,6 +29,8 @@ OTHER_EXPORTS = [
     "unmatched_line_export",
     "file_line_table",
     "export_line_quarantine",
+    "sky_chunk_export",
+    "calibrated_flux_export",
 ]
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 

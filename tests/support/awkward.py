@@ -22,6 +22,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "catalog_lines": _catalog_lines(chance),
         "forced_lines": _forced_lines(chance),
         "object_lines": _object_lines(chance),
+        "exposure_lines": _exposure_lines(chance),
         "csv_files": [(path, text, None) for path, text in CSV_FILES.items()],
         "csv_file_changes": _file_changes(),
         "selection_cuts": _selection_cuts(),
@@ -83,6 +84,24 @@ def _object_lines(chance: random.Random) -> list[tuple]:
     ]
 
 
+def _exposure_lines(chance: random.Random) -> list[tuple]:
+    times = [chance.uniform(0, 30) for _ in range(24)]
+    steady = [
+        f"{key};{'+0' * (n % 2)}{n};{chance.gauss(level, 5) * (0.5 if n == 3 else 1)};5;0;{time}"
+        for level, key in enumerate(KEYS, 900)
+        for n, time in enumerate(times)
+    ]
+    pulsing = [f"hot;{n % 9};{900 + 80 * math.sin(n / 7) + chance.random()};{1 + n % 3};0;{n / 11}" for n in range(300)]
+    nightly = [f"nightly;{n};{2**30 + n % 2 + chance.random() / 9};1;0;{n}" for n in range(22)]
+    one_precise = [f"precise;{n};{chance.random()};{1e-7 if n == 4 else 1};0;{time}" for n, time in enumerate(times)]
+    unusable = [f"dark;{n};0;1;0;{n}" for n in range(25)] + [f"rare;{90 + n % 4};{n};1;0;{n % 19}" for n in range(30)]
+    odd = [f"odd;{n};700;{text};0;{text}" for n, text in enumerate(["", *NUMBERS, *NOT_NUMBERS])]
+    return [
+        *delivered("e/steady.csv", [*steady, *steady[:5], "", "7;1", "7;x;1;1;0;1", "7;1;NaN;1;0;1", "7;99;5"]),
+        *delivered("e/curves.csv", [*pulsing, *nightly, *one_precise, *unusable, *odd], march(9)),
+    ]
+
+
 CSV_FILES = {
     "t/plain.csv": "1,10,x\n2,20,y\n",
     "t/cut off.csv": "1,10,x\n2,20,y",

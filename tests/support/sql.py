@@ -1,4 +1,5 @@
 from skyledger.plans.catalog import sql as catalog
+from skyledger.plans.exposures import sql as exposures
 from skyledger.plans.folders import sql as folders
 from skyledger.plans.lightcurves import sql as lightcurves
 from skyledger.plans.photometry import sql as photometry
@@ -10,7 +11,7 @@ from skyledger.streaming import sql as streaming
 # The SQL of every query that has one, by the query's name.
 SQL = {
     name.lower(): sql
-    for module in (catalog, photometry, folders, quality, lightcurves, sky, streaming)
+    for module in (catalog, photometry, folders, quality, lightcurves, exposures, sky, streaming)
     for name, sql in vars(module).items()
     if name.lower() in QUERIES
 }
