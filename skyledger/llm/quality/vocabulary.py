@@ -79,7 +79,7 @@ class Vocabulary:
         n_words, firsts = np.diff(bounds), bounds[:-1] + 3 * np.arange(len(texts)) + 2
         framed = np.full(len(tokens) + 3 * len(texts), START)
         framed[ranges(firsts, n_words)] = tokens
-        framed[firsts + n_words] = END
+        framed[(firsts + n_words)[n_words > 0]] = END
         at = np.flatnonzero(framed != START)
         owners = np.repeat(np.arange(len(texts)), n_words + (n_words > 0))
         trigrams = languages[owners]

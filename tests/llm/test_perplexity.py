@@ -93,3 +93,13 @@ def test_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, corpus_di
     unseen = verdicts.join(labels.where("doc_id % 4 = 0 OR quality = 0"), "doc_id")
     kept_share = dict(unseen.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept_share[1] > 0.97 and kept_share[0] < 0.1
+
+
+def test_texts_without_words_teach_nothing_and_are_rejected_among_others_of_their_language(spark):
+    clean = [(seed, prose(seed), "ka") for seed in range(40)]
+    wordless = [(100 + n, text, "ka") for n, text in enumerate([None, "", " ", "\n\t"])]
+    alone, mixed = (
+        classify_by_perplexity(rows, rows).select("doc_id", "perplexity", "kept").collect()
+        for rows in (documents(spark, clean), documents(spark, wordless + clean).coalesce(1))
+    )
+    assert sorted(map(tuple, mixed)) == sorted(map(tuple, alone)) + [(row[0], None, False) for row in wordless]
