@@ -2,6 +2,7 @@
 
 import re
 import string
+from functools import partial
 from random import Random
 
 from skyledger.llm.privacy.spans import Span
@@ -13,7 +14,6 @@ _FORMATS = {
         "####/#######", "+## ## #### ####", "+# (###) ###-####",
     ),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####"),
-    "ip": ("###.##.#.###", "##.###.###.##", "###[.]##[.]###[.]#", "##[.]#[.]##[.]###", "###.###.##[.]##"),
 }
 # Numbers that are nobody's data: dates, times, amounts, versions and references.
 _HARMLESS_FORMATS = (
@@ -21,30 +21,48 @@ _HARMLESS_FORMATS = (
     "#.#########", "v#.##.#", "####", "##", "##%", "no. #########", "###-#-##-######-#",
 )
 _AT_AND_DOT = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", " (dot) "), ("(at)", "."), (" @ ", "."), ("@", "."))
-_RESPELT_SHARE, _HARMLESS_SHARE = 0.7, 0.3
+_PUNCTUATION = ".,;:!?)>\"'"
+_IP_DOTS = ((".", ".", "."), ("[.]", "[.]", "[.]"), (".", ".", "[.]"))
+_RESPELT_SHARE, _HARMLESS_SHARE, _REWORDED_SHARE = 0.7, 0.3, 0.6
 
 
 def respelt(text: str, spans: list[Span], random: Random) -> tuple[str, list[Span]]:
-    """The example with most of its values replaced by invented ones of any kind, or by harmless numbers."""
+    """The example with most of its values replaced by invented ones of any kind, or by harmless numbers.
+
+    Many are also set between invented words and punctuation, or the tagger would rely on the labelled phrases.
+    """
     written, moved, position = "", [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= position:
             kind, value = span.kind, text[span.start : span.end]
             if random.random() < _RESPELT_SHARE:
                 kind, value = _invented(random)
-            written, position = written + text[position : span.start] + value, span.end
+            written, position = written + text[position : span.start] + _filler(random) + value, span.end
             if kind:
                 moved.append(Span(kind, len(written) - len(value), len(written)))
+            written += _filler(random, random.choice(_PUNCTUATION) * random.choice([0, 0, 1, 2]))
     return written + text[position:], moved
 
 
-def _invented(random: Random) -> tuple[str | None, str]:
-    def word(least: int, most: int) -> str:
-        return "".join(random.choices(string.ascii_lowercase, k=random.randint(least, most)))
+def _word(random: Random, least: int, most: int) -> str:
+    return "".join(random.choices(string.ascii_lowercase, k=random.randint(least, most)))
+
 
-    kind = None if random.random() < _HARMLESS_SHARE else random.choice(["email", *_FORMATS])
+def _filler(random: Random, opening: str = "") -> str:
+    if random.random() >= _REWORDED_SHARE:
+        return ""
+    return f"{opening} {' '.join(_word(random, 1, 9) for _ in range(random.randint(1, 6)))} "
+
+
+def _invented(random: Random) -> tuple[str | None, str]:
+    word = partial(_word, random)
+    kind = None if random.random() < _HARMLESS_SHARE else random.choice(["email", "ip", *_FORMATS])
     if kind == "email":
         at, dot = random.choice(_AT_AND_DOT)
-        name = word(2, 8) + random.choice(["", "", f".{word(2, 7)}", f"_{random.randrange(100)}"])
-        return kind, name + at + word(3, 9) + dot + random.choice(["com", "org", "net", word(2, 2)])
+        name = word(2, 8) + random.choice(["", "", f".{word(2, 7)}", f"{random.choice('._')}{random.randrange(100)}"])
+        host = dot.join(word(3, 9) for _ in range(random.choice([1, 1, 2])))
+        return kind, name + at + host + dot + random.choice(["com", "org", "net", word(2, 2)])
+    if kind == "ip":
+        dots = random.choice(_IP_DOTS)
+        return kind, "".join(f"{random.randrange(random.choice([12, 256, 256]))}{dot}" for dot in (*dots, ""))
     return kind, re.sub("#", lambda _: str(random.randrange(10)), random.choice(_FORMATS.get(kind, _HARMLESS_FORMATS)))

@@ -5,7 +5,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, cycle
 from random import Random
 from typing import Self
 
@@ -21,7 +21,9 @@ from skyledger.llm.privacy.spans import Span
 WINDOW_CHARS = 128
 STRIDE_CHARS = WINDOW_CHARS // 2
 
-_TRAINING_CHARS = 64
+# Short windows train faster, but without whole ones the state would drift over the longer runs of decoding.
+_TRAINING_CHARS = (STRIDE_CHARS, WINDOW_CHARS)
+_EDGE_SHARE = 0.2
 _DECODED_WINDOWS = 256
 _MARGIN = "\n"
 # Tag 0 is outside; kind k has the tag 2k + 1 at its first character and 2k + 2 at the others.
@@ -42,17 +44,17 @@ class Tagger:
 
     @classmethod
     def fit(
-        cls, examples: Sequence[Example], n_steps: int = 300, batch_size: int = 24, n_hidden: int = 24, seed: int = 0
+        cls, examples: Sequence[Example], n_steps: int = 500, batch_size: int = 24, n_hidden: int = 24, seed: int = 0
     ) -> Self:
         """Train on short labelled texts, respelt anew at every step. Without examples it tags nothing."""
         network, random = BiLstmCrf.untrained(128, n_hidden, _ALLOWED, np.random.default_rng(seed)), Random(seed)
         network.bias[0] = 2
 
         def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            while examples:
+            for n_chars in cycle(_TRAINING_CHARS if examples else ()):
                 chosen = (respelt(*example, random) for example in random.choices(examples, k=batch_size))
-                texts, tags = zip(*(_training_window(*example, random) for example in chosen))
-                yield _symbols(texts, _TRAINING_CHARS), np.stack(tags, axis=1)
+                texts, tags = zip(*(_training_window(*example, n_chars, random) for example in chosen))
+                yield _symbols(texts, n_chars), np.stack(tags, axis=1)
 
         network.fit(batches(), np.linspace(0.06, 0.003, n_steps))
         return cls(network)
@@ -100,15 +102,22 @@ def _symbols(windows: Sequence[str], n_chars: int) -> np.ndarray:
     return _SYMBOLS[np.minimum(codes, len(_SYMBOLS) - 1)].reshape(-1, n_chars).T
 
 
-def _training_window(text: str, spans: list[Span], random: Random) -> tuple[str, np.ndarray]:
-    """A stretch around one of the spans, or around the middle if there is none, and its tags."""
-    tags = np.zeros(len(text) + _TRAINING_CHARS, np.int64)
-    for kind, start, end in spans:
-        tags[start:end] = 2 * KINDS.index(kind) + 2
-        tags[start] -= 1
+def _training_window(text: str, spans: list[Span], n_chars: int, random: Random) -> tuple[str, np.ndarray]:
+    """A stretch around one of the spans, or around the middle if there is none, and its tags.
+
+    Now and then the text is made to start or end near the span, where decoding sees a margin.
+    """
     _, start, end = random.choice(spans) if spans else (None, len(text) // 2, len(text) // 2)
-    first = max(0, random.randint(min(end + 4 - _TRAINING_CHARS, start - 4), start - 4))
-    return text[first : first + _TRAINING_CHARS], tags[first : first + _TRAINING_CHARS]
+    opens = max(0, start - random.randrange(8)) if random.random() < _EDGE_SHARE else 0
+    closes = end + random.randrange(12) if random.random() < _EDGE_SHARE else len(text)
+    padded = _MARGIN * (n_chars + opens) + text[opens:closes]
+    tags = np.zeros(len(text) + 2 * n_chars, np.int64)
+    for span in spans:
+        if opens <= span.start and span.end <= closes:
+            tags[n_chars:][span.start : span.end] = 2 * KINDS.index(span.kind) + 2
+            tags[n_chars + span.start] -= 1
+    first = n_chars + random.randint(min(end + 4 - n_chars, start - 4), start - 4)
+    return padded[first : first + n_chars], tags[first : first + n_chars]
 
 
 def _tagged_spans(tags: np.ndarray) -> Iterator[tuple[int, Span]]:
