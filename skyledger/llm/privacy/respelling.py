@@ -21,6 +21,7 @@ _HARMLESS_FORMATS = (
     "#.#########", "v#.##.#", "####", "##", "##%", "no. #########", "###-#-##-######-#",
 )
 _AT_AND_DOT = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", " (dot) "), ("(at)", "."), (" @ ", "."), ("@", "."))
+_GAPS = (" ", " ", " ", " ", "  ", "\n", ". ", ".\n")
 _PUNCTUATION = ".,;:!?)>\"'"
 _IP_DOTS = ((".", ".", "."), ("[.]", "[.]", "[.]"), (".", ".", "[.]"))
 _RESPELT_SHARE, _HARMLESS_SHARE, _REWORDED_SHARE = 0.7, 0.3, 0.6
@@ -51,7 +52,8 @@ def _word(random: Random, least: int, most: int) -> str:
 def _filler(random: Random, opening: str = "") -> str:
     if random.random() >= _REWORDED_SHARE:
         return ""
-    return f"{opening} {' '.join(_word(random, 1, 9) for _ in range(random.randint(1, 6)))} "
+    words = [opening, *(_word(random, 1, 9) for _ in range(random.randint(0, 6)))]
+    return "".join(word + random.choice(_GAPS) for word in words)
 
 
 def _invented(random: Random) -> tuple[str | None, str]:

@@ -21,7 +21,7 @@ from skyledger.llm.privacy.spans import Span
 WINDOW_CHARS = 128
 STRIDE_CHARS = WINDOW_CHARS // 2
 
-# Short windows train faster, but without whole ones the state would drift over the longer runs of decoding.
+# Short windows train faster, and whole ones are what decoding sees, so steps take turns between them.
 _TRAINING_CHARS = (STRIDE_CHARS, WINDOW_CHARS)
 _EDGE_SHARE = 0.2
 _DECODED_WINDOWS = 256
