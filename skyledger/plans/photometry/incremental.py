@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_on_key, sized
+from skyledger.operators.joins import fits_broadcast, join_on_key, sized
 from skyledger.plans.photometry.join import joined_line
 from skyledger.sinks.filesystem import child_names, has_match, publish_once
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import FORCED_TEXT, KEY, OBJECT_TEXT
 from skyledger.sources.layout import valid_lines
+from skyledger.sources.lookup import key_index_options, narrowed_to_keys
 
 _LAYOUTS = {"forced": FORCED_TEXT, "object": OBJECT_TEXT}
 # A delivery is the lines of one file with one delivery time.
@@ -35,7 +36,8 @@ class JoinHistory:
     """The records of both exports seen so far, in numbered steps that each have a manifest of their deliveries.
 
     Keeping them in Parquet spares later steps the parsing, and gives the planner the true size of
-    a step, so that a small step is broadcast against the history instead of shuffling it.
+    a step, so that a small step is broadcast against the history instead of shuffling it. The files are
+    sorted and indexed by key, so a step with few keys reads only the row groups that may hold them.
 
     With ``within``, only lines delivered at most that far apart pair up. Time is then divided into
     periods of whole days, at least that long. Each has its own folders and is part of the join key,
@@ -50,7 +52,8 @@ class JoinHistory:
         """Store records from ``both_sides`` as the given step, unless that step is already stored."""
 
         def write(folder: str) -> None:
-            records.withColumn("period", self._period()).write.partitionBy("side", "period").parquet(folder)
+            by_key = records.withColumn("period", self._period()).sortWithinPartitions("side", "period", KEY)
+            by_key.write.options(**key_index_options(KEY)).partitionBy("side", "period").parquet(folder)
             deliveries = self.spark.read.schema(_RECORD_SCHEMA).parquet(folder).select(*_DELIVERY).distinct()
             deliveries.withColumn("step", F.lit(step)).write.parquet(f"{folder}/_manifest")
 
@@ -77,18 +80,22 @@ class JoinHistory:
         """The pairs whose later line came in this step, with their ``forced_at`` and ``object_at``."""
         new_periods = self.deliveries(step).select("side", self._period()).distinct().collect()
         shifts = [0] if self.within is None else [-1, 0, 1]
+        has_history = self.n_steps() > 1
 
-        def partners(side: str, last_step: int) -> DataFrame:
+        def partners(new: DataFrame, side: str, last_step: int) -> DataFrame:
             in_reach = {period + shift for other, period in new_periods if other != side for shift in shifts}
-            return self._records(side).where((F.col("step") <= last_step) & F.col("period").isin(*sorted(in_reach)))
+            stored = self._records(side).where((F.col("step") <= last_step) & F.col("period").isin(*sorted(in_reach)))
+            is_lookup = has_history and fits_broadcast(new) and not fits_broadcast(stored)
+            return narrowed_to_keys(stored, new, KEY) if is_lookup else stored
 
         def paired(forced: DataFrame, objects: DataFrame) -> DataFrame:
             reaching = objects.withColumn("period", F.explode(F.array(*[F.col("period") + n for n in shifts])))
             return join_on_key(forced.drop("step"), reaching.drop("step"), [KEY, "period"])
 
-        pairs = paired(self._records("forced", step), partners("object", step))
-        if self.n_steps() > 1:
-            pairs = pairs.unionByName(paired(partners("forced", step - 1), self._records("object", step)))
+        new_forced, new_objects = self._records("forced", step), self._records("object", step)
+        pairs = paired(new_forced, partners(new_forced, "object", step))
+        if has_history:
+            pairs = pairs.unionByName(paired(partners(new_objects, "forced", step - 1), new_objects))
         if self.within is not None:
             pairs = pairs.where(F.abs(F.col("forced_at") - F.col("object_at")) <= F.lit(self.within))
         return pairs.withColumn("joined_line", joined_line())

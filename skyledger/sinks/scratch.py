@@ -37,7 +37,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
 
 
-def store(rows: DataFrame, folder: str, options: Mapping[str, int] | None = None) -> DataFrame:
+def store(rows: DataFrame, folder: str, options: Mapping[str, int | str] | None = None) -> DataFrame:
     """Write the rows as Parquet to a new folder and return them as read from there."""
     require_absent(rows.sparkSession, folder)
     rows.write.options(**options or {}).parquet(folder)
