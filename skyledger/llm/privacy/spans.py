@@ -11,8 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.llm.common.texts import whole_text
+
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
+# The big-endian byte order mark. A decoder drops the first, so with this one a text keeps its own.
+_UTF32_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode("utf-32-be")
+
 
 class Span(NamedTuple):
     kind: str
@@ -79,17 +84,22 @@ def listed(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, mask: str) -> Column:
-    """The text with ``mask`` in place of each span, given in order of start. Overlapping spans share one mask."""
+    """The text with ``mask`` in place of each span. Overlapping spans share one mask.
 
-    def written(done: Column, position: Column) -> Column:
-        return F.struct(done.alias("done"), position.alias("position"))
+    Positions are those in the ``whole_text``, so a text with spans has U+FFFD for its malformed bytes.
+    A text without spans, or with null for them, is returned as it is.
+    """
 
-    def pass_span(state: Column, span: Column) -> Column:
-        between = text.substr(state["position"] + 1, span["start"] - state["position"])
-        addition = F.when(span["start"] >= state["position"], F.concat(between, F.lit(mask))).otherwise("")
-        return written(F.concat(state["done"], addition), F.greatest(state["position"], span["end"]))
+    def masked(wide: Column) -> Column:
+        # With starts and ends each in order, no span covers the text from the n-th end to the next start.
+        starts = F.array_prepend(F.sort_array(spans["end"]), 0)
+        ends = F.array_append(F.sort_array(spans["start"]), F.shiftright(F.length(wide), 2))
+        gaps = F.zip_with(starts, ends, lambda start, end: F.when(start <= end, between(wide, start, end)))
+        return F.array_join(gaps, mask)
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["position"] + 1))
+    def between(wide: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.concat(F.lit(_UTF32_MARK), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
 
-    return F.coalesce(F.aggregate(spans, written(F.lit(""), F.lit(0)), pass_span, finish), text)
+    # UTF-8 would be counted through from its start for every span. The array makes Spark encode only once.
+    in_fixed_width = F.array(F.encode(whole_text(text), "UTF-32"))
+    return F.when(F.array_size(spans) > 0, F.transform(in_fixed_width, masked)[0]).otherwise(text)
