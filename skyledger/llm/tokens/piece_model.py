@@ -13,6 +13,7 @@ class PieceModel:
     """The ``texts`` of the ordinary pieces, with blanks for space marks, and their ``costs``, both by id.
 
     A cost is the negated score: of a merge if the model ``is_bpe``, else a negated log probability.
+    The ``character_map`` is compiled as in the model's file, and empty if characters stay as they are.
     """
 
     texts: dict[int, str]
@@ -21,6 +22,7 @@ class PieceModel:
     is_bpe: bool
     adds_leading_space: bool = True
     squeezes_spaces: bool = False
+    character_map: bytes = b""
 
     @property
     def n_ids(self) -> int:
@@ -28,13 +30,16 @@ class PieceModel:
 
 
 def read_piece_model(path: str | Path) -> PieceModel:
-    """Read a BPE or unigram model with byte fallback. Character maps and user-defined pieces are refused."""
+    """Read a BPE or unigram model with byte fallback. User-defined pieces and denormalisers are refused."""
     model = proto.ModelProto.FromString(Path(path).read_bytes())
     kinds, trainer, normaliser = proto.ModelProto.SentencePiece, model.trainer_spec, model.normalizer_spec
+    character_map = normaliser.precompiled_charsmap
+    replacements = character_map[4 + int.from_bytes(character_map[:4], "little") :]
     refusals = {
         "is neither BPE nor unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
         "has no byte fallback": not trainer.byte_fallback,
-        "has a character map": normaliser.precompiled_charsmap,
+        "has a cut-off character map": character_map and not replacements.endswith(b"\0"),
+        "has a denormaliser": model.denormalizer_spec.precompiled_charsmap,
         "does not mark leading spaces": trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces,
         "has user-defined or unused pieces": any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in model.pieces),
     }
@@ -49,4 +54,5 @@ def read_piece_model(path: str | Path) -> PieceModel:
         is_bpe=trainer.model_type == trainer.BPE,
         adds_leading_space=normaliser.add_dummy_prefix,
         squeezes_spaces=normaliser.remove_extra_whitespaces,
+        character_map=character_map,
     )

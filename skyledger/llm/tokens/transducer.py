@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from skyledger.llm.common.arrays import bounds_of
 from skyledger.llm.common.texts import binary_array, utf8
 from skyledger.llm.tokens.merge_order import MergeOrderAcceptor
-from skyledger.llm.tokens.piece_model import SPACE_MARK, PieceModel
+from skyledger.llm.tokens.normaliser import Normaliser
+from skyledger.llm.tokens.piece_model import PieceModel
 from skyledger.llm.tokens.stretches import Ragged, encode_stretches
 
 _ROOT, _NO_PIECE = 0, -1
@@ -31,9 +32,7 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._rewrites = [("^ +| +$", ""), ("  +", " ")] if model.squeezes_spaces else []
-        self._rewrites += [("(?s)^.", r" \0")] if model.adds_leading_space else []
-        self._rewrites += [(SPACE_MARK, " ")]
+        self._normaliser = Normaliser(model)
         spellings = {piece: text.encode() for piece, text in model.texts.items()}
         self._compile_lexicon(spellings)
 
@@ -51,9 +50,7 @@ class PieceTransducer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of whole texts, and the bounds of each text's."""
-        for pattern, replacement in self._rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        data, bounds = utf8(texts)
+        data, bounds = utf8(self._normaliser.apply(texts))
         is_cut = np.ones(len(data), bool)
         is_cut[1:] = self._never_joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         return encode_stretches(data, bounds, is_cut, self._shortest_paths)

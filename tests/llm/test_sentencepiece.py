@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 from skyledger.llm.queries import PIECE_MODEL_FILE, sentencepiece_ids
@@ -64,6 +64,33 @@ def test_a_unigram_model_that_squeezes_spaces_agrees_with_the_library(model, def
     assert encoded(read_piece_model(path), texts) == expected
 
 
+def with_rules(definition, rule_name, folder):
+    rules = proto.ModelProto.FromString(SentencePieceNormalizer(rule_name=rule_name).serialized_model_proto())
+    definition.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    (path := folder / "mapped.model").write_bytes(definition.SerializeToString())
+    return read_piece_model(path), SentencePieceProcessor(model_file=str(path))
+
+
+@pytest.mark.parametrize("rule_name", ["nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("squeezes", [False, True])
+@pytest.mark.parametrize("adds_space", [False, True])
+def test_a_model_with_a_character_map_agrees_with_the_library(definition, tmp_path, rule_name, squeezes, adds_space):
+    definition.normalizer_spec.remove_extra_whitespaces = squeezes
+    definition.normalizer_spec.add_dummy_prefix = adds_space
+    mapped, library = with_rules(definition, rule_name, tmp_path)
+    # Blanks, controls, combining marks, Hangul letters, half-width kana and characters that expand.
+    characters = f"  aAe{SPACE_MARK}\t\n\0\x01\xa0\u3000\u0301\u0302\u0323\u1100\u1161\u11a8\uff76\uff9e¨ﬁ①㍿\ufdfa"
+    random = Random(1)
+    texts = ["".join(random.choices(characters, k=random.randrange(9))) for _ in range(3000)]
+    assert encoded(mapped, texts) == library.encode(texts)
+
+
+def test_odd_rows_pass_through_a_character_map(spark, definition, tmp_path):
+    mapped, library = with_rules(definition, "nmt_nfkc", tmp_path)
+    coded = encode_documents(documents(spark, [(None, text, None) for text in ODD_TEXTS]), mapped)
+    assert [row.token_ids for row in coded.collect()] == library.encode([text or "" for text in ODD_TEXTS])
+
+
 def test_a_model_that_cannot_be_compiled_is_refused(definition, tmp_path):
     definition.normalizer_spec.precompiled_charsmap = b"map"
     (path := tmp_path / "mapped.model").write_bytes(definition.SerializeToString())
