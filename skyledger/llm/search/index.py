@@ -23,6 +23,7 @@ from skyledger.llm.common.arrays import bounds_of, list_array
 from skyledger.llm.common.frames import probe_cells
 from skyledger.llm.search.pstable import PStableHash
 from skyledger.llm.search.scoring import CANDIDATE_SCHEMA, best_in_cell, matrix
+from skyledger.llm.search.sizing import MAX_PROBES_PER_TABLE, RECALL, Sizing
 from skyledger.operators.joins import join_on_key
 from skyledger.sinks.scratch import materialize, materialize_counted
 
@@ -56,11 +57,17 @@ class MultiprobeIndex:
     hashing: PStableHash
 
     @classmethod
-    def build(cls, embeddings: DataFrame, **hash_options: float) -> Self:
-        """Index the ``usable_vectors``, padding shorter ones with zeros. Options are those of ``PStableHash``."""
+    def build(cls, embeddings: DataFrame, sizing: Sizing = Sizing(), **hash_options: float) -> Self:
+        """Index the ``usable_vectors``, padding shorter ones with zeros.
+
+        Options are those of ``PStableHash``. Unless they fix ``n_projections``, ``sizing`` fits it to the table.
+        """
         vectors = materialize(usable_vectors(embeddings))
         n_rows, n_dimensions, largest_norm = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max("norm")).first()
         hashing, largest_norm = PStableHash((n_dimensions or 1) + 1, **hash_options), largest_norm or 1.0
+        padded = vectors.select("id", _fitted(hashing))
+        if "n_projections" not in hash_options:
+            hashing = sizing.refined(hashing, padded, n_rows, largest_norm)
 
         @F.arrow_udf("array<bigint>")
         def buckets(block: pa.Array) -> pa.Array:
@@ -69,10 +76,11 @@ class MultiprobeIndex:
             keys = hashing.buckets(np.column_stack([scaled, height]))
             return list_array(keys.ravel(), hashing.n_tables * np.arange(len(block) + 1))
 
-        padded = vectors.select("id", _fitted(hashing))
         return cls(materialize(padded.withColumn("buckets", buckets("vector"))), n_rows, largest_norm, hashing)
 
-    def search(self, queries: DataFrame, k: int, recall: float = 0.95, max_probes_per_table: int = 256) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, recall: float = RECALL, max_probes_per_table: int = MAX_PROBES_PER_TABLE
+    ) -> DataFrame:
         """The ``k`` best found for each of the ``usable_vectors`` of the queries, leaving out the query's own id.
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product
@@ -101,10 +109,7 @@ class MultiprobeIndex:
         hashing, largest_norm = self.hashing, self.largest_norm
 
         def plan(vectors: np.ndarray, floors: np.ndarray) -> pa.Array:
-            norms = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(float).tiny)
-            directions = np.pad(vectors / norms[:, None], ((0, 0), (0, 1)))
-            cosines = np.where(np.isfinite(floors), floors, 0) / norms / largest_norm
-            keys, found = hashing.probes(directions, np.sqrt(np.maximum(2 - 2 * cosines, 0)), per_table)
+            keys, found = hashing.probes_for_scores(vectors, floors / largest_norm, per_table)
             n_probes = np.full(len(keys), keys.shape[1])
             if recall is not None:
                 hopeless = (found[:, -1] < recall) | np.isinf(floors)

@@ -25,6 +25,12 @@ class PStableHash:
     width: float = 3.0
     seed: int = 0
 
+    @property
+    def unrelated_collision(self) -> float:
+        """The chance that one projection puts two points at a right angle into the same slot."""
+        ratio = self.width / 2
+        return math.erf(ratio) + math.expm1(-(ratio**2)) / (ratio * math.sqrt(math.pi))
+
     def buckets(self, points: np.ndarray) -> np.ndarray:
         """The bucket of each point (rows) in each table (columns)."""
         slots = np.floor(self._positions(points)).astype(np.int64)
@@ -61,6 +67,18 @@ class PStableHash:
         found = -np.expm1(np.cumsum(np.take_along_axis(gains, order, -1), axis=-1))
         return np.take_along_axis(keys.reshape(len(points), -1), order, -1), found
 
+    def probes_for_scores(
+        self, queries: np.ndarray, scores: np.ndarray, per_table: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``probes`` for points that have these inner products with the queries, which lack the last coordinate.
+
+        A score that is not finite stands for an unrelated point.
+        """
+        norms = np.maximum(np.linalg.norm(queries, axis=1), np.finfo(float).tiny)
+        directions = np.pad(queries / norms[:, None], ((0, 0), (0, 1)))
+        cosines = np.where(np.isfinite(scores), scores, 0) / norms
+        return self.probes(directions, np.sqrt(np.maximum(2 - 2 * cosines, 0)), per_table)
+
     def _positions(self, points: np.ndarray) -> np.ndarray:
         """The projections in units of the width, by point, table and projection."""
         directions, shifts = self._projections

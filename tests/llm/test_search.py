@@ -4,6 +4,7 @@ import pytest
 from skyledger.llm.queries import nearest_embeddings
 from skyledger.llm.search.index import MultiprobeIndex, recall_against
 from skyledger.llm.search.pstable import PStableHash
+from skyledger.llm.search.sizing import Sizing
 from skyledger.llm.tables import read_corpus_table
 from skyledger.sources.tables import literal_table
 from tests.llm.corpora import with_clashing_columns
@@ -57,6 +58,28 @@ def test_uneven_norms_and_a_vector_with_thousands_of_copies(spark, as_if_huge):
     assert recall_against(index.search(queries, 10), exact) >= 0.9
 
 
+def test_unrelated_points_share_a_slot_as_often_as_estimated():
+    hashing = PStableHash(2, n_tables=20_000, n_projections=1)
+    one, other = hashing.buckets(np.eye(2))
+    assert (one == other).mean() == pytest.approx(hashing.unrelated_collision, abs=0.01)
+
+
+def test_a_table_that_outgrows_its_buckets_gets_finer_ones_and_keeps_its_recall(spark):
+    random = np.random.default_rng(2)
+    vectors = unit(np.repeat(random.normal(size=(150, 32)), 40, axis=0) + 0.2 * random.normal(size=(6000, 32)))
+    rows, sizing = embeddings(spark, enumerate(vectors.tolist())), Sizing(bucket_rows=1)
+    index, queries = MultiprobeIndex.build(rows, sizing), rows.where("vec_id % 50 = 0")
+    assert index.hashing.n_projections >= PStableHash.n_projections + 5
+    assert recall_against(index.search(queries, 20), index.exact_search(queries, 20)) >= 0.9
+    assert MultiprobeIndex.build(rows, sizing, n_projections=7).hashing.n_projections == 7
+
+
+def test_buckets_stay_coarse_where_finer_ones_would_hide_the_neighbours(spark):
+    vectors = unit(np.random.default_rng(3).normal(size=(2000, 64)))
+    index = MultiprobeIndex.build(embeddings(spark, enumerate(vectors.tolist())), Sizing(bucket_rows=1))
+    assert index.hashing.n_projections == PStableHash.n_projections
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0]), (2, [2.0, 5.0]), (3, [-1.0, 1.0]), (3, [-3.0, 0.0])]
