@@ -13,7 +13,7 @@ from skyledger.functions.sphere import grid_floor
 from skyledger.operators.aggregates import counts_of
 from skyledger.operators.joins import join_on_key
 from skyledger.plans.sky.objects import latest_objects
-from skyledger.sinks.filesystem import child_names, make_folder, require_absent
+from skyledger.sinks.filesystem import make_folder, require_absent
 from skyledger.sinks.scratch import materialize, store
 from skyledger.sinks.text import saved_lines, write_line_folders
 from skyledger.sources.exports import KEY, is_joinable, keyed_lines
@@ -45,15 +45,19 @@ def export_chunks(forced_lines: DataFrame, object_lines: DataFrame, output: str)
     chunked = materialize(join_on_key(keyed, _chunks(object_lines), KEY, "left").fillna(NO_POSITION, "chunk_id"))
 
     write_line_folders(chunked, "line_text", f"{output}/chunks", ["chunk_id", "source_table"])
-    for chunk, table in product(child_names(spark, f"{output}/chunks"), exports):
-        make_folder(spark, f"{output}/chunks/{chunk}/source_table={table}")
     store(lines.where(~is_joinable()), f"{output}/quarantine")
 
     from_table = {name: F.col("source_table") == name for name in exports}
     per_key = chunked.groupBy("chunk_id", KEY).agg(*counts_of(from_table))
     n_lines = [F.sum(f"n_{name}").alias(f"n_{name}") for name in exports]
     n_pairs = F.sum(F.col("n_forced_lines") * F.col("n_object_lines")).alias("n_pairs")
-    return store(per_key.groupBy("chunk_id").agg(*n_lines, n_pairs), f"{output}/manifest")
+    manifest = materialize(per_key.groupBy("chunk_id").agg(*n_lines, n_pairs))
+
+    # A chunk that lacks one export gets an empty folder for it. The sky has under 700 chunks.
+    for chunk, table in product(manifest.collect(), exports):
+        if not chunk[f"n_{table}"]:
+            make_folder(spark, f"{output}/chunks/chunk_id={chunk.chunk_id}/source_table={table}")
+    return store(manifest, f"{output}/manifest")
 
 
 def chunked_lines(spark: SparkSession, output: str) -> DataFrame:

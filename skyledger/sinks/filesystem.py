@@ -12,7 +12,8 @@ log = logging.getLogger(__name__)
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path as that takes it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Naming the class at once takes one call to the JVM instead of one per package.
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
