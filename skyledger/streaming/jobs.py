@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.aggregates import EXACT_TOTAL
-from skyledger.operators.joins import StandingSide
+from skyledger.operators.joins import StandingSide, join_on_key
 from skyledger.plans.catalog.cuts import STANDARD_CUTS, CatalogCuts, count_and_save_ids
 from skyledger.plans.folders.report import report_line
 from skyledger.plans.folders.scan import sum_text_files
 from skyledger.plans.folders.sums import sum_files
 from skyledger.plans.photometry.incremental import join_history
 from skyledger.plans.photometry.join import forced_records, joined_line, object_records
-from skyledger.sinks.filesystem import exists, publish_once
+from skyledger.sinks.filesystem import child_names, exists, publish_once
 from skyledger.sinks.keyed_table import KeyedTable
-from skyledger.sinks.scratch import materialize
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import EXPOSURE_ID, KEY, MEASUREMENT, measurements
 from skyledger.sources.layout import parse_lines
 from skyledger.sources.listing import literal_path
+from skyledger.sources.tables import fingerprint
 from skyledger.sources.text import empty_files
 
 
@@ -128,19 +128,57 @@ class FolderSumStream(FileSumStream):
 
 
 class JoinExportStream(StreamJob):
-    """Joins arriving measurement lines with a complete object export and appends to ``pairs``."""
+    """Joins arriving measurement lines with an object export that is fixed while it runs, and appends to ``pairs``.
+
+    The join fields of both are kept in ``measurements`` and ``objects``. If the export has grown since the
+    last run, its n-th addition first meets the earlier measurements, as batch -n. An export that has lost
+    lines is refused, because appended pairs cannot be taken back.
+    """
+
+    _SCHEMAS = {"measurements": f"{KEY} string, psf_flux string", "objects": f"{KEY} string, ra string, decl string"}
 
     def __init__(self, spark: SparkSession, output: str, object_lines: DataFrame) -> None:
         super().__init__(spark, output)
-        self._objects = StandingSide(materialize(object_records(object_lines)), [KEY])
+        self._take_in(object_records(object_lines))
+        self._objects = StandingSide(self._records("objects", self._batches("objects")), [KEY])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        pairs = self._objects.join(forced_records(batch)).withColumn("joined_line", joined_line())
-        _append_lines(pairs, "joined_line", f"{self.output}/pairs", batch_no)
+        publish_once(self.spark, f"{self.output}/measurements/batch={batch_no}", forced_records(batch).write.parquet)
+        self._append(self._objects.join(self._records("measurements", [batch_no])), batch_no)
 
     def result(self) -> DataFrame:
         return saved_lines(self.spark, f"{self.output}/pairs", "joined_line string").drop("batch")
 
+    def _take_in(self, objects: DataFrame) -> None:
+        """Store the object records that earlier runs did not have, after completing what a stopped one left."""
+        if additions := self._batches("objects"):
+            self._pair_with_earlier(max(additions))
+            known = self._records("objects", additions)
+            if fingerprint(known) == fingerprint(objects):
+                return
+            if not known.exceptAll(objects).isEmpty():
+                raise ValueError(f"object lines that {self.output} was joined with are gone; use a new output")
+            objects = objects.exceptAll(known)
+        publish_once(self.spark, f"{self.output}/objects/batch={len(additions)}", objects.write.parquet)
+        self._pair_with_earlier(len(additions))
+
+    def _pair_with_earlier(self, addition: int) -> None:
+        """Join added objects with the finished batches. An unfinished one meets them when it is done again."""
+        finished = self._batches("pairs")
+        if addition and -addition not in finished:
+            earlier = self._records("measurements", [batch_no for batch_no in finished if batch_no >= 0])
+            self._append(join_on_key(earlier, self._records("objects", [addition]), KEY), -addition)
+
+    def _append(self, pairs: DataFrame, batch_no: int) -> None:
+        _append_lines(pairs.withColumn("joined_line", joined_line()), "joined_line", f"{self.output}/pairs", batch_no)
+
+    def _batches(self, table: str) -> list[int]:
+        return [int(name.removeprefix("batch=")) for name in child_names(self.spark, f"{self.output}/{table}")]
+
+    def _records(self, table: str, batches: list[int]) -> DataFrame:
+        folders = [f"{self.output}/{table}/batch={batch_no}" for batch_no in batches]
+        return self.spark.read.schema(self._SCHEMAS[table]).parquet(*folders)
+
 
 class TwoSidedJoinStream(StreamJob):
     """Appends a pair to ``pairs`` as soon as both its lines are there, if delivered ``within`` each other.

@@ -13,6 +13,7 @@ from tests.support.awkward import ID_BOUND
 from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan
 from tests.support.settings import settings
 from tests.support.sql import SQL
+from tests.support.stops import stopped_after_write
 from tests.support.tables import catalog_line, delivered, line_table, march, write_tables
 
 
@@ -38,6 +39,25 @@ def test_a_stream_follows_its_table_from_one_file_to_four(spark, tmp_path, outpu
         assert_matches_sql(QUERIES[name](spark, str(growing), output), SQL[name], so_far)
 
 
+def test_late_objects_meet_each_measurement_once_across_stops_and_lost_ones_are_refused(spark, tmp_path, output):
+    def run(*object_lines):
+        write_tables(tmp_path, object_lines=delivered("o", object_lines))
+        (tables / "object_lines.parquet").write_bytes((tmp_path / "object_lines.parquet").read_bytes())
+        return QUERIES["stream_join_export"](spark, str(tables), output)
+
+    (tables := tmp_path / "tables").mkdir()
+    write_tables(tables, forced_lines=delivered("f", ["a;1;1", "a;2;2", "a;3;3"]))
+    # The first stop leaves a batch stored but not joined, and the second does so to an addition of objects.
+    with stopped_after_write(6):
+        run("a;5;5")
+    with stopped_after_write(2):
+        run("a;5;5", "a;5;5")
+    expected = [(f"a;{flux};{position}",) for flux in "123" for position in ("5;5", "5;5", "6;6")]
+    assert_same_rows(run("a;5;5", "a;5;5", "a;6;6"), expected)
+    with pytest.raises(ValueError, match="are gone"):
+        run("a;5;5", "a;6;6")
+
+
 def test_a_later_call_appends_the_pairs_of_new_deliveries(spark, tmp_path, output):
     QUERIES["join_incremental_append"](spark, write_tables(tmp_path, **deliveries(1)), output)
     pairs = QUERIES["join_incremental_append"](spark, write_tables(tmp_path, **deliveries(1, 20)), output)

@@ -22,7 +22,7 @@ STOPS = {
     "join_incremental_append": [2, 2, 2],
     "stream_cut_report": [1, 3, 3],
     "stream_file_sums": [3, 2],
-    "stream_join_export": [4],
+    "stream_join_export": [4, 2],
     "stream_two_sided_join": [4, 2],
     "stream_daily_deliveries": [3],
     "stream_object_flux_totals": [3],
