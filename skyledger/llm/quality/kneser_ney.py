@@ -8,13 +8,12 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.llm.common.arrays import find, run_bounds
-from skyledger.llm.quality.vocabulary import TOKEN_BITS, TOKEN_MASK
-
-SUMMARY_SCHEMA = "level bigint, language bigint, item bigint, n bigint"
+from skyledger.llm.common.arrays import find, owners_of, row_sums
+from skyledger.llm.quality.vocabulary import pair_keys, split_tokens
 
 # The discounts for counts of 0, 1, 2, and 3 or more, where too few n-grams are known to estimate them.
 _USUAL_DISCOUNTS = np.array([0, 0.5, 1.0, 1.5])
@@ -31,87 +30,82 @@ def modified_discounts(n_with_count: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The ``discounts`` by level from 1, language and count, and the ``unigrams``' probabilities by language."""
+    """The ``discounts`` by level from 1, language and count, and the ``unigrams``' probabilities by token."""
 
     discounts: dict[int, np.ndarray]
     unigrams: np.ndarray
+    token_bounds: np.ndarray
 
     @classmethod
-    def from_summaries(cls, summaries: pa.Table, n_outcomes: np.ndarray) -> Self:
-        """Estimate both from the sum of all shards' ``summary``, given each language's number of tokens."""
-
-        def table(level: int, n_items: int) -> np.ndarray:
-            rows, counts = summaries.to_pandas().query(f"level == {level}"), np.zeros((len(n_outcomes), n_items), int)
-            counts[rows["language"], rows["item"]] = rows["n"]
-            return counts
+    def from_summary(cls, summary: pa.Table, token_bounds: np.ndarray) -> Self:
+        """Estimate both from the result of ``summarise``, given the bounds of each language's tokens."""
+        level, language, item, n = (summary[name].to_numpy() for name in ("level", "language", "item", "n"))
+        owners, n_outcomes = owners_of(token_bounds), np.diff(token_bounds) - 1
+        continuations = np.zeros(len(owners), np.int64)
+        continuations[item[level == 1]] = n[level == 1]
 
-        continuations = table(1, n_outcomes.max(initial=0) + 1)
-        n_with_count = {1: np.stack([(continuations == count).sum(axis=1) for count in range(5)], axis=1)}
-        n_with_count |= {level: table(level, 5) for level in (2, 3)}
-        discounts = {level: np.reshape([*map(modified_discounts, n)], (-1, 4)) for level, n in n_with_count.items()}
+        n_with_count = np.zeros((4, len(n_outcomes), 5), np.int64)
+        n_with_count[1] = np.column_stack([row_sums(continuations == count, token_bounds) for count in range(5)])
+        n_with_count[level[level > 1], language[level > 1], item[level > 1]] = n[level > 1]
+        discounts = {own: np.reshape([*map(modified_discounts, n_with_count[own])], (-1, 4)) for own in (1, 2, 3)}
 
-        given_up = np.take_along_axis(discounts[1], np.minimum(continuations, 3), axis=1)
-        total = np.maximum(continuations.sum(axis=1, keepdims=True), 1)
-        kept = (continuations - given_up) / total
-        return cls(discounts, kept + (1 - kept.sum(axis=1, keepdims=True)) / n_outcomes[:, None])
+        given_up = discounts[1][owners, np.minimum(continuations, 3)]
+        kept = (continuations - given_up) / np.maximum(row_sums(continuations, token_bounds), 1)[owners]
+        spread = (1 - row_sums(kept, token_bounds, np.float64)) / n_outcomes
+        return cls(discounts, kept + spread[owners], token_bounds)
 
 
 class _Level:
     """The bigrams or trigrams of a shard: what each keeps of its count, and what each context leaves to the rest."""
 
-    def __init__(self, level: int, grams: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> None:
-        self._context_mask = ~(TOKEN_MASK << (level - 2) * TOKEN_BITS)
-        self._grams = grams
-        context, self._contexts = pd.factorize(grams & self._context_mask, sort=True, size_hint=len(grams) // 4)
-        given_up = smoothing.discounts[level][grams >> level * TOKEN_BITS, np.minimum(counts, 3)]
+    def __init__(
+        self, level: int, contexts: np.ndarray, last: np.ndarray, counts: np.ndarray, smoothing: Smoothing
+    ) -> None:
+        self._contexts, context = np.unique(contexts, return_inverse=True)
+        given_up = smoothing.discounts[level][split_tokens(last, smoothing.token_bounds)[0], np.minimum(counts, 3)]
         totals = np.bincount(context, counts)
         self._left = np.bincount(context, given_up) / totals
-        self._kept = np.subtract(counts, given_up, out=given_up)
-        self._kept /= totals[context]
+        ascending = np.argsort(grams := pair_keys(context, last))
+        self._grams, self._kept = grams[ascending], ((counts - given_up) / totals[context])[ascending]
 
-    def interpolate(self, grams: np.ndarray, probabilities: np.ndarray) -> None:
+    def interpolate(self, contexts: np.ndarray, last: np.ndarray, probabilities: np.ndarray) -> None:
         """Turn the probabilities from the level below into this level's."""
-        found, context = find(self._contexts, grams & self._context_mask)
+        found, context = find(self._contexts, contexts)
         probabilities[found] *= self._left[context]
-        found, gram = find(self._grams, grams)
-        probabilities[found] += self._kept[gram]
+        seen, gram = find(self._grams, pair_keys(context, last[found]))
+        probabilities[found[seen]] += self._kept[gram]
 
 
 class ShardModel:
     """The probabilities of the trigrams, seen or not, whose middle token belongs to one shard."""
 
     def __init__(self, trigrams: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> None:
+        first, middle, last = trigrams
+        bigrams, continuations = np.unique(pair_keys(middle, last), return_counts=True)
         self._unigrams = smoothing.unigrams
-        self._bigrams = _Level(2, *_continuations(trigrams), smoothing)
-        self._trigrams = _Level(3, trigrams, counts, smoothing)
+        self._bigrams = _Level(2, *np.divmod(bigrams, 1 << 32), continuations, smoothing)
+        self._trigrams = _Level(3, pair_keys(middle, first), last, counts, smoothing)
 
     def probabilities(self, trigrams: np.ndarray) -> np.ndarray:
         """The probability of each trigram's last token after its first two."""
-        bigrams = trigrams >> TOKEN_BITS
-        probabilities = self._unigrams[bigrams >> 2 * TOKEN_BITS, bigrams & TOKEN_MASK]
-        self._bigrams.interpolate(bigrams, probabilities)
-        self._trigrams.interpolate(trigrams, probabilities)
+        first, middle, last = trigrams
+        probabilities = self._unigrams[last]
+        self._bigrams.interpolate(middle, last, probabilities)
+        self._trigrams.interpolate(pair_keys(middle, first), last, probabilities)
         return probabilities
 
 
-def summary(trigrams: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """What a shard's sorted trigrams add to the shared statistics, as rows of ``SUMMARY_SCHEMA``.
+def summarise(counts: DataFrame) -> DataFrame:
+    """The statistics that all shards share, from a row (``language``, ``middle``, ``last``, ``n``) per trigram.
 
-    At level 1, ``n`` distinct bigrams end in the token ``item``. Above, ``n`` n-grams have the count ``item``.
+    At ``level`` 1, ``n`` distinct bigrams end in the token ``item``. Above, ``n`` n-grams have the count ``item``.
     """
-    bigrams, continuations = _continuations(trigrams)
-    items = {1: (bigrams >> 2 * TOKEN_BITS, bigrams & TOKEN_MASK)}
-    for level, grams, n in ((2, bigrams, continuations), (3, trigrams, counts)):
-        items[level] = (grams[n <= 4] >> level * TOKEN_BITS, n[n <= 4])
-    tables = []
-    for level, (language, item) in items.items():
-        keys, n = np.unique(language << TOKEN_BITS | item, return_counts=True)
-        columns = {"level": np.full(len(n), level), "language": keys >> TOKEN_BITS, "item": keys & TOKEN_MASK, "n": n}
-        tables.append(pa.table(columns))
-    return pa.concat_tables(tables)
-
-
-def _continuations(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bigrams in which sorted trigrams end, and after how many distinct tokens each was seen."""
-    bounds = run_bounds(trigrams >> TOKEN_BITS)
-    return trigrams[bounds[:-1]] >> TOKEN_BITS, np.diff(bounds)
+
+    def items(grams: DataFrame, by_level: dict[int, Column]) -> DataFrame:
+        levels = [F.struct(F.lit(level).alias("level"), item.alias("item")) for level, item in by_level.items()]
+        return grams.select("language", F.inline(F.array(*levels)))
+
+    bigrams = counts.groupBy("language", "middle", "last").agg(F.count("*").alias("n"))
+    both = items(bigrams, {1: F.col("last").cast("bigint"), 2: F.col("n")}).union(items(counts, {3: F.col("n")}))
+    needed = both.where((F.col("level") == 1) | (F.col("item") <= 4))
+    return needed.groupBy("level", "language", "item").agg(F.count("*").alias("n"))

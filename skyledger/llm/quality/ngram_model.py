@@ -1,45 +1,60 @@
 """A trigram model per language whose counts stay in shards, and perplexity by a join with them.
 
-No task holds the whole model. A document's trigrams travel to the shards with their counts, and sums
-of log probabilities travel back. A row per trigram would be several times the corpus in size, so
-what one task has for another goes in sorted, compressed packets, both ways.
+No task holds all counts; tasks share only a key and a unigram probability per word. A document's
+trigrams travel to the shards with their counts, and sums of log probabilities travel back. A row per
+trigram would be several times the corpus in size, so trigrams are shuffled in array columns.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
+from functools import partial, reduce
 from math import ceil
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from skyledger.llm.common.arrays import bounds_of, mix, positions_by_value, run_bounds
-from skyledger.llm.common.counting import UNDETERMINED, language_number, languages_of, merged, task_tallies
+from skyledger.llm.common.arrays import bounds_of, list_array, mix, positions_by_value, release_memory
+from skyledger.llm.common.counting import UNDETERMINED, language_number, languages_of, merged
 from skyledger.llm.common.frames import Batches, probe_cells
 from skyledger.llm.common.texts import block_slices, whole_text
-from skyledger.llm.quality.kneser_ney import SUMMARY_SCHEMA, ShardModel, Smoothing, summary
-from skyledger.llm.quality.packets import TALLY_SCHEMA, dealt_tally, pack, tally_packet, unpack, unpacked_tallies
-from skyledger.llm.quality.vocabulary import TOKEN_BITS, TRIGRAM_BITS, Vocabulary, learn_vocabulary, words_per_token
+from skyledger.llm.quality.kneser_ney import ShardModel, Smoothing, summarise
+from skyledger.llm.quality.packets import TALLY_SCHEMA, dealt_tally, unpacked_tallies
+from skyledger.llm.quality.vocabulary import (
+    STUTTER,
+    TRIGRAM_PARTS,
+    Vocabulary,
+    learn_vocabulary,
+    pair_keys,
+    split_tokens,
+    words_per_token,
+)
 from skyledger.operators.skew import shuffle_tasks
 from skyledger.sinks.scratch import materialize
 
-# A posting is a trigram followed by the number of its document within the packet.
-_DOCUMENT_BITS = 64 - TRIGRAM_BITS
-_DOCUMENT_MASK = (1 << _DOCUMENT_BITS) - 1
-_PACKET_BLOCK_BYTES = 8 << 20
+_TRIGRAM_ARRAYS = ", ".join(f"{part} array<int>" for part in TRIGRAM_PARTS)
+_OCCURRENCES_SCHEMA = f"shard int, {_TRIGRAM_ARRAYS}, language array<smallint>"
+_COUNTS_SCHEMA = f"shard int, {_TRIGRAM_ARRAYS}, n array<bigint>"
+# A posting is a trigram and its document, which is a position in the row's keys.
+_POSTINGS_SCHEMA = f"cell int, {_TRIGRAM_ARRAYS}, document array<smallint>, keys array<bigint>"
+
+_BLOCK_BYTES = 8 << 20
+_BLOCK_DOCUMENTS = np.iinfo(np.int16).max
 _REPLY_DOCUMENTS = 1 << 19
-# Packets are this much denser than the rows for which a session's shuffles are sized, so they need fewer tasks.
+# Arrays are this much denser than the rows for which a session's shuffles are sized, so they need fewer tasks.
 _PACKING_GAIN = 4
+# Shards answer in so many turns. Each reads the texts anew, and only its own postings are on disk at a time.
+_SCORING_TURNS = 4
 # Log probabilities are added as integers, so that a sum does not depend on the order of its parts.
 _UNITS_PER_NAT = 1e9
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Interpolated modified Kneser-Ney models of the ``languages``, with a row of ``counts`` per shard."""
+    """Interpolated modified Kneser-Ney models of the ``languages``, with a row of ``counts`` per trigram."""
 
     languages: list[str]
     vocabulary: Vocabulary
@@ -48,29 +63,32 @@ class NgramModel:
     shard_tokens: np.ndarray
 
     @classmethod
-    def train(cls, trusted: DataFrame, n_words: int = 8192, shard_text_bytes: int = 12 << 20) -> Self:
+    def train(cls, trusted: DataFrame, shard_text_bytes: int = 12 << 20) -> Self:
         """Count the trigrams of all rows (``text``, ``lang``), in a shard for every ``shard_text_bytes`` of text.
 
-        Each language knows its ``n_words`` most frequent words. A null language is ``und``, a null
+        Each language knows all words that its texts repeat. A null language is ``und``, a null
         text is empty, and repeated rows count again.
         """
         trusted, size = trusted.select(known_language(), whole_text("text").alias("text")), Observation()
         languages = languages_of(trusted)
         texts = trusted.select(language_number(languages), "text")
         measured = texts.observe(size, F.sum(F.octet_length("text")).alias("n_bytes"))
-        vocabulary = learn_vocabulary(measured, len(languages), n_words)
+        vocabulary = learn_vocabulary(measured, len(languages))
         n_shards = max(1, ceil(size.get["n_bytes"] / shard_text_bytes)) if len(vocabulary.keys) else 1
 
-        packets = texts.mapInArrow(partial(_count_packets, vocabulary, n_shards), TALLY_SCHEMA)
-        # A shard without counts still answers from the unigrams.
-        shards, nothing = trusted.sparkSession.range(n_shards, numPartitions=1), F.lit(pack(np.empty(0, np.int64)))
-        packets = packets.union(shards.select(F.col("id").cast("int"), nothing, nothing, F.lit(0)))
-        added = packets.repartitionById(n_shards, "target").mapInArrow(_add_counts, TALLY_SCHEMA)
-        counts = materialize(added.withColumnRenamed("target", "shard"))
-
-        summaries = counts.mapInArrow(_summarise, SUMMARY_SCHEMA).groupBy("level", "language", "item")
-        smoothing = Smoothing.from_summaries(summaries.agg(F.sum("n").alias("n")).toArrow(), vocabulary.n_outcomes)
-        shard_tokens = counts.select("shard", "total").toArrow().sort_by("shard")["total"].to_numpy()
+        occurrences = texts.mapInArrow(partial(_occurrences, vocabulary, n_shards), _OCCURRENCES_SCHEMA)
+        counts = materialize(
+            occurrences.repartitionById(n_shards, "shard")
+            .select("shard", F.inline(F.arrays_zip("language", *TRIGRAM_PARTS)))
+            .groupBy("shard", "language", *TRIGRAM_PARTS)
+            .agg(F.count("*").alias("n"))
+            # In the order of their bigrams, counts take less room in files and shuffles.
+            .sortWithinPartitions(F.shiftleft(F.col("middle").cast("bigint"), 32) + F.col("last"))
+        )
+
+        smoothing = Smoothing.from_summary(summarise(counts).toArrow(), vocabulary.token_bounds)
+        totals = dict(counts.groupBy("shard").agg(F.sum("n")).collect())
+        shard_tokens = np.array([totals.get(shard, 0) for shard in range(n_shards)])
         return cls(languages, vocabulary, smoothing, counts, shard_tokens)
 
     def log_perplexities(self, documents: DataFrame) -> DataFrame:
@@ -79,24 +97,36 @@ class NgramModel:
         Tokens are the words and the end of the text. A text without words or in a language without
         a model gives no row, and rows that share a key are scored as one text. Keys should be hashes.
         """
+        texts = documents.select(F.col("key").cast("bigint"), known_language(), whole_text("text").alias("text"))
+        texts = texts.select("key", "text", language_number(self.languages)).where(F.col("language") >= 0)
+        turns = np.array_split(np.arange(len(self.shard_tokens)), _SCORING_TURNS)
+        per_turn = [materialize(self._costs(texts, shards)) for shards in turns if len(shards)]
+        sums = reduce(lambda some, more: some.union(more), per_turn)
+        mean_cost = F.sum("cost") / F.sum("n") / _UNITS_PER_NAT
+        return sums.groupBy("key").agg(F.sum("n").alias("n_tokens"), mean_cost.alias("log_perplexity"))
+
+    def _costs(self, texts: DataFrame, shards: np.ndarray) -> DataFrame:
+        """Per ``key`` the number ``n`` of its trigrams that belong to some consecutive shards, and their ``cost``."""
         # A shard is copied to tasks in proportion to its tokens, which divides those of very frequent words.
         shares = self.shard_tokens / max(self.shard_tokens.sum(), 1)
-        n_tasks = shuffle_tasks(documents.sparkSession) / _PACKING_GAIN
-        cell_bounds = bounds_of(np.maximum(np.round(shares * n_tasks), 1))
-        first_cell, end_cell = (F.get(F.lit(cell_bounds), F.col("shard").cast("int") + step) for step in (0, 1))
-        counts = self.counts.withColumn("cell", F.explode(F.sequence(first_cell, end_cell - 1)))
+        n_tasks = shuffle_tasks(texts.sparkSession) / _PACKING_GAIN
+        cell_bounds = bounds_of(np.maximum(np.round(shares * n_tasks), 1) * np.isin(np.arange(len(shares)), shards))
+        first_cell, end_cell = (F.get(F.lit(cell_bounds), F.col("shard") + step) for step in (0, 1))
 
-        texts = documents.select(F.col("key").cast("bigint"), known_language(), whole_text("text").alias("text"))
-        packets = (
-            texts.select("key", "text", language_number(self.languages))
-            .where(F.col("language") >= 0)
-            .mapInArrow(partial(_postings, self.vocabulary, cell_bounds), "cell bigint, keys binary, postings binary")
+        lowest, highest = int(shards[0]), int(shards[-1])
+        counts = self.counts.where(F.col("shard").between(lowest, highest)).drop("language")
+        # A shard without counts still answers from the unigrams.
+        blanks = texts.sparkSession.range(lowest, highest + 1, numPartitions=1).selectExpr("int(id) AS shard")
+        copies = (
+            counts.mapInArrow(_count_arrays, _COUNTS_SCHEMA)
+            .unionByName(blanks, allowMissingColumns=True)
+            .withColumn("cell", F.explode(F.sequence(first_cell, end_cell - 1)))
         )
+        postings = texts.mapInArrow(partial(_postings, self.vocabulary, cell_bounds), _POSTINGS_SCHEMA)
         n_cells = int(cell_bounds[-1])
-        replies = probe_cells(counts, packets, n_cells, partial(_score, self.smoothing, n_cells), TALLY_SCHEMA)
+        replies = probe_cells(copies, postings, n_cells, partial(_score, self.smoothing, n_cells), TALLY_SCHEMA)
         sums = replies.repartitionById(n_cells, "target").mapInArrow(_add_costs, "key bigint, n bigint, cost bigint")
-        mean_cost = F.sum("cost") / F.sum("n") / _UNITS_PER_NAT
-        return sums.groupBy("key").agg(F.sum("n").alias("n_tokens"), mean_cost.alias("log_perplexity"))
+        return sums.groupBy("key").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"))
 
 
 def known_language() -> Column:
@@ -105,69 +135,89 @@ def known_language() -> Column:
 
 
 def _shards(trigrams: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each of some sorted trigrams, by language and middle token."""
-    bounds = run_bounds(histories := trigrams >> 2 * TOKEN_BITS)
-    return np.repeat((mix(histories[bounds[:-1]]) % n_shards).astype(np.min_scalar_type(n_shards)), np.diff(bounds))
+    """The shard of each trigram, by its middle token."""
+    return (mix(trigrams[1]) % n_shards).astype(np.min_scalar_type(n_shards))
 
 
-def _count_packets(vocabulary: Vocabulary, n_shards: int, batches: Batches) -> Batches:
-    for trigrams, counts in task_tallies(batches, vocabulary.training_trigrams):
-        yield from dealt_tally(_shards(trigrams, n_shards), trigrams, counts)
+def _array_row(target: str, number: int, trigrams: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """One row for a shard or cell, with the parts of its trigrams and further values as arrays."""
+    arrays = dict(zip(TRIGRAM_PARTS, trigrams)) | more
+    columns = {name: list_array(values, bounds_of([len(values)])) for name, values in arrays.items()}
+    return pa.record_batch({target: pa.array([number], pa.int32())} | columns)
 
 
-def _add_counts(batches: Batches) -> Batches:
-    """Add up a task's packets, which are those of one shard."""
-    for first in batches:
-        for trigrams, counts in merged(unpacked_tallies(chain([first], batches))):
-            yield tally_packet(first["target"][0].as_py(), trigrams, counts)
+def _flat(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return pc.list_flatten(rows[name]).to_numpy()
 
 
-def _summarise(batches: Batches) -> Batches:
-    for trigrams, counts in unpacked_tallies(batches):
-        yield from summary(trigrams, counts).to_batches()
+def _flat_trigrams(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.stack([_flat(rows, part) for part in TRIGRAM_PARTS])
 
 
-def _postings(vocabulary: Vocabulary, cell_bounds: np.ndarray, batches: Batches) -> Batches:
+def _block_trigrams(
+    vocabulary: Vocabulary, is_wanted: np.ndarray, batches: Batches
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Blocks of rows, their trigrams of the wanted shards in the order of the bigrams, and the row of each."""
     for batch in batches:
-        for rows in block_slices(batch["text"], _PACKET_BLOCK_BYTES, 1 << _DOCUMENT_BITS):
+        for rows in block_slices(batch["text"], _BLOCK_BYTES, _BLOCK_DOCUMENTS):
             block, parts = batch[rows], []
             for part in block_slices(block["text"]):
                 trigrams, owners = vocabulary.trigrams(block["text"][part], block["language"][part].to_numpy())
-                parts.append((trigrams << _DOCUMENT_BITS | owners + part.start).view(np.uint64))
-            yield from _packets(np.sort(np.concatenate(parts)), block["key"].to_numpy(), cell_bounds)
+                wanted = np.flatnonzero(is_wanted[_shards(trigrams, len(is_wanted))])
+                parts.append((trigrams.take(wanted, axis=1), owners[wanted] + part.start))
+            trigrams, owners = map(np.hstack, zip(*parts))
+            order = np.argsort(pair_keys(*trigrams[1:]))
+            yield block, trigrams.take(order, axis=1), owners[order]
+    release_memory()
+
+
+def _occurrences(vocabulary: Vocabulary, n_shards: int, batches: Batches) -> Batches:
+    """The trigrams to learn from. Stutters are left out, or a long one would be the least surprising text."""
+    for _, trigrams, _ in _block_trigrams(vocabulary, np.ones(n_shards, bool), batches):
+        languages, last = split_tokens(trigrams[2], vocabulary.token_bounds)
+        trigrams, languages = trigrams[:, last != STUTTER], languages[last != STUTTER].astype(np.int16)
+        for shard, own in positions_by_value(_shards(trigrams, n_shards)):
+            yield _array_row("shard", shard, trigrams[:, own], language=languages[own])
 
 
-def _packets(postings: np.ndarray, keys: np.ndarray, cell_bounds: np.ndarray) -> Batches:
-    """Deal sorted postings out. A cell depends on trigram and key alone, so a repeated task deals alike."""
-    shards = _shards(postings >> _DOCUMENT_BITS, len(cell_bounds) - 1)
-    cells = cell_bounds[shards] + keys[postings & _DOCUMENT_MASK] % np.diff(cell_bounds)[shards]
-    for cell, own in positions_by_value(cells.astype(np.min_scalar_type(cell_bounds[-1]))):
-        documents = postings[own] & _DOCUMENT_MASK
-        present = np.bincount(documents.view(np.int64), minlength=len(keys)) > 0
-        renumbered = postings[own] - documents + (np.cumsum(present, dtype=np.uint64) - 1)[documents]
-        packet = {"cell": cell, "keys": keys[present].astype("<i8").tobytes(), "postings": pack(renumbered)}
-        yield pa.RecordBatch.from_pylist([packet])
+def _count_arrays(batches: Batches) -> Batches:
+    for batch in batches:
+        trigrams = np.stack([batch[part].to_numpy() for part in TRIGRAM_PARTS])
+        for shard, own in positions_by_value(batch["shard"].to_numpy()):
+            yield _array_row("shard", shard, trigrams[:, own], n=batch["n"].to_numpy()[own])
+
+
+def _postings(vocabulary: Vocabulary, cell_bounds: np.ndarray, batches: Batches) -> Batches:
+    """Deal postings to the shards with cells. A cell depends on trigram and key alone, so a retry deals alike."""
+    n_cells = np.diff(cell_bounds)
+    for block, trigrams, owners in _block_trigrams(vocabulary, n_cells > 0, batches):
+        keys, shards = block["key"].to_numpy(), _shards(trigrams, len(n_cells))
+        cells = cell_bounds[shards] + keys[owners] % n_cells[shards]
+        for cell, own in positions_by_value(cells.astype(np.min_scalar_type(cell_bounds[-1]))):
+            present = np.bincount(owners[own], minlength=len(keys)) > 0
+            documents = (np.cumsum(present, dtype=np.int16) - 1)[owners[own]]
+            yield _array_row("cell", cell, trigrams.take(own, axis=1), document=documents, keys=keys[present])
 
 
 def _score(smoothing: Smoothing, n_targets: int, counts: pa.Table, batches: Batches) -> Batches:
-    model = ShardModel(*next(unpacked_tallies(counts.to_batches())), smoothing)
-    per_packet = (
-        (np.frombuffer(keys.as_py(), "<i8"), _document_costs(model, unpack(postings.as_py())))
-        for batch in batches
-        for keys, postings in zip(batch["keys"], batch["postings"])
+    per_row = (
+        (costs["key"].to_numpy(), np.column_stack([costs["n"], costs["cost"]]))
+        for costs in _document_costs(smoothing, counts, batches)
     )
-    for keys, sums in merged(per_packet, emit_from=_REPLY_DOCUMENTS):
+    for keys, sums in merged(per_row, emit_from=_REPLY_DOCUMENTS):
         yield from dealt_tally(mix(keys) % n_targets, keys, sums)
 
 
-def _document_costs(model: ShardModel, postings: np.ndarray) -> np.ndarray:
-    """For each document of a packet, the number of its postings and the sum of their negated log probabilities."""
-    documents, bounds = (postings & _DOCUMENT_MASK).view(np.int64), run_bounds(postings >> _DOCUMENT_BITS)
-    trigrams = (postings[bounds[:-1]] >> _DOCUMENT_BITS).view(np.int64)
-    costs = np.rint(np.log(words_per_token(trigrams) / model.probabilities(trigrams)) * _UNITS_PER_NAT)
-    sums = np.zeros(documents.max() + 1, np.int64)
-    np.add.at(sums, documents, np.repeat(costs.astype(np.int64), np.diff(bounds)))
-    return np.column_stack([np.bincount(documents), sums])
+def _document_costs(smoothing: Smoothing, counts: pa.Table, batches: Batches) -> Batches:
+    """For each document of a cell, the number of its postings and the sum of their negated log probabilities."""
+    model = ShardModel(_flat_trigrams(counts), _flat(counts, "n"), smoothing)
+    for row in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
+        trigrams, documents, keys = _flat_trigrams(row), _flat(row, "document"), _flat(row, "keys")
+        _, last = split_tokens(trigrams[2], smoothing.token_bounds)
+        costs = np.rint(np.log(words_per_token(last) / model.probabilities(trigrams)) * _UNITS_PER_NAT)
+        sums = np.zeros(len(keys), np.int64)
+        np.add.at(sums, documents, costs.astype(np.int64))
+        yield pa.record_batch({"key": keys, "n": np.bincount(documents), "cost": sums})
 
 
 def _add_costs(batches: Batches) -> Batches:

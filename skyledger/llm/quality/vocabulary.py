@@ -1,7 +1,7 @@
 """The tokens of the quality language model, and a text's trigrams as integers.
 
-A language's most frequent words are tokens of their own. Any other word is one of many that share
-the token of their shape, so the model judges how a text is written and not what it is about.
+Every word that a language's training text repeats is a token of its own, however many there are.
+A word seen once or never has the token of its shape, so the former teach what to expect of the latter.
 """
 
 import string
@@ -14,15 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.common.arrays import owners_of, ranges
-from skyledger.llm.common.counting import LANGUAGE_BITS, count_keys, most_frequent
+from skyledger.llm.common.arrays import bounds_of, owners_of, ranges
+from skyledger.llm.common.counting import LANGUAGE_BITS, count_keys
 from skyledger.llm.common.texts import Words, byte_classes
 
-# A trigram is (language, middle token, last token, first token), from the high bits to the low ones.
-# In this order the trigrams of one bigram, and the bigrams of one history, sort together.
-TOKEN_BITS = 14
-TOKEN_MASK = (1 << TOKEN_BITS) - 1
-TRIGRAM_BITS = LANGUAGE_BITS + 3 * TOKEN_BITS
+# Trigrams are the columns of an array with these rows. In them, tokens are numbered through all languages.
+TRIGRAM_PARTS = ("first", "middle", "last")
 
 # A shape is the class of a word's first byte, that of its last byte, and one of four lengths.
 _BYTE_CLASS = byte_classes(
@@ -39,7 +36,6 @@ _N_CLASSES, _N_LENGTHS, _LENGTH_STEP = 8, 4, 4
 # A word said for the third time in a row, or more, has the shape STUTTER.
 START, END, STUTTER, FIRST_SHAPE = range(4)
 FIRST_WORD = FIRST_SHAPE + _N_CLASSES * _N_CLASSES * _N_LENGTHS
-MAX_WORDS = TOKEN_MASK + 1 - FIRST_WORD
 # A shape's probability is divided between so many words, or a text of unknown words would look ordinary.
 WORDS_PER_SHAPE = 1000
 
@@ -48,7 +44,7 @@ _HASH_BITS = 63 - LANGUAGE_BITS
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The keys of the words, by language and falling frequency. A key is a language's number and a word's hash."""
+    """The ascending keys of the words. A key is a language's number and a word's hash."""
 
     keys: np.ndarray
     n_languages: int
@@ -58,6 +54,11 @@ class Vocabulary:
         """How many tokens each language can predict: all but ``START``."""
         return FIRST_WORD - 1 + np.bincount(self.keys >> _HASH_BITS, minlength=self.n_languages)
 
+    @cached_property
+    def token_bounds(self) -> np.ndarray:
+        """The bounds of each language's tokens, when they are numbered through all languages."""
+        return bounds_of(self.n_outcomes + 1)
+
     def tokens(self, texts: pa.Array, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A token per word, and the bounds of each text's."""
         words = Words.of(texts)
@@ -82,15 +83,8 @@ class Vocabulary:
         framed[(firsts + n_words)[n_words > 0]] = END
         at = np.flatnonzero(framed != START)
         owners = np.repeat(np.arange(len(texts)), n_words + (n_words > 0))
-        trigrams = languages[owners]
-        for step_back in (1, 0, 2):
-            trigrams = trigrams << TOKEN_BITS | framed[at - step_back]
-        return trigrams, owners
-
-    def training_trigrams(self, texts: pa.Array, languages: np.ndarray) -> np.ndarray:
-        """The trigrams to learn from. Stutters are left out, or a long one would be the least surprising text."""
-        trigrams, _ = self.trigrams(texts, languages)
-        return trigrams[trigrams >> TOKEN_BITS & TOKEN_MASK != STUTTER]
+        framed = (framed + np.repeat(self.token_bounds[languages], n_words + 3)).astype(np.int32)
+        return np.stack([framed[at - step_back] for step_back in (2, 1, 0)]), owners
 
     @cached_property
     def _word_tokens(self) -> pd.Series:
@@ -98,21 +92,27 @@ class Vocabulary:
         return pd.Series(FIRST_WORD + np.arange(len(self.keys)) - np.searchsorted(languages, languages), self.keys)
 
 
-def learn_vocabulary(texts: DataFrame, n_languages: int, n_words: int) -> Vocabulary:
-    """Take up to ``n_words`` per language from rows (``text``, ``language``). Words seen once stay shapes."""
-    if n_words > MAX_WORDS:
-        raise ValueError(f"a language can have at most {MAX_WORDS} words, got {n_words}")
+def learn_vocabulary(texts: DataFrame, n_languages: int) -> Vocabulary:
+    """Take all words that rows (``text``, ``language``) repeat within a language. Words seen once stay shapes."""
     counts = count_keys(texts, lambda block, languages: _word_keys(Words.of(block), languages))
-    repeated = counts.where(F.col("n") > 1).withColumn("language", F.shiftright("key", _HASH_BITS))
-    words = most_frequent(repeated, n_words).toArrow()
-    ranked = words.sort_by([("language", "ascending"), ("n", "descending"), ("key", "ascending")])
-    return Vocabulary(ranked["key"].to_numpy(), n_languages)
+    repeated = counts.where(F.col("n") > 1).select("key").toArrow()
+    return Vocabulary(np.sort(repeated["key"].to_numpy()), n_languages)
+
+
+def split_tokens(tokens: np.ndarray, token_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For tokens numbered through all languages, each one's language and its number within that."""
+    languages = np.searchsorted(token_bounds, tokens, "right") - 1
+    return languages, tokens - token_bounds[languages]
+
+
+def words_per_token(tokens: np.ndarray) -> np.ndarray:
+    """How many equally likely words each of a language's tokens stands for."""
+    return np.where((tokens >= STUTTER) & (tokens < FIRST_WORD), WORDS_PER_SHAPE, 1)
 
 
-def words_per_token(trigrams: np.ndarray) -> np.ndarray:
-    """How many equally likely words the last token of each trigram stands for."""
-    last = trigrams >> TOKEN_BITS & TOKEN_MASK
-    return np.where((last >= STUTTER) & (last < FIRST_WORD), WORDS_PER_SHAPE, 1)
+def pair_keys(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """One integer for each pair of 32-bit numbers, which sorts as the pair does."""
+    return major.astype(np.int64) << 32 | minor
 
 
 def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:

@@ -43,7 +43,7 @@ def test_discounts_follow_the_counts_of_counts():
 
 
 def test_sharded_perplexities_equal_the_textbook_recursion(spark):
-    model = NgramModel.train(documents(spark, TRUSTED), n_words=150, shard_text_bytes=40_000)
+    model = NgramModel.train(documents(spark, TRUSTED), shard_text_bytes=40_000)
     assert len(model.shard_tokens) > 2
 
     def trigrams(text, lang):
@@ -66,6 +66,20 @@ def test_sharded_perplexities_equal_the_textbook_recursion(spark):
     assert_same_rows(model.log_perplexities(keyed), expected)
 
 
+def test_every_repeated_word_keeps_its_counts_however_many_there_are(spark):
+    # The words are made up for the test. All have one shape, and they need more than 16 bits to be told apart.
+    words = [f"w{number:06}x" for number in range(70_020)]
+    texts = [" ".join(words[start : start + 20]) for start in range(0, len(words), 20)]
+    *known, unseen = texts
+    model = NgramModel.train(numbered(spark, [" ".join(known)] * 2 + ["once"]), shard_text_bytes=250_000)
+    assert len(model.vocabulary.keys) == 70_000
+
+    rows = [(key, text, "ka") for key, text in enumerate([known[-1], " ".join(known[-1].split()[::-1]), unseen])]
+    scores = model.log_perplexities(literal_table(spark, rows, "key bigint, text string, lang string"))
+    in_order, backwards, unknown = (row.log_perplexity for row in scores.orderBy("key").collect())
+    assert in_order + 5 < backwards < unknown - 5
+
+
 def test_junk_is_rejected_and_odd_rows_get_their_verdicts(spark):
     kept = [(1, prose(900), "ka"), (1, prose(900), "ka"), (None, prose(901, lang="öl"), "öl"), (2, "unjudged", None)]
     junk = [prose(902).replace(" ", "$$$ "), prose(903).upper(), "kaka " * 80, None, "", " \n", ODD_TEXTS[-1]]
