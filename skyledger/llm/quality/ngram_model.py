@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.llm.common.arrays import bounds_of, list_array, mix, positions_by_value, release_memory
-from skyledger.llm.common.counting import UNDETERMINED, language_number, languages_of, merged
+from skyledger.llm.common.counting import UNDETERMINED, language_number, languages_of
 from skyledger.llm.common.frames import Batches, probe_cells
 from skyledger.llm.common.texts import block_slices, whole_text
 from skyledger.llm.quality.kneser_ney import ShardModel, Smoothing, summarise
-from skyledger.llm.quality.packets import TALLY_SCHEMA, dealt_tally, unpacked_tallies
 from skyledger.llm.quality.vocabulary import (
     STUTTER,
     TRIGRAM_PARTS,
@@ -40,10 +39,10 @@ _OCCURRENCES_SCHEMA = f"shard int, {_TRIGRAM_ARRAYS}, language array<smallint>"
 _COUNTS_SCHEMA = f"shard int, {_TRIGRAM_ARRAYS}, n array<bigint>"
 # A posting is a trigram and its document, which is a position in the row's keys.
 _POSTINGS_SCHEMA = f"cell int, {_TRIGRAM_ARRAYS}, document array<smallint>, keys array<bigint>"
+_COSTS_SCHEMA = "key bigint, n bigint, cost bigint"
 
 _BLOCK_BYTES = 8 << 20
 _BLOCK_DOCUMENTS = np.iinfo(np.int16).max
-_REPLY_DOCUMENTS = 1 << 19
 # Arrays are this much denser than the rows for which a session's shuffles are sized, so they need fewer tasks.
 _PACKING_GAIN = 4
 # Shards answer in so many turns. Each reads the texts anew, and only its own postings are on disk at a time.
@@ -124,8 +123,7 @@ class NgramModel:
         )
         postings = texts.mapInArrow(partial(_postings, self.vocabulary, cell_bounds), _POSTINGS_SCHEMA)
         n_cells = int(cell_bounds[-1])
-        replies = probe_cells(copies, postings, n_cells, partial(_score, self.smoothing, n_cells), TALLY_SCHEMA)
-        sums = replies.repartitionById(n_cells, "target").mapInArrow(_add_costs, "key bigint, n bigint, cost bigint")
+        sums = probe_cells(copies, postings, n_cells, partial(_document_costs, self.smoothing), _COSTS_SCHEMA)
         return sums.groupBy("key").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"))
 
 
@@ -199,15 +197,6 @@ def _postings(vocabulary: Vocabulary, cell_bounds: np.ndarray, batches: Batches)
             yield _array_row("cell", cell, trigrams.take(own, axis=1), document=documents, keys=keys[present])
 
 
-def _score(smoothing: Smoothing, n_targets: int, counts: pa.Table, batches: Batches) -> Batches:
-    per_row = (
-        (costs["key"].to_numpy(), np.column_stack([costs["n"], costs["cost"]]))
-        for costs in _document_costs(smoothing, counts, batches)
-    )
-    for keys, sums in merged(per_row, emit_from=_REPLY_DOCUMENTS):
-        yield from dealt_tally(mix(keys) % n_targets, keys, sums)
-
-
 def _document_costs(smoothing: Smoothing, counts: pa.Table, batches: Batches) -> Batches:
     """For each document of a cell, the number of its postings and the sum of their negated log probabilities."""
     model = ShardModel(_flat_trigrams(counts), _flat(counts, "n"), smoothing)
@@ -218,8 +207,3 @@ def _document_costs(smoothing: Smoothing, counts: pa.Table, batches: Batches) ->
         sums = np.zeros(len(keys), np.int64)
         np.add.at(sums, documents, costs.astype(np.int64))
         yield pa.record_batch({"key": keys, "n": np.bincount(documents), "cost": sums})
-
-
-def _add_costs(batches: Batches) -> Batches:
-    for keys, sums in merged(unpacked_tallies(batches, row_shape=(2,)), emit_from=_REPLY_DOCUMENTS):
-        yield pa.record_batch({"key": keys, "n": sums[:, 0], "cost": sums[:, 1]})

@@ -80,6 +80,20 @@ def test_every_repeated_word_keeps_its_counts_however_many_there_are(spark):
     assert in_order + 5 < backwards < unknown - 5
 
 
+def test_counts_postings_and_partial_sums_reach_spark_as_typed_columns(spark, monkeypatch):
+    rows, schemas = documents(spark, TRUSTED[:4]), []
+    map_in_arrow = type(rows).mapInArrow
+
+    def recording(*arguments):
+        result = map_in_arrow(*arguments)
+        schemas.append(result.schema.simpleString())
+        return result
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recording)
+    assert NgramModel.train(rows).log_perplexities(rows.withColumn("key", F.xxhash64("text"))).count() == 4
+    assert schemas and not any("binary" in schema for schema in schemas)
+
+
 def test_junk_is_rejected_and_odd_rows_get_their_verdicts(spark):
     kept = [(1, prose(900), "ka"), (1, prose(900), "ka"), (None, prose(901, lang="öl"), "öl"), (2, "unjudged", None)]
     junk = [prose(902).replace(" ", "$$$ "), prose(903).upper(), "kaka " * 80, None, "", " \n", ODD_TEXTS[-1]]
