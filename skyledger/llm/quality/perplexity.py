@@ -12,6 +12,8 @@ from skyledger.sinks.scratch import materialize, materialize_counted
 
 # Quantiles come from a histogram of log perplexities with this many steps per nat.
 _STEPS_PER_NAT = 1000
+# Band b holds the texts of 2^b tokens up to twice that, and the last band all longer ones too.
+_LAST_BAND = 20
 
 
 def document_key() -> Column:
@@ -30,15 +32,15 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PerplexityLimit:
-    """A document may have ``slack`` times the perplexity of the ``quantile`` of held-out text in its language.
+    """A log perplexity may exceed the ``quantile`` of comparable held-out texts by their interquartile range.
 
-    The mean over few tokens is uncertain, so its logarithm may exceed that by ``noise`` over the root
-    of their number. How much is rejected thus follows how much junk there is, not a fixed share.
+    Comparable texts have the document's language and band of lengths. The nearest bands are added
+    until there are ``min_texts``. A language with fewer in all uses those of all languages, each
+    taken relative to the level of its own. Short texts thus get as much room as trusted ones need.
     """
 
     quantile: float = 0.95
-    slack: float = 1.5
-    noise: float = 10.0
+    min_texts: int = 40
 
 
 def classify_by_perplexity(
@@ -70,28 +72,48 @@ def classify_by_perplexity(
         texts = texts.unionByName(sparse_join(held_out, foreign_keys, ["key"], "left_semi"))
     scores = materialize(model.log_perplexities(texts))
 
-    # There is a row for each of the model's languages at most.
-    usual = F.broadcast(_quantiles(held_out_keys.join(scores, "key"), limit.quantile))
-    max_perplexity = limit.slack * F.exp(F.col("quantile") + limit.noise / F.sqrt("n_tokens"))
+    # There is a row for each band and each of the model's languages at most.
+    limits = F.broadcast(_limits(held_out_keys.join(scores, "key"), limit))
     within_limit = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))
     return (
-        rows.join(scores, "key", "left")
-        .join(usual, "lang", "left")
-        .withColumns({"perplexity": F.exp("log_perplexity"), "max_perplexity": max_perplexity})
+        rows.join(scores.select("*", _band()), "key", "left")
+        .join(limits, ["lang", "band"], "left")
+        .withColumn("perplexity", F.exp("log_perplexity"))
         .withColumn("kept", F.col("has_words") & within_limit)
         .select("doc_id", "key", "lang", "perplexity", "max_perplexity", "kept")
     )
 
 
-def _quantiles(scores: DataFrame, share: float) -> DataFrame:
-    """Per ``lang`` the least step of ``log_perplexity`` up to which texts hold this share of the tokens."""
-    language = Window.partitionBy("lang")
-    share_reached = F.sum("n_tokens").over(language.orderBy("step")) / F.sum("n_tokens").over(language)
-    return (
-        scores.groupBy("lang", F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT).alias("step"))
-        .agg(F.sum("n_tokens").alias("n_tokens"))
-        .withColumn("share", share_reached)
-        .where(F.col("share") >= share)
-        .groupBy("lang")
-        .agg((F.min("step") / _STEPS_PER_NAT).alias("quantile"))
+def _band() -> Column:
+    return F.least(F.length(F.bin("n_tokens")) - 1, F.lit(_LAST_BAND)).alias("band")
+
+
+def _limits(scores: DataFrame, limit: PerplexityLimit) -> DataFrame:
+    """The ``max_perplexity`` per ``lang`` and ``band``, from held-out (``lang``, ``n_tokens``, ``log_perplexity``)."""
+    step = F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT).alias("step")
+    histogram = materialize(
+        scores.groupBy("lang", _band(), step).agg(F.count("*").alias("n_texts"), F.sum("n_tokens").alias("n_tokens"))
+    )
+    # The pool null holds the texts of all languages.
+    levels = histogram.groupBy("lang").agg(
+        F.ceil(F.percentile("step", limit.quantile, F.col("n_tokens"))).alias("level"),
+        F.when(F.sum("n_texts") >= limit.min_texts, F.col("lang")).alias("own_pool"),
+    )
+    nearer = Window.partitionBy("pool", "target").orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)
+    high, lower_quartile, upper_quartile = (
+        F.percentile(F.col("step") - F.col("level"), share, F.col("n_texts")) for share in (limit.quantile, 0.25, 0.75)
+    )
+    allowances = (
+        histogram.join(F.broadcast(levels), "lang")
+        .withColumn("pool", F.explode(F.array("lang", F.lit(None))))
+        .withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(_LAST_BAND))))
+        .withColumn("distance", F.abs(F.col("band") - F.col("target")))
+        .withColumn("n_nearer", F.coalesce(F.sum("n_texts").over(nearer), F.lit(0)))
+        .where(F.col("n_nearer") < limit.min_texts)
+        .groupBy("pool", "target")
+        .agg((high + upper_quartile - lower_quartile).alias("allowance"))
+    )
+    max_perplexity = F.exp((F.col("level") + F.col("allowance")) / _STEPS_PER_NAT)
+    return allowances.join(F.broadcast(levels), F.col("pool").eqNullSafe(F.col("own_pool"))).select(
+        "lang", F.col("target").alias("band"), max_perplexity.alias("max_perplexity")
     )

@@ -103,6 +103,19 @@ def test_junk_is_rejected_and_odd_rows_get_their_verdicts(spark):
     assert_same_rows(verdicts.select("doc_id", "lang", "kept"), expected)
 
 
+def test_short_texts_get_only_the_room_that_trusted_ones_of_their_length_need(spark):
+    trusted = [(seed, prose(seed, 20 if seed % 2 else 300), "ka") for seed in range(1200)]
+    scarce = [(seed, prose(seed, 300, "öl"), "öl") for seed in range(60)]
+    kept = [(1, prose(2001, 20), "ka"), (2, prose(2002, 300), "ka"), (3, prose(2003, 20, "öl"), "öl")]
+    # Made up for the test: prose that ends in words of random letters.
+    junk = [(4, prose(2004, 12) + " qzx wvjh xkq zzpf jqw vxk hqzj fwx", "ka")]
+    verdicts = classify_by_perplexity(documents(spark, kept + junk), documents(spark, trusted + scarce))
+    short, long, borrowed, garbled = verdicts.orderBy("doc_id").collect()
+    assert short.kept and long.kept and borrowed.kept and not garbled.kept
+    assert long.max_perplexity < short.max_perplexity < 4 * long.max_perplexity
+    assert borrowed.max_perplexity is not None
+
+
 @pytest.mark.parametrize("texts", [[], ["some words", None]])
 def test_without_trusted_text_nothing_with_words_is_rejected(spark, texts):
     verdicts = classify_by_perplexity(numbered(spark, texts), numbered(spark, texts[1:]))
