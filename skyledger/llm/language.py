@@ -11,7 +11,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.common.arrays import ArrayCache, find, positions_by_value, row_sums, run_bounds, struct_array
@@ -36,7 +36,8 @@ class _Level:
     counts: np.ndarray
     contexts: np.ndarray
     totals: np.ndarray
-    n_symbols: np.ndarray
+    # The weight of an escape: the number of distinct bytes seen, and the counts of those pruned.
+    escapes: np.ndarray
     # How often the next shorter context saw this one's bytes, which an escape from this one rules out.
     excluded: np.ndarray
 
@@ -48,8 +49,11 @@ class ContextTree:
     levels: tuple[_Level, ...]
 
     @classmethod
-    def from_counts(cls, keys: np.ndarray, counts: np.ndarray, order: int) -> Self:
-        """Build the tree from the sorted keys of one language's nodes, which include the suffixes of all grams."""
+    def from_counts(cls, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, order: int) -> Self:
+        """Build the tree from the sorted keys of one language's nodes, which include the suffixes of all grams.
+
+        A node's total is that of its context before any pruning: all counts, and one for each distinct byte.
+        """
         levels = []
         for length in range(order + 1):
             rows = keys % (1 << _LANGUAGE_SHIFT) >> _GRAM_BITS == length
@@ -59,8 +63,8 @@ class ContextTree:
                 in_shorter = levels[-1].counts[np.searchsorted(levels[-1].grams, grams & _mask(length))]
             bounds = run_bounds(grams >> 8)
             contexts = grams[bounds[:-1]] >> 8
-            totals, excluded = row_sums(n, bounds), row_sums(in_shorter, bounds)
-            levels.append(_Level(grams, n, contexts, totals, np.diff(bounds), excluded))
+            total, excluded = totals[rows][bounds[:-1]], row_sums(in_shorter, bounds)
+            levels.append(_Level(grams, n, contexts, total, total - row_sums(n, bounds), excluded))
         return cls(tuple(levels))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
@@ -73,8 +77,8 @@ class ContextTree:
             in_context, context = find(level.contexts, suffixes >> 8)
             seen, gram = find(level.grams, suffixes[in_context])
             rows = uncoded[in_context]
-            weight = level.n_symbols[context]
-            total = level.totals[context] - excluded[rows] + weight
+            weight = level.escapes[context]
+            total = level.totals[context] - excluded[rows]
             weight[seen] = level.counts[gram]
             probability[rows] *= weight / total
             excluded[rows] = level.excluded[context]
@@ -130,11 +134,12 @@ class LanguageIdentifier:
         )
 
 
-def train_identifier(documents: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -> LanguageIdentifier:
+def train_identifier(documents: DataFrame, order: int = 4, max_nodes: int | None = None) -> LanguageIdentifier:
     """Count the contexts of all rows (``text``, ``lang``). Rows without either teach nothing; repeats count.
 
-    The languages share ``max_nodes`` equally and lose their rarest contexts beyond that. This
-    bounds the model, which every task gets, at 48 bytes per node.
+    Every task gets the model, which takes up to 48 bytes per node. All nodes are kept unless
+    ``max_nodes`` is given. The languages then share it equally and lose their rarest nodes beyond
+    that, whose counts go to the escapes of their contexts.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}, got {order}")
@@ -149,11 +154,14 @@ def train_identifier(documents: DataFrame, order: int = 4, max_nodes: int = 1_00
     key, language = F.col("key"), F.shiftright("key", _LANGUAGE_SHIFT)
     suffixes = [key.bitwiseAND(-1 << _LANGUAGE_SHIFT | _mask(n + 1)) + (n << _GRAM_BITS) for n in range(order + 1)]
     counts = longest.select(F.explode(F.array(*suffixes)).alias("key"), "n").groupBy("key").agg(F.sum("n").alias("n"))
-    frequent = most_frequent(counts.withColumn("language", language), max_nodes // max(len(languages), 1))
-    keys, n = (column.to_numpy() for column in frequent.select("key", "n").toArrow().columns)
+    # A context has at most 256 nodes.
+    nodes = counts.withColumn("total", F.sum(F.col("n") + 1).over(Window.partitionBy(F.shiftright("key", 8))))
+    if max_nodes is not None:
+        nodes = most_frequent(nodes.withColumn("language", language), max_nodes // max(len(languages), 1))
+    keys, n, totals = (column.to_numpy() for column in nodes.select("key", "n", "total").toArrow().columns)
     ascending = np.argsort(keys)
     trees = {
-        languages[number]: ContextTree.from_counts(keys[ascending[own]], n[ascending[own]], order)
+        languages[number]: ContextTree.from_counts(*(column[ascending[own]] for column in (keys, n, totals)), order)
         for number, own in positions_by_value(keys[ascending] >> _LANGUAGE_SHIFT)
     }
     return LanguageIdentifier(trees, order)

@@ -65,6 +65,21 @@ def test_a_pruned_tree_keeps_its_bound_and_is_still_a_distribution(training_rows
             assert np.exp2(-tree.code_lengths(int.from_bytes(context) << 8 | np.arange(256))).sum() == pytest.approx(1)
 
 
+def test_pruning_leaves_the_code_lengths_of_the_surviving_longest_grams_unchanged(training_rows, identifier):
+    for lang, tree in train_identifier(training_rows, ORDER, max_nodes=600).trees.items():
+        grams = tree.levels[ORDER].grams
+        assert len(grams) and tree.code_lengths(grams) == pytest.approx(identifier.trees[lang].code_lengths(grams))
+
+
+def test_no_node_is_lost_among_many_languages(spark):
+    # Made up for the test: random letters, which have many distinct contexts.
+    text = np.random.default_rng(0).integers(ord("a"), ord("z"), 10_000, np.uint8).tobytes().decode()
+    rows = documents(spark, [(0, text, "wide"), *((1, "a", f"narrow {number}") for number in range(50))])
+    tree = train_identifier(rows, ORDER).trees["wide"]
+    nodes = {(context, byte) for contexts, byte in steps(text) for context in contexts}
+    assert sum(len(level.grams) for level in tree.levels) == len(nodes)
+
+
 def test_texts_without_letters_are_undetermined(spark, identifier):
     predictions = numbered(spark, ODD_TEXTS).select(identifier.predict("text").alias("p")).select("p.*").collect()
     for text, (lang, score, rate) in zip(ODD_TEXTS, predictions, strict=True):
