@@ -1,5 +1,7 @@
 """What a secret looks like."""
 
+from dataclasses import replace
+
 from skyledger.llm.privacy.spans import SpanRule
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal keys.
@@ -23,3 +25,6 @@ FORMAT_SECRET_RULES = (
 )
 
 SECRET_RULES = BASE_SECRET_RULES + FORMAT_SECRET_RULES
+
+# A mask covers only the value of an assignment. A report points at all of it, from the name on.
+REPORT_SECRET_RULES = tuple(replace(rule, whole_match=rule.kind == "assign") for rule in SECRET_RULES)

@@ -32,7 +32,8 @@ class SpanRule:
     A match is dropped, and its text is not tried again, if the group is shorter than ``min_chars``
     or ``accepts`` refuses it. The pattern must suit both Python and RE2. Where it fails, text that
     matches ``skip`` is passed over whole, which keeps long runs from taking quadratic time. Raise
-    ``revision`` when the logic of ``accepts`` changes.
+    ``revision`` when the logic of ``accepts`` changes. With ``whole_match`` the group is only
+    tested, and the span is that of the match.
     """
 
     kind: str
@@ -42,11 +43,14 @@ class SpanRule:
     accepts: Callable[[str], bool] = bool
     skip: str = ""
     revision: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """A name that changes whenever what the rule finds may change."""
         definition = repr((self.pattern, self.group, self.min_chars, self.skip, self.revision))
+        if self.whole_match:
+            definition += " whole match"
         return f"{self.kind}@{sha256(definition.encode()).hexdigest()[:12]}"
 
     def find(self, text: str) -> Iterator[Span]:
@@ -54,7 +58,7 @@ class SpanRule:
         for match in re.finditer(pattern, text, re.ASCII):
             value = match[self.group]
             if match.lastgroup != "skipped" and len(value) >= self.min_chars and self.accepts(value):
-                yield Span(self.kind, *match.span(self.group))
+                yield Span(self.kind, *match.span(0 if self.whole_match else self.group))
 
 
 def find_spans(texts: pa.Array, rules: Sequence[SpanRule]) -> list[list[Span]]:
