@@ -16,7 +16,8 @@ from skyledger.llm.common.frames import sparse_join, split_by_filter
 from skyledger.llm.dedup.leftovers import pairs_across_components
 from skyledger.llm.dedup.shingles import MinMaxHash, Similarity
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import join_census, join_on_key
+from skyledger.operators.joins import join_census, join_on_key, sized
+from skyledger.operators.skew import Census
 from skyledger.sinks.scratch import materialize, materialize_counted
 
 
@@ -34,19 +35,23 @@ def near_duplicate_groups(
     sketched = texts.select("doc_id", hashing.sketch("text", similarity).alias("sketch"))
     sketches = materialize(sketched.select("doc_id", "sketch.*"))
     originals, copy_links = _collapse_equal_sets(sketches)
-    followers = _followers(originals)
+    entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    # Every join by bucket takes some of these entries, so their census serves all.
+    buckets = join_census(entries, ["bucket"])
+    members = _members(entries, buckets)
+    followers = _followers(members, buckets)
 
-    contenders = followers.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
-    contender_texts = materialize(sparse_join(texts, contenders, ["doc_id"], "left_semi").distinct())
+    contender_texts = materialize(sparse_join(texts, members.select("doc_id"), ["doc_id"], "left_semi").distinct())
     sizes = F.col("n_shingles"), F.col("centre_shingles")
     spokes = followers.where(similarity.suffices(F.least(*sizes), *sizes))
     links = _confirmed(spokes.selectExpr("doc_id AS source", "centre AS target"), contender_texts, similarity)
     components = connected_components(materialize(links.unionByName(copy_links)))
 
-    unsettled, n_unsettled = materialize_counted(_unsettled(followers, components))
+    unsettled = contender_texts.join(_unsettled(followers, components, buckets), "doc_id")
+    unsettled, n_unsettled = materialize_counted(unsettled)
     if n_unsettled:
-        pairs = pairs_across_components(sparse_join(contender_texts, unsettled, ["doc_id"], "inner"), similarity)
-        more_links, n_more = materialize_counted(_confirmed(pairs, contender_texts, similarity))
+        pairs = pairs_across_components(unsettled, similarity)
+        more_links, n_more = materialize_counted(_confirmed(pairs, unsettled, similarity))
         if n_more:
             components = connected_components(more_links.union(components.select("node", "component")))
 
@@ -76,45 +81,51 @@ def _collapse_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), F.any_value("buckets").alias("buckets")
         )
     )
-    copied = originals.where(F.col("n_copies") > 1).selectExpr("digest", "doc_id AS target")
+    copied = sized(originals.where(F.col("n_copies") > 1).selectExpr("digest", "doc_id AS target"))
     links = join_on_key(linkable.selectExpr("digest", "doc_id AS source"), copied, "digest", "left")
     return originals, links.where(F.col("source") != F.col("target")).select("source", "target")
 
 
-def _followers(originals: DataFrame) -> DataFrame:
-    """The members of each ``bucket`` except its ``centre``: the one that meets the most others in all its buckets."""
-    entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+def _members(entries: DataFrame, buckets: Census) -> DataFrame:
+    """The entries that share their ``bucket``, with ``n_met``: how many others the document meets in all buckets."""
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
     likely_shared, _ = split_by_filter(entries, shared, ["bucket"])
-    members = materialize(
-        join_on_key(materialize(likely_shared), shared, "bucket", "left")
+    return materialize(
+        join_on_key(likely_shared, shared, "bucket", "left", [buckets])
         .where(F.col("count").isNotNull())
         .withColumn("n_met", F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id")))
     )
+
+
+def _followers(members: DataFrame, buckets: Census) -> DataFrame:
+    """The members of each ``bucket`` except its ``centre``: the one that meets the most others in all its buckets."""
     centres = (
         members.groupBy("bucket")
         .agg(F.max(F.struct("n_met", "doc_id", "n_shingles")).alias("best"))
         .selectExpr("bucket", "best.doc_id AS centre", "best.n_shingles AS centre_shingles")
     )
-    centred = join_on_key(members.select("bucket", "doc_id", "n_shingles"), centres, "bucket", "left")
+    centred = join_on_key(members.select("bucket", "doc_id", "n_shingles"), centres, "bucket", "left", [buckets])
     return materialize(centred.where(F.col("doc_id") != F.col("centre")))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs (``source``, ``target``) whose texts are similar."""
     with_texts = pairs = materialize(pairs.distinct())
+    ends = join_census(pairs.select(F.explode(F.array("source", "target")).alias("doc_id")), ["doc_id"])
     for end in ("source", "target"):
         end_texts = texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"{end}_text"))
-        with_texts = join_on_key(with_texts, end_texts, end, "left", [join_census(pairs, [end])])
+        with_texts = join_on_key(with_texts, end_texts, end, "left", [ends])
     return with_texts.where(similarity.holds("source_text", "target_text")).select("source", "target")
 
 
-def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
+def _unsettled(followers: DataFrame, components: DataFrame, buckets: Census) -> DataFrame:
     """The followers (``doc_id``, ``component_id``) that share a bucket with a follower of another component."""
     labelled = materialize(_with_component(followers.select("doc_id", "bucket"), components))
     is_mixed = F.min("component_id") != F.max("component_id")
     mixed = labelled.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
-    return join_on_key(labelled, mixed, "bucket", "left_semi").select("doc_id", "component_id").distinct()
+    in_mixed = join_on_key(labelled, mixed, "bucket", "left_semi", [buckets])
+    # Grouped by the id alone, the rows can meet their texts without another shuffle.
+    return in_mixed.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.dedup.shingles import Similarity
-from skyledger.operators.joins import join_on_key
+from skyledger.operators.joins import join_census, join_on_key
 from skyledger.sinks.scratch import materialize
 
 
@@ -24,17 +24,24 @@ def pairs_across_components(documents: DataFrame, similarity: Similarity) -> Dat
     as_smaller = as_larger.where(similarity.suffices(remaining, size, size)).selectExpr(
         "shingle", "doc_id AS target", "component_id AS other", "size AS other_size", "remaining AS other_remaining"
     )
+    census = join_census(as_larger, ["shingle"])
+
+    def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        # No side has more rows of a key than its shingle has in the census. If none is hot, no side needs counting.
+        if census.large_keys:
+            return join_on_key(materialize(left), materialize(right), keys)
+        return join_on_key(left, right, keys, censuses=[census, census])
 
     # A document first meets each component's best case, so members of one component never meet each other.
     best_cases = as_smaller.groupBy("shingle", "other").agg(
         F.min("other_size").alias("other_size"), F.max("other_remaining").alias("other_remaining")
     )
     hopeful = (
-        join_on_key(as_larger, materialize(best_cases), "shingle")
+        joined(as_larger, best_cases, ["shingle"])
         .where((F.col("component_id") != F.col("other")) & _can_be_similar(similarity))
         .select("shingle", "other", "doc_id", "size", "remaining")
     )
-    pairs = join_on_key(materialize(hopeful), as_smaller, ["shingle", "other"]).where(_can_be_similar(similarity))
+    pairs = joined(hopeful, as_smaller, ["shingle", "other"]).where(_can_be_similar(similarity))
     return pairs.selectExpr("doc_id AS source", "target")
 
 

@@ -1,6 +1,7 @@
 import re
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -11,8 +12,10 @@ from skyledger.llm.dedup.leftovers import pairs_across_components
 from skyledger.llm.dedup.shingles import MinMaxHash, Similarity
 from skyledger.llm.queries import near_duplicates
 from skyledger.llm.sql import NEAR_DUPLICATE_GROUPS
+from skyledger.operators import joins
 from tests.llm.corpora import ODD_TEXTS, corpus_sql, documents, numbered, prose
 from tests.support.compare import assert_same_rows
+from tests.support.settings import settings
 
 
 def counting(prefix, start, end):
@@ -55,6 +58,14 @@ def test_groups_equal_those_from_all_pairs(spark, as_if_huge):
     assert_same_rows(near_duplicate_groups(numbered(spark, texts)), plain_groups(texts))
 
 
+def test_shuffled_joins_share_their_searches_for_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "take_census", censuses := Mock(wraps=joins.take_census))
+    texts = difficult_texts()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(near_duplicate_groups(numbered(spark, texts)), plain_groups(texts))
+    assert censuses.call_count <= 6
+
+
 def test_the_query_matches_its_sql(spark, corpus_dir):
     assert_same_rows(near_duplicates(spark, corpus_dir), corpus_sql(NEAR_DUPLICATE_GROUPS, corpus_dir))
 
