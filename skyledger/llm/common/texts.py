@@ -98,11 +98,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word, the same in every block. Words are read eight bytes at a time."""
-        chunk_bounds = bounds_of((self.ends - self.starts + 7) >> 3)
-        word = owners_of(chunk_bounds)
-        at = (self.starts - 8 * chunk_bounds[:-1])[word] + 8 * np.arange(len(word))
-        to_end = (self.ends[word] - at).view(np.uint64)
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        chunks = eight_bytes[at] << (8 * (8 - np.minimum(to_end, 8)))
-        return row_sums(mix(mix(chunks) + to_end), chunk_bounds, np.uint64)
+
+        def chunk_hashes(at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            to_end = (ends - at).view(np.uint64)
+            return mix(mix(eight_bytes[at] << (8 * (8 - np.minimum(to_end, 8)))) + to_end)
+
+        # Most words end within their first eight bytes and need no ragged sum.
+        hashes, long = chunk_hashes(self.starts, self.ends), np.flatnonzero(self.ends - self.starts > 8)
+        starts, ends = self.starts[long] + 8, self.ends[long]
+        chunk_bounds = bounds_of((ends - starts + 7) >> 3)
+        word = owners_of(chunk_bounds)
+        at = (starts - 8 * chunk_bounds[:-1])[word] + 8 * np.arange(len(word))
+        hashes[long] += row_sums(chunk_hashes(at, ends[word]), chunk_bounds, np.uint64)
+        return hashes

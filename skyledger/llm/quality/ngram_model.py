@@ -1,8 +1,9 @@
 """A trigram model per language whose counts stay in shards, and perplexity by a join with them.
 
-No task holds all counts; tasks share only a key and a unigram probability per word. A document's
-trigrams travel to the shards with their counts, and sums of log probabilities travel back. A row per
-trigram would be several times the corpus in size, so trigrams are shuffled in array columns.
+No task holds all counts; tasks share only a key and a unigram probability per word. The trigrams of a
+block of documents travel to the shards with their counts. A log probability for each travels back, and
+the block adds them up by document. Nothing is made per document and shard, as both grow with the corpus.
+A row per trigram would be several times the corpus in size, so trigrams are shuffled in array columns.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -31,22 +33,25 @@ from skyledger.llm.quality.vocabulary import (
     split_tokens,
     words_per_token,
 )
+from skyledger.operators.joins import repeatable
 from skyledger.operators.skew import shuffle_tasks
 from skyledger.sinks.scratch import materialize
 
 _TRIGRAM_ARRAYS = ", ".join(f"{part} array<int>" for part in TRIGRAM_PARTS)
 _OCCURRENCES_SCHEMA = f"shard int, {_TRIGRAM_ARRAYS}, language array<smallint>"
 _COUNTS_SCHEMA = f"shard int, {_TRIGRAM_ARRAYS}, n array<bigint>"
-# A posting is a trigram and its document, which is a position in the row's keys.
-_POSTINGS_SCHEMA = f"cell int, {_TRIGRAM_ARRAYS}, document array<smallint>, keys array<bigint>"
+# A posting is a trigram and its document, which is a position in its block. One row of a block brings the keys.
+_ADDRESSES = "block bigint, document array<smallint>, keys array<bigint>"
+_POSTINGS_SCHEMA = f"cell int, {_TRIGRAM_ARRAYS}, {_ADDRESSES}"
+_ANSWERS_SCHEMA = f"{_ADDRESSES}, cost array<bigint>"
 _COSTS_SCHEMA = "key bigint, n bigint, cost bigint"
 
 _BLOCK_BYTES = 8 << 20
 _BLOCK_DOCUMENTS = np.iinfo(np.int16).max
 # Arrays are this much denser than the rows for which a session's shuffles are sized, so they need fewer tasks.
 _PACKING_GAIN = 4
-# Shards answer in so many turns. Each reads the texts anew, and only its own postings are on disk at a time.
-_SCORING_TURNS = 4
+# Shards answer in so many turns. Each reads the texts anew, and only its own postings and answers are on disk.
+_SCORING_TURNS = 6
 # Log probabilities are added as integers, so that a sum does not depend on the order of its parts.
 _UNITS_PER_NAT = 1e9
 
@@ -98,6 +103,8 @@ class NgramModel:
         """
         texts = documents.select(F.col("key").cast("bigint"), known_language(), whole_text("text").alias("text"))
         texts = texts.select("key", "text", language_number(self.languages)).where(F.col("language") >= 0)
+        # Answers name documents by their place in a block, so a repeated task must cut the same blocks.
+        texts = repeatable(texts)
         turns = np.array_split(np.arange(len(self.shard_tokens)), _SCORING_TURNS)
         per_turn = [materialize(self._costs(texts, shards)) for shards in turns if len(shards)]
         sums = reduce(lambda some, more: some.union(more), per_turn)
@@ -105,7 +112,7 @@ class NgramModel:
         return sums.groupBy("key").agg(F.sum("n").alias("n_tokens"), mean_cost.alias("log_perplexity"))
 
     def _costs(self, texts: DataFrame, shards: np.ndarray) -> DataFrame:
-        """Per ``key`` the number ``n`` of its trigrams that belong to some consecutive shards, and their ``cost``."""
+        """Per text its ``key``, the number ``n`` of its trigrams in some consecutive shards, and their ``cost``."""
         # A shard is copied to tasks in proportion to its tokens, which divides those of very frequent words.
         shares = self.shard_tokens / max(self.shard_tokens.sum(), 1)
         n_tasks = shuffle_tasks(texts.sparkSession) / _PACKING_GAIN
@@ -123,8 +130,8 @@ class NgramModel:
         )
         postings = texts.mapInArrow(partial(_postings, self.vocabulary, cell_bounds), _POSTINGS_SCHEMA)
         n_cells = int(cell_bounds[-1])
-        sums = probe_cells(copies, postings, n_cells, partial(_document_costs, self.smoothing), _COSTS_SCHEMA)
-        return sums.groupBy("key").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"))
+        answers = probe_cells(copies, postings, n_cells, partial(_answers, self.smoothing), _ANSWERS_SCHEMA)
+        return answers.groupBy("block").applyInArrow(_document_costs, _COSTS_SCHEMA)
 
 
 def known_language() -> Column:
@@ -132,15 +139,19 @@ def known_language() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
 
 
-def _shards(trigrams: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each trigram, by its middle token."""
-    return (mix(trigrams[1]) % n_shards).astype(np.min_scalar_type(n_shards))
+def _token_shards(vocabulary: Vocabulary, n_shards: int) -> np.ndarray:
+    """For each token, the shard of the trigrams that have it in the middle."""
+    return (mix(np.arange(vocabulary.token_bounds[-1])) % n_shards).astype(np.min_scalar_type(n_shards))
+
+
+def _arrays(**arrays: np.ndarray) -> dict[str, pa.ListArray]:
+    """The columns of one row that holds these arrays."""
+    return {name: list_array(values, bounds_of([len(values)])) for name, values in arrays.items()}
 
 
 def _array_row(target: str, number: int, trigrams: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
     """One row for a shard or cell, with the parts of its trigrams and further values as arrays."""
-    arrays = dict(zip(TRIGRAM_PARTS, trigrams)) | more
-    columns = {name: list_array(values, bounds_of([len(values)])) for name, values in arrays.items()}
+    columns = _arrays(**dict(zip(TRIGRAM_PARTS, trigrams)), **more)
     return pa.record_batch({target: pa.array([number], pa.int32())} | columns)
 
 
@@ -155,14 +166,14 @@ def _flat_trigrams(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 def _block_trigrams(
     vocabulary: Vocabulary, is_wanted: np.ndarray, batches: Batches
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Blocks of rows, their trigrams of the wanted shards in the order of the bigrams, and the row of each."""
+    """Blocks of rows, their trigrams with wanted middle tokens in the order of the bigrams, and the row of each."""
     for batch in batches:
         for rows in block_slices(batch["text"], _BLOCK_BYTES, _BLOCK_DOCUMENTS):
             block, parts = batch[rows], []
             for part in block_slices(block["text"]):
-                trigrams, owners = vocabulary.trigrams(block["text"][part], block["language"][part].to_numpy())
-                wanted = np.flatnonzero(is_wanted[_shards(trigrams, len(is_wanted))])
-                parts.append((trigrams.take(wanted, axis=1), owners[wanted] + part.start))
+                languages = block["language"][part].to_numpy()
+                trigrams, owners = vocabulary.trigrams(block["text"][part], languages, is_wanted)
+                parts.append((trigrams, owners + part.start))
             trigrams, owners = map(np.hstack, zip(*parts))
             order = np.argsort(pair_keys(*trigrams[1:]))
             yield block, trigrams.take(order, axis=1), owners[order]
@@ -171,10 +182,11 @@ def _block_trigrams(
 
 def _occurrences(vocabulary: Vocabulary, n_shards: int, batches: Batches) -> Batches:
     """The trigrams to learn from. Stutters are left out, or a long one would be the least surprising text."""
-    for _, trigrams, _ in _block_trigrams(vocabulary, np.ones(n_shards, bool), batches):
+    shards = _token_shards(vocabulary, n_shards)
+    for _, trigrams, _ in _block_trigrams(vocabulary, np.ones(len(shards), bool), batches):
         languages, last = split_tokens(trigrams[2], vocabulary.token_bounds)
         trigrams, languages = trigrams[:, last != STUTTER], languages[last != STUTTER].astype(np.int16)
-        for shard, own in positions_by_value(_shards(trigrams, n_shards)):
+        for shard, own in positions_by_value(shards[trigrams[1]]):
             yield _array_row("shard", shard, trigrams[:, own], language=languages[own])
 
 
@@ -188,22 +200,33 @@ def _count_arrays(batches: Batches) -> Batches:
 def _postings(vocabulary: Vocabulary, cell_bounds: np.ndarray, batches: Batches) -> Batches:
     """Deal postings to the shards with cells. A cell depends on trigram and key alone, so a retry deals alike."""
     n_cells = np.diff(cell_bounds)
-    for block, trigrams, owners in _block_trigrams(vocabulary, n_cells > 0, batches):
-        keys, shards = block["key"].to_numpy(), _shards(trigrams, len(n_cells))
+    token_shards = _token_shards(vocabulary, len(n_cells))
+    blocks = _block_trigrams(vocabulary, (n_cells > 0)[token_shards], batches)
+    for number, (block, trigrams, owners) in enumerate(blocks, TaskContext.get().partitionId() << 32):
+        keys, shards = block["key"].to_numpy(), token_shards[trigrams[1]]
         cells = cell_bounds[shards] + keys[owners] % n_cells[shards]
         for cell, own in positions_by_value(cells.astype(np.min_scalar_type(cell_bounds[-1]))):
-            present = np.bincount(owners[own], minlength=len(keys)) > 0
-            documents = (np.cumsum(present, dtype=np.int16) - 1)[owners[own]]
-            yield _array_row("cell", cell, trigrams.take(own, axis=1), document=documents, keys=keys[present])
+            row = _array_row("cell", cell, trigrams.take(own, axis=1), document=owners[own].astype(np.int16), keys=keys)
+            yield row.add_column(row.schema.get_field_index("document"), "block", pa.array([number], pa.int64()))
+            keys = keys[:0]
 
 
-def _document_costs(smoothing: Smoothing, counts: pa.Table, batches: Batches) -> Batches:
-    """For each document of a cell, the number of its postings and the sum of their negated log probabilities."""
+def _answers(smoothing: Smoothing, counts: pa.Table, batches: Batches) -> Batches:
+    """The rows of a cell's postings with a ``cost``, the negated log probability, in place of each trigram."""
     model = ShardModel(_flat_trigrams(counts), _flat(counts, "n"), smoothing)
+    n_words = words_per_token(split_tokens(np.arange(len(smoothing.unigrams)), smoothing.token_bounds)[1])
     for row in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
-        trigrams, documents, keys = _flat_trigrams(row), _flat(row, "document"), _flat(row, "keys")
-        _, last = split_tokens(trigrams[2], smoothing.token_bounds)
-        costs = np.rint(np.log(words_per_token(last) / model.probabilities(trigrams)) * _UNITS_PER_NAT)
-        sums = np.zeros(len(keys), np.int64)
-        np.add.at(sums, documents, costs.astype(np.int64))
-        yield pa.record_batch({"key": keys, "n": np.bincount(documents), "cost": sums})
+        trigrams, documents = _flat_trigrams(row), _flat(row, "document")
+        costs = np.rint(np.log(n_words[trigrams[2]] / model.probabilities(trigrams)) * _UNITS_PER_NAT)
+        # In order, the documents take next to no room in the shuffle.
+        order = np.argsort(documents, kind="stable")
+        answers = _arrays(document=documents[order], keys=_flat(row, "keys"), cost=costs[order].astype(np.int64))
+        yield pa.record_batch({"block": row["block"]} | answers)
+
+
+def _document_costs(answers: pa.Table) -> pa.Table:
+    """For each document of one block, the number of its answers and the sum of their costs."""
+    keys, documents = _flat(answers, "keys"), _flat(answers, "document")
+    n, sums = np.bincount(documents, minlength=len(keys)), np.zeros(len(keys), np.int64)
+    np.add.at(sums, documents, _flat(answers, "cost"))
+    return pa.table({"key": keys, "n": n, "cost": sums}).filter(n > 0)

@@ -69,7 +69,7 @@ def classify_by_perplexity(
     foreign_keys, n_foreign = materialize_counted(held_out_keys.join(rows, "key", "left_anti"))
     texts = documents.drop("doc_id")
     if n_foreign:
-        texts = texts.unionByName(sparse_join(held_out, foreign_keys, ["key"], "left_semi"))
+        texts = texts.unionByName(materialize(sparse_join(held_out, foreign_keys, ["key"], "left_semi")))
     scores = materialize(model.log_perplexities(texts))
 
     # There is a row for each band and each of the model's languages at most.

@@ -63,33 +63,38 @@ class Vocabulary:
         """A token per word, and the bounds of each text's."""
         words = Words.of(texts)
         keys = _word_keys(words, languages)
-        classes = _BYTE_CLASS[words.data[words.starts]] * _N_CLASSES + _BYTE_CLASS[words.data[words.ends - 1]]
-        lengths = np.minimum((words.ends - words.starts) // _LENGTH_STEP, _N_LENGTHS - 1)
-        tokens = FIRST_SHAPE + classes * _N_LENGTHS + lengths
-        at = self._word_tokens.index.get_indexer(keys)
-        tokens[at >= 0] = self._word_tokens.to_numpy()[at[at >= 0]]
+        at = self._word_index.get_indexer(keys)
+        first_words = self.token_bounds[languages] - FIRST_WORD * languages
+        tokens, unknown = at + np.repeat(FIRST_WORD - first_words, np.diff(words.bounds)), np.flatnonzero(at < 0)
+        starts, ends = words.starts[unknown], words.ends[unknown]
+        classes = _BYTE_CLASS[words.data[starts]] * _N_CLASSES + _BYTE_CLASS[words.data[ends - 1]]
+        lengths = np.minimum((ends - starts) // _LENGTH_STEP, _N_LENGTHS - 1)
+        tokens[unknown] = FIRST_SHAPE + classes * _N_LENGTHS + lengths
         repeats = np.zeros(len(keys) + 1, bool)
         repeats[1:-1] = keys[1:] == keys[:-1]
         repeats[words.bounds] = False
         tokens[np.flatnonzero(repeats[1:] & repeats[:-1]) + 1] = STUTTER
         return tokens, words.bounds
 
-    def trigrams(self, texts: pa.Array, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A trigram for every word and for the end of every text with words, and the number of each one's text."""
+    def trigrams(self, texts: pa.Array, languages: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The trigrams whose middle token ``is_wanted``, and the number of each one's text.
+
+        In all there is a trigram for every word and for the end of every text with words.
+        """
         tokens, bounds = self.tokens(texts, languages)
         n_words, firsts = np.diff(bounds), bounds[:-1] + 3 * np.arange(len(texts)) + 2
-        framed = np.full(len(tokens) + 3 * len(texts), START)
+        framed = np.full(len(tokens) + 3 * len(texts), START, np.int32)
         framed[ranges(firsts, n_words)] = tokens
         framed[(firsts + n_words)[n_words > 0]] = END
-        at = np.flatnonzero(framed != START)
-        owners = np.repeat(np.arange(len(texts)), n_words + (n_words > 0))
-        framed = (framed + np.repeat(self.token_bounds[languages], n_words + 3)).astype(np.int32)
-        return np.stack([framed[at - step_back] for step_back in (2, 1, 0)]), owners
+        is_predicted = framed != START
+        framed += np.repeat(self.token_bounds[languages].astype(np.int32), n_words + 3)
+        at = np.flatnonzero(is_predicted[2:] & is_wanted.take(framed[1:-1]))
+        owners = owners_of(np.searchsorted(at, bounds_of(n_words + 3)))
+        return np.stack([framed[step:].take(at) for step in range(3)]), owners
 
     @cached_property
-    def _word_tokens(self) -> pd.Series:
-        languages = self.keys >> _HASH_BITS
-        return pd.Series(FIRST_WORD + np.arange(len(self.keys)) - np.searchsorted(languages, languages), self.keys)
+    def _word_index(self) -> pd.Index:
+        return pd.Index(self.keys)
 
 
 def learn_vocabulary(texts: DataFrame, n_languages: int) -> Vocabulary:

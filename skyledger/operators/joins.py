@@ -124,6 +124,11 @@ def sized(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """The rows, stored first unless a task that is run again is sure to get the same ones in the same order."""
+    return rows if _has_fixed_order(rows._jdf.queryExecution().optimizedPlan()) else materialize(rows)
+
+
 def _spread_multiplying(streamed: DataFrame, broadcast: DataFrame, keys: list[str]) -> DataFrame:
     """Deal out the streamed rows of keys with too many pairs for a task. They are counted only if some key fans out."""
     spark, hashed = streamed.sparkSession, key_hash(keys).alias("key")

@@ -94,6 +94,24 @@ def test_counts_postings_and_partial_sums_reach_spark_as_typed_columns(spark, mo
     assert schemas and not any("binary" in schema for schema in schemas)
 
 
+def test_more_shards_do_not_multiply_the_rows_or_keys_of_a_document(spark, monkeypatch):
+    models = [NgramModel.train(documents(spark, TRUSTED), shard_text_bytes=size) for size in (1 << 20, 4000)]
+    assert len(models[0].shard_tokens) == 1 and len(models[1].shard_tokens) > 20
+    texts = numbered(spark, map(prose, range(500))).withColumn("key", F.xxhash64("text")).repartition(3)
+    map_in_arrow, steps = type(texts).mapInArrow, []
+
+    def recording(*arguments):
+        steps.append(map_in_arrow(*arguments))
+        return steps[-1]
+
+    from_one_shard = models[0].log_perplexities(texts).collect()
+    monkeypatch.setattr(type(texts), "mapInArrow", recording)
+    assert sorted(models[1].log_perplexities(texts).collect()) == sorted(from_one_shard)
+    for rows in (step.toArrow() for step in steps[:3]):
+        assert rows.num_rows <= 500
+        assert sum(len(row.get("keys", [])) for row in rows.to_pylist()) <= 500
+
+
 def test_junk_is_rejected_and_odd_rows_get_their_verdicts(spark):
     kept = [(1, prose(900), "ka"), (1, prose(900), "ka"), (None, prose(901, lang="öl"), "öl"), (2, "unjudged", None)]
     junk = [prose(902).replace(" ", "$$$ "), prose(903).upper(), "kaka " * 80, None, "", " \n", ODD_TEXTS[-1]]
