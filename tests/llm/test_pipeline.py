@@ -1,8 +1,11 @@
 """The credential here is made up for the test."""
 
+from functools import partial
+
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_low_quality, run
+from skyledger.llm.quality.ngram_model import NgramModel
 from skyledger.sinks.scratch import materialize
 from skyledger.sources.tables import literal_table, table_path
 from tests.llm.corpora import LABELS, SYLLABLES, documents, prose
@@ -36,6 +39,26 @@ def test_every_stage_removes_or_changes_just_what_it_should(spark, data_dir):
     assert {row.doc_id for row in pieces} == set(kept) and all(len(row.token_ids) == 4 * row.length for row in pieces)
 
 
+def test_the_quality_stage_makes_few_partial_sums_per_document_from_many_shards(spark, data_dir, monkeypatch):
+    docs, steps = documents(spark, CLEAN + JUNK), []
+
+    def record(owner, name):
+        original = getattr(owner, name)
+
+        def recording(*arguments):
+            steps.append(original(*arguments))
+            return steps[-1]
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(type(docs), "mapInArrow")
+    record(type(docs.groupBy()), "applyInArrow")
+    monkeypatch.setattr(NgramModel, "train", partial(NgramModel.train, shard_text_bytes=4000))
+    assert drop_low_quality(spark, docs, data_dir).count() == len(CLEAN)
+    n_sums = sum(step.count() for step in steps if {"key", "cost"} <= set(step.columns))
+    assert docs.count() <= n_sums <= 6 * docs.count()
+
+
 def test_no_documents_give_no_sequences(spark, data_dir):
     documents(spark, []).write.parquet(table_path(data_dir, "documents"))
     assert run(spark, data_dir).isEmpty()
