@@ -68,6 +68,35 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+class KeyIndex:
+    """Finds distinct 64-bit integers by hashing. Those that lose their slot in one table go to a smaller one."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys, self._tables = keys, []
+        numbers = np.arange(len(keys), dtype=np.min_scalar_type(-len(keys) - 1))
+        while len(keys):
+            self._tables.append(table := np.full(1 << len(keys).bit_length(), -1, numbers.dtype))
+            slots = self._slots(keys, len(self._tables) - 1)
+            table[slots] = numbers
+            is_displaced = table.take(slots) != numbers
+            keys, numbers = keys[is_displaced], numbers[is_displaced]
+
+    def positions(self, wanted: np.ndarray, first_table: int = 0) -> np.ndarray:
+        """The position of each wanted key among the keys, or -1."""
+        if first_table == len(self._tables) or not len(wanted):
+            return np.full(len(wanted), -1)
+        at = self._tables[first_table].take(self._slots(wanted, first_table)).astype(np.int64)
+        taken = np.flatnonzero((self._keys.take(at) != wanted) & (at >= 0))
+        at[taken] = self.positions(wanted.take(taken), first_table + 1)
+        return at
+
+    def _slots(self, keys: np.ndarray, table: int) -> np.ndarray:
+        """The top bits of the product with an odd number, which is another for each table."""
+        slots = keys.view(np.uint64) * np.uint64(pow(0x9E3779B97F4A7C15, table + 1, 1 << 64))
+        slots >>= 65 - len(self._tables[table]).bit_length()
+        return slots.view(np.int64)
+
+
 class ArrayCache:
     """Remembers a function of non-negative integers in a fixed number of slots, one candidate slot per integer."""
 

@@ -4,15 +4,17 @@ A shard holds all trigrams with certain middle tokens. That is all that the trig
 levels need to predict what follows such a token; only unigrams and discounts are shared.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from functools import reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.common.arrays import find, owners_of, row_sums
+from skyledger.llm.common.arrays import KeyIndex, owners_of, row_sums, run_bounds
 from skyledger.llm.quality.vocabulary import pair_keys, split_tokens
 
 # The discounts for counts of 0, 1, 2, and 3 or more, where too few n-grams are known to estimate them.
@@ -28,6 +30,19 @@ def modified_discounts(n_with_count: np.ndarray) -> np.ndarray:
     return np.append(0, discounts) if (discounts > 0).all() else _USUAL_DISCOUNTS
 
 
+class Counts(NamedTuple):
+    """Distinct bigrams (``middle``, ``last``), each of which ends ``n_firsts`` distinct trigrams.
+
+    ``first`` and ``n`` are the first tokens and the counts of those trigrams, bigram after bigram.
+    """
+
+    middle: np.ndarray
+    last: np.ndarray
+    n_firsts: np.ndarray
+    first: np.ndarray
+    n: np.ndarray
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """The ``discounts`` by level from 1, language and count, and the ``unigrams``' probabilities by token."""
@@ -55,57 +70,70 @@ class Smoothing:
         return cls(discounts, kept + spread[owners], token_bounds)
 
 
+def _context_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
+    """One integer for all tokens but the last of each bigram or trigram."""
+    return reduce(pair_keys, grams[:-1]).astype(np.int64, copy=False)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[run_bounds(keys)[:-1]]
+
+
+def _shares(context: np.ndarray, counts: np.ndarray, given_up: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each context leaves and each n-gram keeps. The unseen, at position -1, leave all and keep nothing."""
+    totals = np.bincount(context, counts)
+    left = np.append(np.bincount(context, given_up) / totals, 1)
+    kept = np.zeros(len(counts) + 1)
+    np.subtract(counts, given_up, out=kept[:-1])
+    kept[:-1] /= totals[context]
+    return left, kept
+
+
 class _Level:
     """The bigrams or trigrams of a shard: what each keeps of its count, and what each context leaves to the rest."""
 
-    def __init__(
-        self, level: int, contexts: np.ndarray, last: np.ndarray, counts: np.ndarray, smoothing: Smoothing
-    ) -> None:
-        self._contexts, context = np.unique(contexts, return_inverse=True)
-        given_up = smoothing.discounts[level][split_tokens(last, smoothing.token_bounds)[0], np.minimum(counts, 3)]
-        totals = np.bincount(context, counts)
-        self._left = np.bincount(context, given_up) / totals
-        ascending = np.argsort(grams := pair_keys(context, last))
-        self._grams, self._kept = grams[ascending], ((counts - given_up) / totals[context])[ascending]
-
-    def interpolate(self, contexts: np.ndarray, last: np.ndarray, probabilities: np.ndarray) -> None:
+    def __init__(self, grams: Sequence[np.ndarray], counts: np.ndarray, smoothing: Smoothing) -> None:
+        languages = split_tokens(grams[-1], smoothing.token_bounds)[0].astype(np.int16)
+        discounts = smoothing.discounts[len(grams)]
+        self._contexts = KeyIndex(_distinct(_context_keys(grams)))
+        context = self._contexts.positions(_context_keys(grams)).astype(np.int32)
+        self._left, self._kept = _shares(context, counts, discounts[languages, np.minimum(counts, 3)])
+        self._grams = KeyIndex(pair_keys(context, grams[-1]))
+
+    def interpolate(self, grams: Sequence[np.ndarray], probabilities: np.ndarray) -> None:
         """Turn the probabilities from the level below into this level's."""
-        found, context = find(self._contexts, contexts)
-        probabilities[found] *= self._left[context]
-        seen, gram = find(self._grams, pair_keys(context, last[found]))
-        probabilities[found[seen]] += self._kept[gram]
+        context = self._contexts.positions(_context_keys(grams))
+        probabilities *= self._left.take(context)
+        probabilities += self._kept.take(self._grams.positions(pair_keys(context, grams[-1])))
 
 
 class ShardModel:
     """The probabilities of the trigrams, seen or not, whose middle token belongs to one shard."""
 
-    def __init__(self, trigrams: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> None:
-        first, middle, last = trigrams
-        bigrams, continuations = np.unique(pair_keys(middle, last), return_counts=True)
+    def __init__(self, counts: Counts, smoothing: Smoothing) -> None:
+        bigrams = (counts.middle, counts.last)
+        per_trigram = (np.repeat(tokens, counts.n_firsts) for tokens in bigrams)
+        self._trigrams = _Level((counts.first, *per_trigram), counts.n, smoothing)
+        self._bigrams = _Level(bigrams, counts.n_firsts, smoothing)
         self._unigrams = smoothing.unigrams
-        self._bigrams = _Level(2, *np.divmod(bigrams, 1 << 32), continuations, smoothing)
-        self._trigrams = _Level(3, pair_keys(middle, first), last, counts, smoothing)
 
     def probabilities(self, trigrams: np.ndarray) -> np.ndarray:
         """The probability of each trigram's last token after its first two."""
-        first, middle, last = trigrams
-        probabilities = self._unigrams[last]
-        self._bigrams.interpolate(middle, last, probabilities)
-        self._trigrams.interpolate(pair_keys(middle, first), last, probabilities)
+        probabilities = self._unigrams[trigrams[2]]
+        self._bigrams.interpolate(trigrams[1:], probabilities)
+        self._trigrams.interpolate(trigrams, probabilities)
         return probabilities
 
 
 def summarise(counts: DataFrame) -> DataFrame:
-    """The statistics that all shards share, from a row (``language``, ``middle``, ``last``, ``n``) per trigram.
+    """The statistics that all shards share, from rows with a ``language`` and the arrays of some ``Counts``.
 
     At ``level`` 1, ``n`` distinct bigrams end in the token ``item``. Above, ``n`` n-grams have the count ``item``.
     """
-
-    def items(grams: DataFrame, by_level: dict[int, Column]) -> DataFrame:
-        levels = [F.struct(F.lit(level).alias("level"), item.alias("item")) for level, item in by_level.items()]
-        return grams.select("language", F.inline(F.array(*levels)))
-
-    bigrams = counts.groupBy("language", "middle", "last").agg(F.count("*").alias("n"))
-    both = items(bigrams, {1: F.col("last").cast("bigint"), 2: F.col("n")}).union(items(counts, {3: F.col("n")}))
-    needed = both.where((F.col("level") == 1) | (F.col("item") <= 4))
+    levels = (
+        counts.select(F.lit(level).alias("level"), "language", F.explode(items).alias("item"))
+        for level, items in enumerate(("last", "n_firsts", "n"), 1)
+    )
+    needed = reduce(lambda some, more: some.union(more), levels).where((F.col("level") == 1) | (F.col("item") <= 4))
     return needed.groupBy("level", "language", "item").agg(F.count("*").alias("n"))

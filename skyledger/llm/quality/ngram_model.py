@@ -1,29 +1,30 @@
 """A trigram model per language whose counts stay in shards, and perplexity by a join with them.
 
-No task holds all counts; tasks share only a key and a unigram probability per word. The trigrams of a
-block of documents travel to the shards with their counts. A log probability for each travels back, and
-the block adds them up by document. Nothing is made per document and shard, as both grow with the corpus.
-A row per trigram would be several times the corpus in size, so trigrams are shuffled in array columns.
+No task holds all counts; tasks share only a key, a shard and a unigram probability per word. The trigrams
+of a block of documents travel to the shards with their counts. Their log probabilities travel back added
+up by document, which is one sum per trigram at most, however many shards there are.
+A row per trigram would be several times the corpus in size, so trigrams are kept in array columns.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import pairwise
 from math import ceil
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from skyledger.llm.common.arrays import bounds_of, list_array, mix, positions_by_value, release_memory
+from skyledger.llm.common.arrays import bounds_of, list_array, mix, owners_of, release_memory, row_sums, run_bounds
 from skyledger.llm.common.counting import UNDETERMINED, language_number, languages_of
-from skyledger.llm.common.frames import Batches, probe_cells
+from skyledger.llm.common.frames import Batches, broadcast_with_code, probe_cells
 from skyledger.llm.common.texts import block_slices, whole_text
-from skyledger.llm.quality.kneser_ney import ShardModel, Smoothing, summarise
+from skyledger.llm.quality.kneser_ney import Counts, ShardModel, Smoothing, summarise
 from skyledger.llm.quality.vocabulary import (
     STUTTER,
     TRIGRAM_PARTS,
@@ -35,19 +36,33 @@ from skyledger.llm.quality.vocabulary import (
 )
 from skyledger.operators.joins import repeatable
 from skyledger.operators.skew import shuffle_tasks
-from skyledger.sinks.scratch import materialize
+from skyledger.sinks.scratch import materialize, scratch_path, store
 
 _TRIGRAM_ARRAYS = ", ".join(f"{part} array<int>" for part in TRIGRAM_PARTS)
-_OCCURRENCES_SCHEMA = f"shard int, {_TRIGRAM_ARRAYS}, language array<smallint>"
-_COUNTS_SCHEMA = f"shard int, {_TRIGRAM_ARRAYS}, n array<bigint>"
+_OCCURRENCES_SCHEMA = f"shard int, language int, {_TRIGRAM_ARRAYS}"
+_COUNTS_SCHEMA = (
+    "shard int, language int, n_tokens bigint, "
+    "middle array<int>, last array<int>, n_firsts array<int>, first array<int>, n array<bigint>"
+)
 # A posting is a trigram and its document, which is a position in its block. One row of a block brings the keys.
-_ADDRESSES = "block bigint, document array<smallint>, keys array<bigint>"
-_POSTINGS_SCHEMA = f"cell int, {_TRIGRAM_ARRAYS}, {_ADDRESSES}"
-_ANSWERS_SCHEMA = f"{_ADDRESSES}, cost array<bigint>"
+_ADDRESSES = "block bigint, keys array<bigint>, document array<smallint>"
+_POSTINGS_SCHEMA = f"cell int, {_ADDRESSES}, {_TRIGRAM_ARRAYS}"
+_ANSWERS_SCHEMA = f"{_ADDRESSES}, n array<int>, cost array<bigint>"
 _COSTS_SCHEMA = "key bigint, n bigint, cost bigint"
 
 _BLOCK_BYTES = 8 << 20
 _BLOCK_DOCUMENTS = np.iinfo(np.int16).max
+# About so many trigrams make a row of counts, and so many are looked up at a time.
+_ROW_TRIGRAMS, _LOOKUP_TRIGRAMS = 1 << 12, 1 << 16
+# At least so many occurrences are gathered before they are added to the counts so far.
+_PENDING_TRIGRAMS = 1 << 21
+# Tokens ascend or lie close together, which suits the delta encoding of Parquet's second version.
+_COUNTS_OPTIONS = {
+    "parquet.block.size": 2 << 20,
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+}
 # Arrays are this much denser than the rows for which a session's shuffles are sized, so they need fewer tasks.
 _PACKING_GAIN = 4
 # Shards answer in so many turns. Each reads the texts anew, and only its own postings and answers are on disk.
@@ -56,13 +71,31 @@ _SCORING_TURNS = 6
 _UNITS_PER_NAT = 1e9
 
 
+@dataclass(frozen=True)
+class Sharding:
+    """A vocabulary whose tokens are dealt to shards. A trigram belongs to the shard of its middle token."""
+
+    vocabulary: Vocabulary
+    n_shards: int
+
+    @cached_property
+    def token_shards(self) -> np.ndarray:
+        tokens = np.arange(self.vocabulary.token_bounds[-1])
+        return (mix(tokens) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
+
+
 @dataclass(frozen=True)
 class NgramModel:
-    """Interpolated modified Kneser-Ney models of the ``languages``, with a row of ``counts`` per trigram."""
+    """Interpolated modified Kneser-Ney models of the ``languages``.
+
+    A row of ``counts`` holds some ``Counts`` of one shard and language. What is kept per word is broadcast,
+    so that it is stored once and indexed by each worker, not by each task.
+    """
 
     languages: list[str]
     vocabulary: Vocabulary
-    smoothing: Smoothing
+    sharding: Broadcast[Sharding]
+    smoothing: Broadcast[Smoothing]
     counts: DataFrame
     shard_tokens: np.ndarray
 
@@ -80,20 +113,20 @@ class NgramModel:
         vocabulary = learn_vocabulary(measured, len(languages))
         n_shards = max(1, ceil(size.get["n_bytes"] / shard_text_bytes)) if len(vocabulary.keys) else 1
 
-        occurrences = texts.mapInArrow(partial(_occurrences, vocabulary, n_shards), _OCCURRENCES_SCHEMA)
-        counts = materialize(
-            occurrences.repartitionById(n_shards, "shard")
-            .select("shard", F.inline(F.arrays_zip("language", *TRIGRAM_PARTS)))
-            .groupBy("shard", "language", *TRIGRAM_PARTS)
-            .agg(F.count("*").alias("n"))
-            # In the order of their bigrams, counts take less room in files and shuffles.
-            .sortWithinPartitions(F.shiftleft(F.col("middle").cast("bigint"), 32) + F.col("last"))
+        spark = trusted.sparkSession
+        sharding = broadcast_with_code(spark, Sharding(vocabulary, n_shards))
+        counts = (
+            texts.mapInArrow(partial(_occurrences, sharding), _OCCURRENCES_SCHEMA)
+            .repartitionById(n_shards, "shard")
+            .groupBy("shard", "language")
+            .applyInArrow(_count_trigrams, _COUNTS_SCHEMA)
         )
+        counts = store(counts, scratch_path(spark, "counts"), _COUNTS_OPTIONS)
 
         smoothing = Smoothing.from_summary(summarise(counts).toArrow(), vocabulary.token_bounds)
-        totals = dict(counts.groupBy("shard").agg(F.sum("n")).collect())
+        totals = dict(counts.groupBy("shard").agg(F.sum("n_tokens")).collect())
         shard_tokens = np.array([totals.get(shard, 0) for shard in range(n_shards)])
-        return cls(languages, vocabulary, smoothing, counts, shard_tokens)
+        return cls(languages, vocabulary, sharding, broadcast_with_code(spark, smoothing), counts, shard_tokens)
 
     def log_perplexities(self, documents: DataFrame) -> DataFrame:
         """For rows (``key``, ``text``, ``lang``), each 64-bit key's ``n_tokens`` and ``log_perplexity`` in nats.
@@ -120,15 +153,12 @@ class NgramModel:
         first_cell, end_cell = (F.get(F.lit(cell_bounds), F.col("shard") + step) for step in (0, 1))
 
         lowest, highest = int(shards[0]), int(shards[-1])
-        counts = self.counts.where(F.col("shard").between(lowest, highest)).drop("language")
+        counts = self.counts.where(F.col("shard").between(lowest, highest)).select("shard", *Counts._fields)
         # A shard without counts still answers from the unigrams.
         blanks = texts.sparkSession.range(lowest, highest + 1, numPartitions=1).selectExpr("int(id) AS shard")
-        copies = (
-            counts.mapInArrow(_count_arrays, _COUNTS_SCHEMA)
-            .unionByName(blanks, allowMissingColumns=True)
-            .withColumn("cell", F.explode(F.sequence(first_cell, end_cell - 1)))
-        )
-        postings = texts.mapInArrow(partial(_postings, self.vocabulary, cell_bounds), _POSTINGS_SCHEMA)
+        counts = counts.unionByName(blanks, allowMissingColumns=True)
+        copies = counts.withColumn("cell", F.explode(F.sequence(first_cell, end_cell - 1)))
+        postings = texts.mapInArrow(partial(_postings, self.sharding, cell_bounds), _POSTINGS_SCHEMA)
         n_cells = int(cell_bounds[-1])
         answers = probe_cells(copies, postings, n_cells, partial(_answers, self.smoothing), _ANSWERS_SCHEMA)
         return answers.groupBy("block").applyInArrow(_document_costs, _COSTS_SCHEMA)
@@ -139,20 +169,17 @@ def known_language() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
 
 
-def _token_shards(vocabulary: Vocabulary, n_shards: int) -> np.ndarray:
-    """For each token, the shard of the trigrams that have it in the middle."""
-    return (mix(np.arange(vocabulary.token_bounds[-1])) % n_shards).astype(np.min_scalar_type(n_shards))
-
+def _array_rows(bounds: np.ndarray, **arrays: np.ndarray) -> dict[str, pa.ListArray]:
+    """Equally long arrays as the columns of rows with these bounds."""
+    return {name: list_array(values, bounds) for name, values in arrays.items()}
 
-def _arrays(**arrays: np.ndarray) -> dict[str, pa.ListArray]:
-    """The columns of one row that holds these arrays."""
-    return {name: list_array(values, bounds_of([len(values)])) for name, values in arrays.items()}
 
-
-def _array_row(target: str, number: int, trigrams: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-    """One row for a shard or cell, with the parts of its trigrams and further values as arrays."""
-    columns = _arrays(**dict(zip(TRIGRAM_PARTS, trigrams)), **more)
-    return pa.record_batch({target: pa.array([number], pa.int32())} | columns)
+def _dealt(targets: np.ndarray, trigrams: np.ndarray, **more: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The distinct targets, and a row for each with the parts of its trigrams and further values as arrays."""
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+    bounds = run_bounds(targets[order])
+    arrays = {name: values[order] for name, values in (more | dict(zip(TRIGRAM_PARTS, trigrams))).items()}
+    return targets[order[bounds[:-1]]].astype(np.int32), _array_rows(bounds, **arrays)
 
 
 def _flat(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
@@ -164,7 +191,7 @@ def _flat_trigrams(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _block_trigrams(
-    vocabulary: Vocabulary, is_wanted: np.ndarray, batches: Batches
+    vocabulary: Vocabulary, is_wanted: Callable[[np.ndarray], np.ndarray], batches: Batches
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Blocks of rows, their trigrams with wanted middle tokens in the order of the bigrams, and the row of each."""
     for batch in batches:
@@ -180,53 +207,98 @@ def _block_trigrams(
     release_memory()
 
 
-def _occurrences(vocabulary: Vocabulary, n_shards: int, batches: Batches) -> Batches:
+def _occurrences(sharding: Broadcast[Sharding], batches: Batches) -> Batches:
     """The trigrams to learn from. Stutters are left out, or a long one would be the least surprising text."""
-    shards = _token_shards(vocabulary, n_shards)
-    for _, trigrams, _ in _block_trigrams(vocabulary, np.ones(len(shards), bool), batches):
+    vocabulary, token_shards, n_shards = sharding.value.vocabulary, sharding.value.token_shards, sharding.value.n_shards
+    for _, trigrams, _ in _block_trigrams(vocabulary, partial(np.ones_like, dtype=bool), batches):
         languages, last = split_tokens(trigrams[2], vocabulary.token_bounds)
-        trigrams, languages = trigrams[:, last != STUTTER], languages[last != STUTTER].astype(np.int16)
-        for shard, own in positions_by_value(shards[trigrams[1]]):
-            yield _array_row("shard", shard, trigrams[:, own], language=languages[own])
-
-
-def _count_arrays(batches: Batches) -> Batches:
-    for batch in batches:
-        trigrams = np.stack([batch[part].to_numpy() for part in TRIGRAM_PARTS])
-        for shard, own in positions_by_value(batch["shard"].to_numpy()):
-            yield _array_row("shard", shard, trigrams[:, own], n=batch["n"].to_numpy()[own])
+        trigrams, languages = trigrams.compress(last != STUTTER, axis=1), languages[last != STUTTER]
+        groups, arrays = _dealt(languages * n_shards + token_shards[trigrams[1]], trigrams)
+        yield pa.record_batch({"shard": groups % n_shards, "language": groups // n_shards} | arrays)
+
+
+def _added(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up (trigrams, counts) into distinct trigrams in the order of their bigrams."""
+    trigrams, n = map(np.hstack, zip(*tallies))
+    order = np.argsort(keys := pair_keys(*trigrams[1:]), kind="stable")
+    keys = pair_keys(owners_of(run_bounds(keys[order])), trigrams[0][order])
+    within_bigrams = np.argsort(keys, kind="stable")
+    order, bounds = order[within_bigrams], run_bounds(keys[within_bigrams])
+    return trigrams.take(order[bounds[:-1]], axis=1), row_sums(n[order], bounds)
+
+
+def _count_trigrams(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of counts of one shard and language. Memory follows the distinct trigrams, not their occurrences."""
+    held, n_distinct, n_pending = [], 0, 0
+    for trigrams in map(_flat_trigrams, batches):
+        held.append((trigrams, np.broadcast_to(np.int64(1), trigrams.shape[1])))
+        n_pending += trigrams.shape[1]
+        if n_pending >= max(n_distinct, _PENDING_TRIGRAMS):
+            held = [_added(held)]
+            n_distinct, n_pending = len(held[0][1]), 0
+    (first, middle, last), n = _added(held)
+
+    bigram_bounds = run_bounds(pair_keys(middle, last))
+    starts, n_firsts = bigram_bounds[:-1], np.diff(bigram_bounds).astype(np.int32)
+    rows = run_bounds(starts // _ROW_TRIGRAMS)
+    shard, language = (pa.repeat(value, len(rows) - 1) for value in group)
+    yield from pa.table(
+        {"shard": shard, "language": language, "n_tokens": row_sums(n, bigram_bounds[rows])}
+        | _array_rows(rows, middle=middle[starts], last=last[starts], n_firsts=n_firsts)
+        | _array_rows(bigram_bounds[rows], first=first, n=n)
+    ).to_batches(max_chunksize=_LOOKUP_TRIGRAMS // _ROW_TRIGRAMS)
+
+
+def _postings(sharding: Broadcast[Sharding], cell_bounds: np.ndarray, batches: Batches) -> Batches:
+    """Deal postings to the shards with cells. A cell depends on trigram and key alone, so a retry deals alike."""
+    n_cells, token_shards = np.diff(cell_bounds), sharding.value.token_shards
 
+    def has_cells(tokens: np.ndarray) -> np.ndarray:
+        return (n_cells > 0).take(token_shards.take(tokens))
 
-def _postings(vocabulary: Vocabulary, cell_bounds: np.ndarray, batches: Batches) -> Batches:
-    """Deal postings to the shards with cells. A cell depends on trigram and key alone, so a retry deals alike."""
-    n_cells = np.diff(cell_bounds)
-    token_shards = _token_shards(vocabulary, len(n_cells))
-    blocks = _block_trigrams(vocabulary, (n_cells > 0)[token_shards], batches)
+    blocks = _block_trigrams(sharding.value.vocabulary, has_cells, batches)
     for number, (block, trigrams, owners) in enumerate(blocks, TaskContext.get().partitionId() << 32):
         keys, shards = block["key"].to_numpy(), token_shards[trigrams[1]]
         cells = cell_bounds[shards] + keys[owners] % n_cells[shards]
-        for cell, own in positions_by_value(cells.astype(np.min_scalar_type(cell_bounds[-1]))):
-            row = _array_row("cell", cell, trigrams.take(own, axis=1), document=owners[own].astype(np.int16), keys=keys)
-            yield row.add_column(row.schema.get_field_index("document"), "block", pa.array([number], pa.int64()))
-            keys = keys[:0]
+        cells, arrays = _dealt(cells, trigrams, document=owners.astype(np.int16))
+        in_first_row = list_array(keys, np.append(0, np.full(len(cells), len(keys))))
+        yield pa.record_batch({"cell": cells, "block": np.full(len(cells), number), "keys": in_first_row} | arrays)
 
 
-def _answers(smoothing: Smoothing, counts: pa.Table, batches: Batches) -> Batches:
-    """The rows of a cell's postings with a ``cost``, the negated log probability, in place of each trigram."""
-    model = ShardModel(_flat_trigrams(counts), _flat(counts, "n"), smoothing)
-    n_words = words_per_token(split_tokens(np.arange(len(smoothing.unigrams)), smoothing.token_bounds)[1])
-    for row in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
-        trigrams, documents = _flat_trigrams(row), _flat(row, "document")
-        costs = np.rint(np.log(n_words[trigrams[2]] / model.probabilities(trigrams)) * _UNITS_PER_NAT)
-        # In order, the documents take next to no room in the shuffle.
-        order = np.argsort(documents, kind="stable")
-        answers = _arrays(document=documents[order], keys=_flat(row, "keys"), cost=costs[order].astype(np.int64))
-        yield pa.record_batch({"block": row["block"]} | answers)
+def _answers(smoothing: Broadcast[Smoothing], counts: pa.Table, batches: Batches) -> Batches:
+    """The rows of a cell's postings with costs, which are negated log probabilities, in place of the trigrams."""
+    # Building the model takes the most memory of all steps, so none is kept from earlier tasks or for later.
+    release_memory()
+    model = ShardModel(Counts(*(_flat(counts, name) for name in Counts._fields)), smoothing.value)
+    release_memory()
+    for batch in batches:
+        starts = bounds_of(pc.list_value_length(batch["document"]).to_numpy())[:-1]
+        for start, end in pairwise(run_bounds(starts // _LOOKUP_TRIGRAMS)):
+            trigrams = _flat_trigrams(postings := batch[start:end])
+            n_words = words_per_token(split_tokens(trigrams[2], smoothing.value.token_bounds)[1])
+            costs = np.rint(np.log(n_words / model.probabilities(trigrams)) * _UNITS_PER_NAT)
+            yield _by_document(postings, costs.astype(np.int64))
+
+
+def _by_document(postings: pa.RecordBatch, costs: np.ndarray) -> pa.RecordBatch:
+    """Each row's distinct documents, with the number ``n`` of their postings and the ``cost`` of these together."""
+    documents = _flat(postings, "document")
+    rows = owners_of(bounds_of(pc.list_value_length(postings["document"]).to_numpy()))
+    order = np.lexsort([documents, rows.astype(np.min_scalar_type(postings.num_rows))])
+    bounds = run_bounds(pair_keys(rows, documents[order]))
+    sums = _array_rows(
+        run_bounds(rows[bounds[:-1]]),
+        document=documents[order[bounds[:-1]]],
+        n=np.diff(bounds).astype(np.int32),
+        cost=row_sums(costs[order], bounds),
+    )
+    return pa.record_batch({"block": postings["block"], "keys": postings["keys"]} | sums)
 
 
 def _document_costs(answers: pa.Table) -> pa.Table:
-    """For each document of one block, the number of its answers and the sum of their costs."""
+    """For each document of one block, the number of its answered trigrams and the sum of their costs."""
     keys, documents = _flat(answers, "keys"), _flat(answers, "document")
-    n, sums = np.bincount(documents, minlength=len(keys)), np.zeros(len(keys), np.int64)
+    n, sums = np.zeros((2, len(keys)), np.int64)
+    np.add.at(n, documents, _flat(answers, "n").astype(np.int64))
     np.add.at(sums, documents, _flat(answers, "cost"))
     return pa.table({"key": keys, "n": n, "cost": sums}).filter(n > 0)

@@ -5,16 +5,16 @@ A word seen once or never has the token of its shape, so the former teach what t
 """
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.common.arrays import bounds_of, owners_of, ranges
+from skyledger.llm.common.arrays import KeyIndex, bounds_of, owners_of, ranges
 from skyledger.llm.common.counting import LANGUAGE_BITS, count_keys
 from skyledger.llm.common.texts import Words, byte_classes
 
@@ -63,7 +63,7 @@ class Vocabulary:
         """A token per word, and the bounds of each text's."""
         words = Words.of(texts)
         keys = _word_keys(words, languages)
-        at = self._word_index.get_indexer(keys)
+        at = self._word_index.positions(keys)
         first_words = self.token_bounds[languages] - FIRST_WORD * languages
         tokens, unknown = at + np.repeat(FIRST_WORD - first_words, np.diff(words.bounds)), np.flatnonzero(at < 0)
         starts, ends = words.starts[unknown], words.ends[unknown]
@@ -76,7 +76,9 @@ class Vocabulary:
         tokens[np.flatnonzero(repeats[1:] & repeats[:-1]) + 1] = STUTTER
         return tokens, words.bounds
 
-    def trigrams(self, texts: pa.Array, languages: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def trigrams(
+        self, texts: pa.Array, languages: np.ndarray, is_wanted: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The trigrams whose middle token ``is_wanted``, and the number of each one's text.
 
         In all there is a trigram for every word and for the end of every text with words.
@@ -88,13 +90,13 @@ class Vocabulary:
         framed[(firsts + n_words)[n_words > 0]] = END
         is_predicted = framed != START
         framed += np.repeat(self.token_bounds[languages].astype(np.int32), n_words + 3)
-        at = np.flatnonzero(is_predicted[2:] & is_wanted.take(framed[1:-1]))
+        at = np.flatnonzero(is_predicted[2:] & is_wanted(framed[1:-1]))
         owners = owners_of(np.searchsorted(at, bounds_of(n_words + 3)))
         return np.stack([framed[step:].take(at) for step in range(3)]), owners
 
     @cached_property
-    def _word_index(self) -> pd.Index:
-        return pd.Index(self.keys)
+    def _word_index(self) -> KeyIndex:
+        return KeyIndex(self.keys)
 
 
 def learn_vocabulary(texts: DataFrame, n_languages: int) -> Vocabulary:
@@ -121,4 +123,5 @@ def pair_keys(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
 
 
 def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
-    return languages[owners_of(words.bounds)] << _HASH_BITS | (words.hashes() >> (64 - _HASH_BITS)).view(np.int64)
+    hashes = (words.hashes() >> (64 - _HASH_BITS)).view(np.int64)
+    return np.repeat(languages << _HASH_BITS, np.diff(words.bounds)) | hashes

@@ -1,4 +1,6 @@
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -8,10 +10,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skyledger.llm.common.arrays import KeyIndex
 from skyledger.llm.common.counting import merged, most_frequent
 from skyledger.llm.common.frames import (
     FILTER_WORDS_SETTING,
     bounded_sample,
+    broadcast_with_code,
     rows_with_keys,
     sparse_join,
     split_by_filter,
@@ -37,6 +41,23 @@ def test_blocks_hold_whole_texts_within_their_size():
     assert [texts[rows].to_pylist() for rows in block_slices(texts, 4)] == [["aa", "bb"], ["c" * 9], ["", "d"]]
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 127, 128, 50_000])
+def test_a_key_index_finds_all_its_keys_and_no_others(n_keys):
+    wanted = np.append(np.random.default_rng(0).integers(-(2**63), 2**63, 100_000), [0, -1])
+    positions = KeyIndex(wanted[:n_keys]).positions(wanted)
+    assert positions.tolist() == [*range(n_keys), *[-1] * (len(wanted) - n_keys)]
+
+
+def test_a_broadcast_object_works_where_the_library_cannot_be_imported(spark):
+    shared = broadcast_with_code(spark, KeyIndex(np.array([7, 9])))
+    script = (
+        "import pickle, sys, numpy; sys.modules['skyledger'] = None; "
+        "print(pickle.load(sys.stdin.buffer).positions(numpy.array([9, 8])).tolist())"
+    )
+    with open(shared._path, "rb") as pickled:
+        assert subprocess.check_output([sys.executable, "-c", script], stdin=pickled, text=True) == "[1, -1]\n"
+
+
 def test_tallies_add_up_however_often_they_are_emitted():
     draws = np.random.default_rng(0).integers(1 << 20, size=(6, 500_000))
     tallies = list(merged((np.unique(part, return_counts=True) for part in draws), emit_from=1000))

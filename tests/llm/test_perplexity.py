@@ -4,12 +4,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from skyledger.llm.quality import ngram_model
 from skyledger.llm.quality.kneser_ney import modified_discounts
 from skyledger.llm.quality.ngram_model import NgramModel
 from skyledger.llm.quality.perplexity import classify_by_perplexity, trusted_documents
-from skyledger.llm.quality.vocabulary import END, FIRST_WORD, START, STUTTER, WORDS_PER_SHAPE
+from skyledger.llm.quality.vocabulary import END, FIRST_WORD, START, STUTTER, TRIGRAM_PARTS, WORDS_PER_SHAPE
 from skyledger.llm.tables import read_corpus_table
 from skyledger.sources.tables import literal_table
 from tests.llm.corpora import LABELS, ODD_TEXTS, SYLLABLES, documents, numbered, prose
@@ -112,6 +114,52 @@ def test_more_shards_do_not_multiply_the_rows_or_keys_of_a_document(spark, monke
         assert sum(len(row.get("keys", [])) for row in rows.to_pylist()) <= 500
 
 
+@pytest.fixture
+def arrow_steps(spark, monkeypatch):
+    """The function and the result of every call of ``mapInArrow``."""
+    frame = type(spark.range(0))
+    map_in_arrow, steps = frame.mapInArrow, []
+
+    def recording(rows, function, schema):
+        steps.append((function, map_in_arrow(rows, function, schema)))
+        return steps[-1][1]
+
+    monkeypatch.setattr(frame, "mapInArrow", recording)
+    return steps
+
+
+def test_a_shard_returns_one_cost_for_all_trigrams_of_a_document(spark, arrow_steps):
+    texts = numbered(spark, (prose(seed, 2000) for seed in range(50))).withColumn("key", F.xxhash64("text"))
+    scores = NgramModel.train(documents(spark, TRUSTED)).log_perplexities(texts)
+    assert [row.n_tokens for row in scores.collect()] == [2001] * 50
+    assert sum(len(row.cost) for _, rows in arrow_steps if "cost" in rows.columns for row in rows.collect()) == 50
+
+
+def test_counts_take_few_rows_and_tasks_carry_no_copy_of_the_vocabulary(spark, arrow_steps):
+    # The words are made up for the test.
+    texts = numbered(spark, [" ".join(f"w{number}" for number in range(20_000))] * 2)
+    model = NgramModel.train(texts)
+    assert model.log_perplexities(texts.withColumn("key", F.xxhash64("doc_id"))).count() == 2
+    assert max(len(cloudpickle.dumps(function)) for function, _ in arrow_steps) < model.vocabulary.keys.nbytes / 2
+    assert model.shard_tokens.tolist() == [40_002] and model.counts.count() < 10
+
+
+@pytest.mark.parametrize("n_pending", [1, 1 << 21])
+def test_trigrams_are_counted_exactly_in_one_step_or_many(monkeypatch, n_pending):
+    monkeypatch.setattr(ngram_model, "_PENDING_TRIGRAMS", n_pending)
+    tokens = np.append(np.arange(24), 2**31 - 1).astype(np.int32)
+    trigrams = np.random.default_rng(0).choice(tokens, (30, 3, 1000))
+    batches = (pa.record_batch([[part] for part in parts], names=TRIGRAM_PARTS) for parts in trigrams)
+    rows = pa.Table.from_batches(ngram_model._count_trigrams((pa.scalar(0), pa.scalar(0)), batches)).to_pylist()
+    counted = []
+    for row in rows:
+        middle, last = (np.repeat(row[part], row["n_firsts"]) for part in ("middle", "last"))
+        counted += zip(zip(row["first"], middle, last, strict=True), row["n"], strict=True)
+        assert row["n_tokens"] == sum(row["n"])
+    assert sorted(counted) == sorted(Counter(zip(*np.hstack(trigrams))).items())
+    assert len(rows) > 1 and sum(len(row["last"]) for row in rows) == len(tokens) ** 2
+
+
 def test_junk_is_rejected_and_odd_rows_get_their_verdicts(spark):
     kept = [(1, prose(900), "ka"), (1, prose(900), "ka"), (None, prose(901, lang="öl"), "öl"), (2, "unjudged", None)]
     junk = [prose(902).replace(" ", "$$$ "), prose(903).upper(), "kaka " * 80, None, "", " \n", ODD_TEXTS[-1]]
