@@ -10,7 +10,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import Census, hot_key_rows, key_hash, shuffle_tasks, split_by_keys, take_census
+from skyledger.operators.skew import (
+    Census,
+    hot_key_rows,
+    key_hash,
+    sample_rate,
+    shuffle_tasks,
+    split_by_keys,
+    take_census,
+)
 from skyledger.sinks.scratch import materialize
 from skyledger.sources.tables import literal_table
 
@@ -104,9 +112,14 @@ class StandingSide:
         return dealt
 
 
-def join_census(rows: DataFrame, keys: Sequence[str]) -> Census:
+def join_census(rows: DataFrame, keys: Sequence[str], weight: str | None = None, parts: Sequence[str] = ()) -> Census:
     """The census of a join side. Rows multiply in a join, so a key is hot there with far fewer of them."""
-    return take_census(rows, keys, _LEAST_PIECES * _least_piece_rows(rows.sparkSession))
+    return take_census(rows, keys, _least_hot_rows(rows.sparkSession), weight, parts)
+
+
+def join_sample_rate(spark: SparkSession) -> float:
+    """The share of a join side that a sample needs to stand in for it in ``join_census``."""
+    return sample_rate(_least_hot_rows(spark))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -150,6 +163,10 @@ def _least_piece_rows(spark: SparkSession) -> float:
     return math.sqrt(hot_key_rows(spark))
 
 
+def _least_hot_rows(spark: SparkSession) -> float:
+    return _LEAST_PIECES * _least_piece_rows(spark)
+
+
 def _pieces(spark: SparkSession, own_rows: Mapping[int, float], partner_rows: Mapping[int, float]) -> DataFrame:
     """The number of pieces of each hot key. A census lists boundedly many, so this is safe to broadcast.
 

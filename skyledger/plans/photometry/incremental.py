@@ -1,15 +1,20 @@
 """A saved join that grows by the new pairs as more lines of either export are delivered."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import fits_broadcast, join_on_key, sized
+from skyledger.operators.joins import fits_broadcast, join_census, join_on_key, join_sample_rate, sized
+from skyledger.operators.skew import Census
 from skyledger.plans.photometry.join import joined_line
-from skyledger.sinks.filesystem import child_names, has_match, publish_once
+from skyledger.sinks.filesystem import child_names, exists, has_match, publish_once
+from skyledger.sinks.scratch import store
 from skyledger.sinks.text import saved_lines, write_lines
 from skyledger.sources.exports import FORCED_TEXT, KEY, OBJECT_TEXT
 from skyledger.sources.layout import valid_lines
@@ -20,6 +25,8 @@ _LAYOUTS = {"forced": FORCED_TEXT, "object": OBJECT_TEXT}
 _DELIVERY = ("side", "file_path", "delivered_at")
 _MANIFEST_SCHEMA = "side string, file_path string, delivered_at timestamp_ntz, step int"
 _RECORD_SCHEMA = f"{KEY} string, psf_flux string, ra string, decl string, {_MANIFEST_SCHEMA}, period int"
+_SAMPLE_SCHEMA = f"{KEY} string, n_records double, {_MANIFEST_SCHEMA}, period int"
+_JOIN_KEYS = (KEY, "period")
 
 
 def both_sides(forced_lines: DataFrame, object_lines: DataFrame) -> DataFrame:
@@ -38,6 +45,7 @@ class JoinHistory:
     Keeping them in Parquet spares later steps the parsing, and gives the planner the true size of
     a step, so that a small step is broadcast against the history instead of shuffling it. The files are
     sorted and indexed by key, so a step with few keys reads only the row groups that may hold them.
+    Each step also has a small sample of its keys, so hot keys are found without reading the records.
 
     With ``within``, only lines delivered at most that far apart pair up. Time is then divided into
     periods of whole days, at least that long. Each has its own folders and is part of the join key,
@@ -54,8 +62,9 @@ class JoinHistory:
         def write(folder: str) -> None:
             by_key = records.withColumn("period", self._period()).sortWithinPartitions("side", "period", KEY)
             by_key.write.options(**key_index_options(KEY)).partitionBy("side", "period").parquet(folder)
-            deliveries = self.spark.read.schema(_RECORD_SCHEMA).parquet(folder).select(*_DELIVERY).distinct()
-            deliveries.withColumn("step", F.lit(step)).write.parquet(f"{folder}/_manifest")
+            stored = self.spark.read.schema(_RECORD_SCHEMA).parquet(folder)
+            sample = store(_key_sample(stored, step), f"{folder}/_sample")
+            sample.select(*_DELIVERY, "step").distinct().write.parquet(f"{folder}/_manifest")
 
         publish_once(self.spark, f"{self.folder}/step={step}", write)
 
@@ -78,28 +87,70 @@ class JoinHistory:
 
     def new_pairs(self, step: int) -> DataFrame:
         """The pairs whose later line came in this step, with their ``forced_at`` and ``object_at``."""
-        new_periods = self.deliveries(step).select("side", self._period()).distinct().collect()
-        shifts = [0] if self.within is None else [-1, 0, 1]
         has_history = self.n_steps() > 1
+        is_partner = {
+            "forced": (F.col("step") < step) & self._in_reach_of("object", step),
+            "object": (F.col("step") <= step) & self._in_reach_of("forced", step),
+        }
 
-        def partners(new: DataFrame, side: str, last_step: int) -> DataFrame:
-            in_reach = {period + shift for other, period in new_periods if other != side for shift in shifts}
-            stored = self._records(side).where((F.col("step") <= last_step) & F.col("period").isin(*sorted(in_reach)))
+        @cache
+        def censuses() -> Mapping[str, Census]:
+            return self._censuses(step, is_partner)
+
+        def partners(new: DataFrame, side: str) -> DataFrame:
+            stored = self._records(side).where(is_partner[side])
             is_lookup = has_history and fits_broadcast(new) and not fits_broadcast(stored)
             return narrowed_to_keys(stored, new, KEY) if is_lookup else stored
 
-        def paired(forced: DataFrame, objects: DataFrame) -> DataFrame:
-            reaching = objects.withColumn("period", F.explode(F.array(*[F.col("period") + n for n in shifts])))
-            return join_on_key(forced.drop("step"), reaching.drop("step"), [KEY, "period"])
+        def paired(forced: DataFrame, objects: DataFrame, *census_names: str) -> DataFrame:
+            sides = forced.drop("step"), objects.withColumn("period", F.explode(self._reach())).drop("step")
+            if any(map(fits_broadcast, sides)) or not self._has_samples():
+                return join_on_key(*sides, _JOIN_KEYS)
+            return join_on_key(*sides, _JOIN_KEYS, censuses=[censuses()[name] for name in census_names])
 
         new_forced, new_objects = self._records("forced", step), self._records("object", step)
-        pairs = paired(new_forced, partners(new_forced, "object", step))
+        pairs = paired(new_forced, partners(new_forced, "object"), "new_forced", "object_partners")
         if has_history:
-            pairs = pairs.unionByName(paired(partners(new_objects, "forced", step - 1), new_objects))
+            old_forced = partners(new_objects, "forced")
+            pairs = pairs.unionByName(paired(old_forced, new_objects, "forced_partners", "new_objects"))
         if self.within is not None:
             pairs = pairs.where(F.abs(F.col("forced_at") - F.col("object_at")) <= F.lit(self.within))
         return pairs.withColumn("joined_line", joined_line())
 
+    def _censuses(self, step: int, is_partner: Mapping[str, Column]) -> Mapping[str, Census]:
+        """The census of every side of a step's two joins, from one scan of the samples."""
+        is_new, is_object = F.col("step") == step, F.col("side") == "object"
+        parts = {
+            "new_forced": ~is_object & is_new,
+            "new_objects": is_object & is_new,
+            "forced_partners": ~is_object & is_partner["forced"],
+            "object_partners": is_object & is_partner["object"],
+        }
+        samples = (
+            self._scan(_SAMPLE_SCHEMA, "step=*/_sample", recursiveFileLookup="true")
+            .where(F.col(KEY).isNotNull() & reduce(or_, parts.values()))
+            .withColumns(parts)
+            .withColumn("period", F.explode(F.when(is_object, self._reach()).otherwise(F.array("period"))))
+        )
+        return join_census(samples, _JOIN_KEYS, weight="n_records", parts=list(parts)).parts
+
+    def _has_samples(self) -> bool:
+        """False for a history that was begun without samples. Its joins look for hot keys in the records."""
+        steps = child_names(self.spark, self.folder)
+        return bool(steps) and exists(self.spark, f"{self.folder}/{steps[0]}/_sample")
+
+    def _in_reach_of(self, side: str, step: int) -> Column:
+        """Whether a record's period is in reach of one in which this step has records of this side."""
+        folders = child_names(self.spark, f"{self.folder}/step={step}/side={side}")
+        periods = {int(name.removeprefix("period=")) + shift for name in folders for shift in self._shifts()}
+        return F.col("period").isin(*sorted(periods))
+
+    def _reach(self) -> Column:
+        return F.array(*[F.col("period") + shift for shift in self._shifts()])
+
+    def _shifts(self) -> list[int]:
+        return [0] if self.within is None else [-1, 0, 1]
+
     def _period(self) -> Column:
         if self.within is None:
             return F.lit(0)
@@ -158,3 +209,18 @@ def join_history(spark: SparkSession, output: str, within: timedelta | None = No
 def appended_pairs(spark: SparkSession, output: str) -> DataFrame:
     """Every saved ``joined_line`` with the ``run_no`` that appended it."""
     return saved_lines(spark, f"{output}/pairs", "joined_line string, run_no int")
+
+
+def _key_sample(records: DataFrame, step: int) -> DataFrame:
+    """Per delivery the sampled keys, each with the ``n_records`` that it stands for.
+
+    The other records leave a row without a key, so every delivery is listed. The step is the seed, as
+    one seed for all would pass over the same places in step after step.
+    """
+    rate = join_sample_rate(records.sparkSession)
+    return (
+        records.withColumn(KEY, F.when(F.rand(step) < rate, F.col(KEY)))
+        .groupBy(*_DELIVERY, *_JOIN_KEYS)
+        .agg((F.count(KEY) / rate).alias("n_records"))
+        .withColumn("step", F.lit(step))
+    )

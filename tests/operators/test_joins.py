@@ -92,6 +92,15 @@ def test_a_census_counts_every_row_and_lists_only_the_large_keys(spark):
     assert take_census(rows.limit(0), ["key"], least_rows=3000) == Census(0, {})
 
 
+def test_a_census_of_counts_adds_up_their_weights_for_the_whole_and_each_part(spark):
+    rows = [("a", 4000, True), ("a", 1, False), ("b", 2000, True), ("b", 2000, False), ("c", 5, None)]
+    counts = literal_table(spark, rows, "key string, n bigint, marked boolean")
+    census = take_census(counts, ["key"], least_rows=3000, weight="n", parts=["marked"])
+    a, b = spark.sql("SELECT xxhash64('a'), xxhash64('b')").first()
+    assert census == Census(8006, {a: 4001, b: 4000}, {"marked": Census(6000, {a: 4000})})
+    assert take_census(counts.limit(0), ["key"], 3000, "n", ["marked"]) == Census(0, {}, {"marked": Census(0, {})})
+
+
 def test_only_a_side_within_the_threshold_is_broadcast(spark):
     small, large = spark.range(10), spark.range(3_000_000)
     assert "BroadcastHashJoin" in physical_plan(join_on_key(large, small, "id"))
