Count the lines of a sky chunk export once

Symptom: sky_chunk_export read 19.6 million rows for 3.2 million input lines and kept a scratch copy of all of them.
Evidence: Both exports were scanned for hot keys, for the join and for the quarantine, and the stored join was scanned for the folders and again for the manifest.
Fix: One count per key now gives the hot keys, the quarantine and the manifest, so joined lines go straight to their folders. So that this takes no more task memory, the join hashes the keys' chunks instead of sorting the lines, up to a bound per task beyond which it stores them as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 509 s, shuffle 2.04 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 373 -> 336 MB; at 6 GB of input CPU 1778 -> 1412 s, shuffle 12.24 -> 13.05 GB, spill 0.00 -> 0.00 GB, read 22.00 -> 14.83 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 542 -> 430 s, shuffle 2.04 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 373 -> 336 MB.

@@ -41,6 +41,7 @@ def join_on_key(
     on: str | Sequence[str],
     how: str = "inner",
     censuses: Sequence[Census] | None = None,
+    hash_right: bool = False,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, computed without a task for a whole hot key.
 
@@ -53,6 +54,9 @@ def join_on_key(
     Adaptive execution alone would not do: it weighs a key by its bytes instead of its pairs, and it
     splits no join that follows an aggregation on the same key. Finding the hot keys reads the inputs
     once more, so store a side that is costly to compute, or pass the ``join_census`` of both sides.
+
+    With ``hash_right``, a shuffled join hashes each task's share of the right side and sorts nothing.
+    That share cannot spill, so it must be known to be small.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
@@ -69,8 +73,6 @@ def join_on_key(
     divisible = list(sides) if how == "inner" else ["left"]
     censuses = censuses or [join_census(sides[side], keys) for side in divisible]
     hot = {side: census.large_keys for side, census in zip(divisible, censuses) if census.large_keys}
-    if not hot:
-        return left.join(right, keys, how)
 
     pieces = {side: _pieces(spark, hot[side], hot.get(_OPPOSITE[side], {})) for side in hot}
     salts = {side: f"_{side}_salt" for side in hot}
@@ -78,6 +80,8 @@ def join_on_key(
         sides[side] = _deal_to_pieces(sides[side], keys, pieces[side], salt)
     for side, salt in salts.items():
         sides[_OPPOSITE[side]] = _copy_to_pieces(sides[_OPPOSITE[side]], keys, pieces[side], salt)
+    if hash_right:
+        sides["right"] = sides["right"].hint("shuffle_hash")
     return sides["left"].join(sides["right"], [*keys, *salts.values()], how).drop(*salts.values())
 
 
@@ -114,12 +118,17 @@ class StandingSide:
 
 def join_census(rows: DataFrame, keys: Sequence[str], weight: str | None = None, parts: Sequence[str] = ()) -> Census:
     """The census of a join side. Rows multiply in a join, so a key is hot there with far fewer of them."""
-    return take_census(rows, keys, _least_hot_rows(rows.sparkSession), weight, parts)
+    return take_census(rows, keys, least_hot_rows(rows.sparkSession), weight, parts)
+
+
+def least_hot_rows(spark: SparkSession) -> float:
+    """From how many rows on one side a key is hot in a join."""
+    return _LEAST_PIECES * _least_piece_rows(spark)
 
 
 def join_sample_rate(spark: SparkSession) -> float:
     """The share of a join side that a sample needs to stand in for it in ``join_census``."""
-    return sample_rate(_least_hot_rows(spark))
+    return sample_rate(least_hot_rows(spark))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -163,10 +172,6 @@ def _least_piece_rows(spark: SparkSession) -> float:
     return math.sqrt(hot_key_rows(spark))
 
 
-def _least_hot_rows(spark: SparkSession) -> float:
-    return _LEAST_PIECES * _least_piece_rows(spark)
-
-
 def _pieces(spark: SparkSession, own_rows: Mapping[int, float], partner_rows: Mapping[int, float]) -> DataFrame:
     """The number of pieces of each hot key. A census lists boundedly many, so this is safe to broadcast.
 

@@ -4,6 +4,8 @@ All lines of a key go to the chunk of its latest valid position, so joining with
 exactly the pairs of the whole join.
 """
 
+import math
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +13,23 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sphere import grid_floor
 from skyledger.operators.aggregates import counts_of
-from skyledger.operators.joins import join_on_key
+from skyledger.operators.joins import fits_broadcast, join_census, join_on_key, least_hot_rows
+from skyledger.operators.skew import shuffle_tasks
 from skyledger.plans.sky.objects import latest_objects
 from skyledger.sinks.filesystem import make_folder, require_absent
-from skyledger.sinks.scratch import materialize, store
+from skyledger.sinks.scratch import materialize, materialize_counted, store
 from skyledger.sinks.text import saved_lines, write_line_folders
-from skyledger.sources.exports import KEY, is_joinable, keyed_lines
+from skyledger.sources.exports import KEY, is_joinable, keyed_lines, line_key
 from skyledger.sources.listing import Paths
-from skyledger.sources.tables import stack_tables
+from skyledger.sources.tables import literal_table, stack_tables
 from skyledger.sources.text import read_line_table
 
 CHUNK_DEGREES = 10
 NO_POSITION = -1
 
+# The most keys per shuffle partition to look up in a hash table, which cannot spill: about 70 MB.
+_MOST_HASHED_KEYS = 500_000
+
 
 def run_chunk_job(spark: SparkSession, forced_paths: Paths, object_paths: Paths, output: str) -> DataFrame:
     """Run ``export_chunks`` on text files."""
@@ -41,23 +47,25 @@ def export_chunks(forced_lines: DataFrame, object_lines: DataFrame, output: str)
     spark, exports = forced_lines.sparkSession, {"forced_lines": forced_lines, "object_lines": object_lines}
     require_absent(spark, output)
     lines = stack_tables(exports)
-    keyed = keyed_lines(lines.select("source_table", "line_text"))
-    chunked = materialize(join_on_key(keyed, _chunks(object_lines), KEY, "left").fillna(NO_POSITION, "chunk_id"))
+    chunks, n_placed = _chunks(object_lines)
+    tally = _tally(lines, chunks, list(exports))
+    per_key = tally.dropna(subset=KEY).fillna(NO_POSITION, "chunk_id")
 
+    chunked = _with_chunk(lines, per_key, chunks, n_placed)
     write_line_folders(chunked, "line_text", f"{output}/chunks", ["chunk_id", "source_table"])
-    store(lines.where(~is_joinable()), f"{output}/quarantine")
+    copies = tally.dropna(subset="rejected").withColumn("copy_no", F.explode(F.sequence(F.lit(1), "n_lines")))
+    store(copies.select("rejected.*"), f"{output}/quarantine")
 
-    from_table = {name: F.col("source_table") == name for name in exports}
-    per_key = chunked.groupBy("chunk_id", KEY).agg(*counts_of(from_table))
     n_lines = [F.sum(f"n_{name}").alias(f"n_{name}") for name in exports]
     n_pairs = F.sum(F.col("n_forced_lines") * F.col("n_object_lines")).alias("n_pairs")
-    manifest = materialize(per_key.groupBy("chunk_id").agg(*n_lines, n_pairs))
+    per_chunk = per_key.groupBy("chunk_id").agg(*n_lines, n_pairs)
 
     # A chunk that lacks one export gets an empty folder for it. The sky has under 700 chunks.
-    for chunk, table in product(manifest.collect(), exports):
+    manifest = per_chunk.collect()
+    for chunk, table in product(manifest, exports):
         if not chunk[f"n_{table}"]:
             make_folder(spark, f"{output}/chunks/chunk_id={chunk.chunk_id}/source_table={table}")
-    return store(manifest, f"{output}/manifest")
+    return store(literal_table(spark, manifest, per_chunk.schema.toDDL()).coalesce(1), f"{output}/manifest")
 
 
 def chunked_lines(spark: SparkSession, output: str) -> DataFrame:
@@ -66,8 +74,40 @@ def chunked_lines(spark: SparkSession, output: str) -> DataFrame:
     return saved.select("source_table", "chunk_id", "line_text")
 
 
-def _chunks(object_lines: DataFrame) -> DataFrame:
-    """Each placed key's chunk, numbered eastwards along each band of declination, from the south pole up."""
+def _chunks(object_lines: DataFrame) -> tuple[DataFrame, int]:
+    """Each placed key's chunk, and how many keys these are.
+
+    Chunks are numbered eastwards along each band of declination, from the south pole up.
+    """
     band, column = (grid_floor(F.col(axis), CHUNK_DEGREES) / CHUNK_DEGREES for axis in ("decl", "ra"))
     chunk = 360 // CHUNK_DEGREES * (band + 90 // CHUNK_DEGREES) + column
-    return materialize(latest_objects(object_lines).select(KEY, chunk.cast("int").alias("chunk_id")))
+    return materialize_counted(latest_objects(object_lines).select(KEY, chunk.cast("int").alias("chunk_id")))
+
+
+def _tally(lines: DataFrame, chunks: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """What the manifest, the quarantine and the search for hot keys need, from one scan of the lines.
+
+    Each key has a row with its ``chunk_id`` and its ``n_lines``, also by table. A rejected line has
+    no key; it is kept whole in ``rejected`` and counted with its copies.
+    """
+    key = F.when(is_joinable(), line_key()).alias(KEY)
+    rejected = F.when(~is_joinable(), F.struct(*lines.columns)).alias("rejected")
+    from_table = {name: F.col("source_table") == name for name in tables}
+    return materialize(
+        lines.select("source_table", key, rejected)
+        .unionByName(chunks, allowMissingColumns=True)
+        .groupBy(KEY, "rejected")
+        .agg(F.max("chunk_id").alias("chunk_id"), *counts_of(from_table))
+        .withColumn("n_lines", sum(F.col(f"n_{name}") for name in tables))
+    )
+
+
+def _with_chunk(lines: DataFrame, per_key: DataFrame, chunks: DataFrame, n_placed: int) -> DataFrame:
+    """The lines that are not rejected, with the ``chunk_id`` of their key."""
+    spark, keyed = lines.sparkSession, keyed_lines(lines.select("source_table", "line_text"))
+    hot = per_key.where(F.col("n_lines") >= math.ceil(least_hot_rows(spark)))
+    censuses = None if fits_broadcast(chunks) else [join_census(hot, [KEY], weight="n_lines")]
+    can_hash = n_placed <= _MOST_HASHED_KEYS * shuffle_tasks(spark)
+    chunked = join_on_key(keyed, chunks, KEY, "left", censuses, hash_right=can_hash).fillna(NO_POSITION, "chunk_id")
+    # A task that has to sort its lines should not hold them a second time for the next shuffle.
+    return chunked if can_hash else materialize(chunked)

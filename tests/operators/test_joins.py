@@ -26,6 +26,16 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark, how):
     assert_same_rows(salted, unsalted.collect())
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("rows", [LEFT, LEFT[-4:]], ids=["hot keys", "no hot key"])
+def test_a_hashed_right_side_spares_the_sorts(spark, rows):
+    left = materialize(literal_table(spark, rows, "key string, a int"))
+    right = literal_table(spark, RIGHT, "key string, b int")
+    hashed = join_on_key(left, right, "key", "left", hash_right=True)
+    assert "Sort" not in physical_plan(hashed)
+    assert_same_rows(hashed, left.join(right, "key", "left").collect())
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "equal rows"])
 @pytest.mark.parametrize("n_splits", [1, 40])
